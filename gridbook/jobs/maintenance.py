@@ -11,6 +11,7 @@ from gridbook.operators import quality
 from gridbook.operators.flatten import flatten_results
 from gridbook.operators.relational import append_unseen
 from gridbook.operators.revisions import DELIVERY, PUBLICATION, as_oldest_messages, refresh_changes, replace_seasons
+from gridbook.sources import storage
 from gridbook.sources.scratch import materialize, scratch_scope
 from gridbook.sources.tables import RawTables, sink_parquet, spread
 from gridbook.streaming.ledger import ResultLedger
@@ -70,8 +71,11 @@ class ResultsByYear:
         self._path = path
 
     def seed(self, results: DataFrame) -> None:
-        """Write stored results, replacing the years that they cover."""
-        self._replace_years(self._tagged(results, "stored"))
+        """Start from stored results. Does nothing once the table has begun."""
+        begun = f"{self._path}/_SEEDED"
+        if not storage.exists(self._spark, begun):
+            self._replace_years(self._tagged(results, "stored"))
+            storage.touch(self._spark, begun)
 
     def replace_fetched_seasons(self, pages: DataFrame) -> None:
         """Replace every season for which the pages hold a result. Years without such a season are not even read."""

@@ -36,10 +36,11 @@ def driver_profiles(results: DataFrame, min_entries: int = 5) -> DataFrame:
 def cluster_driver_profiles(results: DataFrame, folder: str, k: int = 5, seed: int = 0) -> DataFrame:
     """`driver_profiles` with a `cluster` found by k-means on the standardised traits.
 
-    The scaling and the centres are saved in `folder` as a `PipelineModel`, which can place further drivers.
+    The scaling and the centres are saved in `folder` as a `PipelineModel`, which can place further drivers. With
+    fewer than two different profiles there is nothing to learn or save, and all are in cluster 0.
     """
     profiles = materialize(driver_profiles(results))
-    if profiles.isEmpty():
+    if len(profiles.select(TRAITS).distinct().take(2)) < 2:
         return profiles.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=TRAITS, outputCol="traits"),

@@ -21,7 +21,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection.execute(sql).to_arrow_table()
+    return connection.sql(sql).to_arrow_table()
 
 
 def as_rows(table: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
