@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridbook.functions.parsing import matches, non_empty
+from gridbook.functions.parsing import digits, matches, non_empty
 
 # The status test behind the published did-not-finish rate. The x is a literal letter, so '+1 Lap' fails it.
 FINISHED_STATUS = "(?i)finished|x lap"
@@ -35,6 +35,11 @@ def race_year() -> Column:
     return (season_key() % 10_000).cast("int")
 
 
+def result_year() -> Column:
+    """The year inside the result_id, or 0 for an id of another make."""
+    return F.zeroifnull(digits(F.split_part("result_id", F.lit("_"), F.lit(2)), 4, 4))
+
+
 def full_name() -> Column:
     """Forename and surname, or null if either is missing."""
     return F.concat("forename", F.lit(" "), "surname")

@@ -14,7 +14,7 @@ from gridbook.operators import marts
 from gridbook.operators.relational import union_all
 from gridbook.sources.csv_tables import raw_path, require_raw_tables, scan_raw_table, sink_csv
 from gridbook.sources.scratch import materialize, scratch_scope
-from gridbook.sources.tables import RawTables, read_written, sink_parquet, table_path
+from gridbook.sources.tables import RawTables, read_written, sink_parquet, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ _USED_COLUMNS = {
 
 def export_raw_tables(tables: RawTables, raw: str) -> None:
     """Write the four tables as CSV, the form in which the processing job takes them."""
-    by_name = tables._asdict()
+    by_name = tables._replace(results=spread(tables.results))._asdict()
     for_each(tables.results.sparkSession, by_name, lambda entity: sink_csv(by_name[entity], raw_path(raw, entity)))
 
 

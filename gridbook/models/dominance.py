@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.models.fixed_point import fixed_point
 from gridbook.operators.relational import filled
-from gridbook.operators.sequences import Sequences, in_order
+from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
 
 
@@ -25,27 +25,26 @@ def driver_dominance_scores(results: DataFrame, damping: float = 0.85, precision
     fields = (
         in_order(finishes, ["race_id"], [F.desc("position"), "id"])
         .nearby(1, lambda race: {"tied": F.col("position").eqNullSafe(F.lag("position").over(race))})
+        .numbered("line")
+        .total(cars=F.lit(1))
         .transform(materialize)
     )
-    # Counted from the back, everyone after the last driver of a tie is ahead of all in it.
-    counted = fields.numbered("line").total(cars=F.lit(1)).rows
-    ahead = counted.groupBy("race_id", "position").agg(F.min(F.col("cars") - F.col("line")).alias("ahead"))
-    losses = materialize(fields.rows.join(ahead, ["race_id", "position"]).groupBy("id").agg(F.sum("ahead").alias("losses")))
+    # Counted from the back, those after the last driver of a tie are ahead of everyone in it.
+    ahead = fields.rows.groupBy("race_id", "position").agg(F.min(F.col("cars") - F.col("line")).alias("ahead"))
+    losses = fields.rows.join(ahead, ["race_id", "position"]).groupBy("id").agg(F.sum("ahead").alias("losses"))
+
+    stake = F.zeroifnull(F.try_divide("value", "losses")).alias("stake")
+    staked_behind_tie = F.when(~F.col("tied"), F.col("staked") - F.col("stake"))
+    next_value = 1 + damping * F.sum("collected")
 
     def step(scores: DataFrame) -> DataFrame:
-        stakes = scores.join(losses, "id").select("id", F.zeroifnull(F.try_divide("value", "losses")).alias("stake"))
-        collected = _collect_from_behind(fields.transform(lambda rows: rows.join(stakes, "id")), F.col("stake"))
-        return collected.groupBy("id").agg((1 + damping * F.sum("collected")).alias("value"))
+        staked = fields.transform(lambda rows: rows.join(scores.select("id", stake), "id")).running_sum(staked="stake")
+        return staked.carry_forward(collected=staked_behind_tie).rows.groupBy("id").agg(next_value)
 
     # Unbeaten drivers share their score out evenly, which only rescales the solution, so it is left to the final
     # scaling. A step that moves no value by more than t proves every value right to a factor of 1 + t, and the scaling
     # can at most double that.
-    start = losses.select("id", F.lit(1 / (1 - damping)).alias("value"))
+    start = losses.withColumn("value", F.lit(1 / (1 - damping)))
     scores = fixed_point(start, step, tolerance=precision / (2 + precision))
     (mean,) = scores.agg(F.avg("value")).first()
-    return losses.join(scores, "id").select(F.col("id").alias("driver_id"), "losses", (F.col("value") / F.lit(mean)).alias("score"))
-
-
-def _collect_from_behind(fields: Sequences, stake: Column) -> DataFrame:
-    before_tie = F.when(~F.col("tied"), F.col("staked") - stake)
-    return fields.running_sum(staked=stake).carry_forward(collected=before_tie).rows
+    return scores.select("id", "losses", F.col("value") / F.lit(mean)).toDF("driver_id", "losses", "score")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridbook.models.features import with_gain
 from gridbook.models.fixed_point import fixed_point
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def driver_and_car_effects(results: DataFrame, penalty: float = 10.0, tolerance:
     def fit(side: str, other_side: str, other_effects: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col("gain") - F.col("entries") * F.col("value"))
         return (
-            pairings.join(other_effects.withColumnRenamed("id", other_side), other_side)
+            join_groups(pairings, other_effects.withColumnRenamed("id", other_side), [other_side])
             .groupBy(F.col(side).alias("id"))
             .agg((unexplained / (F.sum("entries") + penalty)).alias("value"))
         )

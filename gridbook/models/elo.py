@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.periods import quarter_number
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
 from gridbook.sources.tables import empty_table
@@ -40,6 +42,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
     )
     largest_fields = finishes.groupBy("quarter", "race_id").count().groupBy("quarter").agg(F.max("count"))
 
+    totals = [F.sum(name).alias(name) for name in ("race_count", "gain")]
     standing = empty_table(results.sparkSession, _STANDING)
     for quarter, largest in sorted(largest_fields.collect()):
         rated = (
@@ -49,13 +52,12 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
         )
         surprises = _surprises_by_rival(rated) if largest < large_field else _surprises_by_band(rated)
         changes = surprises.select("driver_id", F.lit(1), K_FACTOR * F.col("surprise"))
-        totals = [F.sum(name).alias(name) for name in ("race_count", "gain")]
         standing = materialize(standing.union(changes).groupBy("driver_id").agg(*totals))
     return standing.select("driver_id", "race_count", (START_RATING + F.col("gain")).alias("rating"))
 
 
 def _odds(lead: Column) -> Column:
-    return F.pow(10.0, lead / TENFOLD_LEAD)
+    return F.exp(lead * (math.log(10) / TENFOLD_LEAD))
 
 
 def _expected_score(own: Column, rival: Column) -> Column:
@@ -108,5 +110,5 @@ def _surprises_by_band(rated: DataFrame) -> DataFrame:
         return total + s * F.aggregate(band["power_sums"], F.lit(0.0), lambda series, term: series * (s - 1) + term)
 
     surprise = (F.col("score") - F.aggregate("bands", F.lit(0.0), add)) / (F.col("cars") - 1)
-    scored = rated.join(scores, ["race_id", "position"]).join(bands, "race_id")
+    scored = join_groups(rated.join(scores, ["race_id", "position"]), bands, ["race_id"])
     return scored.select("driver_id", surprise.alias("surprise"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 
 
 def with_gain(results: DataFrame) -> DataFrame:
     """Add `gain`: by how many places a result beat the mean of the given results of its race."""
     means = results.groupBy("race_id").agg(F.avg("position_order").alias("field_mean"))
-    return results.join(means, "race_id").withColumn("gain", F.col("field_mean") - F.col("position_order"))
+    return join_groups(results, means, ["race_id"]).withColumn("gain", F.col("field_mean") - F.col("position_order"))
 
 
 def track_record(entries: DataFrame, key: str, shrinkage: float, **values: Column) -> DataFrame:

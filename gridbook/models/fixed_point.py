@@ -21,43 +21,38 @@ class NotSettledError(RuntimeError):
 
 
 def fixed_point(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float, memory: int = 10, max_steps: int = 300
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float, memory: int = 8, max_steps: int = 300
 ) -> DataFrame:
     """Iterate from `start` until `step` moves no value by more than `tolerance`, and return that last step.
 
-    `start` has the columns `id` and `value`. `step` maps such a table to another with the same ids.
+    `start` has the columns `id` and `value`, and any others that should travel along. `step` maps such a table to the
+    `id` and next `value` of each of its rows.
     """
     nothing = F.array().cast("array<double>")
-    state = materialize(start.withColumns({"steps": nothing, "residuals": nothing}))
+    state = materialize(start).withColumns({"steps": nothing, "residuals": nothing})
     if state.isEmpty():
-        return state.select("id", "value")
+        return state.select(start.columns)
+
+    # Each row remembers its last steps and their residuals, newest first.
+    newest = {"steps": F.col("stepped"), "residuals": F.col("stepped") - F.col("value")}
+    remembered = {name: F.slice(F.array_prepend(name, value), 1, memory) for name, value in newest.items()}
+    residuals = [F.get("residuals", age) for age in range(memory)]
+    figures = [
+        F.max(F.abs(residuals[0])).alias("largest"),
+        *(F.sum(residuals[0] * residual).alias(f"product_{age}") for age, residual in enumerate(residuals)),
+    ]
 
     products = np.empty((0, 0))
     for _ in range(max_steps):
-        kept = min(len(products), memory - 1)
-        residual = F.col("residuals")[0]
-        measured = Observation()
-        history = materialize(
-            step(state.select("id", "value"))
-            .withColumnRenamed("value", "stepped")
-            .join(state, "id")
-            .select(
-                "id",
-                F.array_prepend(F.slice("steps", 1, memory - 1), F.col("stepped")).alias("steps"),
-                F.array_prepend(F.slice("residuals", 1, memory - 1), F.col("stepped") - F.col("value")).alias("residuals"),
-            )
-            .observe(
-                measured,
-                F.max(F.abs(residual)).alias("largest"),
-                *(F.sum(residual * F.col("residuals")[age]).alias(f"product_{age}") for age in range(kept + 1)),
-            )
-        )
-        figures = measured.get
-        if figures["largest"] <= tolerance:
-            return history.select("id", F.col("steps")[0].alias("value"))
+        observation = Observation()
+        stepped = step(state.select(start.columns)).toDF("id", "stepped").join(state, "id")
+        history = materialize(stepped.withColumns(remembered).drop("stepped", "value").observe(observation, *figures))
+        measured = observation.get
+        if measured["largest"] <= tolerance:
+            return history.withColumn("value", F.col("steps")[0]).select(start.columns)
 
-        products = np.pad(products[:kept, :kept], (1, 0))
-        products[0, :] = products[:, 0] = [figures[f"product_{age}"] for age in range(kept + 1)]
+        products = np.pad(products, (1, 0))[:memory, :memory]
+        products[0, :] = products[:, 0] = [measured[f"product_{age}"] for age in range(len(products))]
         weighted = F.zip_with("steps", F.lit(_mixing_weights(products)), lambda value, weight: value * weight)
         state = history.withColumn("value", F.aggregate(weighted, F.lit(0.0), lambda total, term: total + term))
     raise NotSettledError(f"Values still move by more than {tolerance} after {max_steps} steps.")

@@ -50,7 +50,7 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
         "start_share": F.least(F.coalesce(start / F.col("field"), F.lit(0.5)), F.lit(1.0)),
         "start_unknown": start.isNull(),
         "pit_lane": F.col("grid") == 0,
-        "field": F.log("field"),
+        "field_size": F.log("field"),
     }
     known = entries
     for key in ("driver_id", "constructor_id"):
@@ -101,9 +101,10 @@ def _history(entries: DataFrame) -> _History:
 
 def _classify(entries: DataFrame, features: Mapping[str, Column], history: _History, folder: str) -> DataFrame:
     """Result id, outcome and probability for the scored year."""
-    rows = entries.withColumn("features", feature_vector(features))
+    stored = materialize(entries.withColumns(dict(features)).select("result_id", "year", "label", *features))
+    rows = stored.withColumn("features", feature_vector(map(F.col, features)))
     # One neutral example of each outcome keeps the model defined when the history is empty or one-sided.
-    neutral = feature_vector(dict.fromkeys(features, F.lit(0)))
+    neutral = feature_vector([F.lit(0)] * len(features))
     prior = entries.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), neutral)
     training = rows.where(F.col("year") < F.lit(history.scored_year)).select("label", "features").union(prior)
     model = fit_and_reload(LogisticRegression(regParam=1e-4, tol=1e-4), training, folder)

@@ -40,7 +40,8 @@ def cluster_driver_profiles(results: DataFrame, folder: str, k: int = 5, seed: i
     fewer than two different profiles there is nothing to learn or save, and all are in cluster 0.
     """
     profiles = materialize(driver_profiles(results))
-    if len(profiles.select(TRAITS).distinct().take(2)) < 2:
+    k = len(profiles.select(TRAITS).distinct().take(k))
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=TRAITS, outputCol="traits"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridbook.models.training import Forecast, feature_vector, fit_and_reload, mean_squared_error, publish
 from gridbook.operators.master import race_entries
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.schemas import SEASON
 from gridbook.sources.scratch import materialize
 
@@ -25,10 +25,10 @@ def forecast_season_points(results: DataFrame, races: DataFrame, folder: str) ->
 
     features = _features()
     rows = halves.withColumns(
-        {"label": F.col("actual_points") - F.col("half_points"), "features": feature_vector(features)}
+        {"label": F.col("actual_points") - F.col("half_points"), "features": feature_vector(features.values())}
     )
     # With no races to come there are no points to come. That one example keeps the model defined without a history.
-    prior = results.sparkSession.range(1).select(F.lit(0.0), feature_vector(dict.fromkeys(features, F.lit(0))))
+    prior = results.sparkSession.range(1).select(F.lit(0.0), feature_vector([F.lit(0)] * len(features)))
     training = rows.where(F.col("year") < judged_year).select("label", "features").union(prior)
     model = fit_and_reload(LinearRegression(regParam=0.01), training, folder)
 
@@ -79,7 +79,7 @@ def _first_halves(results: DataFrame, races: DataFrame) -> DataFrame:
         F.max("starts").alias("most_starts"),
         F.max("last_seen").alias("latest_round"),
     )
-    return drivers.join(fields, list(SEASON))
+    return join_groups(drivers, fields, SEASON)
 
 
 def _features() -> dict[str, Column]:

@@ -8,7 +8,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
@@ -33,9 +33,9 @@ def model_path(folder: str) -> str:
     return f"{folder}/model"
 
 
-def feature_vector(features: Mapping[str, Column]) -> Column:
+def feature_vector(features: Iterable[Column]) -> Column:
     """The features as an MLlib vector, with true as 1 and null as 0."""
-    return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features.values())))
+    return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
 
 
 def fit_and_reload(estimator: Estimator, training: DataFrame, folder: str) -> Model:

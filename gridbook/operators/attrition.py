@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.functions.racing import is_classified, is_win, retirement_cause
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
 
 
@@ -56,5 +56,5 @@ def retirement_causes(results: DataFrame) -> DataFrame:
     median = (fewest_laps(F.col("so_far") >= half) + fewest_laps(F.col("so_far") > half)) / 2
     causes = counted.groupBy(keys).agg(F.sum("cars").alias("retirements"), median.alias("median_laps"))
     totals = retirements(results).groupBy("constructor_id").count()
-    share = F.col("retirements") / F.col("count")
-    return causes.join(totals, "constructor_id").select(*keys, "retirements", share.alias("share"), "median_laps")
+    share = (F.col("retirements") / F.col("count")).alias("share")
+    return join_groups(causes, totals, ["constructor_id"]).select(*keys, "retirements", share, "median_laps")

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridbook.operators.relational import join_groups
 from gridbook.operators.sequences import max_group_rows
 from gridbook.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         followed = parents.join(roots.toDF("parent", "root"), "parent", "left")
         roots = materialize(followed.select("node", F.coalesce("root", "parent").alias("parent")))
     lowest = roots.groupBy("parent").agg(F.min("node").alias("component"))
-    return roots.join(lowest, "parent").select("node", "component")
+    return join_groups(roots, lowest, ["parent"]).select("node", "component")
 
 
 def _merge_in_tasks(links: DataFrame, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.functions.parsing import PLAIN_DECIMAL, csv_fields, iso_date, matches, non_empty, parse_as
 from gridbook.operators.master import master_results
-from gridbook.operators.relational import keep_first
+from gridbook.operators.relational import computed_once, join_groups, keep_first
 
 LINE = ("file_id", "line_no")
 
@@ -19,12 +19,8 @@ BLANK_LINE, FIELD_COUNT, NO_KEY = "blank_line", "field_count", "no_key"
 def split_lines(lines: DataFrame) -> DataFrame:
     """The lines after each header, with their `fields`, the file's `header` and a `reason` if they do not fit it."""
     reason = F.when(F.col("line") == "", BLANK_LINE).when(F.size("fields") != F.size("header"), FIELD_COUNT)
-    return (
-        lines.where(F.col("line_no") > 1)
-        .join(_headers(lines).drop("entity"), "file_id")
-        .withColumn("fields", csv_fields(F.col("line")))
-        .withColumn("reason", reason)
-    )
+    headed = join_groups(lines.where(F.col("line_no") > 1), _headers(lines).drop("entity"), ["file_id"])
+    return headed.withColumn("fields", computed_once(csv_fields(F.col("line")))).withColumn("reason", reason)
 
 
 def require_keys(split: DataFrame) -> DataFrame:

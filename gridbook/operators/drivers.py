@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridbook.functions.racing import is_podium, is_win
 from gridbook.operators.master import Entries
+from gridbook.operators.relational import join_groups
 
 # Bin widths that read well on an axis, up to one that spans every integer position.
 BIN_STEPS = tuple(digit * 10**power for power in range(10) for digit in (1, 2, 5))
@@ -55,7 +56,7 @@ def finish_histogram(entries: Entries, driver: str | None = None, max_bins: int
     )
     start = F.floor(F.col("position_order") / F.col("step")) * F.col("step")
     return (
-        finishes.join(steps, "driver")
+        join_groups(finishes, steps, ["driver"])
         .groupBy("driver", start.try_cast("int").alias("bin_start"), (start + F.col("step")).try_cast("int").alias("bin_end"))
         .agg(F.sum("entries").alias("entries"))
     )

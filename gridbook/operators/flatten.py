@@ -15,7 +15,7 @@ from gridbook import schemas
 from gridbook.functions.parsing import digits, iso_date, non_empty, plain_decimal
 from gridbook.functions.racing import race_key, result_key
 from gridbook.operators.payloads import USABLE, parse_pages, record_array
-from gridbook.operators.relational import keep_first
+from gridbook.operators.relational import join_groups, keep_first
 
 # The order in which records count as having arrived. The first record with a key wins.
 ARRIVAL = ("season", "page_id", "record_no")
@@ -94,16 +94,13 @@ def discarded_results(records: DataFrame) -> DataFrame:
     The reason is 'no_key', a harmless 'repeat' of the same driver, or a 'collision' that loses a car.
     """
     first = F.min_by(F.struct("page_id", "record_no", "driver_id"), F.struct(*ARRIVAL))
-    contested = (
-        records.where(F.col("outcome") == ACCEPTED)
-        .groupBy("result_id")
-        .agg(first.alias("kept"), F.count("*").alias("claims"))
-        .where(F.col("claims") > 1)
-    )
+    keyed = records.where(F.col("outcome") == ACCEPTED)
+    claimed = keyed.groupBy("result_id").agg(first.alias("kept"), F.count("*").alias("claims"))
+    contested = claimed.where(F.col("claims") > 1)
     columns = ["page_id", "record_no", "result_id", "driver_id"]
     reason = F.when(F.col("driver_id").eqNullSafe(F.col("kept.driver_id")), "repeat").otherwise("collision")
     beaten = (
-        records.join(contested, "result_id")
+        join_groups(keyed, contested, ["result_id"])
         .where((F.col("page_id") != F.col("kept.page_id")) | (F.col("record_no") != F.col("kept.record_no")))
         .select(*columns, reason.alias("reason"), F.col("kept.driver_id").alias("kept_driver_id"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.operators.components import connected_components
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.sources.scratch import materialize
 
 _SPELLING = ["date_of_birth", "name"]
@@ -32,7 +32,7 @@ def resolve_driver_identities(drivers: DataFrame, results: DataFrame) -> DataFra
     people = ids.groupBy("person_id").agg(
         F.count("*").alias("id_count"), F.zeroifnull(F.sum("points")).alias("person_points")
     )
-    return ids.join(people, "person_id").select("driver_id", "person_id", "id_count", "person_points")
+    return join_groups(ids, people, ["person_id"]).select("driver_id", "person_id", "id_count", "person_points")
 
 
 def _one_edit_links(spellings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.operators.components import connected_components
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.sources.scratch import materialize
 
 
@@ -37,7 +37,8 @@ def teammate_networks(results: DataFrame, crowded_from: int = 64) -> DataFrame:
     # Linking everyone to the first driver of the garage connects the same people as linking all pairs would.
     firsts = crowds.groupBy("garage").agg(F.min("driver_id").alias("first"))
     links = line_ups.select(F.col("line_up")[0], F.explode("line_up"))
-    components = connected_components(links.union(crowds.join(firsts, "garage").select("first", "driver_id")))
+    crowd_links = join_groups(crowds, firsts, ["garage"]).select("first", "driver_id")
+    components = connected_components(links.union(crowd_links))
 
     members = materialize(
         results.where(filled("driver_id"))
@@ -48,7 +49,7 @@ def teammate_networks(results: DataFrame, crowded_from: int = 64) -> DataFrame:
         .withColumns({"teammates": F.zeroifnull("teammates"), "network_id": F.coalesce("network_id", "driver_id")})
     )
     sizes = members.groupBy("network_id").agg(F.count("*").alias("network_size"))
-    return members.join(sizes, "network_id").select("driver_id", "teammates", "network_id", "network_size")
+    return join_groups(members, sizes, ["network_id"]).select("driver_id", "teammates", "network_id", "network_size")
 
 
 def _count_teammates(line_ups: DataFrame, crowds: DataFrame) -> DataFrame:

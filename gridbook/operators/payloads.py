@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridbook.operators.relational import computed_once
 from gridbook.sources.landing import HTTP_OK
 from gridbook.sources.tables import spread
 
@@ -86,14 +87,9 @@ def parse_pages(pages: DataFrame, document_type: str = DECLARED) -> DataFrame:
     )
     return (
         spread(pages)
-        .select(*request, (F.col("body") != "").alias("has_body"), _computed_once(typed).alias("typed"))
-        .select(*request, "has_body", _computed_once(parsed).alias("parsed"))
+        .select(*request, (F.col("body") != "").alias("has_body"), computed_once(typed).alias("typed"))
+        .select(*request, "has_body", computed_once(parsed).alias("parsed"))
         .withColumn("document", F.when(F.col("parsed.whole"), F.col(f"parsed.body.{ROOT}")))
         .withColumn("elements", by_entity({entity: F.array_size(record_array(entity)) for entity in RECORD_ARRAYS}))
         .select(*request, "document", "elements", state.alias("state"))
     )
-
-
-def _computed_once(value: Column) -> Column:
-    """The value as a generator of one row. Filters cannot be pushed past it, where each would parse the body again."""
-    return F.explode(F.array(value))

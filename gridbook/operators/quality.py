@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.functions.racing import FINISHED_STATUS, RUNNING_STATUS, full_name, is_classified, status_matches
 from gridbook.operators.master import UNKNOWN_DRIVER
-from gridbook.operators.relational import table_row_counts, union_all
+from gridbook.operators.relational import filled, join_groups, table_row_counts, union_all
 from gridbook.sources.tables import RawTables
 
 # The checks that apply to the rows of each table.
@@ -43,14 +43,15 @@ def failing_rows(tables: RawTables) -> DataFrame:
     # The ids in use are compared with each dimension first, so only the few at fault are looked up in the results.
     for table, noun in (("drivers", "driver"), ("constructors", "constructor"), ("races", "race")):
         dimension, key = getattr(tables, table), schemas.KEYS[table]
-        used = results.select(key).dropna().distinct()
-        orphans = results.join(used.join(dimension, key, "left_anti"), key, "left_semi")
+        used = results.select(key).where(filled(key)).distinct()
+        orphans = join_groups(results, used.join(dimension, key, "left_anti"), [key], "left_semi")
         found.append(_failures(orphans, "results", **{f"unknown_{noun}": always}))
         found.append(_failures(dimension.join(used, key, "left_anti"), table, **{f"{noun}_without_results": always}))
 
     seat = ["race_id", "driver_id"]
-    shared_seats = results.groupBy(seat).count().where(F.col("count") > 1)
-    found.append(_failures(results.join(shared_seats, seat, "left_semi"), "results", driver_twice_in_race=always))
+    shared_seats = results.where(filled(*seat)).groupBy(seat).count().where(F.col("count") > 1)
+    doubled = join_groups(results, shared_seats, seat, "left_semi")
+    found.append(_failures(doubled, "results", driver_twice_in_race=always))
 
     winners = results.groupBy("race_id").agg(F.count_if(F.col("position") == 1).alias("winners"))
     not_won = tables.races.join(winners.where(F.col("winners") == 0), "race_id", "left_semi")

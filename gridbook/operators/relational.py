@@ -15,6 +15,11 @@ def filled(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator of one row. Filters cannot be pushed past it, where each would compute it again."""
+    return F.explode(F.array(value))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -50,7 +55,11 @@ def append_unseen(stored: DataFrame, batch: DataFrame, keys: Sequence[str], orde
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join figures back to the groups that they came from. Null keys match each other, as they do in `groupBy`."""
+    """Join figures back to the groups that they came from. Null keys match each other, as they do in `groupBy`.
+
+    Use this rather than a plain join wherever a group can be large. A plain join would reuse the aggregate's
+    partitioning, and adaptive execution splits a hot key only if both sides come straight from a shuffle.
+    """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.racing import season_key
+from gridbook.operators.relational import join_groups
 
 # The order of a result's versions in the feed. The last one is current, whenever it arrived.
 PUBLICATION = ("published_at", "message_id")
@@ -58,5 +59,5 @@ def _differing(old: Column, new: Column) -> Column:
 
 
 def _by_fetched_season(stored: DataFrame, fetched: DataFrame, how: str) -> DataFrame:
-    seasons = fetched.select(season_key().alias("fetched_season")).distinct()
-    return stored.join(seasons, season_key() == F.col("fetched_season"), how)
+    seasons = fetched.select(season_key().alias("season")).distinct()
+    return join_groups(stored.withColumn("season", season_key()), seasons, ["season"], how).drop("season")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridbook.operators.attrition import retirements
-from gridbook.operators.master import race_entries
+from gridbook.operators.master import race_entries, with_calendar
 from gridbook.operators.relational import filled
 from gridbook.schemas import SEASON
 
@@ -83,14 +83,17 @@ def sample_grid_vs_finish(results: DataFrame, races: DataFrame, size: int = 500,
     each stands for.
     """
     columns = ["result_id", "year", "driver_id", "grid", "position_order"]
-    eligible = race_entries(results, races).where(filled("grid", "position_order")).select(columns)
-    population = eligible.groupBy("year").agg(F.count("*").alias("population"))
+    placed = results.where(filled("grid", "position_order"))
+    per_race = with_calendar(placed.groupBy("race_id").count(), races)
+    # One row per year, of which the race key allows 10,000, so the broadcast is bounded.
+    population = F.broadcast(per_race.groupBy("year").agg(F.sum("count").alias("population")))
     ticket = F.shiftrightunsigned(F.xxhash64("result_id", F.lit(seed)), 11) / 2.0**53
-    # Only the low tickets are shuffled and ranked. The odds of fewer than `size` among them are below e^-100.
+    # Only the low tickets are ranked. The odds of fewer than `size` among them are below e^-100.
     shortlist = 2 * size + 200
     draw = F.row_number().over(Window.partitionBy("year").orderBy("ticket", "result_id"))
     return (
-        eligible.withColumn("ticket", ticket)
+        with_calendar(placed, races)
+        .withColumn("ticket", ticket)
         .join(population, "year")
         .where(F.col("ticket") * F.col("population") < shortlist)
         .withColumn("draw", draw)

@@ -11,27 +11,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from gridbook import schemas
-from gridbook.operators.relational import keep_last, union_all
+from gridbook.operators.relational import join_groups, keep_last, union_all
 from gridbook.sources import storage
 from gridbook.sources.tables import empty_table
 
 NO_VERSION = -1
-_BOOKKEEPING = schemas.columns(live=BooleanType(), version=schemas.INT)
+_BOOKKEEPING = schemas.columns(live=BooleanType(), version=schemas.INT, period=schemas.INT)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one row per `keys`. A commit costs as much as it changes, not as much as the table holds."""
+    """A table with one row per `keys`. A commit costs as much as it changes, not as much as the table holds.
+
+    `period` is a year or the like, computed from the key columns by which rows are looked up. Each folder is then split
+    by it, and a lookup opens only the periods that it asks about instead of the whole history.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    period: Column | None = None
     snapshot_every: int = 50
 
     def latest(self) -> int:
@@ -62,9 +67,12 @@ class VersionedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of `wanted`, which has some or all of the key columns."""
         base, later = self._layers()
-        if later is None:
-            return self._live(base.join(wanted, wanted.columns, "left_semi"))
-        return self._live(self._newest(base.unionByName(later).join(wanted, wanted.columns, "left_semi")))
+        rows = base if later is None else base.unionByName(later)
+        if self.period is not None and self.latest() != NO_VERSION:
+            periods = [period for (period,) in wanted.select(self.period).distinct().collect()]
+            rows = rows.where(F.col("period").isin(periods))
+        found = join_groups(rows, wanted.distinct(), wanted.columns, "left_semi")
+        return self._live(found if later is None else self._newest(found))
 
     def _layers(self) -> tuple[DataFrame, DataFrame | None]:
         """The last whole state, for which the first commit also serves, and the commits after it if there are any."""
@@ -93,4 +101,5 @@ class VersionedTable:
         return reader.option("basePath", f"{self.path}/{kind}").parquet(*(self._folder(kind, n) for n in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+        writer = rows.write if self.period is None else rows.withColumn("period", self.period).write.partitionBy("period")
+        writer.mode("overwrite").parquet(self._folder(kind, version))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook import schemas
+from gridbook.functions.racing import race_year
 from gridbook.operators.revisions import PUBLICATION
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import BIGINT, TIMESTAMP
@@ -40,15 +41,15 @@ class LiveBulletins(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.messages = VersionedTable(spark, f"{path}/messages", _MESSAGE, ["race_id", "message_id"])
-        self.bulletins = VersionedTable(spark, f"{path}/bulletins", _BULLETINS, ["race_id", "started_at"])
+        self.messages = VersionedTable(spark, f"{path}/messages", _MESSAGE, ["race_id", "message_id"], race_year())
+        self.bulletins = VersionedTable(spark, f"{path}/bulletins", _BULLETINS, ["race_id", "started_at"], race_year())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)
 
     def apply(self, batch: DataFrame) -> None:
         self.messages.commit(batch.select(_MESSAGE.names).distinct())
-        races = batch.select("race_id").distinct()
+        races = batch.select("race_id")
         self.bulletins.commit(race_bulletins(self.messages.lookup(races)), replacing=self.bulletins.lookup(races))
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridbook import schemas
+from gridbook.functions.racing import result_year
 from gridbook.operators.relational import keep_first, keep_last
 from gridbook.sources.versioned import NO_VERSION, VersionedTable
 
@@ -30,7 +31,7 @@ class ResultLedger:
         self._order_by = order_by
         self._last_wins = last_wins
         replaced = schemas.columns(replaced=schemas.subset(schema, *self._values))
-        self.table = VersionedTable(spark, path, schemas.joined(schema, replaced), [_KEY])
+        self.table = VersionedTable(spark, path, schemas.joined(schema, replaced), [_KEY], result_year())
 
     def seed(self, rows: DataFrame) -> None:
         """Start from rows with unique ids, without a shuffle. Does nothing once the ledger has begun."""

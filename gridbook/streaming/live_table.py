@@ -54,10 +54,7 @@ class LiveTable(ABC):
 
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(self.spark):
-            # A batch is read several times. Stored, it is computed once and has a size by which to plan its joins.
-            path = scratch_path(self.spark, "batch")
-            batch.write.parquet(path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(path))
+            self.apply(batch)
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from gridbook import schemas
 from gridbook.operators.fetch_audits import fetch_health
 from gridbook.operators.flatten import ARRIVAL, REJECTED, accepted_records, entity_records, rejected_records
 from gridbook.schemas import BIGINT, TEXT, TIMESTAMP
+from gridbook.sources.scratch import materialize
 from gridbook.sources.versioned import VersionedTable
 from gridbook.streaming.ledger import ResultLedger
 from gridbook.streaming.live_table import LiveTable
@@ -29,12 +30,10 @@ class LiveResults(LiveTable):
         self.results = ResultLedger(spark, f"{path}/results", schema, ARRIVAL, last_wins=False)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", REJECTED, ["page_id", "record_no"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return entity_records(stream, "results")
-
     def apply(self, batch: DataFrame) -> None:
-        self.quarantine.commit(rejected_records(batch).distinct())
-        self.results.offer(accepted_records(batch, "results"))
+        records = materialize(entity_records(batch, "results"))
+        self.quarantine.commit(rejected_records(records).distinct())
+        self.results.offer(accepted_records(records, "results"))
 
     def read(self) -> DataFrame:
         return self.results.table.read().select(schemas.RESULTS.names)

@@ -11,6 +11,7 @@ from gridbook.operators.relational import filled
 from gridbook.operators.revisions import PUBLICATION
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import BIGINT, DOUBLE, INT, SEASON, TEXT
+from gridbook.sources.scratch import materialize
 from gridbook.sources.versioned import VersionedTable
 from gridbook.streaming.ledger import ResultLedger, add_totals, net_count, net_sum
 from gridbook.streaming.live_table import LiveTable
@@ -34,7 +35,7 @@ class LiveStandings(LiveTable):
         super().__init__(spark, path)
         self.races = races.select("race_id", *SEASON)
         self.results = ResultLedger(spark, f"{path}/results", _MESSAGE, PUBLICATION, last_wins=True)
-        self.standings = VersionedTable(spark, f"{path}/standings", _STANDINGS, [*SEASON, "driver_id"])
+        self.standings = VersionedTable(spark, f"{path}/standings", _STANDINGS, [*SEASON, "driver_id"], F.col("year"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)
@@ -49,10 +50,9 @@ class LiveStandings(LiveTable):
 
     def _update(self, signed: DataFrame) -> None:
         keys = self.standings.keys
-        changes = signed.groupBy(*keys).agg(
-            net_count().alias("entries"), net_sum(F.col("points")).alias("points"), net_count(is_win()).alias("wins")
-        )
-        held = self.standings.lookup(signed.select(*SEASON).distinct())
+        figures = {"entries": net_count(), "points": net_sum(F.col("points")), "wins": net_count(is_win())}
+        changes = materialize(signed.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items())))
+        held = self.standings.lookup(changes.select(*SEASON))
         totals = add_totals(held, changes, keys).where(F.col("entries") > 0)
         ranked = in_order(totals, SEASON, [F.desc("points"), "driver_id"]).numbered("rank").rows
         self.standings.commit(ranked.withColumn("rank", F.col("rank").cast("int")), replacing=held)

@@ -11,13 +11,14 @@ from tests.building import car, message, page, race_element, result
 from tests.comparing import assert_same_rows
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 50])
-def test_a_versioned_table_behaves_like_a_dict(spark, table, tmp_path, snapshot_every):
+@pytest.mark.parametrize(("snapshot_every", "split"), [(2, True), (50, False)])
+def test_a_versioned_table_behaves_like_a_dict(spark, table, tmp_path, snapshot_every, split):
     def teams(names):
         return table("constructors", [{"constructor_id": key, "name": name} for key, name in names.items()])
 
     schema = schemas.subset(schemas.CONSTRUCTORS, "constructor_id", "name")
-    stored, expected = VersionedTable(spark, str(tmp_path / "t"), schema, ["constructor_id"], snapshot_every), {}
+    period = F.ascii("constructor_id") if split else None
+    stored, expected = VersionedTable(spark, str(tmp_path), schema, ["constructor_id"], period, snapshot_every), {}
     assert stored.read().isEmpty()
     wanted = teams({"a": None, "c": None}).select("constructor_id")
     commits = [({"a": "1", "b": "1"}, ""), ({"b": None, "c": "2"}, "a"), ({"c": "3"}, "c"), ({}, "b"), ({"a": "5"}, "")]
@@ -45,6 +46,17 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table, tmp_path):
         assert_same_rows(stored.read().select("driver_id", "action"), expected)
 
 
+def test_an_upsert_does_not_open_other_years(spark, table, tmp_path):
+    stored = AmendedResults(spark, str(tmp_path / "results"))
+    stored.seed(table("results", [result(202301, 1, "ada"), result(202401, 1, "ada")]))
+    (old_year,) = tmp_path.glob("results/**/period=2023/*.parquet")
+    content = old_year.read_bytes()
+    old_year.write_bytes(b"unreadable")
+    stored.upsert(table("result_feed", [message(1, result(202401, 1, "ben"))]))
+    old_year.write_bytes(content)
+    assert_same_rows(stored.read().select("driver_id", "action"), [("ada", "unchanged"), ("ben", "updated")])
+
+
 def test_a_backfill_replaces_whole_seasons_and_leaves_other_years_files_alone(spark, table, tmp_path):
     races = [1_2020_01, 1_2021_01, 1_2021_02, 2_2021_01]
     results = table("results", [result(race_id, 1, "old") for race_id in races])

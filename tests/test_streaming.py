@@ -70,7 +70,7 @@ def test_an_earlier_page_wins_even_if_it_lands_later(spark, table, tmp_path):
     live = LiveResults(spark, str(tmp_path / "live"))
     late = [page(1, "results", [race_element(2020, 1, car(1, "ada"), car(None, "cy"))]), page(3, "results", "{")]
     for pages in ([page(2, "results", [race_element(2020, 1, car(1, "ben"))])], late, late):
-        live.apply(live.prepare(table("api_pages", pages)))
+        live.apply(table("api_pages", pages))
     assert_same_rows(live.read().select("driver_id"), [("ada",)])
     assert_same_rows(live.quarantine.read().select("page_id", "reason"), [(1, "no_key"), (3, "malformed")])
 
