@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     seasons = {"type": int, "nargs": "+", "metavar": "YEAR", "help": "default: all"}
 
     sub = command("land", _land, "add fetched pages to a landing folder", "source", "target")
-    sub.add_argument("--json-series", type=int, metavar="ID", help="the source holds this series' answers as JSON files")
+    sub.add_argument("--json-series", type=int, metavar="ID", help="the source is this series' JSON files")
     sub = command("ingest", ingest.ingest_raw_tables, "turn pages into the raw CSV tables", "source", "target")
     sub.add_argument("--seasons", **seasons)
     command("marts", _marts, "build the metric marts from the raw CSV tables", "raw", "target")
@@ -163,7 +163,8 @@ def _audit(spark: SparkSession, data: str, target: str) -> DataFrame:
 
 
 def _append(spark: SparkSession, data: str, target: str) -> None:
-    maintenance.append_results(*read_tables(spark, data, "results", "result_feed"), table_path(target, "merged_results"))
+    stored, feed = read_tables(spark, data, "results", "result_feed")
+    maintenance.append_results(stored, feed, table_path(target, "merged_results"))
 
 
 def _upsert(spark: SparkSession, data: str, target: str) -> None:

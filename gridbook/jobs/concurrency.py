@@ -15,6 +15,9 @@ Outcome = TypeVar("Outcome")
 
 def for_each(spark: SparkSession, names: Iterable[str], action: Callable[[str], Outcome]) -> dict[str, Outcome]:
     """Call `action` for all names at once. Waits for every call to end, then raises the first failure if any."""
+    calls = {}
     with ThreadPoolExecutor() as pool:
-        calls = {name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name) for name in names}
+        for name in names:
+            # Each thread gets its own copy of the caller's scratch scope and Spark job properties.
+            calls[name] = pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
     return {name: call.result() for name, call in calls.items()}

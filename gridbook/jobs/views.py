@@ -43,7 +43,9 @@ def write_team_view(entries: Entries, target: str, team: str | None = None) -> D
     return _write_view(entries.only(team=team), columns, analyses, target)["team_summary"].orderBy("team")
 
 
-def write_season_view(entries: Entries, target: str, year: int | None = None, series_id: int | None = None) -> DataFrame:
+def write_season_view(
+    entries: Entries, target: str, year: int | None = None, series_id: int | None = None
+) -> DataFrame:
     """The season list with its leaders, the championship tables and the title fights, for one season or all."""
     analyses = {
         "season_list": seasons.season_overview,

@@ -65,7 +65,8 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
             mean_squared_error(F.lit(history.base_rate), F.col("podium")).alias("baseline_squared_error"),
         )
 
-    return publish(_classify(known, features, history, folder).toDF("result_id", "podium", "probability"), judge, folder)
+    chances = _classify(known, features, history, folder)
+    return publish(chances.toDF("result_id", "podium", "probability"), judge, folder)
 
 
 def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> Forecast:
@@ -89,7 +90,8 @@ def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> For
             F.avg("label").alias("unclassified_share"),
         )
 
-    return publish(_classify(known, features, history, folder).toDF("result_id", "unclassified", "risk"), judge, folder)
+    risks = _classify(known, features, history, folder)
+    return publish(risks.toDF("result_id", "unclassified", "risk"), judge, folder)
 
 
 def _history(entries: DataFrame) -> _History:

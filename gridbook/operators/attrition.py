@@ -44,9 +44,9 @@ def retirements(results: DataFrame) -> DataFrame:
 
 def retirement_causes(results: DataFrame) -> DataFrame:
     """Each constructor's retirements by cause, with the cause's share and the exact median of the laps completed."""
-    keys = ["constructor_id", "cause"]
+    keys, retired = ["constructor_id", "cause"], retirements(results)
     # The median is read off a running count over the distinct lap counts, so no task holds a group's values.
-    histogram = retirements(results).groupBy(*keys, "laps").agg(F.count("*").alias("cars"), F.count("laps").alias("timed"))
+    histogram = retired.groupBy(*keys, "laps").agg(F.count("*").alias("cars"), F.count("laps").alias("timed"))
     counted = in_order(histogram, keys, ["laps"]).running_sum(so_far="timed").total(all_timed="timed").rows
 
     def fewest_laps(reached: Column) -> Column:
@@ -55,6 +55,6 @@ def retirement_causes(results: DataFrame) -> DataFrame:
     half = F.col("all_timed") / 2
     median = (fewest_laps(F.col("so_far") >= half) + fewest_laps(F.col("so_far") > half)) / 2
     causes = counted.groupBy(keys).agg(F.sum("cars").alias("retirements"), median.alias("median_laps"))
-    totals = retirements(results).groupBy("constructor_id").count()
+    totals = retired.groupBy("constructor_id").count()
     share = (F.col("retirements") / F.col("count")).alias("share")
     return join_groups(causes, totals, ["constructor_id"]).select(*keys, "retirements", share, "median_laps")

@@ -47,11 +47,11 @@ def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's unbroken spells with one constructor in a series. Absence ends none; a return starts a new one."""
     keys, order = ["driver_id", "series_id"], ["year", "round", "result_id"]
     entries = race_entries(results, races).where(filled("driver_id", "constructor_id"))
-    joins = ~F.col("constructor_id").eqNullSafe(F.col("team_before"))
-    leaves = ~F.col("constructor_id").eqNullSafe(F.col("team_after"))
+    team = F.col("constructor_id")
+    joins, leaves = ~team.eqNullSafe(F.col("team_before")), ~team.eqNullSafe(F.col("team_after"))
 
     def neighbours(career: WindowSpec) -> dict[str, Column]:
-        return {"team_before": F.lag("constructor_id").over(career), "team_after": F.lead("constructor_id").over(career)}
+        return {"team_before": F.lag(team).over(career), "team_after": F.lead(team).over(career)}
 
     careers = (
         in_order(entries.select(*keys, *order, "race_id", "constructor_id", "points"), keys, order)

@@ -55,11 +55,8 @@ def finish_histogram(entries: Entries, driver: str | None = None, max_bins: int
         .select("driver", F.filter(F.lit(list(BIN_STEPS)), fits)[0].alias("step"))
     )
     start = F.floor(F.col("position_order") / F.col("step")) * F.col("step")
-    return (
-        join_groups(finishes, steps, ["driver"])
-        .groupBy("driver", start.try_cast("int").alias("bin_start"), (start + F.col("step")).try_cast("int").alias("bin_end"))
-        .agg(F.sum("entries").alias("entries"))
-    )
+    edges = start.try_cast("int").alias("bin_start"), (start + F.col("step")).try_cast("int").alias("bin_end")
+    return join_groups(finishes, steps, ["driver"]).groupBy("driver", *edges).agg(F.sum("entries").alias("entries"))
 
 
 def best_circuits(entries: Entries, driver: str | None = None, k: int = 10) -> DataFrame:

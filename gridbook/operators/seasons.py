@@ -65,7 +65,8 @@ def wide_points_matrix(
 ) -> DataFrame:
     """One season's points with a row per round and a column per driver, or per name in `drivers`.
 
-    Without `drivers`, Spark refuses a field larger than `spark.sql.pivotMaxValues`.
+    `series_id` may be left out if there is only one series. Without `drivers`, Spark refuses a field larger than
+    `spark.sql.pivotMaxValues`.
     """
     cells = entries.only(year=year, series_id=series_id).totals(["round", "driver"], {"points": F.sum("points")})
     matrix = cells.groupBy("round").pivot("driver", None if drivers is None else list(drivers)).sum("points")

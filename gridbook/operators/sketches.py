@@ -14,6 +14,7 @@ from gridbook.operators.relational import filled
 from gridbook.schemas import SEASON
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
+_MERGING_TASKS = 1_000
 
 
 def driver_sketches(results: DataFrame, races: DataFrame, precision: int = 14) -> DataFrame:
@@ -64,9 +65,15 @@ def frequent_retirements(results: DataFrame, share: float = 0.002) -> DataFrame:
     # A frequent-items sketch with m counters errs by at most 3.5 / m of the total.
     counters, most_pairs = math.ceil(16 / share), math.ceil(2 / share)
     pair = F.to_json(F.struct("constructor_id", "cause"))
-    summary = retirements(results).agg(
-        F.call_function("approx_top_k", pair, F.lit(most_pairs), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_retirements"),
+    # Sketches are merged in two steps, so that no task has to take in one from every other.
+    partial = retirements(results).groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.call_function("approx_top_k_accumulate", pair, F.lit(counters)).alias("sketch"), F.count("*").alias("rows")
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    # Without a grouping key, a task that has no rows would try to ship an empty sketch, on which Spark fails.
+    summary = partial.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(most_pairs)).alias("top"),
+        F.sum("rows").alias("total_retirements"),
     )
     return (
         summary.select(F.inline("top"), "total_retirements")
@@ -82,21 +89,22 @@ def sample_grid_vs_finish(results: DataFrame, races: DataFrame, size: int = 500,
     The entries with the lowest hashes are drawn, so row order does not matter. `weight` is the number of entries that
     each stands for.
     """
-    columns = ["result_id", "year", "driver_id", "grid", "position_order"]
     placed = results.where(filled("grid", "position_order"))
-    per_race = with_calendar(placed.groupBy("race_id").count(), races)
-    # One row per year, of which the race key allows 10,000, so the broadcast is bounded.
-    population = F.broadcast(per_race.groupBy("year").agg(F.sum("count").alias("population")))
+    per_year = with_calendar(placed.groupBy("race_id").count(), races).groupBy("year").agg(F.sum("count"))
+    eligible = dict(per_year.collect())
+    population = F.map_from_arrays(F.lit(list(eligible)), F.lit(list(eligible.values()))).cast("map<int, bigint>")
+
     ticket = F.shiftrightunsigned(F.xxhash64("result_id", F.lit(seed)), 11) / 2.0**53
-    # Only the low tickets are ranked. The odds of fewer than `size` among them are below e^-100.
+    # Only the low tickets are joined and ranked. The odds of fewer than `size` among them are below e^-100.
     shortlist = 2 * size + 200
-    draw = F.row_number().over(Window.partitionBy("year").orderBy("ticket", "result_id"))
+    hopefuls = placed.where(ticket * min(eligible.values(), default=0) < shortlist)
+    draw = F.row_number().over(Window.partitionBy("year").orderBy(ticket, "result_id"))
+    weight = F.col("population") / F.least("population", F.lit(size))
     return (
-        with_calendar(placed, races)
-        .withColumn("ticket", ticket)
-        .join(population, "year")
-        .where(F.col("ticket") * F.col("population") < shortlist)
+        with_calendar(hopefuls, races)
+        .withColumn("population", population[F.col("year")])
+        .where(ticket * F.col("population") < shortlist)
         .withColumn("draw", draw)
         .where(F.col("draw") <= size)
-        .select(*columns, (F.col("population") / F.least("population", F.lit(size))).alias("weight"))
+        .select("result_id", "year", "driver_id", "grid", "position_order", weight.alias("weight"))
     )

@@ -10,7 +10,8 @@ SELECT file_id, column_name, entity, column_no,
        CASE WHEN count(value) = 0 THEN 'string'
             WHEN bool_and(regexp_full_match(value, '-?[0-9]{1,18}')) THEN 'bigint'
             WHEN bool_and(regexp_full_match(value, 'NaN|-?[0-9]+(\.[0-9]+)?')) THEN 'double'
-            WHEN count(try_cast(regexp_extract(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE)) = count(value) THEN 'date'
+            WHEN count(try_cast(regexp_extract(value, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS DATE)) = count(value)
+                THEN 'date'
             ELSE 'string' END AS inferred_type,
        count(value) AS filled_values,
        count(line_no) - count(value) AS empty_values

@@ -33,8 +33,8 @@ def read_csv_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
         .carry_forward(line_no=F.when(starts_record, F.col("text_line")).cast("int"))
         .rows.withColumn("is_whole", starts_record & (quotes % 2 == 0))
     )
-    pieces = F.sort_array(F.collect_list(F.struct("text_line", "line")))["line"]
-    rejoined = numbered.where("not is_whole").groupBy("file_id", "line_no").agg(F.array_join(pieces, "\n").alias("line"))
+    pieced = F.array_join(F.sort_array(F.collect_list(F.struct("text_line", "line")))["line"], "\n")
+    rejoined = numbered.where("not is_whole").groupBy("file_id", "line_no").agg(pieced.alias("line"))
     records = numbered.where("is_whole").select(rejoined.columns).unionByName(rejoined)
     line = F.regexp_replace("line", r"\r\z", "")
     return records.select("file_id", "line_no", F.lit(entity).alias("entity"), line.alias("line"))

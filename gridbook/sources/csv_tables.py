@@ -20,6 +20,7 @@ ROWS_PER_FILE = 2_000_000
 
 def sink_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV table at `path`. Outer spaces survive, quotes are doubled and null is an empty field."""
+    storage.require_replaceable(path, rows)
     rows.withColumnsRenamed(schemas.CSV_HEADERS).write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode="overwrite",
@@ -59,7 +60,7 @@ def raw_path(raw_dir: str, entity: str) -> str:
 def has_raw_table(spark: SparkSession, raw_dir: str, entity: str) -> bool:
     """Whether the table is there and whole. Parts written by Spark count only beside their success marker."""
     names = storage.list_names(spark, raw_path(raw_dir, entity))
-    by_spark = any(name.startswith(("part-", "_temporary")) for name in names)
+    by_spark = any(name.startswith(storage.SPARK_OUTPUT) for name in names)
     return storage.SUCCESS_MARKER in names if by_spark else bool(names)
 
 

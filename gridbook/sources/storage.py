@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How the names begin that a write by Spark leaves in its folder.
+SPARK_OUTPUT = ("part-", "_temporary", SUCCESS_MARKER)
+
 
 def resolve(spark: SparkSession | SparkContext, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -47,6 +51,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def require_replaceable(path: str, rows: DataFrame) -> None:
+    """Raise `ValueError` if writing `rows` over `path` would destroy their own input or anything but an older table."""
+    spark = rows.sparkSession
+    names = list_names(spark, path)
+    if not names:
+        return
+    foreign = [name for name in names if not name.startswith(SPARK_OUTPUT)]
+    if foreign:
+        raise ValueError(f"Not replacing {path}: {foreign[0]} is not part of a table written by Spark.")
+    file_system, location = resolve(spark, path)
+    inside = f"{file_system.makeQualified(location).toUri().getRawPath()}/"
+    if any(urlparse(file).path.startswith(inside) for file in rows.inputFiles()):
+        raise ValueError(f"Not replacing {path}: the new rows are read from it.")
+
+
 def reads_at_most(rows: DataFrame, max_bytes: int, max_files: int = 64) -> bool:
     """Whether `rows` comes from a few files of at most `max_bytes` together. Runs no Spark job."""
     spark, files = rows.sparkSession, rows.inputFiles()

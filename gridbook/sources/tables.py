@@ -52,6 +52,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def sink_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return what was written."""
+    storage.require_replaceable(path, rows)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -101,5 +101,5 @@ class VersionedTable:
         return reader.option("basePath", f"{self.path}/{kind}").parquet(*(self._folder(kind, n) for n in versions))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write if self.period is None else rows.withColumn("period", self.period).write.partitionBy("period")
-        writer.mode("overwrite").parquet(self._folder(kind, version))
+        split = {} if self.period is None else {"period": self.period}
+        rows.withColumns(split).write.parquet(self._folder(kind, version), mode="overwrite", partitionBy=list(split))

@@ -15,7 +15,12 @@ from gridbook.streaming.live_table import LiveTable
 
 _MESSAGE = schemas.subset(schemas.RESULT_FEED, "race_id", "message_id", "result_id", "published_at", "received_at")
 _BULLETINS = schemas.columns(
-    race_id=BIGINT, started_at=TIMESTAMP, ended_at=TIMESTAMP, messages=BIGINT, result_count=BIGINT, delivered_at=TIMESTAMP
+    race_id=BIGINT,
+    started_at=TIMESTAMP,
+    ended_at=TIMESTAMP,
+    messages=BIGINT,
+    result_count=BIGINT,
+    delivered_at=TIMESTAMP,
 )
 
 

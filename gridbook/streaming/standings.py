@@ -27,32 +27,35 @@ _STANDINGS = schemas.columns(
 class LiveStandings(LiveTable):
     """Entries, points, wins and rank per season and driver, by each result's latest published version.
 
-    A batch takes back what the replaced versions gave and ranks only the seasons it touches. `races` must list a race
-    before its first result arrives; results of other races do not count.
+    A batch takes back what the replaced versions gave and ranks only the seasons it touches. A version counts if
+    `races` lists its race when it arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, races: DataFrame):
         super().__init__(spark, path)
         self.races = races.select("race_id", *SEASON)
-        self.results = ResultLedger(spark, f"{path}/results", _MESSAGE, PUBLICATION, last_wins=True)
+        # Each version keeps the season that it counted for, so it can be taken back even if the calendar changes.
+        counted = schemas.joined(_MESSAGE, schemas.subset(schemas.RACES, *SEASON))
+        self.results = ResultLedger(spark, f"{path}/results", counted, PUBLICATION, last_wins=True)
         self.standings = VersionedTable(spark, f"{path}/standings", _STANDINGS, [*SEASON, "driver_id"], F.col("year"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)
 
     def apply(self, batch: DataFrame) -> None:
-        self.results.offer(batch)
+        self.results.offer(materialize(batch.join(self.races, "race_id", "left")))
         for signed in self.results.unapplied(self.standings):
-            self._update(signed.where(filled("driver_id")).join(self.races, "race_id"))
+            self._update(signed.where(filled(*self.standings.keys)))
 
     def read(self) -> DataFrame:
         return self.standings.read()
 
     def _update(self, signed: DataFrame) -> None:
         keys = self.standings.keys
-        figures = {"entries": net_count(), "points": net_sum(F.col("points")), "wins": net_count(is_win())}
-        changes = materialize(signed.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items())))
-        held = self.standings.lookup(changes.select(*SEASON))
+        changes = signed.groupBy(*keys).agg(
+            net_count().alias("entries"), net_sum(F.col("points")).alias("points"), net_count(is_win()).alias("wins")
+        )
+        held = self.standings.lookup(signed.select(*SEASON))
         totals = add_totals(held, changes, keys).where(F.col("entries") > 0)
         ranked = in_order(totals, SEASON, [F.desc("points"), "driver_id"]).numbered("rank").rows
         self.standings.commit(ranked.withColumn("rank", F.col("rank").cast("int")), replacing=held)

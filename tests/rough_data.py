@@ -17,7 +17,8 @@ from tests.building import NOON, car, csv_file, document, message, page, race, r
 _NAMES = ["Ada", "ada", " Ada", "Ada ", "Adda", "Éa", "Éa", "Ａ", "𐐜a", 'A "B", C', "a.b", "NULL", "", None]
 _STATUSES = ["Finished", "FINISHED ", "Not finished", "+1 Lap", "+2 laps", "+1 Lap\n", "Lapped", "Engine", " engine "]
 _STATUSES += ["Box lap", 'Spun,\r\n"twice" \\', "", " ", None]
-_NUMBERS = ["1", "2", "3", "7", "07", "0", "3.0", "2.5", "-4", "1e3", "NaN", "R", "5\n", " 5", "٣", "12345678901", "", None]
+_NUMBERS = ["1", "2", "3", "7", "07", "0", "3.0", "2.5", "-4", "1e3", "NaN", "R"]
+_NUMBERS += ["5\n", " 5", "٣", "12345678901", "", None]
 _DATES = ["2020-02-29", "2021-07-04", "2021-02-29", "2020-1-5", "2020-01-05T10:00", "soon", "", None]
 _DRIVER_IDS = [f"d{n}" for n in range(24)] + ["D1", "d1 ", "𐐜", "Ａ"]
 _TEAM_IDS = [f"t{n}" for n in range(7)]
@@ -93,7 +94,8 @@ def _element(dice: random.Random, entity: str) -> object:
         fields = {"driverId": key, "permanentNumber": dice.choice(_NUMBERS), "dateOfBirth": dice.choice(_DATES)}
         fields |= {"givenName": dice.choice(_NAMES), "familyName": "Lee", "Licence": {"grade": "A"}, "Url": "x"}
     elif entity == "constructors":
-        fields = {"constructorId": dice.choice(["red", "blu", "Red", "", None]), "name": dice.choice(_NAMES), "base": None}
+        team = dice.choice(["red", "blu", "Red", "", None])
+        fields = {"constructorId": team, "name": dice.choice(_NAMES), "base": None}
     else:
         season, number = dice.choice([2023, 2024, 2024, 2024, 24]), dice.choice([1, "01", 2, 10, 11, 100, "TBC"])
         fields = race_element(season, number, raceName=dice.choice(_NAMES), date=dice.choice(_DATES))
@@ -111,9 +113,11 @@ def _car(dice: random.Random) -> object:
 def _page(dice: random.Random, page_id: int) -> dict:
     entity = dice.choice([*schemas.ENTITIES, "results"])
     elements = [_element(dice, entity) for _ in range(dice.randint(0, 5))]
-    body = document(entity, elements, dice.choice(_NUMBERS), indent=dice.choice([None, 2]), ensure_ascii=dice.random() < 0.5)
-    broken = [body[:-1], body[: len(body) // 2], body + "}", body + body, body + " x", f"[{body}]", body.replace('"', "'")]
-    broken += [document(entity, {}), document(entity, None), '{"MRData": 3}', "<html>", "null", " ", "", None]
+    total = dice.choice(_NUMBERS)
+    body = document(entity, elements, total, indent=dice.choice([None, 2]), ensure_ascii=dice.random() < 0.5)
+    broken = [body[:-1], body[: len(body) // 2], body + "}", body + body, body + " x", body.replace('"', "'")]
+    broken += [f"[{body}]", document(entity, {}), document(entity, None), '{"MRData": 3}']
+    broken += ["<html>", "null", " ", "", None]
     return page(
         page_id,
         entity,

@@ -25,7 +25,8 @@ def test_from_fetched_pages_to_a_season_view(spark, run, sample_dir, tmp_path):
     assert run("status", target) == 0
     assert run("master", target / "raw", target) == 0
     assert run("season-view", target, tmp_path / "view", "--year", 2024) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "view/title_fight.parquet")).select("year").distinct(), [(2024,)])
+    fights = spark.read.parquet(str(tmp_path / "view/title_fight.parquet"))
+    assert_same_rows(fights.select("year").distinct(), [(2024,)])
 
     assert run("follow-results", landing, tmp_path / "live") == 0
     assert_matches_sql(LiveResults(spark, str(tmp_path / "live")).read(), sample_dir, statement("flatten_results"))

@@ -74,7 +74,8 @@ def test_lines_are_numbered_across_splits_and_quoted_line_breaks(spark, setting,
     setting("spark.sql.files.maxPartitionBytes", split_bytes)
     records = {1: "driver_id,forename", 2: 'ada,"one\r\n""two""\n\nthree"', 6: "", 7: "ben,Ben", 8: 'cy,"C,y"'}
     (tmp_path / "a.csv").write_bytes("\r\n".join(records.values()).encode("utf-8-sig"))
-    assert_same_rows(read_csv_lines(spark, str(tmp_path / "a.csv"), "drivers").select("line_no", "line"), records.items())
+    lines = read_csv_lines(spark, str(tmp_path / "a.csv"), "drivers")
+    assert_same_rows(lines.select("line_no", "line"), records.items())
 
 
 def test_files_with_their_own_columns_are_loaded_and_bad_lines_quarantined(spark, tmp_path):

@@ -91,7 +91,8 @@ def test_ingestion_reports_and_quarantines_what_it_skips(spark, table, tmp_path)
     reports = ingest.ingest_pages(table("api_pages", pages), str(tmp_path))
     assert reports["drivers"] == ingest.IngestReport(True, accepted_records=1, quarantined_records=1, skipped_pages=1)
     assert reports["races"].replaced and not reports["results"].replaced
-    keyless, skipped = read_written(spark, ingest.quarantine_path(str(tmp_path), "drivers")).orderBy("page_id").collect()
+    quarantine = read_written(spark, ingest.quarantine_path(str(tmp_path), "drivers"))
+    keyless, skipped = quarantine.orderBy("page_id").collect()
     assert (keyless.record_no, keyless.reason, json.loads(keyless.record)) == (2, "no_key", {"givenName": "Nobody"})
     assert (skipped.page_id, skipped.reason) == (2, "malformed")
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridbook import schemas
-from gridbook.jobs.maintenance import AmendedResults, ResultsByYear, audit_raw_tables
-from gridbook.sources.tables import read_raw_tables
+from gridbook.jobs.maintenance import AmendedResults, ResultsByYear, append_results, audit_raw_tables
+from gridbook.sources.csv_tables import sink_csv
+from gridbook.sources.tables import read_raw_tables, sink_parquet
 from gridbook.sources.versioned import VersionedTable
 from tests.building import car, message, page, race_element, result
 from tests.comparing import assert_same_rows
@@ -29,6 +30,17 @@ def test_a_versioned_table_behaves_like_a_dict(spark, table, tmp_path, snapshot_
         assert_same_rows(stored.lookup(wanted), [row for row in expected.items() if row[0] in "ac"])
 
 
+def test_a_write_destroys_neither_its_input_nor_foreign_files(table, tmp_path):
+    folder = tmp_path / "my results"
+    stored = sink_parquet(table("results", [result(202401, 1, "ada")]), str(folder))
+    with pytest.raises(ValueError, match="read from it"):
+        append_results(stored, table("result_feed", []), str(folder))
+    (folder / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        sink_csv(table("results", []), str(folder))
+    assert stored.count() == 1
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table, tmp_path):
     stored = AmendedResults(spark, str(tmp_path / "results"))
     stored.seed(table("results", [result(202401, 1, "ada"), result(202401, 2, "ben")]))

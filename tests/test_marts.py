@@ -33,7 +33,12 @@ def test_winless_drivers_are_absent_from_the_wins(raw):
 
 
 def test_consistency_is_a_standard_deviation_with_single_entries_first(raw):
-    expected = [("dee", 3.0, None), ("ada", 4 / 3, math.sqrt(1 / 3)), ("ben", 1.75, math.sqrt(11 / 12)), ("cy", 2.0, 1.0)]
+    expected = [
+        ("dee", 3.0, None),
+        ("ada", 4 / 3, math.sqrt(1 / 3)),
+        ("ben", 1.75, math.sqrt(11 / 12)),
+        ("cy", 2.0, 1.0),
+    ]
     assert_mart(marts.driver_consistency(raw.results, raw.drivers), expected)
 
 

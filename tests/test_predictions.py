@@ -21,15 +21,16 @@ LATEST_ENTRIES = "FROM {{parts/entries}} QUALIFY year = max(year) OVER ()"
 
 # Per model: the predicted column, and a statement for all the other columns that are facts.
 FACTS = {
-    predict_podium: ("probability", f"SELECT result_id, coalesce(position_order <= 3, false) AS podium {LATEST_ENTRIES}"),
+    predict_podium: ("probability", f"SELECT result_id, (position_order <= 3) IS TRUE AS podium {LATEST_ENTRIES}"),
     predict_retirement: (
         "risk",
-        f"SELECT result_id, NOT regexp_full_match(coalesce(position_text, ''), '[0-9]+') AS unclassified {LATEST_ENTRIES}",
+        f"SELECT result_id, regexp_full_match(position_text, '[0-9]+') IS NOT TRUE AS unclassified {LATEST_ENTRIES}",
     ),
     forecast_season_points: (
         "forecast_points",
         """
-        SELECT series_id, year, driver_id, sum(points) FILTER (round <= half) AS half_points, sum(points) AS actual_points
+        SELECT series_id, year, driver_id,
+               sum(points) FILTER (round <= half) AS half_points, sum(points) AS actual_points
         FROM {{parts/entries}}
         JOIN (SELECT series_id, year, max(round) // 2 AS half FROM races GROUP BY ALL) USING (series_id, year)
         WHERE driver_id IS NOT NULL AND year >= (SELECT max(year) - 1 FROM {{parts/entries}})
@@ -139,4 +140,5 @@ def test_a_driver_needs_five_placed_results_for_a_profile(table, tmp_path):
 
 def test_fewer_profiles_than_clusters(table, tmp_path):
     rows = [result(202400 + n, place, f"d{place}") for n in range(5) for place in (1, 2)]
-    assert_same_rows(cluster_driver_profiles(table("results", rows), str(tmp_path / "job")).select("cluster"), [(0,), (1,)])
+    clustered = cluster_driver_profiles(table("results", rows), str(tmp_path / "job"))
+    assert_same_rows(clustered.select("cluster"), [(0,), (1,)])

@@ -68,7 +68,8 @@ def test_frequent_causes_stand_out_from_more_rare_ones_than_there_are_counters(t
     assert [row[2] for row in found] == pytest.approx([120, 700, 121], abs=30)
 
 
-def test_few_retirements_are_counted_exactly(spark, rough_dir):
+def test_few_retirements_are_counted_exactly_even_if_tasks_are_empty(spark, rough_dir, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     truth = "SELECT constructor_id, cause, retirements, sum(retirements) OVER ()::BIGINT FROM {{retirement_causes}}"
     assert_same_rows(insights.approx_frequent_retirements(spark, rough_dir), exact(rough_dir, truth))
 

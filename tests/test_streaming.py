@@ -86,6 +86,15 @@ def test_a_penalty_takes_points_back_without_a_remainder(spark, table, tmp_path)
     assert_same_rows(live.read().drop("series_id", "year"), expected)
 
 
+def test_a_version_that_never_counted_is_not_taken_back(spark, table, tmp_path):
+    rows = [result(202401, 1, "ada", points=5.0), result(202402, 1, "ada", points=3.0)]
+    live = LiveStandings(spark, str(tmp_path / "live"), table("races", [race(202401)]))
+    live.apply(table("result_feed", [message(number, row) for number, row in enumerate(rows)]))
+    live = LiveStandings(spark, live.path, table("races", [race(202401), race(202402)]))
+    live.apply(table("result_feed", [message(9, result(202402, 1, "ben", points=3.0))]))
+    assert_same_rows(live.read().select("driver_id", "points"), [("ada", 5.0), ("ben", 3.0)])
+
+
 def test_a_late_message_joins_two_bulletins(spark, table, tmp_path):
     live, row = LiveBulletins(spark, str(tmp_path / "live")), result(202401, 1, "ada")
     live.apply(table("result_feed", [message(1, row, published=0), message(2, row, published=60)]))

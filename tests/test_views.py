@@ -26,7 +26,11 @@ def entries(raw):
 def test_master_drops_unknown_races_but_keeps_unknown_names(raw):
     master = master_results(**raw._asdict())
     assert master.count() == 11
-    expected = [("Ada Alder", "Redline", 25.0), ("Unknown Driver", "Unknown Team", 18.0), ("Ben Birch", "Bluewing", 0.0)]
+    expected = [
+        ("Ada Alder", "Redline", 25.0),
+        ("Unknown Driver", "Unknown Team", 18.0),
+        ("Ben Birch", "Bluewing", 0.0),
+    ]
     assert_same_rows(master.where("race_id = 203003").select("driver", "team", "points"), expected)
 
 
@@ -45,7 +49,9 @@ def test_best_circuits_go_by_race_name(entries):
     assert_same_rows(best, [("North GP", 43.0, 1.5, 1), ("South GP", 12.5, 1.0, 2)])
 
 
-@pytest.mark.parametrize(("worst", "bins"), [(20, [(1, 2), (20, 21)]), (21, [(0, 2), (20, 22)]), (40, [(0, 5), (40, 45)])])
+@pytest.mark.parametrize(
+    ("worst", "bins"), [(20, [(1, 2), (20, 21)]), (21, [(0, 2), (20, 22)]), (40, [(0, 5), (40, 45)])]
+)
 def test_histogram_widens_its_bins_only_when_it_must(raw, table, worst, bins):
     results = table("results", [result(203001, 1, "ada"), result(203002, worst, "ada")])
     histogram = drivers.finish_histogram(Entries.from_tables(results, raw.races, raw.drivers))
@@ -53,13 +59,22 @@ def test_histogram_widens_its_bins_only_when_it_must(raw, table, worst, bins):
 
 
 def test_lapped_cars_finish_only_under_the_corrected_pattern(entries):
-    expected = [("Bluewing", 5, 56.0, 1, 3, 60.0), ("Redline", 5, 84.0, 3, 1, 20.0), ("Unknown Team", 1, 18.0, 0, 1, 100.0)]
+    expected = [
+        ("Bluewing", 5, 56.0, 1, 3, 60.0),
+        ("Redline", 5, 84.0, 3, 1, 20.0),
+        ("Unknown Team", 1, 18.0, 0, 1, 100.0),
+    ]
     assert_same_rows(teams.team_summary(entries), expected, ordered=True)
     assert teams.team_summary(entries, "Bluewing", RUNNING_STATUS).first().dnf_count == 1
 
 
 def test_season_standings(entries):
-    expected = [(1, "Ada Alder", 50.0, 2), (2, "Ben Birch", 30.5, 1), (3, "Unknown Driver", 25.5, 0), (4, "Cy Cédre", 9.0, 0)]
+    expected = [
+        (1, "Ada Alder", 50.0, 2),
+        (2, "Ben Birch", 30.5, 1),
+        (3, "Unknown Driver", 25.5, 0),
+        (4, "Cy Cédre", 9.0, 0),
+    ]
     assert_same_rows(seasons.season_standings(entries, 2030).drop("series_id", "year"), expected, ordered=True)
 
 
@@ -89,7 +104,8 @@ def test_a_calendar_without_series_is_one_series(raw):
     races = raw.races.withColumn("series_id", F.lit(None).cast("bigint"))
     entries = Entries.from_tables(raw.results, races, raw.drivers)
     assert seasons.season_cumulative(entries).count() == 14
-    assert_same_rows(seasons.season_overview(entries).select("year", "leader"), [(2031, "Ben Birch"), (2030, "Ada Alder")])
+    leaders = seasons.season_overview(entries).select("year", "leader")
+    assert_same_rows(leaders, [(2031, "Ben Birch"), (2030, "Ada Alder")])
 
 
 @pytest.mark.parametrize(
