@@ -12,7 +12,7 @@ from gridbook.functions.periods import quarter_number
 from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
-from gridbook.sources.tables import empty_table
+from gridbook.sources.tables import empty_table, spread
 
 START_RATING = 1500.0
 K_FACTOR = 32.0
@@ -88,6 +88,7 @@ def _surprises_by_band(rated: DataFrame) -> DataFrame:
     the expected score against the rival is the geometric series s * sum((s - 1)^k * e^k). So a band needs to keep only
     the sums of the powers of e.
     """
+    rated = spread(materialize(rated))
     places = rated.groupBy("race_id", "position").agg(F.count("*").alias("tied"))
     scores = (
         in_order(places, ["race_id"], [F.desc("position")])

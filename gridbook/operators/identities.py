@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridbook.operators.components import connected_components
 from gridbook.operators.relational import filled, join_groups
 from gridbook.sources.scratch import materialize
+from gridbook.sources.tables import spread
 
 _SPELLING = ["date_of_birth", "name"]
 
@@ -35,23 +36,38 @@ def resolve_driver_identities(drivers: DataFrame, results: DataFrame) -> DataFra
     return join_groups(ids, people, ["person_id"]).select("driver_id", "person_id", "id_count", "person_points")
 
 
+def _candidates(spellings: DataFrame) -> DataFrame:
+    """The spellings that may have a partner: one edit leaves the first or the last half of the shorter name intact."""
+    first_half = F.floor(F.col("shorter") / 2)
+    halves = (
+        spellings.withColumn("shorter", F.explode(F.array(F.length("name"), F.length("name") - 1)))
+        .withColumn("halves", F.array(F.left("name", first_half), F.right("name", F.col("shorter") - first_half)))
+        .select(*spellings.columns, "shorter", F.posexplode("halves").alias("side", "half"))
+    )
+    return _not_alone(halves, ["date_of_birth", "shorter", "side", "half"]).select(spellings.columns).distinct()
+
+
 def _one_edit_links(spellings: DataFrame) -> DataFrame:
     """Links that connect all spellings one edit apart, found without comparing any two names.
 
     A name is cut open at every place, around no character or around one. Two names are at most one edit apart exactly
-    if some cut leaves the same text on both sides. All names with such a pattern link to the first of them, so even a
-    placeholder birthday shared by a third of the drivers costs no more than any other.
+    if some cut leaves the same text on both sides. All names with such a pattern link to the first of them, so the cost
+    stays linear even if a third of the drivers share a placeholder birthday.
     """
     before = F.substring("name", 1, F.col("cut"))
     after = F.substring("name", F.col("cut") + F.col("width") + 1, F.length("name"))
     patterns = (
-        spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        spread(materialize(_candidates(spellings)))
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .where(F.col("cut") + F.col("width") <= F.length("name"))
         # Names hold no spaces, so a space can mark the cut. The digest keeps the patterns of long names short.
         .select("node", "date_of_birth", F.unhex(F.md5(F.concat(before, F.lit(" "), after))).alias("pattern"))
     )
-    bucket = ["date_of_birth", "pattern"]
-    shared = materialize(patterns.join(patterns.groupBy(bucket).count().where(F.col("count") > 1), bucket, "left_semi"))
-    firsts = shared.groupBy(bucket).agg(F.min("node").alias("first"))
-    return shared.join(firsts, bucket).select("first", "node")
+    return _not_alone(patterns, ["date_of_birth", "pattern"]).select("first", "node")
+
+
+def _not_alone(rows: DataFrame, bucket: list[str]) -> DataFrame:
+    """The rows that share their bucket with another, each with the bucket's `first` node."""
+    buckets = rows.groupBy(bucket).agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    return join_groups(rows, buckets.where(F.col("size") > 1), bucket)
