@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
 
 PLAIN_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
-ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # The quantifiers are possessive so that a field of any length matches without recursion.
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'

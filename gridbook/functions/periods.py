@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,9 @@ def utc_date(moment: Column) -> Column:
 def quarter_number(date: Column) -> Column:
     """A number that rises by one with each calendar quarter."""
     return F.year(date) * 4 + F.quarter(date) - 1
+
+
+def quarter_start(number: int) -> Column:
+    """The moment at which the quarter with this number begins in UTC."""
+    year, quarter = divmod(number, 4)
+    return F.lit(datetime(year, 3 * quarter + 1, 1, tzinfo=timezone.utc))

@@ -30,6 +30,11 @@ def season_key() -> Column:
     return F.expr("race_id div 100")
 
 
+def race_series() -> Column:
+    """The series inside the race_id."""
+    return F.expr("race_id div 1000000")
+
+
 def race_year() -> Column:
     """The year inside the race_id, for rows whose race the calendar may lack."""
     return (season_key() % 10_000).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook import schemas
-from gridbook.functions.racing import race_year
+from gridbook.functions.racing import race_series, race_year
 from gridbook.operators import quality
 from gridbook.operators.flatten import flatten_results
 from gridbook.operators.relational import append_unseen
@@ -62,40 +62,46 @@ class AmendedResults:
 
 
 class ResultsByYear:
-    """A result table in folders by year, backfilled season by season. Each row tells its `origin`."""
+    """A result table in folders by year and block of series, backfilled season by season.
 
-    _SCHEMA = schemas.joined(schemas.RESULTS, schemas.columns(origin=schemas.TEXT, year=schemas.INT))
+    `series_per_block` must stay the same for the life of the table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    _FOLDERS = schemas.columns(year=schemas.INT, series_block=schemas.BIGINT)
+    _SCHEMA = schemas.joined(schemas.RESULTS, schemas.columns(origin=schemas.TEXT), _FOLDERS)
+
+    def __init__(self, spark: SparkSession, path: str, series_per_block: int = 1_000_000):
         self._spark = spark
         self._path = path
+        self._series_per_block = series_per_block
 
     def seed(self, results: DataFrame) -> None:
         """Start from stored results. Does nothing once the table has begun."""
         begun = f"{self._path}/_SEEDED"
         if not storage.exists(self._spark, begun):
-            self._replace_years(self._tagged(results, "stored"))
+            self._replace_folders(self._tagged(spread(results), "stored"))
             storage.touch(self._spark, begun)
 
     def replace_fetched_seasons(self, pages: DataFrame) -> None:
-        """Replace every season for which the pages hold a result. Years without such a season are not even read."""
+        """Replace every season for which the pages hold a result. Folders without such a season are not even read."""
+        folder = F.concat_ws("/", *self._FOLDERS.names)
         with scratch_scope(self._spark):
             fetched = materialize(self._tagged(flatten_results(pages), "fetched"))
-            years = [year for (year,) in fetched.select("year").distinct().collect()]
-            self._replace_years(replace_seasons(self._stored().where(F.col("year").isin(years)), fetched))
+            touched = [name for (name,) in fetched.select(folder).distinct().collect()]
+            self._replace_folders(replace_seasons(self._stored().where(folder.isin(touched)), fetched))
 
     def read(self) -> DataFrame:
-        """The results, each 'stored' or 'fetched'."""
-        return self._stored().drop("year")
+        """The results, each with its `origin`: 'stored' or 'fetched'."""
+        return self._stored().drop(*self._FOLDERS.names)
 
     def _stored(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(self._path)
 
-    def _replace_years(self, rows: DataFrame) -> None:
+    def _replace_folders(self, rows: DataFrame) -> None:
         # A dynamic overwrite stages all new files first and swaps the folders only when the job has succeeded.
-        writer = rows.hint("rebalance", "year").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy="year")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy=self._FOLDERS.names)
 
-    @staticmethod
-    def _tagged(results: DataFrame, origin: str) -> DataFrame:
-        return results.withColumns({"origin": F.lit(origin), "year": race_year()})
+    def _tagged(self, results: DataFrame, origin: str) -> DataFrame:
+        block = F.floor(race_series() / self._series_per_block)
+        return results.withColumns({"origin": F.lit(origin), "year": race_year(), "series_block": block})

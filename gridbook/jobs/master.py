@@ -9,6 +9,7 @@ from gridbook import schemas
 from gridbook.jobs.ingest import quarantine_path
 from gridbook.operators import csv_binding
 from gridbook.operators.master import Entries
+from gridbook.sources.scratch import materialize, scratch_scope
 from gridbook.sources.tables import MissingTableError, read_written, sink_parquet, table_path
 
 
@@ -25,9 +26,11 @@ def build_master(lines: DataFrame, target: str) -> DataFrame:
     missing = [entity for entity in schemas.ENTITIES if entity not in present]
     if missing:
         raise MissingTableError(f"No CSV file for the raw tables: {', '.join(missing)}")
-    split = csv_binding.require_keys(csv_binding.split_lines(lines))
-    sink_parquet(csv_binding.rejected_lines(split), quarantine_path(target, "master_lines"))
-    return sink_parquet(csv_binding.master_from_lines(split), table_path(target, "master"))
+    with scratch_scope(lines.sparkSession):
+        # The lines meet their headers once, for the quarantine and all four tables.
+        split = materialize(csv_binding.require_keys(csv_binding.split_lines(lines)))
+        sink_parquet(csv_binding.rejected_lines(split), quarantine_path(target, "master_lines"))
+        return sink_parquet(csv_binding.master_from_lines(split), table_path(target, "master"))
 
 
 def read_master(spark: SparkSession, target: str) -> Entries:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from gridbook import schemas
 from gridbook.functions.parsing import PLAIN_DECIMAL, csv_fields, iso_date, matches, non_empty, parse_as
@@ -29,16 +32,12 @@ def require_keys(split: DataFrame) -> DataFrame:
     return split.withColumn("reason", F.coalesce("reason", F.when(key.isNull(), NO_KEY)))
 
 
-def bound_rows(split: DataFrame, entity: str, as_text: tuple[str, ...] = ()) -> DataFrame:
+def bound_rows(split: DataFrame, entity: str) -> DataFrame:
     """The entity's accepted lines in its declared schema, after `file_id` and `line_no`.
 
-    Empty fields, absent columns and values that do not fit their type are null. Columns in `as_text` stay untyped.
+    Empty fields, absent columns and values that do not fit their type are null.
     """
-    columns = (
-        parse_as(_text(field.name), schemas.TEXT if field.name in as_text else field.dataType).alias(field.name)
-        for field in schemas.RAW_TABLES[entity]
-    )
-    return split.where((F.col("entity") == entity) & F.col("reason").isNull()).select(*LINE, *columns)
+    return _typed(_text_rows(split, entity), schemas.RAW_TABLES[entity])
 
 
 def rejected_lines(split: DataFrame) -> DataFrame:
@@ -50,10 +49,11 @@ def master_from_lines(split: DataFrame) -> DataFrame:
     """The master table from the first accepted line per id. Results find their race by the text of its id."""
 
     def table(entity: str) -> DataFrame:
-        return keep_first(bound_rows(split, entity, as_text=("race_id",)), [schemas.KEYS[entity]], LINE).drop(*LINE)
+        kept = keep_first(_text_rows(split, entity), [schemas.KEYS[entity]], LINE).drop(*LINE)
+        return _typed(kept, (field for field in schemas.RAW_TABLES[entity] if field.name != "race_id"))
 
     master = master_results(**{entity: table(entity) for entity in schemas.ENTITIES})
-    return master.withColumn("race_id", parse_as(F.col("race_id"), schemas.BIGINT))
+    return _typed(master, [schemas.RESULTS["race_id"]])
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -91,6 +91,15 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_id", "entity", csv_fields(F.col("line")).alias("header"))
 
 
+def _text_rows(split: DataFrame, entity: str) -> DataFrame:
+    accepted = split.where((F.col("entity") == entity) & F.col("reason").isNull())
+    return accepted.select(*LINE, *(_text(name).alias(name) for name in schemas.RAW_TABLES[entity].names))
+
+
+def _typed(rows: DataFrame, fields: Iterable[StructField]) -> DataFrame:
+    return rows.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in fields})
+
+
 def _text(column: str) -> Column:
     # An absent column has position 0, and `get` answers null for the index -1.
     return non_empty(F.get("fields", F.array_position("header", schemas.CSV_HEADERS.get(column, column)) - 1))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.functions.racing import FINISHED_STATUS, RUNNING_STATUS, full_name, is_classified, status_matches
 from gridbook.operators.master import UNKNOWN_DRIVER
-from gridbook.operators.relational import filled, join_groups, table_row_counts, union_all
+from gridbook.operators.relational import filled, table_row_counts, union_all
+from gridbook.sources.scratch import materialize
 from gridbook.sources.tables import RawTables
 
 # The checks that apply to the rows of each table.
@@ -44,14 +45,13 @@ def failing_rows(tables: RawTables) -> DataFrame:
     for table, noun in (("drivers", "driver"), ("constructors", "constructor"), ("races", "race")):
         dimension, key = getattr(tables, table), schemas.KEYS[table]
         used = results.select(key).where(filled(key)).distinct()
-        orphans = join_groups(results, used.join(dimension, key, "left_anti"), [key], "left_semi")
+        orphans = _at_fault(results, used.join(dimension, key, "left_anti"))
         found.append(_failures(orphans, "results", **{f"unknown_{noun}": always}))
         found.append(_failures(dimension.join(used, key, "left_anti"), table, **{f"{noun}_without_results": always}))
 
     seat = ["race_id", "driver_id"]
     shared_seats = results.where(filled(*seat)).groupBy(seat).count().where(F.col("count") > 1)
-    doubled = join_groups(results, shared_seats, seat, "left_semi")
-    found.append(_failures(doubled, "results", driver_twice_in_race=always))
+    found.append(_failures(_at_fault(results, shared_seats.select(seat)), "results", driver_twice_in_race=always))
 
     winners = results.groupBy("race_id").agg(F.count_if(F.col("position") == 1).alias("winners"))
     not_won = tables.races.join(winners.where(F.col("winners") == 0), "race_id", "left_semi")
@@ -115,6 +115,11 @@ def standings_reconciliation(results: DataFrame, races: DataFrame, drivers: Data
     )
 
 
+def _at_fault(results: DataFrame, faults: DataFrame) -> DataFrame:
+    # Once stored, the faults have a known size. If they are few, Spark broadcasts them and the results need no shuffle.
+    return results.join(materialize(faults), faults.columns, "left_semi")
+
+
 def _failures(rows: DataFrame, table: str, **fails: Column) -> DataFrame:
     failed = F.array(*(F.when(condition, check) for check, condition in fails.items()))
     key = F.col(schemas.KEYS[table]).cast("string")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.functions.racing import season_key
 from gridbook.operators.relational import join_groups
+from gridbook.sources.scratch import materialize
 
 # The order of a result's versions in the feed. The last one is current, whenever it arrived.
 PUBLICATION = ("published_at", "message_id")
@@ -59,5 +60,6 @@ def _differing(old: Column, new: Column) -> Column:
 
 
 def _by_fetched_season(stored: DataFrame, fetched: DataFrame, how: str) -> DataFrame:
-    seasons = fetched.select(season_key().alias("season")).distinct()
+    # Once stored, the list has a known size. If it is short, Spark broadcasts it and the results need no shuffle.
+    seasons = materialize(fetched.select(season_key().alias("season")).distinct())
     return join_groups(stored.withColumn("season", season_key()), seasons, ["season"], how).drop("season")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from gridbook import schemas
-from gridbook.functions.periods import quarter_number, utc_date
+from gridbook.functions.periods import quarter_number, quarter_start, utc_date
 from gridbook.functions.statistics import sample_deviation, square
 from gridbook.operators.marts import DRIVER
 from gridbook.operators.relational import filled
@@ -55,9 +55,9 @@ class LiveDriverMarts(LiveTable):
 
     def apply_by_quarter(self, feed: DataFrame) -> None:
         """Apply a stored feed in one batch per UTC quarter of arrival."""
-        quarter = quarter_number(utc_date(F.col("received_at")))
-        for (number,) in sorted(feed.select(quarter).distinct().collect()):
-            self.apply(feed.where(quarter == number))
+        received = F.col("received_at")
+        for (quarter,) in sorted(feed.select(quarter_number(utc_date(received))).distinct().collect()):
+            self.apply(feed.where((received >= quarter_start(quarter)) & (received < quarter_start(quarter + 1))))
 
     def read(self) -> DataFrame:
         total_points = F.when(F.col("scored") > 0, F.col("points"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gridbook.sources.scratch import scratch_path, scratch_scope
+from gridbook.sources.tables import spread
 
 
 class LiveTable(ABC):
@@ -69,6 +70,6 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, in no particular order. For backfills and rehearsals."""
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, "replay")
     share = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches))
-    table.withColumn("share", share).write.partitionBy("share").parquet(folder)
+    spread(table).withColumn("share", share).write.partitionBy("share").parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, table.schema, math.ceil(files / batches))

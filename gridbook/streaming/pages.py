@@ -30,8 +30,11 @@ class LiveResults(LiveTable):
         self.results = ResultLedger(spark, f"{path}/results", schema, ARRIVAL, last_wins=False)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine", REJECTED, ["page_id", "record_no"])
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return entity_records(stream, "results")
+
     def apply(self, batch: DataFrame) -> None:
-        records = materialize(entity_records(batch, "results"))
+        records = materialize(batch)
         self.quarantine.commit(rejected_records(records).distinct())
         self.results.offer(accepted_records(records, "results"))
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook import schemas
+from gridbook.functions.periods import utc_date
 from gridbook.functions.racing import is_classified
 from gridbook.operators.relational import filled
 from gridbook.operators.revisions import DELIVERY
 from gridbook.schemas import BIGINT, TEXT, TIMESTAMP
+from gridbook.sources.scratch import materialize
 from gridbook.sources.versioned import VersionedTable
 from gridbook.streaming.ledger import ResultLedger, add_totals, net_count
 from gridbook.streaming.live_table import LiveTable
@@ -32,7 +34,8 @@ class LiveReliability(LiveTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.results = ResultLedger(spark, f"{path}/results", _MESSAGE, DELIVERY, last_wins=False)
-        self.windows = VersionedTable(spark, f"{path}/windows", _WINDOWS, ["window_start", "constructor_id"])
+        year = F.year(utc_date(F.col("window_start")))
+        self.windows = VersionedTable(spark, f"{path}/windows", _WINDOWS, ["window_start", "constructor_id"], year)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)
@@ -41,7 +44,7 @@ class LiveReliability(LiveTable):
         self.results.offer(batch)
         keys = self.windows.keys
         for signed in self.results.unapplied(self.windows):
-            changes = (
+            changes = materialize(
                 signed.where(filled("constructor_id"))
                 .withColumn("window_start", F.window("published_at", WINDOW, SLIDE)["start"])
                 .groupBy(*keys)

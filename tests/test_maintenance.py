@@ -69,19 +69,19 @@ def test_an_upsert_does_not_open_other_years(spark, table, tmp_path):
     assert_same_rows(stored.read().select("driver_id", "action"), [("ada", "unchanged"), ("ben", "updated")])
 
 
-def test_a_backfill_replaces_whole_seasons_and_leaves_other_years_files_alone(spark, table, tmp_path):
-    races = [1_2020_01, 1_2021_01, 1_2021_02, 2_2021_01]
+def test_a_backfill_replaces_whole_seasons_and_leaves_other_folders_alone(spark, table, tmp_path):
+    races = [1_2020_01, 1_2021_01, 1_2021_02, 2_2021_01, 9_2021_01]
     results = table("results", [result(race_id, 1, "old") for race_id in races])
-    stored = ResultsByYear(spark, str(tmp_path / "results"))
+    stored = ResultsByYear(spark, str(tmp_path / "results"), series_per_block=5)
     stored.seed(results)
-    untouched = sorted(tmp_path.glob("results/year=2020/*"))
+    untouched = [*tmp_path.glob("results/year=2020/*/part-*"), *tmp_path.glob("results/*/series_block=1/part-*")]
     pages = [page(1, "results", [], 2020), page(2, "results", [race_element(2021, 1, car(1, "new"))], 2021)]
     for fetch in (pages, pages, pages[:1]):
         stored.seed(results)
         stored.replace_fetched_seasons(table("api_pages", fetch))
-        expected = [(1_2020_01, "old", "stored"), (1_2021_01, "new", "fetched"), (2_2021_01, "old", "stored")]
-        assert_same_rows(stored.read().select("race_id", "driver_id", "origin"), expected)
-    assert untouched and sorted(tmp_path.glob("results/year=2020/*")) == untouched
+        kept = [(race_id, "old", "stored") for race_id in (1_2020_01, 2_2021_01, 9_2021_01)]
+        assert_same_rows(stored.read().select("race_id", "driver_id", "origin"), [*kept, (1_2021_01, "new", "fetched")])
+    assert len(untouched) == 2 and all(file.exists() for file in untouched)
 
 
 def test_the_audit_writes_the_key_of_each_failing_row(spark, small_dir, tmp_path):
