@@ -13,6 +13,7 @@ from gridbook import schemas
 from gridbook.jobs import ingest, maintenance, marts, master, refresh, views
 from gridbook.models import circuit_form, outcomes, profiles, season_points
 from gridbook.operators.master import Entries
+from gridbook.operators.seasons import wide_points_matrix
 from gridbook.plans.catalog import QUERIES
 from gridbook.session import build_session
 from gridbook.sources import landing, storage
@@ -102,6 +103,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("season-view", _view(views.write_season_view), "write the season analyses", "data", "target")
     sub.add_argument("--year", type=int, help="default: all")
     sub.add_argument("--series-id", type=int, help="default: all")
+    sub = command("matrix", _matrix, "print one season's points with a column per driver", "data")
+    sub.add_argument("year", type=int)
+    sub.add_argument("--series-id", type=int, help="needed if there are several series")
+    sub.add_argument("--drivers", nargs="+", metavar="NAME", help="default: all")
 
     command("audit", _audit, "check the raw tables and list the failing rows", "data", "target")
     command("append", _append, "write the results plus those that are new in the feed", "data", "target")
@@ -149,13 +154,18 @@ def _master(spark: SparkSession, raw: str, target: str) -> DataFrame:
     return master.build_master(read_raw_lines(spark, raw), target)
 
 
+def _entries(spark: SparkSession, data: str) -> Entries:
+    if storage.exists(spark, table_path(data, "master")):
+        return master.read_master(spark, data)
+    return Entries.from_tables(**read_raw_tables(spark, data)._asdict())
+
+
 def _view(write: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    def run(spark: SparkSession, data: str, target: str, **selection) -> DataFrame:
-        if storage.exists(spark, table_path(data, "master")):
-            return write(master.read_master(spark, data), target, **selection)
-        return write(Entries.from_tables(**read_raw_tables(spark, data)._asdict()), target, **selection)
+    return lambda spark, data, target, **selection: write(_entries(spark, data), target, **selection)
+
 
-    return run
+def _matrix(spark: SparkSession, data: str, **selection) -> None:
+    wide_points_matrix(_entries(spark, data), **selection).show(n=100, truncate=False)
 
 
 def _audit(spark: SparkSession, data: str, target: str) -> DataFrame:

@@ -19,8 +19,9 @@ def forecast_season_points(results: DataFrame, races: DataFrame, folder: str) ->
     The latest year may be unfinished, so the year before it is held out too, and the report is made on that one. Its
     baseline is `projected_points`: the first half's points scaled up to the whole season.
     """
-    halves = _first_halves(results, races)
-    (latest,) = races.join(results.select("race_id").distinct(), "race_id").agg(F.max("year")).first()
+    driven = results.where(filled("driver_id"))
+    halves = _first_halves(driven, races)
+    (latest,) = races.join(driven.select("race_id").distinct(), "race_id").agg(F.max("year")).first()
     judged_year = F.lit(latest) - 1
 
     features = _features()
@@ -62,7 +63,7 @@ def _first_halves(results: DataFrame, races: DataFrame) -> DataFrame:
         .drop("rounds")
     )
     drivers = materialize(
-        race_entries(results.where(filled("driver_id")), races.join(calendars, list(SEASON)))
+        race_entries(results, races.join(calendars, list(SEASON)))
         .groupBy(*calendars.columns, "driver_id")
         .agg(
             F.sum("points").alias("actual_points"),

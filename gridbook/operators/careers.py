@@ -10,6 +10,7 @@ from gridbook.operators.master import race_entries
 from gridbook.operators.relational import filled, keep_first
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import SEASON
+from gridbook.sources.scratch import materialize
 
 
 def driver_form(results: DataFrame, races: DataFrame, last: int = 5) -> DataFrame:
@@ -71,11 +72,12 @@ def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
+def teammate_head_to_head(results: DataFrame, races: DataFrame, cars_per_tile: int = 256) -> DataFrame:
     """Per season, how two drivers fared in the races that they drove for one constructor.
 
     A driver with two cars in a race counts with the better one. The answer has a row for each pair that met, and the
-    join forms no other pairs. It holds no line-up in memory, and adaptive execution splits an outsized one.
+    join forms no other pairs. A line-up of more than `cars_per_tile` cars is cut into tiles that each meet the whole
+    line-up in a task of their own.
     """
     garage = ["race_id", "constructor_id"]
     cars = results.where(filled("driver_id", "constructor_id", "position_order")).select(
@@ -86,13 +88,19 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
         F.when(F.col("grid") > 0, F.col("grid")).alias("grid"),
         F.coalesce("points", F.lit(0.0)).alias("points"),
     )
-    best = keep_first(cars, [*garage, "driver_id"], ["position_order", "result_id"])
-    car = F.struct("driver_id", "position_order", "grid", "points")
-    a, b = F.col("a"), F.col("b")
+    tiles = cars.groupBy(garage).agg(F.ceil(F.count("*") / cars_per_tile).alias("tiles"))
+    best = (
+        keep_first(cars, [*garage, "driver_id"], ["position_order", "result_id"])
+        .join(materialize(tiles.where(F.col("tiles") > 1)), garage, "left")
+        .fillna(1, "tiles")
+    )
+    own_tile = F.pmod(F.xxhash64("driver_id"), "tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    car, a, b = F.struct("driver_id", "position_order", "grid", "points"), F.col("a"), F.col("b")
     return (
-        best.select(*garage, car.alias("a"))
+        best.select(*garage, own_tile.alias("tile"), car.alias("a"))
         .join(races, "race_id")
-        .join(best.select(*garage, car.alias("b")), garage)
+        .join(best.select(*garage, every_tile.alias("tile"), car.alias("b")).hint("merge"), [*garage, "tile"])
         .where(a["driver_id"] < b["driver_id"])
         .groupBy(*SEASON, "constructor_id", a["driver_id"].alias("driver_a"), b["driver_id"].alias("driver_b"))
         .agg(

@@ -22,8 +22,10 @@ def stream_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, unreadable and usable requests per entity and hour."""
+    own_session = spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", LiveFetchHealth.ENOUGH_PARTITIONS)
     table = LiveFetchHealth(spark, scratch_path(spark, "live"))
-    return table.catch_up(replay(read_table(spark, data_dir, "api_pages")))
+    return table.catch_up(replay(read_table(own_session, data_dir, "api_pages")))
 
 
 def stream_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:

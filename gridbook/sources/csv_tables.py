@@ -59,9 +59,9 @@ def raw_path(raw_dir: str, entity: str) -> str:
 
 def has_raw_table(spark: SparkSession, raw_dir: str, entity: str) -> bool:
     """Whether the table is there and whole. Parts written by Spark count only beside their success marker."""
-    names = storage.list_names(spark, raw_path(raw_dir, entity))
-    by_spark = any(name.startswith(storage.SPARK_OUTPUT) for name in names)
-    return storage.SUCCESS_MARKER in names if by_spark else bool(names)
+    path = raw_path(raw_dir, entity)
+    by_spark, foreign = storage.count_entries(spark, path)
+    return storage.is_complete(spark, path) if by_spark else foreign > 0
 
 
 def require_raw_tables(spark: SparkSession, raw_dir: str) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-# How the names begin that a write by Spark leaves in its folder.
-SPARK_OUTPUT = ("part-", "_temporary", SUCCESS_MARKER)
+# What a write by Spark leaves in its folder: parts, markers and unfinished attempts.
+_SPARK_OUTPUT = "{part-,_}*"
 
 
 def resolve(spark: SparkSession | SparkContext, path: str) -> tuple[Any, Any]:
@@ -31,17 +31,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names inside a folder; none if it is absent."""
+def count_entries(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many entries of a folder Spark wrote, and how many it did not. A file is its own single entry."""
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        return 0, 0
+    _, pattern = resolve(spark, f"{path}/{_SPARK_OUTPUT}")
+    by_spark = len(file_system.globStatus(pattern))
+    return by_spark, len(file_system.listStatus(location)) - by_spark
 
 
 def list_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of the entries named `<prefix><number>` inside a folder, ascending."""
-    suffixes = (name.removeprefix(prefix) for name in list_names(spark, path) if name.startswith(prefix))
+    file_system, pattern = resolve(spark, f"{path}/{prefix}*")
+    suffixes = (status.getPath().getName().removeprefix(prefix) for status in file_system.globStatus(pattern))
     return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
@@ -54,12 +57,11 @@ def touch(spark: SparkSession, path: str) -> None:
 def require_replaceable(path: str, rows: DataFrame) -> None:
     """Raise `ValueError` if writing `rows` over `path` would destroy their own input or anything but an older table."""
     spark = rows.sparkSession
-    names = list_names(spark, path)
-    if not names:
-        return
-    foreign = [name for name in names if not name.startswith(SPARK_OUTPUT)]
+    by_spark, foreign = count_entries(spark, path)
     if foreign:
-        raise ValueError(f"Not replacing {path}: {foreign[0]} is not part of a table written by Spark.")
+        raise ValueError(f"Not replacing {path}: it holds files that Spark did not write.")
+    if not by_spark:
+        return
     file_system, location = resolve(spark, path)
     inside = f"{file_system.makeQualified(location).toUri().getRawPath()}/"
     if any(urlparse(file).path.startswith(inside) for file in rows.inputFiles()):

@@ -48,6 +48,9 @@ class LiveFetchHealth(LiveTable):
     Four counters per entity and hour are few enough for Spark's state store. Each batch writes the hours it changed.
     """
 
+    # Spark keeps a state store per shuffle partition of the stream's session, and more than these only cost time.
+    ENOUGH_PARTITIONS = 4
+
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):

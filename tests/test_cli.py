@@ -1,9 +1,12 @@
 """The commands, run in the order in which a user would."""
 
 import json
+import re
 
+import pandas as pd
 import pytest
 
+from gridbook import schemas
 from gridbook.cli import main
 from gridbook.jobs.maintenance import AmendedResults, ResultsByYear
 from gridbook.plans.statements import statement
@@ -52,6 +55,19 @@ def test_a_selected_driver_is_shown(run, small_dir, tmp_path, capsys):
     assert "Ben Birch" in shown and "Ada" not in shown
 
 
+def test_csv_files_of_a_single_series_as_pandas_writes_them(run, small_dir, tmp_path, capsys):
+    for entity in schemas.ENTITIES:
+        rows = pd.read_parquet(f"{small_dir}/{entity}.parquet").drop(columns="series_id", errors="ignore")
+        rows.rename(columns=schemas.CSV_HEADERS).to_csv(tmp_path / f"{entity}.csv", index=False)
+    assert run("marts", tmp_path, tmp_path / "marts") == 0
+    assert list(pd.read_parquet(tmp_path / "marts/driver_standings.parquet").total_points) == [68, 55.5, 34, 7.5]
+    assert run("master", tmp_path, tmp_path / "target") == 0
+    capsys.readouterr()
+    assert run("matrix", tmp_path / "target", 2031) == 0
+    cells = [cell.strip() for cell in re.findall(r"\|([^|\n]+)", capsys.readouterr().out)]
+    assert cells == ["round", "Ada Alder", "Ben Birch", "1", "18.0", "25.0"]
+
+
 def test_a_model_prints_its_report(run, rough_dir, tmp_path, capsys):
     assert run("predict-circuit-form", rough_dir, tmp_path) == 0
     assert json.loads(capsys.readouterr().out).keys() == {"scored_rows", "error", "baseline_error"}

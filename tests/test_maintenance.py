@@ -36,7 +36,7 @@ def test_a_write_destroys_neither_its_input_nor_foreign_files(table, tmp_path):
     with pytest.raises(ValueError, match="read from it"):
         append_results(stored, table("result_feed", []), str(folder))
     (folder / "notes.txt").write_text("keep me")
-    with pytest.raises(ValueError, match="notes.txt"):
+    with pytest.raises(ValueError, match="Spark did not write"):
         sink_csv(table("results", []), str(folder))
     assert stored.count() == 1
 

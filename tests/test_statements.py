@@ -2,8 +2,10 @@
 
 import pytest
 
+from gridbook.operators.careers import teammate_head_to_head
 from gridbook.plans.catalog import QUERIES
 from gridbook.plans.statements import statement, statement_names
+from gridbook.sources.tables import read_tables
 from tests.comparing import assert_matches_sql
 
 ORDERED_WITHIN_GROUPS = [
@@ -29,3 +31,8 @@ def test_query_agrees_with_its_statement(spark, request, name, data):
 @pytest.mark.parametrize("name", ORDERED_WITHIN_GROUPS)
 def test_slicing_large_groups_changes_no_result(spark, rough_dir, tiny_tasks, name):
     assert_matches_sql(QUERIES[name](spark, rough_dir), rough_dir, statement(name))
+
+
+def test_tiling_large_line_ups_changes_no_duel(spark, rough_dir):
+    duels = teammate_head_to_head(*read_tables(spark, rough_dir, "results", "races"), cars_per_tile=3)
+    assert_matches_sql(duels, rough_dir, statement("teammate_head_to_head"))
