@@ -13,7 +13,8 @@ from gridbook.operators.relational import append_unseen
 from gridbook.operators.revisions import DELIVERY, PUBLICATION, as_oldest_messages, refresh_changes, replace_seasons
 from gridbook.sources import storage
 from gridbook.sources.scratch import materialize, scratch_scope
-from gridbook.sources.tables import RawTables, sink_parquet, spread
+from gridbook.sources.sizing import spread
+from gridbook.sources.tables import RawTables, sink_parquet
 from gridbook.streaming.ledger import ResultLedger
 
 

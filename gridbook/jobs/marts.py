@@ -14,7 +14,8 @@ from gridbook.operators import marts
 from gridbook.operators.relational import union_all
 from gridbook.sources.csv_tables import raw_path, require_raw_tables, scan_raw_table, sink_csv
 from gridbook.sources.scratch import materialize, scratch_scope
-from gridbook.sources.tables import RawTables, read_written, sink_parquet, spread, table_path
+from gridbook.sources.sizing import spread
+from gridbook.sources.tables import RawTables, read_written, sink_parquet, table_path
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,8 @@ from gridbook.functions.periods import quarter_number
 from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
-from gridbook.sources.tables import empty_table, spread
+from gridbook.sources.sizing import spread
+from gridbook.sources.tables import empty_table
 
 START_RATING = 1500.0
 K_FACTOR = 32.0

@@ -11,6 +11,7 @@ from gridbook.operators.relational import filled, keep_first
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import SEASON
 from gridbook.sources.scratch import materialize
+from gridbook.sources.sizing import reused
 
 
 def driver_form(results: DataFrame, races: DataFrame, last: int = 5) -> DataFrame:
@@ -89,7 +90,7 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame, cars_per_tile: i
         F.coalesce("points", F.lit(0.0)).alias("points"),
     )
     tiles = cars.groupBy(garage).agg(F.ceil(F.count("*") / cars_per_tile).alias("tiles"))
-    best = (
+    best = reused(
         keep_first(cars, [*garage, "driver_id"], ["position_order", "result_id"])
         .join(materialize(tiles.where(F.col("tiles") > 1)), garage, "left")
         .fillna(1, "tiles")

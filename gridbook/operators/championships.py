@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridbook.functions.racing import is_win
-from gridbook.operators.master import race_entries
+from gridbook.operators.master import Entries, race_entries
 from gridbook.operators.score_cards import every_round, score_cards
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import SEASON
@@ -50,7 +50,7 @@ def standings_with_countback(results: DataFrame, races: DataFrame) -> DataFrame:
 
 def championship_lead_history(results: DataFrame, races: DataFrame) -> DataFrame:
     """Who led after each round, by what `margin`, and whether the lead changed hands. Ties go to the lower id."""
-    cards = score_cards(_entries(results, races), "driver_id")
+    cards = score_cards(Entries(_entries(results, races)), "driver_id")
     started = every_round(cards).where(F.col("round") >= F.array_min("card.round"))
     # Spark applies a limit on row_number in the map tasks too, so two rows per round leave each of them.
     table = Window.partitionBy(*SEASON, "round").orderBy(F.desc("total_points"), "driver_id")

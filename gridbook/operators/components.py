@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.operators.relational import join_groups
-from gridbook.operators.sequences import max_group_rows
 from gridbook.sources.scratch import materialize
+from gridbook.sources.sizing import max_group_rows
 
 # The helpers that run in tasks travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -23,7 +23,7 @@ def dashboard_cube(entries: Entries) -> DataFrame:
         "podiums": F.count_if(is_podium()),
     }
     race_bit = F.expr("shiftleft(1L, int(race_id & 63))")
-    words = entries.with_column("word", F.shiftright("race_id", 6)).totals(
+    words = entries.with_columns(word=F.shiftright("race_id", 6)).totals(
         ["year", "word", "team", "driver"], {**sums, "races": F.bit_or(race_bit)}, merge={"races": F.bit_or}
     )
     summed = [F.sum(name).alias(name) for name in sums]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridbook.functions.racing import is_podium, is_win
 from gridbook.operators.master import Entries
 from gridbook.operators.relational import join_groups
+from gridbook.sources.sizing import reused
 
 # Bin widths that read well on an axis, up to one that spans every integer position.
 BIN_STEPS = tuple(digit * 10**power for power in range(10) for digit in (1, 2, 5))
@@ -44,7 +45,7 @@ def finish_histogram(entries: Entries, driver: str | None = None, max_bins: int
     if max_bins < 2:
         raise ValueError("max_bins must be at least 2")
     finishes = entries.only(driver=driver).totals(["driver", "position_order"], {"entries": F.count("*")})
-    finishes = finishes.where(F.col("position_order").isNotNull())
+    finishes = reused(finishes.where(F.col("position_order").isNotNull()))
 
     def fits(step: Column) -> Column:
         return F.floor(F.col("worst") / step) - F.floor(F.col("best") / step) < max_bins

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridbook.operators.components import connected_components
 from gridbook.operators.relational import filled, join_groups
 from gridbook.sources.scratch import materialize
-from gridbook.sources.tables import spread
+from gridbook.sources.sizing import spread
 
 _SPELLING = ["date_of_birth", "name"]
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.parsing import any_double
-from gridbook.functions.racing import full_name
+from gridbook.functions.racing import full_name, season_key
+from gridbook.sources.sizing import is_small
 
 UNKNOWN_DRIVER = "Unknown Driver"
 UNKNOWN_TEAM = "Unknown Team"
@@ -23,8 +24,20 @@ MASTER_COLUMNS = (*schemas.RESULTS.names, "series_id", "year", "round", "race_na
 
 
 def with_calendar(results: DataFrame, races: DataFrame) -> DataFrame:
-    """The results whose race is known, with that race's columns. Its name becomes `race_name`."""
-    return results.join(races.withColumnRenamed("name", "race_name"), "race_id")
+    """The results whose race is known, with that race's columns. Its name becomes `race_name`.
+
+    A calendar too large to broadcast is joined by season, and the round, one of at most 100, is only checked. Hashing
+    the whole race_id would scatter a driver's season over the cluster, and the aggregate that follows would find
+    nothing to combine before its shuffle.
+    """
+    calendar = races.withColumnRenamed("name", "race_name")
+    ids_are_text = calendar.schema["race_id"].dataType == schemas.TEXT
+    if ids_are_text or is_small(calendar):
+        return results.join(calendar, "race_id")
+    listed = calendar.withColumn("listed_season", season_key()).withColumnRenamed("race_id", "listed_race")
+    # Written as a difference, the second test is not taken for a part of the join key.
+    same_race = (season_key() == F.col("listed_season")) & (F.col("race_id") - F.col("listed_race") == 0)
+    return results.join(listed, same_race).drop("listed_season", "listed_race")
 
 
 def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -88,9 +101,9 @@ class Entries:
             rows = lookups.pop(column).keep(rows, value) if column in lookups else rows.where(F.col(column) == value)
         return replace(self, rows=rows, pending=tuple(lookups.values()))
 
-    def with_column(self, name: str, value: Column) -> Entries:
-        """The entries with one more column to select or group by."""
-        return replace(self, rows=self.rows.withColumn(name, value))
+    def with_columns(self, **columns: Column) -> Entries:
+        """The entries with more columns to select or group by."""
+        return replace(self, rows=self.rows.withColumns(columns))
 
     def select(self, *columns: str) -> DataFrame:
         """The given columns of every entry."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridbook.operators.relational import computed_once
 from gridbook.sources.landing import HTTP_OK
-from gridbook.sources.tables import spread
+from gridbook.sources.sizing import spread
 
 # What became of a request: an error or timeout; success without a body; a body that is not wholly valid JSON or lacks
 # the entity's record array; or a body that has it, even if empty.

@@ -1,7 +1,7 @@
 """Score cards: one row per competitor and season that lists the points by round.
 
-They turn sparse results into a value for every round without pivoting and without shuffling the dense rows. A card is
-bounded by the calendar, since the race key has two digits for the round.
+They turn sparse results into a value for every round without shuffling the dense rows. A card is bounded by the
+calendar, since the race key has two digits for the round.
 """
 
 from __future__ import annotations
@@ -11,18 +11,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridbook.operators.master import Entries
 from gridbook.operators.relational import join_groups
 from gridbook.schemas import SEASON
 
+_ROUNDS_PER_ROW = 12
 
-def score_cards(entries: DataFrame, competitor: str) -> DataFrame:
+
+def score_cards(entries: Entries, competitor: str) -> DataFrame:
     """Season, `competitor` and `card`, an array of (round, points) in round order."""
-    return (
-        entries.groupBy(*SEASON, competitor, "round")
-        .agg(F.sum("points").alias("points"))
-        .groupBy(*SEASON, competitor)
-        .agg(F.sort_array(F.collect_list(F.struct("round", "points"))).alias("card"))
-    )
+    # A row per round would shuffle every entry. With a column per round, the map tasks fold a season into a row or two.
+    slot = F.pmod(F.zeroifnull("round"), F.lit(_ROUNDS_PER_ROW))
+    sums = {f"slot_{n}": F.sum(F.when(F.col("slot") == n, F.col("points"))) for n in range(_ROUNDS_PER_ROW)}
+    folded = entries.with_columns(slot=slot, base=F.col("round") - slot).totals([*SEASON, competitor, "base"], sums)
+
+    def line(points: Column, n: Column) -> Column:
+        return F.when(points.isNotNull(), F.struct((F.col("base") + n).alias("round"), points.alias("points")))
+
+    lines = F.array_compact(F.transform(F.array(*sums), line))
+    return folded.groupBy(*SEASON, competitor).agg(F.sort_array(F.flatten(F.collect_list(lines))).alias("card"))
 
 
 def card_points(counts: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
@@ -42,6 +49,6 @@ def every_round(cards: DataFrame, field: DataFrame | None = None) -> DataFrame:
     return (
         join_groups(cards, rounds, SEASON)
         .select(*cards.columns, F.explode("rounds").alias("round"))
-        .withColumn("points", card_points(lambda number: number == F.col("round")))
+        .withColumn("points", F.zeroifnull(F.get("card.points", F.array_position("card.round", F.col("round")) - 1)))
         .withColumn("total_points", card_points(lambda number: number <= F.col("round")))
     )

@@ -55,7 +55,7 @@ def points_matrix(entries: Entries, year: int | None = None, series_id: int | No
 
     A row is as long as the season's field. For fields too large for one row, use `season_cumulative`.
     """
-    cells = every_round(_cards(entries.only(year=year, series_id=series_id)))
+    cells = every_round(score_cards(entries.only(year=year, series_id=series_id), "driver"))
     rows = cells.groupBy(*SEASON, "round").agg(F.sort_array(F.collect_list(F.struct("driver", "points"))).alias("row"))
     return rows.select(*SEASON, "round", F.col("row.driver").alias("drivers"), F.col("row.points").alias("points"))
 
@@ -77,12 +77,12 @@ def wide_points_matrix(
 
 def season_cumulative(entries: Entries, year: int | None = None, series_id: int | None = None) -> DataFrame:
     """Every driver's running points after every round: 0 before a debut and flat through missed rounds."""
-    return every_round(_cards(entries.only(year=year, series_id=series_id))).select(*_TRAJECTORY)
+    return every_round(score_cards(entries.only(year=year, series_id=series_id), "driver")).select(*_TRAJECTORY)
 
 
 def title_fight(entries: Entries, year: int | None = None, series_id: int | None = None, k: int = 5) -> DataFrame:
     """`season_cumulative` for the first `k` drivers of each championship, over the rounds of the whole field."""
-    cards = _cards(entries.only(year=year, series_id=series_id))
+    cards = score_cards(entries.only(year=year, series_id=series_id), "driver")
     rank = F.row_number().over(Window.partitionBy(*SEASON).orderBy(card_points().desc(), "driver"))
     contenders = cards.withColumn("rank", rank).where(F.col("rank") <= k)
     return every_round(contenders, field=cards).select(*_TRAJECTORY)
@@ -90,7 +90,3 @@ def title_fight(entries: Entries, year: int | None = None, series_id: int | None
 
 def _season_totals(entries: Entries) -> DataFrame:
     return entries.totals([*SEASON, "driver"], {"points": F.sum("points"), "wins": F.count_if(is_win())})
-
-
-def _cards(entries: Entries) -> DataFrame:
-    return score_cards(entries.select(*SEASON, "round", "driver", "points"), "driver")

@@ -12,37 +12,25 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridbook.operators.relational import join_groups
 from gridbook.sources.scratch import materialize
-from gridbook.sources.storage import reads_at_most
-
-MAX_GROUP_ROWS = "spark.gridbook.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 500_000
-
-# Input files below this many bytes per allowed row are too small to be worth a job that counts their groups.
-_BYTES_PER_ROW = 16
+from gridbook.sources.sizing import is_small, max_group_rows
 
 Value = Column | str
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task should sort."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Value]) -> Sequences:
     """Group `rows` by `keys` and sort each group by `order`, which should leave no ties.
 
     Unless the input is small, this computes `rows` once into scratch space to measure the groups.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if reads_at_most(rows, limit * _BYTES_PER_ROW):
+    if is_small(rows):
         return Sequences(rows, keys, order)
-    rows = materialize(rows)
+    rows, limit = materialize(rows), max_group_rows(rows.sparkSession)
     if rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).isEmpty():
         return Sequences(rows, keys, order)
     sliced = _number_rows(rows, [*keys, *order]).withColumn("_slice", F.expr(f"_place div {limit}"))

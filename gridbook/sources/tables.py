@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 from gridbook import schemas
 from gridbook.sources import storage
 
-# By default Spark cuts files into splits of at least 4 MB.
-_HALF_A_SPLIT = 2 * 1024 * 1024
-
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs is absent, or its last write did not finish."""
@@ -65,10 +62,3 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     if not storage.is_complete(spark, path):
         raise MissingTableError(f"Table missing or half written: {path}")
     return spark.read.parquet(path)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a few small files, ahead of costly work per row. Larger inputs are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few_splits = not rows.isStreaming and storage.reads_at_most(rows, cores * _HALF_A_SPLIT, max_files=cores // 2)
-    return rows.repartition(cores) if few_splits else rows

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gridbook.sources.scratch import scratch_path, scratch_scope
-from gridbook.sources.tables import spread
+from gridbook.sources.sizing import spread
 
 
 class LiveTable(ABC):

@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from gridbook.operators.sequences import MAX_GROUP_ROWS
 from gridbook.session import build_session
+from gridbook.sources.sizing import MAX_GROUP_ROWS
 from gridbook.sources.tables import read_table
 from tests.building import write_tables
 from tests.championship import small_championship

@@ -10,8 +10,8 @@ import pytest
 from gridbook.operators.components import connected_components
 from gridbook.operators.identities import resolve_driver_identities
 from gridbook.operators.networks import teammate_networks
-from gridbook.operators.sequences import MAX_GROUP_ROWS
 from gridbook.plans import insights
+from gridbook.sources.sizing import MAX_GROUP_ROWS
 from tests.building import read_rows, result
 from tests.comparing import assert_same_rows
 

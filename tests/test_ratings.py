@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gridbook.models.elo import driver_elo_ratings
 from gridbook.models.fixed_point import NotSettledError, fixed_point
-from gridbook.operators.sequences import MAX_GROUP_ROWS
 from gridbook.plans import learning
+from gridbook.sources.sizing import MAX_GROUP_ROWS
 from gridbook.sources.tables import read_tables
 from tests.building import race, read_rows, result
 from tests.comparing import as_rows, assert_same_rows

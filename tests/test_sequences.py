@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from gridbook.operators.sequences import MAX_GROUP_ROWS, SlicedSequences, in_order
+from gridbook.operators.sequences import SlicedSequences, in_order
+from gridbook.sources.sizing import MAX_GROUP_ROWS
 from tests.building import result
 from tests.comparing import as_rows, assert_same_rows
 

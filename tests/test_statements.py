@@ -8,16 +8,21 @@ from gridbook.plans.statements import statement, statement_names
 from gridbook.sources.tables import read_tables
 from tests.comparing import assert_matches_sql
 
-ORDERED_WITHIN_GROUPS = [
+PLANNED_BY_SIZE = [
     "driver_form",
     "driver_points_progression",
     "driver_team_stints",
+    "finish_histogram",
+    "master_from_csv",
+    "master_results",
     "payload_field_drift",
     "points_progression_by_season",
     "retirement_causes",
     "season_standings",
     "standings_with_countback",
     "team_contribution",
+    "teammate_head_to_head",
+    "title_fight",
 ]
 
 
@@ -28,8 +33,8 @@ def test_query_agrees_with_its_statement(spark, request, name, data):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", ORDERED_WITHIN_GROUPS)
-def test_slicing_large_groups_changes_no_result(spark, rough_dir, tiny_tasks, name):
+@pytest.mark.parametrize("name", PLANNED_BY_SIZE)
+def test_the_plans_for_large_inputs_change_no_result(spark, rough_dir, tiny_tasks, name):
     assert_matches_sql(QUERIES[name](spark, rough_dir), rough_dir, statement(name))
 
 
