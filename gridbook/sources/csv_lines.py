@@ -11,6 +11,8 @@ from gridbook.operators.sequences import in_order
 from gridbook.sources.csv_tables import raw_path, require_raw_tables
 from gridbook.sources.scratch import materialize
 
+MAX_RECORD_LINES = 10_000
+
 
 def read_csv_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """`file_id`, `line_no`, `entity` and `line` for each record of one file or a folder of files.
@@ -27,17 +29,29 @@ def read_csv_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
     quotes = F.regexp_count("line", F.lit('"'))
     # A line starts a record if the quotes before it are all closed.
     starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
+    ends_record = F.col("quotes_so_far") % 2 == 0
     numbered = materialize(
         in_order(text, ["file_id"], ["split", "place_in_split"])
-        .running_sum(text_line=F.lit(1), quotes_so_far=quotes)
-        .carry_forward(line_no=F.when(starts_record, F.col("text_line")).cast("int"))
-        .rows.withColumn("is_whole", starts_record & (quotes % 2 == 0))
+        .running_sum(line_no=F.lit(1), quotes_so_far=quotes)
+        .carry_forward(first_line=F.when(starts_record, F.col("line_no")))
+        .rows.select("file_id", "line_no", "line", "first_line", ends_record.alias("ends_record"))
     )
-    pieced = F.array_join(F.sort_array(F.collect_list(F.struct("text_line", "line")))["line"], "\n")
-    rejoined = numbered.where("not is_whole").groupBy("file_id", "line_no").agg(pieced.alias("line"))
-    records = numbered.where("is_whole").select(rejoined.columns).unionByName(rejoined)
-    line = F.regexp_replace("line", r"\r\z", "")
-    return records.select("file_id", "line_no", F.lit(entity).alias("entity"), line.alias("line"))
+    line = F.regexp_replace("line", r"\r\z", "").alias("line")
+    return _rejoined(numbered).select("file_id", F.col("line_no").cast("int"), F.lit(entity).alias("entity"), line)
+
+
+def _rejoined(numbered: DataFrame) -> DataFrame:
+    """Put each record that spans lines together again.
+
+    A stray quote seems to open a record that never ends, or only far away. Those lines stay apart, to be judged one by
+    one, so that the stray cannot swallow the rest of its file.
+    """
+    record = ["file_id", "first_line"]
+    span = F.col("line_no") - F.col("first_line") + 1
+    spanning = materialize(numbered.where(F.col("ends_record") & span.between(2, MAX_RECORD_LINES)).select(record))
+    pieced = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    single = numbered.join(spanning, record, "left_anti").select("file_id", "line_no", "line")
+    return single.union(numbered.join(spanning, record, "left_semi").groupBy(record).agg(pieced))
 
 
 def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.racing import is_win
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.revisions import PUBLICATION
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import BIGINT, DOUBLE, INT, SEASON, TEXT
@@ -43,7 +43,9 @@ class LiveStandings(LiveTable):
         return stream.select(_MESSAGE.names)
 
     def apply(self, batch: DataFrame) -> None:
-        self.results.offer(materialize(batch.join(self.races, "race_id", "left")))
+        # Narrowing the calendar first lets Spark broadcast a small batch instead of shuffling every race.
+        calendar = self.races.join(batch.select("race_id").distinct(), "race_id")
+        self.results.offer(materialize(join_groups(batch, calendar, ["race_id"], "left")))
         for signed in self.results.unapplied(self.standings):
             self._update(signed.where(filled(*self.standings.keys)))
 

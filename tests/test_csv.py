@@ -78,6 +78,12 @@ def test_lines_are_numbered_across_splits_and_quoted_line_breaks(spark, setting,
     assert_same_rows(lines.select("line_no", "line"), records.items())
 
 
+def test_a_stray_quote_does_not_swallow_the_lines_after_it(spark, tmp_path):
+    records = ["driver_id,forename", 'ada,6" Ada', "ben,Ben", 'cy,"C,y"']
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    assert_same_rows(read_csv_lines(spark, str(tmp_path), "drivers").select("line_no", "line"), enumerate(records, 1))
+
+
 def test_files_with_their_own_columns_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
     folder, target = tmp_path / "drivers", str(tmp_path / "target")
     folder.mkdir()
