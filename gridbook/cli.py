@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--files-per-batch", type=int)
 
     for name, job in _FORECASTS.items():
-        sub = command(f"predict-{name}", _predict, f"train, store and judge the {name} model", "data", "target")
+        sub = command(f"predict-{name}", _predict, f"train, store and evaluate the {name} model", "data", "target")
         sub.set_defaults(job=job)
     command("cluster", _cluster, "group the drivers into five types", "data", "target")
 

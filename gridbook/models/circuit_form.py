@@ -83,11 +83,11 @@ def predict_circuit_form(results: DataFrame, races: DataFrame, folder: str) -> F
     pairs = visits.where(F.col("year") == F.lit(latest)).select(*_PAIR, actual_gain)
     scored = CircuitFormModel.load(results.sparkSession, model_path(folder)).predict(pairs)
 
-    def judge(predictions: DataFrame) -> DataFrame:
+    def evaluate(predictions: DataFrame) -> DataFrame:
         return predictions.agg(
             F.count("*").alias("scored_rows"),
             F.sqrt(mean_squared_error(F.col("predicted_gain"), F.col("actual_gain"))).alias("error"),
             F.sqrt(mean_squared_error(F.lit(0.0), F.col("actual_gain"))).alias("baseline_error"),
         )
 
-    return publish(scored.select(*_PAIR, "raced_before", "actual_gain", "predicted_gain"), judge, folder)
+    return publish(scored.select(*_PAIR, "raced_before", "actual_gain", "predicted_gain"), evaluate, folder)

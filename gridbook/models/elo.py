@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.periods import quarter_number
+from gridbook.operators.master import with_calendar
 from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
@@ -35,8 +36,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
     is rated by a method whose cost is linear in the field. It gives the same ratings.
     """
     finishes = materialize(
-        results.where(filled("driver_id", "position_order"))
-        .join(races.where(filled("date")), "race_id")
+        with_calendar(results.where(filled("driver_id", "position_order")), races.where(filled("date")))
         .groupBy("race_id", "driver_id", quarter_number(F.col("date")).alias("quarter"))
         .agg(F.min("position_order").alias("position")),
         partition_by="quarter",

@@ -58,7 +58,7 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
         known = known.join(track_record(entries, key, shrinkage=10, **record), [key, "year"], "left")
         features |= {name: F.col(name) for name in record}
 
-    def judge(scored: DataFrame) -> DataFrame:
+    def evaluate(scored: DataFrame) -> DataFrame:
         return scored.agg(
             F.count("*").alias("scored_rows"),
             mean_squared_error(F.col("probability"), F.col("podium")).alias("squared_error"),
@@ -66,7 +66,7 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
         )
 
     chances = _classify(known, features, history, folder)
-    return publish(chances.toDF("result_id", "podium", "probability"), judge, folder)
+    return publish(chances.toDF("result_id", "podium", "probability"), evaluate, folder)
 
 
 def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> Forecast:
@@ -81,7 +81,7 @@ def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> For
         known = known.join(track_record(entries, key, shrinkage=50, **record), [key, "year"], "left")
         features |= {name: F.col(name) for name in record}
 
-    def judge(scored: DataFrame) -> DataFrame:
+    def evaluate(scored: DataFrame) -> DataFrame:
         labelled = scored.withColumn("label", F.col("unclassified").cast("double"))
         return labelled.agg(
             F.count("*").alias("scored_rows"),
@@ -91,7 +91,7 @@ def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> For
         )
 
     risks = _classify(known, features, history, folder)
-    return publish(risks.toDF("result_id", "unclassified", "risk"), judge, folder)
+    return publish(risks.toDF("result_id", "unclassified", "risk"), evaluate, folder)
 
 
 def _history(entries: DataFrame) -> _History:

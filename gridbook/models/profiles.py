@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.functions.racing import is_classified
-from gridbook.models.training import model_path
+from gridbook.models.training import save_model
 from gridbook.operators.relational import filled
 from gridbook.sources.scratch import materialize
 
@@ -49,5 +49,5 @@ def cluster_driver_profiles(results: DataFrame, folder: str, k: int = 5, seed: i
         KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster"),
     ]
     model = Pipeline(stages=stages).fit(profiles)
-    model.write().overwrite().save(model_path(folder))
+    save_model(model, folder)
     return model.transform(profiles).select(*profiles.columns, "cluster")

@@ -22,7 +22,7 @@ def forecast_season_points(results: DataFrame, races: DataFrame, folder: str) ->
     driven = results.where(filled("driver_id"))
     halves = _first_halves(driven, races)
     (latest,) = races.join(driven.select("race_id").distinct(), "race_id").agg(F.max("year")).first()
-    judged_year = F.lit(latest) - 1
+    reported_year = F.lit(latest) - 1
 
     features = _features()
     rows = halves.withColumns(
@@ -30,10 +30,10 @@ def forecast_season_points(results: DataFrame, races: DataFrame, folder: str) ->
     )
     # With no races to come there are no points to come. That one example keeps the model defined without a history.
     prior = results.sparkSession.range(1).select(F.lit(0.0), feature_vector([F.lit(0)] * len(features)))
-    training = rows.where(F.col("year") < judged_year).select("label", "features").union(prior)
+    training = rows.where(F.col("year") < reported_year).select("label", "features").union(prior)
     model = fit_and_reload(LinearRegression(regParam=0.01), training, folder)
 
-    scored = model.transform(rows.where(F.col("year") >= judged_year)).select(
+    scored = model.transform(rows.where(F.col("year") >= reported_year)).select(
         *SEASON,
         "driver_id",
         "half_points",
@@ -42,14 +42,14 @@ def forecast_season_points(results: DataFrame, races: DataFrame, folder: str) ->
         F.try_divide(F.col("half_points") * F.col("last_round"), "half_round").alias("projected_points"),
     )
 
-    def judge(predictions: DataFrame) -> DataFrame:
-        return predictions.where(F.col("year") == judged_year).agg(
+    def evaluate(predictions: DataFrame) -> DataFrame:
+        return predictions.where(F.col("year") == reported_year).agg(
             F.count("*").alias("scored_rows"),
             F.sqrt(mean_squared_error(F.col("forecast_points"), F.col("actual_points"))).alias("error"),
             F.sqrt(mean_squared_error(F.col("projected_points"), F.col("actual_points"))).alias("baseline_error"),
         )
 
-    return publish(scored, judge, folder)
+    return publish(scored, evaluate, folder)
 
 
 def _first_halves(results: DataFrame, races: DataFrame) -> DataFrame:

@@ -13,16 +13,17 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridbook.sources import storage
 from gridbook.sources.tables import sink_parquet, table_path
 
 log = logging.getLogger(__name__)
 
 
 class Forecast(NamedTuple):
-    """The stored predictions, and the figures by which to judge them."""
+    """The stored predictions, and the figures by which to evaluate them."""
 
     predictions: DataFrame
     report: dict[str, float | None]
@@ -38,17 +39,25 @@ def feature_vector(features: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
 
 
+def save_model(model: Model, folder: str) -> None:
+    """Store an MLlib model in a job's folder. It may replace an earlier model, but nothing else."""
+    spark, path = SparkSession.active(), model_path(folder)
+    if any(storage.count_entries(spark, path)) and not storage.exists(spark, f"{path}/metadata"):
+        raise ValueError(f"Not replacing {path}: it does not hold an MLlib model.")
+    model.write().overwrite().save(path)
+
+
 def fit_and_reload(estimator: Estimator, training: DataFrame, folder: str) -> Model:
-    """Train, save and load again, so that the model being judged is the one that was stored."""
+    """Train, save and load again, so that the model being evaluated is the one that was stored."""
     model = estimator.fit(training)
-    model.write().overwrite().save(model_path(folder))
+    save_model(model, folder)
     return type(model).load(model_path(folder))
 
 
-def publish(scored: DataFrame, judge: Callable[[DataFrame], DataFrame], folder: str) -> Forecast:
-    """Store the predictions, then store and log the one-row report that `judge` makes of them."""
+def publish(scored: DataFrame, evaluate: Callable[[DataFrame], DataFrame], folder: str) -> Forecast:
+    """Store the predictions, then store and log the one-row report that `evaluate` makes of them."""
     predictions = sink_parquet(scored, table_path(folder, "predictions"))
-    report = sink_parquet(judge(predictions), table_path(folder, "report")).first().asDict()
+    report = sink_parquet(evaluate(predictions), table_path(folder, "report")).first().asDict()
     log.info("Report for %s: %s", folder, report)
     return Forecast(predictions, report)
 

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They name no paths; the jobs decide what is stored where."""
+"""Transformations from DataFrames to DataFrames.
+
+They name no paths; the jobs decide what is stored where. Most are lazy. Those that must measure or reuse an
+intermediate table compute it into scratch space when they are called.
+"""

@@ -34,7 +34,7 @@ def constructor_standings(results: DataFrame, constructors: DataFrame) -> DataFr
 
 def driver_wins(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """All-time wins of every driver who has one, most wins first."""
-    table = _per_driver(results.where(F.col("position") == 1), drivers, wins=F.count("*"))
+    table = _per_driver(results.where(_position() == 1), drivers, wins=F.count("*"))
     return table.orderBy(F.desc("wins"), "driver_id")
 
 
@@ -55,7 +55,7 @@ def driver_consistency(results: DataFrame, drivers: DataFrame) -> DataFrame:
 
     `position_variance` is the sample standard deviation. It is null for a single entry, and such drivers come first.
     """
-    position = F.col("position")
+    position = _position()
     spread = sample_deviation(F.count("*"), F.sum(position), F.sum(square(position)))
     placed = results.where(position.isNotNull())
     table = _per_driver(placed, drivers, avg_position=F.avg(position), position_variance=spread)
@@ -107,6 +107,11 @@ def points_progression_by_season(results: DataFrame, races: DataFrame, drivers:
     return named.select("result_id", *SEASON, *DRIVER, "round", "race_name", "cumulative_points")
 
 
+def _position() -> Column:
+    """The position as a number, also in a table whose inferred type for it is text."""
+    return F.col("position").try_cast("int")
+
+
 def _driven(results: DataFrame, races: DataFrame) -> DataFrame:
     return with_calendar(results.where(F.col("driver_id").isNotNull()), races)
 

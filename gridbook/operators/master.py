@@ -41,8 +41,14 @@ def with_calendar(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
-    """`with_calendar`, with missing points counted as 0."""
-    return with_calendar(results, races).withColumn("points", F.coalesce(any_double(F.col("points")), F.lit(0.0)))
+    """`with_calendar`, with missing points counted as 0. Figures that came as text are typed, or else null."""
+    untyped = [name for name in ("grid", "position_order") if results.schema[name].dataType != schemas.INT]
+    typed = {
+        "points": F.zeroifnull(any_double(F.col("points"))),
+        "date": F.col("date").try_cast("date"),
+        **{name: any_double(F.col(name)).try_cast("int") for name in untyped},
+    }
+    return with_calendar(results, races).withColumns(typed)
 
 
 def master_results(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
-    """A data folder large enough to judge models on."""
+    """A data folder large enough to test models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

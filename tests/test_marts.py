@@ -47,6 +47,12 @@ def test_consistency_is_exact_for_huge_positions(raw, table):
     assert marts.driver_consistency(results, raw.drivers).first().position_variance == 1.0
 
 
+def test_positions_that_came_as_text_count_only_if_they_are_numbers(raw):
+    results = raw.results.withColumn("position", raw.results.position_text).where("driver_id = 'cy'")
+    assert_mart(marts.driver_wins(results, raw.drivers), [("cy", 1)])
+    assert_mart(marts.driver_consistency(results, raw.drivers), [("cy", 1.5, math.sqrt(0.5))])
+
+
 def test_reliability_goes_by_position_text(raw):
     assert_mart(marts.constructor_reliability(raw.results, raw.constructors), [("red", 500 / 6), ("blu", 80.0)])
 

@@ -11,7 +11,7 @@ from gridbook.models.circuit_form import predict_circuit_form
 from gridbook.models.outcomes import predict_podium, predict_retirement
 from gridbook.models.profiles import TRAITS, cluster_driver_profiles
 from gridbook.models.season_points import forecast_season_points
-from gridbook.models.training import model_path
+from gridbook.models.training import model_path, save_model
 from gridbook.plans.statements import expand
 from gridbook.sources.tables import read_table, read_tables
 from tests.building import race, result
@@ -142,3 +142,12 @@ def test_fewer_profiles_than_clusters(table, tmp_path):
     rows = [result(202400 + n, place, f"d{place}") for n in range(5) for place in (1, 2)]
     clustered = cluster_driver_profiles(table("results", rows), str(tmp_path / "job"))
     assert_same_rows(clustered.select("cluster"), [(0,), (1,)])
+
+
+def test_a_model_replaces_only_an_earlier_model(spark, tmp_path):
+    model = PipelineModel([])
+    save_model(model, str(tmp_path / "job"))
+    save_model(model, str(tmp_path / "job"))
+    (tmp_path / "model").write_text("keep me")
+    with pytest.raises(ValueError, match="Not replacing"):
+        save_model(model, str(tmp_path))

@@ -1,5 +1,7 @@
 """The driver, team and season views: figures worked out by hand, selectors and the jobs that write them."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def test_master_drops_unknown_races_but_keeps_unknown_names(raw):
     assert_same_rows(master.where("race_id = 203003").select("driver", "team", "points"), expected)
 
 
+def test_master_types_figures_that_came_as_text(raw):
+    text = F.lit(["R", "3.0", "NaN"])[F.col("position") - 1]
+    figures = ["grid", "position_order", "points"]
+    results = raw.results.where("race_id = 203001").withColumns(dict.fromkeys(figures, text))
+    races = raw.races.withColumn("date", F.lit("2030-05-01"))
+    master = master_results(results, races, raw.drivers, raw.constructors)
+    assert_same_rows(master.select(figures), [(None, None, 0.0)] * 2 + [(3, 3, 3.0)])
+    assert master.first().date == date(2030, 5, 1)
+
+
 def test_careers_merge_nameless_drivers_and_count_retired_podiums(entries):
     expected = [
         ("Ada Alder", 2031, 3, 68.0, 2, 3),
