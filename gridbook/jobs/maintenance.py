@@ -20,7 +20,7 @@ from gridbook.streaming.ledger import ResultLedger
 
 def append_results(stored: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Write the stored results plus the first delivery of each new one to `path`. Amendments are ignored."""
-    return sink_parquet(append_unseen(stored, feed, ["result_id"], DELIVERY), path)
+    return sink_parquet(append_unseen(spread(stored, "result_id"), feed, ["result_id"], DELIVERY), path)
 
 
 def preview_fetched_seasons(stored: DataFrame, pages: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ class AmendedResults:
 
     def seed(self, results: DataFrame) -> None:
         """Start from stored results. Does nothing once the table has begun."""
-        self._ledger.seed(as_oldest_messages(spread(results)))
+        self._ledger.seed(as_oldest_messages(spread(results, "result_id")))
 
     def upsert(self, feed: DataFrame) -> None:
         """Let each result's latest published message replace its row whole, or insert it."""
@@ -80,7 +80,7 @@ class ResultsByYear:
         """Start from stored results. Does nothing once the table has begun."""
         begun = f"{self._path}/_SEEDED"
         if not storage.exists(self._spark, begun):
-            self._replace_folders(self._tagged(spread(results), "stored"))
+            self._replace_folders(self._tagged(spread(results, "result_id"), "stored"))
             storage.touch(self._spark, begun)
 
     def replace_fetched_seasons(self, pages: DataFrame) -> None:

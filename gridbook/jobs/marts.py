@@ -50,7 +50,7 @@ _USED_COLUMNS = {
 
 def export_raw_tables(tables: RawTables, raw: str) -> None:
     """Write the four tables as CSV, the form in which the processing job takes them."""
-    by_name = tables._replace(results=spread(tables.results))._asdict()
+    by_name = tables._replace(results=spread(tables.results, "result_id"))._asdict()
     for_each(tables.results.sparkSession, by_name, lambda entity: sink_csv(by_name[entity], raw_path(raw, entity)))
 
 

@@ -89,7 +89,7 @@ def _surprises_by_band(rated: DataFrame) -> DataFrame:
     the expected score against the rival is the geometric series s * sum((s - 1)^k * e^k). So a band needs to keep only
     the sums of the powers of e.
     """
-    rated = spread(materialize(rated))
+    rated = spread(materialize(rated), "driver_id")
     places = rated.groupBy("race_id", "position").agg(F.count("*").alias("tied"))
     scores = (
         in_order(places, ["race_id"], [F.desc("position")])

@@ -57,7 +57,7 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     before = F.substring("name", 1, F.col("cut"))
     after = F.substring("name", F.col("cut") + F.col("width") + 1, F.length("name"))
     patterns = (
-        spread(materialize(_candidates(spellings)))
+        spread(materialize(_candidates(spellings)), "node")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .where(F.col("cut") + F.col("width") <= F.length("name"))

@@ -86,7 +86,7 @@ def parse_pages(pages: DataFrame, document_type: str = DECLARED) -> DataFrame:
         .otherwise(BLANK)
     )
     return (
-        spread(pages)
+        spread(pages, "page_id")
         .select(*request, (F.col("body") != "").alias("has_body"), computed_once(typed).alias("typed"))
         .select(*request, "has_body", computed_once(parsed).alias("parsed"))
         .withColumn("document", F.when(F.col("parsed.whole"), F.col(f"parsed.body.{ROOT}")))

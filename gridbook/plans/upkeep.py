@@ -9,6 +9,7 @@ from gridbook.jobs import refresh as refresh_job
 from gridbook.operators import quality, relational
 from gridbook.sources import landing, tables
 from gridbook.sources.scratch import scratch_path
+from gridbook.sources.sizing import spread
 from gridbook.sources.tables import read_raw_tables, read_table, read_tables, table_path
 
 
@@ -37,7 +38,8 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results as a Parquet table and read them back."""
-    return tables.sink_parquet(read_table(spark, data_dir, "results"), scratch_path(spark, "results"))
+    results = spread(read_table(spark, data_dir, "results"), "result_id")
+    return tables.sink_parquet(results, scratch_path(spark, "results"))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

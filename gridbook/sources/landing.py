@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.sources import storage
+from gridbook.sources.scratch import materialize
 
 HTTP_OK = 200
 _FOLDERS = ("entity", "season")
@@ -29,7 +30,9 @@ def land_pages(pages: DataFrame, root: str) -> None:
     """Add the pages with content that the folder lacks, so that landing can be repeated after any failure."""
     spark, fresh = pages.sparkSession, pages.where(has_content())
     if storage.exists(spark, root):
-        fresh = fresh.join(read_pages(spark, root), "page_id", "left_anti")
+        # Only ids are compared. If few are new, Spark broadcasts them and no body is shuffled for the join.
+        unseen = pages.select("page_id").join(read_pages(spark, root), "page_id", "left_anti")
+        fresh = fresh.join(materialize(unseen), "page_id", "left_semi")
     # Rebalancing splits a dominant entity or season over many tasks and spares the others tiny files.
     fresh.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(root)
 

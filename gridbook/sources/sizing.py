@@ -32,8 +32,8 @@ def reused(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a few small files, ahead of costly work per row. Larger inputs are left alone."""
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a few small files out to all cores by `key`, ahead of costly work per row. Larger inputs are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     few_splits = not rows.isStreaming and reads_at_most(rows, cores * _HALF_A_SPLIT, max_files=cores // 2)
-    return rows.repartition(cores) if few_splits else rows
+    return rows.repartition(cores, key) if few_splits else rows

@@ -69,7 +69,8 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, in no particular order. For backfills and rehearsals."""
     spark, folder = table.sparkSession, scratch_path(table.sparkSession, "replay")
-    share = F.pmod(F.xxhash64(table.columns[0]), F.lit(batches))
-    spread(table).withColumn("share", share).write.partitionBy("share").parquet(folder)
+    key = table.columns[0]
+    share = F.pmod(F.xxhash64(key), F.lit(batches))
+    spread(table, key).withColumn("share", share).write.partitionBy("share").parquet(folder)
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, table.schema, math.ceil(files / batches))
