@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridbook.sources import storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -50,15 +51,29 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     from which Spark chooses its joins.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
+    with _dropping_shuffles(rows.sparkSession):
+        (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridbook import schemas
@@ -50,6 +53,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def small_table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """A table from rows in memory. Passed as Arrow, it needs no Python worker and the optimizer knows its size."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    values = [pa.array([row[number] for row in rows], field.type) for number, field in enumerate(schema)]
+    return spark.createDataFrame(pa.Table.from_arrays(values, schema=schema))
+
+
 def sink_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` and return what was written."""
     storage.require_replaceable(path, rows)
