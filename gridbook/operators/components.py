@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.operators.relational import join_groups
-from gridbook.sources.scratch import materialize
+from gridbook.sources.scratch import materialize, materialize_apart
 from gridbook.sources.sizing import max_group_rows
 
 # The helpers that run in tasks travel with the job, so executors do not need this package installed.
@@ -21,23 +21,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component`, the lowest id it is connected to, for every text id in the two columns of `links`.
+    """`node` and `component`, the lowest id it is connected to, for every id in the two columns of `links`.
 
     Each pass lets the tasks merge the links they hold, a bounded chunk at a time, and names each merged group after a
     pseudo-random member. Only nodes that fell into several groups leave links for the next pass, so the graph shrinks
-    by a share of its size each time, however long its chains are.
+    by a share of its size each time, however long its chains are. The last pass takes what fits in one chunk.
     """
-    links, passes = links.toDF("a", "b"), []
-    while True:
-        groups = materialize(_merge_in_tasks(links, seed=len(passes)))
+    return materialize_apart(links.sparkSession, partial(_contract, links))
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each index's lowest connected index so far, the same once the indexes in `a` and `b` are linked too."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    links, passes = materialize(links.toDF("a", "b")), []
+    while links.count() > max_group_rows(links.sparkSession):
+        # Rebalancing brings a node's links together, but splits those of a hub over many tasks.
+        groups = materialize(_merge_in_tasks(links.hint("rebalance", "a"), partial(F.xxhash64, F.lit(len(passes)))))
         parents = groups.groupBy("node").agg(F.min("group").alias("parent"))
         passes.append(parents)
         straddling = groups.join(parents, "node").where(F.col("group") != F.col("parent"))
         links = materialize(straddling.select(F.col("parent").alias("a"), F.col("group").alias("b")).distinct())
-        if links.isEmpty():
-            break
 
-    roots = passes.pop()
+    roots = _merge_in_tasks(links.coalesce(1), F.col)
+    if not passes:
+        return roots.toDF("node", "component")
     for parents in reversed(passes):
         followed = parents.join(roots.toDF("parent", "root"), "parent", "left")
         roots = materialize(followed.select("node", F.coalesce("root", "parent").alias("parent")))
@@ -45,11 +60,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return join_groups(roots, lowest, ["parent"]).select("node", "component")
 
 
-def _merge_in_tasks(links: DataFrame, seed: int) -> DataFrame:
-    lots = {f"lot_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
-    merge = partial(_merge_chunks, chunk_rows=max_group_rows(links.sparkSession))
-    # Rebalancing brings a node's links together, but splits those of a hub over many tasks.
-    return links.hint("rebalance", "a").withColumns(lots).mapInPandas(merge, "node string, group string")
+def _merge_in_tasks(links: DataFrame, lot: Callable[[str], Column]) -> DataFrame:
+    merge, kind = partial(_merge_chunks, chunk_rows=max_group_rows(links.sparkSession)), links.dtypes[0][1]
+    return links.withColumns({"lot_a": lot("a"), "lot_b": lot("b")}).mapInPandas(merge, f"node {kind}, group {kind}")
 
 
 def _merge_chunks(batches: Iterable[pd.DataFrame], chunk_rows: int) -> Iterator[pd.DataFrame]:
@@ -68,10 +81,5 @@ def _merge(links: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([links["a"], links["b"]])
     lots = np.concatenate([links["lot_a"], links["lot_b"]])
     nodes = pd.Index(pd.unique(ends[np.argsort(lots)]))
-    a, b = np.split(nodes.get_indexer(ends), 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(nodes)), *np.split(nodes.get_indexer(ends), 2))
     return pd.DataFrame({"node": nodes, "group": nodes[root]})

@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -50,7 +50,17 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Later steps also get column pruning and a true size
     from which Spark chooses its joins.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _store(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+
+
+def materialize_apart(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(compute())`, after which the scratch space that `compute` took for itself is freed."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     with _dropping_shuffles(rows.sparkSession):
         (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,11 +14,19 @@ from tests.championship import small_championship
 from tests.rough_data import rough_tables
 
 
+def _shared_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Most generated code runs once on a few rows, so the optimising compiler would only cost time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -32,13 +40,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the shared data folders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _shared_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir() -> str:
     """A data folder large enough to test models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _shared_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
