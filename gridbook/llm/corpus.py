@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ IDENTITY = ["place", "variant"]
 LAST_PLACE = 2**63 - 1
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,11 @@ def identity() -> list[Column]:
     return [place.alias("place"), F.xxhash64(whole_text()).alias("variant")]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, where a plain reference inside a lambda would compute it anew."""
+    return F.transform(F.array(value), body)[0]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many tasks the session deals a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridbook.llm.corpus import boxed, unboxed, whole_text
+from gridbook.llm.corpus import boxed, let, unboxed, whole_text
 
 
 def merkle_tree(text: Column) -> Column:
@@ -27,7 +27,7 @@ def merkle_tree(text: Column) -> Column:
     def with_root(sections: Column) -> Column:
         return F.struct(_hash("r", F.array_join(sections["hash"], "")).alias("root"), sections.alias("sections"))
 
-    return _let(_let(leaves, _sections), with_root)
+    return let(let(leaves, _sections), with_root)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def likeness(tree: Column, other: Column) -> Column:
     def dice(both: Column) -> Column:
         return 2 * chars(F.array_intersect(both[0], both[1])) / chars(F.flatten(both))
 
-    differing = _let(F.array(distinct_leaves(tree), distinct_leaves(other)), dice)
+    differing = let(F.array(distinct_leaves(tree), distinct_leaves(other)), dice)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
 
 
@@ -100,13 +100,8 @@ def _sections(leaves: Column) -> Column:
 
         return F.transform(ends, section)
 
-    return _let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes_section), cut)
+    return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes_section), cut)
 
 
 def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once, where a plain reference inside a lambda would compute it anew."""
-    return F.transform(F.array(value), body)[0]

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook.llm import language, mixing, packing, sharding, tokens
-from gridbook.llm.corpus import read_documents, whole_text
+from gridbook.llm.corpus import SPACE, read_documents, read_embeddings, whole_text
+from gridbook.llm.embedding_dedup import embedding_components
+from gridbook.llm.jaccard import jaccard_components
+from gridbook.llm.line_dedup import remove_aligned_lines
+from gridbook.llm.substring_dedup import remove_copied_words
+from gridbook.llm.suffix_dedup import remove_repeated_bytes
 
 SHARDS = 16
 SEQUENCE_TOKENS = 4096
@@ -42,6 +47,35 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, its component, and whether it is the one that is kept."""
+    return embedding_components(read_embeddings(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near copies, at a Jaccard index of 0.75 on shingles of five words."""
+    return jaccard_components(read_documents(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeated strings of 200 bytes, and a digest of what remains."""
+    cut = remove_repeated_bytes(read_documents(spark, data_dir).select("doc_id", "text"))
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def copied_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to sequences of 13 words from earlier ones, and a digest of the remaining words."""
+    cut = remove_copied_words(read_documents(spark, data_dir).select("doc_id", "text"))
+    single_spaced = F.trim(F.regexp_replace("kept", f"{SPACE}+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that it shares with an earlier one."""
+    return remove_aligned_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens, one row per piece."""
     return packing_layout(read_documents(spark, data_dir))
