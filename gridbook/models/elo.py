@@ -12,7 +12,7 @@ from gridbook.functions.periods import quarter_number
 from gridbook.operators.master import with_calendar
 from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
-from gridbook.sources.scratch import materialize
+from gridbook.sources.scratch import Succession, materialize
 from gridbook.sources.sizing import spread
 from gridbook.sources.tables import empty_table
 
@@ -33,7 +33,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
 
     A race moves a rating by `K_FACTOR` times the mean over all rivals of the score (1, 0.5 or 0) minus the expected
     score, with the ratings from the start of the quarter. A quarter in which a race has `large_field` drivers or more
-    is rated by a method whose cost is linear in the field. It gives the same ratings.
+    is rated by a series whose cost is linear in the field. It agrees to floating-point precision.
     """
     finishes = materialize(
         with_calendar(results.where(filled("driver_id", "position_order")), races.where(filled("date")))
@@ -44,7 +44,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
     largest_fields = finishes.groupBy("quarter", "race_id").count().groupBy("quarter").agg(F.max("count"))
 
     totals = [F.sum(name).alias(name) for name in ("race_count", "gain")]
-    standing = empty_table(results.sparkSession, _STANDING)
+    standing, standings = empty_table(results.sparkSession, _STANDING), Succession()
     for quarter, largest in sorted(largest_fields.collect()):
         rated = (
             finishes.where(F.col("quarter") == quarter)
@@ -53,7 +53,7 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
         )
         surprises = _surprises_by_rival(rated) if largest < large_field else _surprises_by_band(rated)
         changes = surprises.select("driver_id", F.lit(1), K_FACTOR * F.col("surprise"))
-        standing = materialize(standing.union(changes).groupBy("driver_id").agg(*totals))
+        standing = standings.materialize(standing.union(changes).groupBy("driver_id").agg(*totals))
     return standing.select("driver_id", "race_count", (START_RATING + F.col("gain")).alias("rating"))
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridbook.sources.scratch import materialize
+from gridbook.sources.scratch import Succession
 
 
 class NotSettledError(RuntimeError):
@@ -28,8 +28,8 @@ def fixed_point(
     `start` has the columns `id` and `value`, and any others that should travel along. `step` maps such a table to the
     `id` and next `value` of each of its rows.
     """
-    nothing = F.array().cast("array<double>")
-    state = materialize(start).withColumns({"steps": nothing, "residuals": nothing})
+    nothing, states = F.array().cast("array<double>"), Succession()
+    state = states.materialize(start).withColumns({"steps": nothing, "residuals": nothing})
     if state.isEmpty():
         return state.select(start.columns)
 
@@ -46,7 +46,8 @@ def fixed_point(
     for _ in range(max_steps):
         observation = Observation()
         stepped = step(state.select(start.columns)).toDF("id", "stepped").join(state, "id")
-        history = materialize(stepped.withColumns(remembered).drop("stepped", "value").observe(observation, *figures))
+        observed = stepped.withColumns(remembered).drop("stepped", "value").observe(observation, *figures)
+        history = states.materialize(observed)
         measured = observation.get
         if measured["largest"] <= tolerance:
             return history.withColumn("value", F.col("steps")[0]).select(start.columns)

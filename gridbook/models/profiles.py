@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from gridbook.models.training import save_model
 from gridbook.operators.relational import filled
 from gridbook.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TRAITS = ["avg_position", "position_spread", "points_per_entry", "unclassified_rate"]
 
 
@@ -37,16 +41,20 @@ def cluster_driver_profiles(results: DataFrame, folder: str, k: int = 5, seed: i
     """`driver_profiles` with a `cluster` found by k-means on the standardised traits.
 
     The scaling and the centres are saved in `folder` as a `PipelineModel`, which can place further drivers. With
-    fewer than two different profiles there is nothing to learn or save, and all are in cluster 0.
+    fewer than `k` different profiles, a warning is logged and each is its own centre. With none, nothing is saved.
     """
     profiles = materialize(driver_profiles(results))
-    k = len(profiles.select(TRAITS).distinct().take(k))
-    if k < 2:
+    different = len(profiles.select(TRAITS).distinct().take(k))
+    if different < k:
+        log.warning("Only %d different profiles, so there are as many clusters instead of %d", different, k)
+    if not different:
         return profiles.withColumn("cluster", F.lit(0))
+    # KMeans cannot fit a single centre, whereas its bisecting form just stops at one.
+    centres = KMeans(k=different, maxIter=100, tol=0.005) if different > 1 else BisectingKMeans()
     stages = [
         VectorAssembler(inputCols=TRAITS, outputCol="traits"),
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),
-        KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster"),
+        centres.setSeed(seed).setPredictionCol("cluster"),
     ]
     model = Pipeline(stages=stages).fit(profiles)
     save_model(model, folder)

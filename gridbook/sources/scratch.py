@@ -40,8 +40,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, location = storage.resolve(spark, own_folder)
-        file_system.delete(location, True)
+        storage.remove(spark, own_folder)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -60,6 +59,22 @@ def materialize_apart(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _store(compute(), path)
 
 
+class Succession:
+    """The states of an iteration. Storing the next one frees the last, which must no longer be needed."""
+
+    def __init__(self) -> None:
+        self._last_path: str | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the last."""
+        path = scratch_path(rows.sparkSession, "state")
+        stored = _store(rows, path)
+        if self._last_path:
+            storage.remove(rows.sparkSession, self._last_path)
+        self._last_path = path
+        return stored
+
+
 def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     with _dropping_shuffles(rows.sparkSession):
         (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)

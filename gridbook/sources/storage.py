@@ -16,7 +16,7 @@ _SPARK_OUTPUT = "{part-,_}*"
 
 def resolve(spark: SparkSession | SparkContext, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,13 +41,24 @@ def count_entries(spark: SparkSession, path: str) -> tuple[int, int]:
     return by_spark, len(file_system.listStatus(location)) - by_spark
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location)]
+
+
 def list_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of the entries named `<prefix><number>` inside a folder, ascending."""
-    file_system, pattern = resolve(spark, f"{path}/{prefix}*")
-    suffixes = (status.getPath().getName().removeprefix(prefix) for status in file_system.globStatus(pattern))
+    suffixes = (found.rpartition(f"/{prefix}")[2] for found in find(spark, f"{path}/{prefix}*"))
     return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    file_system, location = resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be half written."""
     file_system, location = resolve(spark, path)

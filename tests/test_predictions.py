@@ -136,6 +136,7 @@ def test_a_driver_needs_five_placed_results_for_a_profile(table, tmp_path):
     rows += [result(202400 + n, 9, "ben") for n in range(4)]
     clustered = cluster_driver_profiles(table("results", rows), str(tmp_path / "job"))
     assert_same_rows(clustered, [("ada", 3.0, math.sqrt(2.5), 2.0, 0.2, 0)])
+    assert len(PipelineModel.load(model_path(str(tmp_path / "job"))).stages[-1].clusterCenters()) == 1
 
 
 def test_fewer_profiles_than_clusters(table, tmp_path):

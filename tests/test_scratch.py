@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from gridbook.jobs.concurrency import for_each
-from gridbook.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
+from gridbook.sources.scratch import CHECKPOINT_DIR, Succession, materialize, scratch_path, scratch_scope
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
@@ -29,3 +29,11 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert outside.count() == 3
+
+
+def test_each_state_of_an_iteration_frees_the_last(spark):
+    states = Succession()
+    first = states.materialize(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert states.materialize(first.where("id > 0")).count() == 2
+    assert files and not any(file.exists() for file in files)
