@@ -59,6 +59,11 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a CSV record that starts with this line goes on. A quote opens a field only at the field's start."""
+    return matches(line, f'(?:(?:{_QUOTED_FIELD}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
+
+
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line, however many, with quotes removed.
 

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook.jobs.concurrency import for_each
+from gridbook.jobs.master import load_csv_table
 from gridbook.operators import marts
 from gridbook.operators.relational import union_all
+from gridbook.sources import storage
+from gridbook.sources.csv_lines import read_csv_lines
 from gridbook.sources.csv_tables import raw_path, require_raw_tables, scan_raw_table, sink_csv
 from gridbook.sources.scratch import materialize, scratch_scope
 from gridbook.sources.sizing import spread
@@ -61,11 +64,20 @@ def build_marts(
     names: Iterable[str] = tuple(MARTS),
     on_written: Callable[[str], None] | None = None,
 ) -> None:
-    """Replace the named marts. Raises `MissingTableError` before touching any if a raw table is not whole."""
+    """Replace the named marts. Raises `MissingTableError` before touching any if a raw table is not whole.
+
+    Lines of other programs' files that do not fit their header go to `<processed>/quarantine/<entity>_lines.parquet`.
+    """
     require_raw_tables(spark, raw)
 
     def parse(entity: str) -> DataFrame:
-        return materialize(scan_raw_table(spark, raw, entity).select(*_USED_COLUMNS[entity]))
+        path = raw_path(raw, entity)
+        # The parts that ingestion writes are bounded and well formed. Any other file is read in splits and checked.
+        if storage.is_complete(spark, path):
+            table = scan_raw_table(spark, raw, entity)
+        else:
+            table = load_csv_table(read_csv_lines(spark, path, entity), entity, processed)
+        return materialize(table.select(*_USED_COLUMNS[entity]))
 
     def write(name: str) -> None:
         mart = MARTS[name]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook import schemas
+from gridbook.jobs.concurrency import for_each
 from gridbook.jobs.ingest import quarantine_path
 from gridbook.operators import csv_binding
 from gridbook.operators.master import Entries
@@ -30,7 +31,18 @@ def build_master(lines: DataFrame, target: str) -> DataFrame:
         # The lines meet their headers once, for the quarantine and all four tables.
         split = materialize(csv_binding.require_keys(csv_binding.split_lines(lines)))
         sink_parquet(csv_binding.rejected_lines(split), quarantine_path(target, "master_lines"))
-        return sink_parquet(csv_binding.master_from_lines(split), table_path(target, "master"))
+        return sink_parquet(join_lines(split), table_path(target, "master"))
+
+
+def join_lines(split: DataFrame) -> DataFrame:
+    """The master table from split lines.
+
+    The dimensions are stored first. Coming straight from their aggregates, they would keep adaptive execution from
+    splitting a constructor or driver that holds a large share of the results.
+    """
+    names = [entity for entity in schemas.ENTITIES if entity != "results"]
+    dimensions = for_each(split.sparkSession, names, lambda entity: materialize(csv_binding.first_rows(split, entity)))
+    return csv_binding.master_from_rows(results=csv_binding.first_rows(split, "results"), **dimensions)
 
 
 def read_master(spark: SparkSession, target: str) -> Entries:

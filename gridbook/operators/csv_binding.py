@@ -16,12 +16,16 @@ from gridbook.operators.relational import computed_once, join_groups, keep_first
 LINE = ("file_id", "line_no")
 
 # Why a line is set aside.
-BLANK_LINE, FIELD_COUNT, NO_KEY = "blank_line", "field_count", "no_key"
+UNCLOSED_QUOTE, BLANK_LINE, FIELD_COUNT, NO_KEY = "unclosed_quote", "blank_line", "field_count", "no_key"
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The lines after each header, with their `fields`, the file's `header` and a `reason` if they do not fit it."""
-    reason = F.when(F.col("line") == "", BLANK_LINE).when(F.size("fields") != F.size("header"), FIELD_COUNT)
+    reason = (
+        F.when(F.col("unclosed") if "unclosed" in lines.columns else F.lit(False), UNCLOSED_QUOTE)
+        .when(F.col("line") == "", BLANK_LINE)
+        .when(F.size("fields") != F.size("header"), FIELD_COUNT)
+    )
     headed = join_groups(lines.where(F.col("line_no") > 1), _headers(lines).drop("entity"), ["file_id"])
     return headed.withColumn("fields", computed_once(csv_fields(F.col("line")))).withColumn("reason", reason)
 
@@ -45,15 +49,15 @@ def rejected_lines(split: DataFrame) -> DataFrame:
     return split.where(F.col("reason").isNotNull()).select(*LINE, "entity", "reason", "line")
 
 
-def master_from_lines(split: DataFrame) -> DataFrame:
-    """The master table from the first accepted line per id. Results find their race by the text of its id."""
+def first_rows(split: DataFrame, entity: str) -> DataFrame:
+    """The entity's first accepted line per id, in its declared schema except that the race_id stays text."""
+    kept = keep_first(_text_rows(split, entity), [schemas.KEYS[entity]], LINE).drop(*LINE)
+    return _typed(kept, (field for field in schemas.RAW_TABLES[entity] if field.name != "race_id"))
 
-    def table(entity: str) -> DataFrame:
-        kept = keep_first(_text_rows(split, entity), [schemas.KEYS[entity]], LINE).drop(*LINE)
-        return _typed(kept, (field for field in schemas.RAW_TABLES[entity] if field.name != "race_id"))
 
-    master = master_results(**{entity: table(entity) for entity in schemas.ENTITIES})
-    return _typed(master, [schemas.RESULTS["race_id"]])
+def master_from_rows(**tables: DataFrame) -> DataFrame:
+    """The master table from the `first_rows` of the four entities. Results find their race by the text of its id."""
+    return _typed(master_results(**tables), [schemas.RESULTS["race_id"]])
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -1,60 +1,88 @@
-"""CSV files as numbered lines, for folders in which every file may have its own columns."""
+"""CSV files as numbered lines, for files of any size that may each have their own columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridbook import schemas
+from gridbook.functions.parsing import ends_inside_quotes
 from gridbook.operators.relational import union_all
 from gridbook.operators.sequences import in_order
 from gridbook.sources.csv_tables import raw_path, require_raw_tables
 from gridbook.sources.scratch import materialize
 
-MAX_RECORD_LINES = 10_000
+_LINE, _SPLIT = ["file_id", "line_no"], ["file_id", "split"]
 
 
 def read_csv_lines(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """`file_id`, `line_no`, `entity` and `line` for each record of one file or a folder of files.
+    """`file_id`, `line_no`, `entity`, `line` and `unclosed` for each record of one file or a folder of files.
 
-    The file's path is its id. A record with quoted line breaks comes whole, under the number of its first line. Large
-    files are read in splits like any text.
+    The file's path is its id. A record with quoted line breaks comes whole, however long, under the number of its first
+    line. One that is still open at the end of its file comes line by line, marked `unclosed`. Large files are read in
+    splits, and only the lines that hold a quote are put in order.
     """
-    text = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place_in_split"),
-        F.col("value").alias("line"),
-    )
-    quotes = F.regexp_count("line", F.lit('"'))
-    # A line starts a record if the quotes before it are all closed.
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    ends_record = F.col("quotes_so_far") % 2 == 0
-    numbered = materialize(
-        in_order(text, ["file_id"], ["split", "place_in_split"])
-        .running_sum(line_no=F.lit(1), quotes_so_far=quotes)
-        .carry_forward(first_line=F.when(starts_record, F.col("line_no")))
-        .rows.select("file_id", "line_no", "line", "first_line", ends_record.alias("ends_record"))
-    )
-    line = F.regexp_replace("line", r"\r\z", "").alias("line")
-    return _rejoined(numbered).select("file_id", F.col("line_no").cast("int"), F.lit(entity).alias("entity"), line)
-
-
-def _rejoined(numbered: DataFrame) -> DataFrame:
-    """Put each record that spans lines together again.
-
-    A stray quote seems to open a record that never ends, or only far away. Those lines stay apart, to be judged one by
-    one, so that the stray cannot swallow the rest of its file.
-    """
-    record = ["file_id", "first_line"]
-    span = F.col("line_no") - F.col("first_line") + 1
-    spanning = materialize(numbered.where(F.col("ends_record") & span.between(2, MAX_RECORD_LINES)).select(record))
+    lines = _numbered_lines(spark, path)
+    records = materialize(_open_records(lines))
+    numbers = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
+    parts = materialize(records.select("file_id", "first_line", numbers))
     pieced = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    single = numbered.join(spanning, record, "left_anti").select("file_id", "line_no", "line")
-    return single.union(numbered.join(spanning, record, "left_semi").groupBy(record).agg(pieced))
+    spanning = lines.join(parts, _LINE).groupBy("file_id", "first_line").agg(pieced)
+    return (
+        lines.join(parts, _LINE, "left_anti")
+        .union(spanning)
+        .join(records.where(F.col("last_line").isNull()), "file_id", "left")
+        .select(
+            "file_id",
+            F.col("line_no").cast("int"),
+            F.lit(entity).alias("entity"),
+            F.regexp_replace("line", r"\r\z", "").alias("line"),
+            F.coalesce(F.col("line_no") >= F.col("first_line"), F.lit(False)).alias("unclosed"),
+        )
+    )
 
 
 def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The lines of all four raw tables, which must be whole."""
     require_raw_tables(spark, raw_dir)
     return union_all(read_csv_lines(spark, raw_path(raw_dir, entity), entity) for entity in schemas.ENTITIES)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each split numbers its own lines, and adds the lines of the splits before it."""
+    text = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    splits = text.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    shifts = materialize(splits.select(*_SPLIT, (lines_so_far - F.col("last_place")).alias("shift")))
+    return text.join(shifts, _SPLIT).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def _open_records(lines: DataFrame) -> DataFrame:
+    """The `first_line` and `last_line` of each record that outlasts a line. The last is null if it never closes.
+
+    Whether a line ends inside quotes is worked out for both ways in which it can start. If the two agree, the line
+    settles the state. Otherwise it keeps or flips it, so the state is the last settled one plus the flips since.
+    """
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    effects = lines.where(F.col("line").contains('"')).select(
+        *_LINE,
+        ends_inside_quotes(F.col("line")).alias("opens"),
+        ends_inside_quotes(F.concat(F.lit('"'), "line")).alias("stays_open"),
+    )
+    is_open = (F.zeroifnull("settled") + F.col("flips")) % 2 == 1
+    states = (
+        in_order(effects, ["file_id"], ["line_no"])
+        .running_sum(flips=(opens & ~stays_open).cast("int"))
+        .carry_forward(settled=F.when(opens == stays_open, opens.cast("int") + F.col("flips")))
+        .nearby(1, lambda file: {"was_open": F.lag(is_open, default=False).over(file)})
+        .carry_forward(first_line=F.when(~F.col("was_open"), F.col("line_no")))
+    )
+    last_line = F.max(F.when(~is_open, F.col("line_no"))).alias("last_line")
+    return states.rows.where(is_open | F.col("was_open")).groupBy("file_id", "first_line").agg(last_line)

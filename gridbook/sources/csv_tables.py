@@ -1,6 +1,7 @@
 """CSV tables in the RFC 4180 dialect: one file, or a folder of parts that share a header.
 
-For folders whose files each have their own columns, see `gridbook.sources.csv_lines`.
+Each file is one task. For large files, dirty ones and those with columns of their own, see
+`gridbook.sources.csv_lines`.
 """
 
 from __future__ import annotations
@@ -36,11 +37,10 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """Read a CSV table into `schema` by header name, or infer the types if there is none.
 
     Absent columns and values that do not fit their type are null; other columns are ignored. A part with a header of
-    its own fails the read instead of shifting values into the wrong columns.
+    its own, or a line with too few or too many fields, fails the read instead of shifting values into other columns.
     """
-    text = spark.read.csv(
-        path, header=True, escape='"', multiLine=True, enforceSchema=False, inferSchema=schema is None
-    )
+    dialect = {"header": True, "escape": '"', "multiLine": True}
+    text = spark.read.csv(path, **dialect, mode="FAILFAST", enforceSchema=False, inferSchema=schema is None)
     return text if schema is None else text.select([_typed(field, text.columns) for field in schema])
 
 

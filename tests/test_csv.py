@@ -1,7 +1,9 @@
 """CSV tables and CSV lines. The malformed lines here are made up for the tests."""
 
 import csv
+import random
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -12,11 +14,12 @@ from gridbook import schemas
 from gridbook.functions.parsing import csv_fields
 from gridbook.jobs import master
 from gridbook.jobs.ingest import quarantine_path
-from gridbook.jobs.marts import export_raw_tables
+from gridbook.jobs.marts import build_marts, export_raw_tables
 from gridbook.operators.csv_binding import infer_column_types
 from gridbook.operators.master import MASTER_COLUMNS, master_results
 from gridbook.sources.csv_lines import read_csv_lines, read_raw_lines
 from gridbook.sources.csv_tables import scan_csv, scan_raw_tables, sink_csv
+from gridbook.sources.sizing import MAX_GROUP_ROWS
 from gridbook.sources.tables import MissingTableError, read_raw_tables, read_written
 from tests.building import csv_file, result
 from tests.comparing import assert_same_rows
@@ -84,6 +87,53 @@ def test_a_stray_quote_does_not_swallow_the_lines_after_it(spark, tmp_path):
     assert_same_rows(read_csv_lines(spark, str(tmp_path), "drivers").select("line_no", "line"), enumerate(records, 1))
 
 
+@pytest.mark.parametrize(("split_bytes", "max_group_rows"), [(4096, 3), (1_000_000, 500_000)])
+def test_records_are_those_of_pythons_reader(spark, setting, tmp_path, split_bytes, max_group_rows):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    setting(MAX_GROUP_ROWS, max_group_rows)
+    clean, dice = [f"d{n},Name" for n in range(600)], random.Random(5)
+    files = {
+        "long": ['ada,"first', *["x,y"] * 9_999, 'last"', "ben,Ben"],
+        "two_strays": ['ada,6" Ada', *clean, 'zed,5" Zed', "end,End"],
+        "stray_then_break": ['ada,6" Ada', *clean, 'ben,"two', 'lines","and', '""more"""', "end,End"],
+        "noise": [*("".join(dice.choices('a,"', k=dice.randint(1, 7))) for _ in range(2000)), 'a"', 'a"'],
+    }
+    expected = []
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+        reader = csv.reader(lines)
+        ends = [0, *(reader.line_num for _ in reader)]
+        expected += [(name, start + 1, "\n".join(lines[start:end])) for start, end in pairwise(ends)]
+    read = read_csv_lines(spark, str(tmp_path), "drivers")
+    assert_same_rows(read.select(F.substring_index("file_id", "/", -1), "line_no", "line"), expected)
+
+
+def test_a_record_that_never_closes_is_quarantined(spark, tmp_path):
+    path, target = tmp_path / "drivers.csv", str(tmp_path / "target")
+    path.write_text('driver_id,forename\nada,Ada\nben,"cut off\nnot,a driver\n')
+    loaded = master.load_csv_table(read_csv_lines(spark, str(path), "drivers"), "drivers", target)
+    assert_same_rows(loaded.select("driver_id"), [("ada",)])
+    rejected = read_written(spark, quarantine_path(target, "drivers_lines"))
+    assert_same_rows(rejected.select("line_no", "reason"), [(3, "unclosed_quote"), (4, "unclosed_quote")])
+
+
+def test_the_marts_read_one_file_in_splits_and_quarantine_ragged_lines(spark, setting, small_dir, tmp_path):
+    tables, raw, processed = read_raw_tables(spark, small_dir), tmp_path / "raw", str(tmp_path / "processed")
+    for entity in ("drivers", "constructors", "races"):
+        sink_csv(getattr(tables, entity), str(raw / f"{entity}.csv"))
+    lines = ["result_id,race_id,driver_id,points,status", "r0,1,ben,2,18,Finished"]
+    (raw / "results.csv").write_text("\n".join(lines + [f'r{n},1,ada,1,"Spun,\ntwice"' for n in range(1, 400)]))
+    setting("spark.sql.files.maxPartitionBytes", 4096)
+    build_marts(spark, str(raw), processed, ["driver_standings"])
+
+    standings = read_written(spark, f"{processed}/driver_standings.parquet")
+    assert_same_rows(standings.select("driver_id", "total_points"), [("ada", 399.0)])
+    rejected = read_written(spark, quarantine_path(processed, "results_lines"))
+    assert_same_rows(rejected.select(F.substring_index("file_id", "/", -1), "line_no"), [("results.csv", 2)])
+    with pytest.raises(Exception, match="MALFORMED"):
+        scan_csv(spark, str(raw / "results.csv"), schemas.RESULTS).select("driver_id").collect()
+
+
 def test_files_with_their_own_columns_are_loaded_and_bad_lines_quarantined(spark, tmp_path):
     folder, target = tmp_path / "drivers", str(tmp_path / "target")
     folder.mkdir()
