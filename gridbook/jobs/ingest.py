@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridbook import schemas
 from gridbook.jobs.concurrency import for_each
 from gridbook.operators import flatten
-from gridbook.operators.payloads import BLANK, FAILED, MALFORMED
+from gridbook.operators.payloads import BLANK, FAILED, MALFORMED, current_pages
 from gridbook.operators.relational import table_row_counts
 from gridbook.sources.csv_tables import has_raw_table, raw_path, scan_raw_table, sink_csv
 from gridbook.sources.landing import read_pages
@@ -46,10 +46,11 @@ def quarantine_path(target: str, name: str) -> str:
 
 
 def ingest_raw_tables(
-    spark: SparkSession, source: str, target: str, seasons: Collection[int] | None = None
+    spark: SparkSession, source: str, target: str, seasons: Collection[int] | None = None, latest_answers: bool = False
 ) -> DataFrame:
-    """Ingest the pages at `source` and return the rows now stored per table."""
-    ingest_pages(read_pages(spark, source, seasons), target)
+    """Ingest the pages at `source`, or each request's latest usable one, and return the rows now stored per table."""
+    pages = read_pages(spark, source, seasons)
+    ingest_pages(current_pages(pages) if latest_answers else pages, target)
 
     def stored(entity: str) -> DataFrame:
         if has_raw_table(spark, raw_dir(target), entity):

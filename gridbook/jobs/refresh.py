@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.jobs.ingest import ingest_pages, raw_dir
 from gridbook.jobs.marts import MARTS, build_marts, mart_summary
+from gridbook.operators.payloads import current_pages
 from gridbook.operators.relational import table_row_counts, union_all
 from gridbook.sources import storage
 from gridbook.sources.csv_tables import has_raw_table, scan_raw_tables
-from gridbook.sources.landing import read_pages
+from gridbook.sources.landing import land_pages, read_pages
+from gridbook.sources.scratch import scratch_scope
 from gridbook.sources.tables import read_written, table_path
 
 log = logging.getLogger(__name__)
@@ -65,20 +67,24 @@ def refresh(
     target: str,
     seasons: Collection[int] | None = None,
     stop_after: str | None = None,
+    latest_answers: bool = False,
 ) -> None:
     """Rebuild the raw tables and marts of `target` from the pages at `source`.
 
     An unfinished run on the same pages is continued; otherwise everything is rebuilt. A failed ingestion is tried once
     more, a failed mart is not. With `stop_after`, the run pauses after that mart and a later call completes it.
+
+    The first record per key wins among all pages, or with `latest_answers` among each request's latest usable one.
     """
     order = list(MARTS)
     wanted = order[: order.index(stop_after) + 1] if stop_after else order
     pages = read_pages(spark, source, seasons)
-    run = _continue_or_begin(spark, target, _fingerprint(pages))
+    run = _continue_or_begin(spark, target, f"{_fingerprint(pages)}-{'latest' if latest_answers else 'all'}")
 
     raw, processed = raw_dir(target), processed_dir(target)
     if not (run.has(_INGESTED) and all(has_raw_table(spark, raw, entity) for entity in schemas.ENTITIES)):
-        _ingest_with_retry(pages, target)
+        with scratch_scope(spark):
+            _ingest_with_retry(current_pages(pages) if latest_answers else pages, target)
         run.mark(_INGESTED)
 
     due = [name for name in wanted if not (run.has(name) and storage.is_complete(spark, table_path(processed, name)))]
@@ -88,6 +94,12 @@ def refresh(
         run.mark(FINISHED)
 
 
+def land_and_refresh(answers: DataFrame, landing_dir: str, target: str) -> None:
+    """Land fetched answers and rebuild the target, with each retried or changed answer in place of the earlier one."""
+    land_pages(answers, landing_dir)
+    refresh(answers.sparkSession, landing_dir, target, latest_answers=True)
+
+
 def refresh_state(spark: SparkSession, target: str) -> str:
     """`FINISHED`, `UNFINISHED` (running or stopped) or `NEVER_RUN`."""
     run = _Run.last(spark, target)

@@ -6,9 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from gridbook import schemas
 from gridbook.operators.relational import computed_once
 from gridbook.sources.landing import HTTP_OK
+from gridbook.sources.scratch import materialize
 from gridbook.sources.sizing import spread
 
 # What became of a request: an error or timeout; success without a body; a body that is not wholly valid JSON or lacks
@@ -33,6 +36,7 @@ _RACE = f"""struct<
     season: string, round: string, raceName: string, date: string, Circuit: struct<circuitId: string>,
     Results: array<{_RESULT}>>"""
 
+_REQUEST = ["series_id", "entity", "season", "page_no"]
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
 
 
@@ -67,16 +71,20 @@ def parse_pages(pages: DataFrame, document_type: str = DECLARED) -> DataFrame:
 
     Works on batches and streams, and no body makes it fail.
     """
-    # Spark's parsers stop at the first complete value. Reaching `whole` proves that nothing followed the document.
-    wrapped = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}'))
-    wrapper = f"body: struct<{ROOT}: {document_type}>, whole: boolean"
+    # Spark's parsers stop at the first complete value. So the body stands between two copies of its own hash, which it
+    # cannot hold, and is whole only if it is the one element between them.
+    seal = F.concat(F.lit('{"seal":'), F.col("seal"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"parts":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    wrapper = f"parts: array<struct<{ROOT}: {document_type}, seal: bigint>>"
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     typed = F.from_json(F.when(succeeded, wrapped), f"struct<{wrapper}, unread: string>", _STRICT_JSON)
 
     # The typed parser also gives up on valid JSON with an oddly shaped element. The variant parser is half as fast
-    # but loses only that element, so it gets a second look at those pages.
-    second_look = F.try_variant_get(F.try_parse_json("typed.unread"), "$", f"struct<{wrapper}>")
-    parsed = F.when(F.col("typed.unread").isNull(), F.struct("typed.body", "typed.whole")).otherwise(second_look)
+    # but loses only that element, so it gets a second look at those pages. It refuses repeated keys, hence the third.
+    second_look = F.try_variant_get(F.try_parse_json("typed.unread"), "$", f"struct<{wrapper}>")["parts"]
+    third_look = F.expr(_parts_by_element("typed.unread", StructType.fromDDL(f"struct<{wrapper}>")["parts"].dataType))
+    parts = F.when(F.col("typed.unread").isNull(), F.col("typed.parts")).otherwise(F.coalesce(second_look, third_look))
+    whole = F.expr("array_size(parts) = 3 and get(parts, 0).seal = seal and get(parts, 2).seal = seal")
 
     request = [name for name in pages.columns if name != "body"]
     state = (
@@ -87,9 +95,51 @@ def parse_pages(pages: DataFrame, document_type: str = DECLARED) -> DataFrame:
     )
     return (
         spread(pages, "page_id")
-        .select(*request, (F.col("body") != "").alias("has_body"), computed_once(typed).alias("typed"))
-        .select(*request, "has_body", computed_once(parsed).alias("parsed"))
-        .withColumn("document", F.when(F.col("parsed.whole"), F.col(f"parsed.body.{ROOT}")))
+        .withColumn("seal", F.xxhash64("body"))
+        .select(*request, "seal", (F.col("body") != "").alias("has_body"), computed_once(typed).alias("typed"))
+        .select(*request, "seal", "has_body", computed_once(parts).alias("parts"))
+        .withColumn("document", F.when(whole, F.col("parts")[1][ROOT]))
         .withColumn("elements", by_entity({entity: F.array_size(record_array(entity)) for entity in RECORD_ARRAYS}))
         .select(*request, "document", "elements", state.alias("state"))
     )
+
+
+def current_pages(pages: DataFrame) -> DataFrame:
+    """The pages without those that a later usable answer to the same request replaces.
+
+    A later answer that failed or is malformed replaces nothing, and stays to be reported. Only the answers to requests
+    that were made more than once are parsed here.
+    """
+    repeated = materialize(pages.groupBy(*_REQUEST).count().where(F.col("count") > 1).select(*_REQUEST))
+    usable = parse_pages(pages.join(repeated, _REQUEST, "left_semi"), envelope()).where(F.col("state") == USABLE)
+    latest = materialize(usable.groupBy(*_REQUEST).agg(F.max("page_id").alias("latest_id")))
+    stands = F.coalesce(F.col("page_id") >= F.col("latest_id"), F.lit(True))
+    return pages.join(latest, _REQUEST, "left").where(stands).select(pages.columns)
+
+
+def _parts_by_element(text: str, parts: ArrayType) -> str:
+    """SQL that reads the elements of a wrapped document's arrays as text, and then parses each on its own."""
+    loose = f"struct<parts: array<{_loosened(parts.elementType).simpleString()}>, unread: string>"
+    options = ", ".join(f"'{word}'" for option in _STRICT_JSON.items() for word in option)
+    part = _tightened("part", parts.elementType)
+    typed = f"if(outline.unread is null, transform(outline.parts, part -> {part}), null)"
+    return f"transform(array(from_json({text}, '{loose}', map({options}))), outline -> {typed})[0]"
+
+
+def _loosened(kind: DataType) -> DataType:
+    """The type with arrays of text in place of its outermost arrays."""
+    if isinstance(kind, StructType):
+        return schemas.columns(**{field.name: _loosened(field.dataType) for field in kind})
+    return ArrayType(schemas.TEXT) if isinstance(kind, ArrayType) else kind
+
+
+def _tightened(value: str, kind: DataType) -> str:
+    """SQL that turns a value of the `_loosened` type into `kind`. Elements that are not objects become null."""
+    if _loosened(kind) == kind:
+        return value
+    if isinstance(kind, StructType):
+        fields = (f"'{field.name}', {_tightened(f'{value}.{field.name}', field.dataType)}" for field in kind)
+        return f"named_struct({', '.join(fields)})"
+    parsed = f"from_json(piece, '{_loosened(kind.elementType).simpleString()}')"
+    element = f"transform(array({parsed}), item -> {_tightened('item', kind.elementType)})[0]"
+    return f"transform({value}, piece -> if(startswith(piece, '{{'), {element}, null))"

@@ -14,6 +14,12 @@ from gridbook.sources.scratch import materialize
 HTTP_OK = 200
 _FOLDERS = ("entity", "season")
 
+# What the folder remembers of each page: the id under which it was offered, and a hash of its body.
+_RECEIPT = schemas.columns(page_id=schemas.BIGINT, offered_id=schemas.BIGINT, body_hash=schemas.BIGINT)
+
+# Each changed copy of a page gets an id this much above the last, which puts it after all first copies.
+_REFETCH_STEP = 10**15
+
 
 def has_content() -> Column:
     """Whether a request succeeded and brought a body, readable or not."""
@@ -27,12 +33,22 @@ def read_pages(spark: SparkSession, path: str, seasons: Collection[int] | None =
 
 
 def land_pages(pages: DataFrame, root: str) -> None:
-    """Add the pages with content that the folder lacks, so that landing can be repeated after any failure."""
-    spark, fresh = pages.sparkSession, pages.where(has_content())
+    """Add the pages with content that the folder lacks, so that landing can be repeated after any failure.
+
+    A known id whose body differs from its latest copy, such as a JSON file that was replaced, lands under a higher id.
+    """
+    spark = pages.sparkSession
+    fresh = pages.where(has_content()).withColumns({"offered_id": F.col("page_id"), "body_hash": F.xxhash64("body")})
     if storage.exists(spark, root):
-        # Only ids are compared. If few are new, Spark broadcasts them and no body is shuffled for the join.
-        unseen = pages.select("page_id").join(read_pages(spark, root), "page_id", "left_anti")
-        fresh = fresh.join(materialize(unseen), "page_id", "left_semi")
+        copies = spark.read.schema(_RECEIPT).parquet(root).groupBy("offered_id")
+        latest = copies.agg(F.max("page_id").alias("latest_id"), F.max_by("body_hash", "page_id").alias("latest_hash"))
+        # Only ids and hashes are compared. If few are new, Spark broadcasts them and no body is shuffled for the join.
+        unseen = (
+            fresh.join(latest, "offered_id", "left")
+            .where(~F.col("body_hash").eqNullSafe(F.col("latest_hash")))
+            .select("offered_id", F.coalesce(F.col("latest_id") + _REFETCH_STEP, "offered_id").alias("page_id"))
+        )
+        fresh = fresh.drop("page_id").join(materialize(unseen), "offered_id")
     # Rebalancing splits a dominant entity or season over many tasks and spares the others tiny files.
     fresh.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(root)
 

@@ -17,6 +17,7 @@ from tests.comparing import as_rows, assert_same_rows
 
 ADA = {"driverId": "ada", "givenName": "Ada", "familyName": "Alder"}
 GOOD = document("drivers", [ADA])
+DOUBLY_ODD = document("drivers", [7, ADA]).replace('"givenName"', '"code": "A", "code": "B", "givenName"')
 
 
 def test_only_a_whole_valid_document_with_the_record_array_is_usable(table):
@@ -26,6 +27,12 @@ def test_only_a_whole_valid_document_with_the_record_array_is_usable(table):
         document("drivers", []): "usable",
         document("drivers", [7, None, ADA]): "usable",
         GOOD.replace('"givenName"', '"code": "A", "code": "B", "givenName"'): "usable",
+        DOUBLY_ODD: "usable",
+        DOUBLY_ODD + ",1": "malformed",
+        GOOD + ',"x":1': "malformed",
+        GOOD + ',"whole":true}<html>': "malformed",
+        f'{GOOD},{{}}],"parts":[{{}},{GOOD}': "malformed",
+        f"{GOOD},{GOOD}": "malformed",
         GOOD[:-1]: "malformed",
         GOOD + "}": "malformed",
         GOOD + GOOD: "malformed",
@@ -43,6 +50,14 @@ def test_only_a_whole_valid_document_with_the_record_array_is_usable(table):
     assert_same_rows(parsed, [*enumerate(states.values()), (100, "failed"), (101, "failed")])
 
 
+def test_a_repeated_key_beside_an_odd_element_loses_no_record(table):
+    races = document("results", ["odd", race_element(2020, 1, [], car(1, "ada"))])
+    races = races.replace('"round"', '"url": "a", "url": "b", "round"')
+    pages = table("api_pages", [page(1, "drivers", DOUBLY_ODD), page(2, "results", races)])
+    assert_same_rows(flatten.flatten_drivers(pages).select("driver_id", "surname"), [("ada", "Alder")])
+    assert_same_rows(flatten.flatten_results(pages).select("result_id", "driver_id"), [("1_2020_1_1", "ada")])
+
+
 def test_the_earliest_season_supplies_every_column(table):
     later = {**ADA, "familyName": "Ash", "code": "ASH"}
     earliest = {**ADA, "permanentNumber": "07", "dateOfBirth": "2000-02-29"}

@@ -3,8 +3,9 @@
 import pytest
 
 from gridbook.jobs import marts, refresh
+from gridbook.sources import landing
 from gridbook.sources.tables import MissingTableError, read_raw_tables
-from tests.building import car, page, race_element, write_tables
+from tests.building import car, document, page, race_element, write_tables
 from tests.comparing import as_rows
 
 
@@ -66,6 +67,30 @@ def test_a_restart_on_other_pages_begins_again(spark, source, target):
     assert refresh.read_mart(spark, target, "driver_standings").first().total_points == 14
 
 
+def test_a_json_file_that_is_fetched_again_replaces_its_earlier_answer(spark, target, tmp_path):
+    saved, root = tmp_path / "saved", str(tmp_path / "landing")
+
+    def save(entity, body):
+        (saved / f"entity={entity}/season=2020").mkdir(parents=True, exist_ok=True)
+        (saved / f"entity={entity}/season=2020/page-0.json").write_text(body)
+
+    def results(*points):
+        return document("results", [race_element(2020, n, car(1, "ada", points=each)) for n, each in enumerate(points)])
+
+    for entity, elements in {"drivers": [{"driverId": "ada"}], "constructors": [], "races": []}.items():
+        save(entity, document(entity, elements))
+    save("results", results("10")[:30])
+    landing.land_pages(landing.read_documents(spark, str(saved)), root)
+    for body, points in [(results("10"), 10), (results("1", "4"), 5), ("<html>", 5)]:
+        save("results", body)
+        refresh.land_and_refresh(landing.read_documents(spark, str(saved)), root, target)
+        assert refresh.read_mart(spark, target, "driver_standings").first().total_points == points
+
+    landing.land_pages(landing.read_documents(spark, str(saved)), root)
+    ids = as_rows(landing.scan_payloads(spark, root).select("page_id"))
+    assert len(ids) == len(set(ids)) == 7
+
+
 def test_ingestion_is_retried_once(spark, source, target, monkeypatch):
     ingestions = fail_first(monkeypatch, "ingest_pages", 1)
     refresh.refresh(spark, source, target)
