@@ -84,14 +84,17 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     seasons = {"type": int, "nargs": "+", "metavar": "YEAR", "help": "default: all"}
+    answers = {"dest": "latest_answers", "action": "store_false", "help": "also use answers that a later one replaced"}
 
     sub = command("land", _land, "add fetched pages to a landing folder", "source", "target")
     sub.add_argument("--json-series", type=int, metavar="ID", help="the source is this series' JSON files")
     sub = command("ingest", ingest.ingest_raw_tables, "turn pages into the raw CSV tables", "source", "target")
     sub.add_argument("--seasons", **seasons)
+    sub.add_argument("--all-answers", **answers)
     command("marts", _marts, "build the metric marts from the raw CSV tables", "raw", "target")
     sub = command("refresh", _refresh, "ingest, then build the marts; continues a stopped run", "source", "target")
     sub.add_argument("--seasons", **seasons)
+    sub.add_argument("--all-answers", **answers)
     sub.add_argument("--stop-after", choices=marts.MARTS, metavar="MART", help="pause once this mart is written")
     command("status", refresh.refresh_summary, "sum up a refresh; fails if it is unfinished", "target")
 
@@ -206,7 +209,7 @@ def _follow(
 
 def _live_table(spark: SparkSession, name: str, target: str, data: str | None) -> LiveTable:
     if name == "standings":
-        return LiveStandings(spark, target, read_table(spark, data, "races"))
+        return LiveStandings(spark, target, lambda: read_table(spark, data, "races"))
     if name == "driver-marts":
         table = LiveDriverMarts(spark, target, read_table(spark, data, "drivers"))
         table.seed(read_table(spark, data, "results"))

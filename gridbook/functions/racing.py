@@ -40,6 +40,17 @@ def race_year() -> Column:
     return (season_key() % 10_000).cast("int")
 
 
+def result_series() -> Column:
+    """The series inside the result_id, or null for an id of another make."""
+    series = F.substring_index("result_id", "_", 1)
+    return F.when(matches(series, "[0-9]{1,15}"), series.try_cast("bigint"))
+
+
+def scattered(key: str) -> Column:
+    """A number below a million that spreads the values of a key evenly, for keys that have no series in them."""
+    return F.pmod(F.xxhash64(key), F.lit(1_000_000))
+
+
 def result_year() -> Column:
     """The year inside the result_id, or 0 for an id of another make."""
     return F.zeroifnull(digits(F.split_part("result_id", F.lit("_"), F.lit(2)), 4, 4))

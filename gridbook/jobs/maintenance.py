@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook import schemas
-from gridbook.functions.racing import race_series, race_year
+from gridbook.functions.racing import season_key
 from gridbook.operators import quality
 from gridbook.operators.flatten import flatten_results
 from gridbook.operators.relational import append_unseen
-from gridbook.operators.revisions import DELIVERY, PUBLICATION, as_oldest_messages, refresh_changes, replace_seasons
-from gridbook.sources import storage
+from gridbook.operators.revisions import DELIVERY, PUBLICATION, as_oldest_messages, refresh_changes
 from gridbook.sources.scratch import materialize, scratch_scope
 from gridbook.sources.sizing import spread
 from gridbook.sources.tables import RawTables, sink_parquet
-from gridbook.streaming.ledger import ResultLedger
+from gridbook.sources.versioned import NO_VERSION, VersionedTable
+from gridbook.streaming.ledger import SeededLedger
 
 
 def append_results(stored: DataFrame, feed: DataFrame, path: str) -> DataFrame:
@@ -40,18 +40,18 @@ class AmendedResults:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ledger = ResultLedger(spark, path, schemas.RESULT_FEED, PUBLICATION, last_wins=True)
+        self._ledger = SeededLedger(spark, path, schemas.RESULT_FEED, PUBLICATION, last_wins=True)
 
     def seed(self, results: DataFrame) -> None:
         """Start from stored results. Does nothing once the table has begun."""
-        self._ledger.seed(as_oldest_messages(spread(results, "result_id")))
+        self._ledger.seed(as_oldest_messages(results))
 
     def upsert(self, feed: DataFrame) -> None:
         """Let each result's latest published message replace its row whole, or insert it."""
         self._ledger.offer(feed)
 
     def read(self) -> DataFrame:
-        """The results, with what the latest message did to each as `action`: 'inserted', 'updated' or 'unchanged'."""
+        """The results, with each one's `action` since the seeding: 'inserted', 'updated' or 'unchanged'."""
         values = [name for name in schemas.RESULTS.names if name != "result_id"]
         action = (
             F.when(F.col("message_id").isNull(), "unchanged")
@@ -63,46 +63,39 @@ class AmendedResults:
 
 
 class ResultsByYear:
-    """A result table in folders by year and block of series, backfilled season by season.
+    """A result table in folders by block of series and year, backfilled season by season.
 
-    `series_per_block` must stay the same for the life of the table.
+    A backfill adds its rows beside the stored ones and takes effect at once, so a failure at any point loses nothing.
+    The blocks are sized when the table is seeded, to at least `series_per_block` series.
     """
 
-    _FOLDERS = schemas.columns(year=schemas.INT, series_block=schemas.BIGINT)
-    _SCHEMA = schemas.joined(schemas.RESULTS, schemas.columns(origin=schemas.TEXT), _FOLDERS)
-
-    def __init__(self, spark: SparkSession, path: str, series_per_block: int = 1_000_000):
-        self._spark = spark
-        self._path = path
-        self._series_per_block = series_per_block
+    _SCHEMA = schemas.joined(schemas.RESULTS, schemas.columns(origin=schemas.TEXT, season=schemas.BIGINT))
+
+    def __init__(self, spark: SparkSession, path: str, series_per_block: int = 1):
+        self._table = VersionedTable(
+            spark,
+            path,
+            self._SCHEMA,
+            ["season", "result_id"],
+            period=F.col("season") % 10_000,
+            position=F.expr("season div 10000"),
+            min_block_width=series_per_block,
+        )
 
     def seed(self, results: DataFrame) -> None:
         """Start from stored results. Does nothing once the table has begun."""
-        begun = f"{self._path}/_SEEDED"
-        if not storage.exists(self._spark, begun):
-            self._replace_folders(self._tagged(spread(results, "result_id"), "stored"))
-            storage.touch(self._spark, begun)
+        if self._table.latest() == NO_VERSION:
+            self._table.commit(self._tagged(results, "stored"))
 
     def replace_fetched_seasons(self, pages: DataFrame) -> None:
         """Replace every season for which the pages hold a result. Folders without such a season are not even read."""
-        folder = F.concat_ws("/", *self._FOLDERS.names)
-        with scratch_scope(self._spark):
+        with scratch_scope(pages.sparkSession):
             fetched = materialize(self._tagged(flatten_results(pages), "fetched"))
-            touched = [name for (name,) in fetched.select(folder).distinct().collect()]
-            self._replace_folders(replace_seasons(self._stored().where(folder.isin(touched)), fetched))
+            self._table.commit(fetched, replacing=self._table.lookup(fetched.select("season")))
 
     def read(self) -> DataFrame:
         """The results, each with its `origin`: 'stored' or 'fetched'."""
-        return self._stored().drop(*self._FOLDERS.names)
-
-    def _stored(self) -> DataFrame:
-        return self._spark.read.schema(self._SCHEMA).parquet(self._path)
-
-    def _replace_folders(self, rows: DataFrame) -> None:
-        # A dynamic overwrite stages all new files first and swaps the folders only when the job has succeeded.
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy=self._FOLDERS.names)
+        return self._table.read().drop("season")
 
     def _tagged(self, results: DataFrame, origin: str) -> DataFrame:
-        block = F.floor(race_series() / self._series_per_block)
-        return results.withColumns({"origin": F.lit(origin), "year": race_year(), "series_block": block})
+        return results.withColumns({"origin": F.lit(origin), "season": season_key()})

@@ -25,15 +25,10 @@ def as_oldest_messages(results: DataFrame) -> DataFrame:
     return results.withColumns({field.name: F.lit(None).cast(field.dataType) for field in stamps})
 
 
-def replace_seasons(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The fetched rows, and the stored rows of every season that has no fetched row."""
-    return _by_fetched_season(stored, fetched, "left_anti").unionByName(fetched)
-
-
 def refresh_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The results that `replace_seasons` would add, remove or change, with the columns that differ."""
+    """The results that replacing every fetched season would add, remove or change, with the columns that differ."""
     old, new = F.col("old"), F.col("new")
-    at_stake = _by_fetched_season(stored, fetched, "left_semi")
+    at_stake = _in_fetched_seasons(stored, fetched)
     change_type = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         _packed(at_stake, "old")
@@ -59,7 +54,7 @@ def _differing(old: Column, new: Column) -> Column:
     return F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in _VALUES)))
 
 
-def _by_fetched_season(stored: DataFrame, fetched: DataFrame, how: str) -> DataFrame:
+def _in_fetched_seasons(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     # Once stored, the list has a known size. If it is short, Spark broadcasts it and the results need no shuffle.
     seasons = materialize(fetched.select(season_key().alias("season")).distinct())
-    return join_groups(stored.withColumn("season", season_key()), seasons, ["season"], how).drop("season")
+    return join_groups(stored.withColumn("season", season_key()), seasons, ["season"], "left_semi").drop("season")

@@ -1,15 +1,20 @@
 """A keyed Parquet table that changes by adding folders, so that no write can damage what readers see.
 
-    <path>/changes/version=<n>/     the rows that commit n added, replaced or removed
-    <path>/snapshots/version=<n>/   the whole table after commit n, written now and then to keep reads short
+    <path>/changes/version=<n>/block=<b>/period=<p>/     the rows that commit n added, replaced or removed
+    <path>/snapshots/version=<n>/block=<b>/period=<p>/   all rows of that shelf after commit n, to keep reads short
 
-A folder counts only once its success marker is there. A table takes one writer at a time.
+A *shelf* is one block and period. A version counts only once its success marker is there. A table takes one writer at
+a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +26,34 @@ from gridbook.sources import storage
 from gridbook.sources.tables import empty_table
 
 NO_VERSION = -1
-_BOOKKEEPING = schemas.columns(live=BooleanType(), version=schemas.INT, period=schemas.INT)
 
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
+_SHELF = ["block", "period"]
+_BOOKKEEPING = schemas.columns(live=BooleanType(), version=schemas.INT, block=schemas.BIGINT, period=schemas.INT)
 
-@dataclass(frozen=True)
+# The first rows of a table are cut into at least this many blocks, and into more if a block would exceed these rows.
+_MIN_BLOCKS, _ROWS_PER_BLOCK = 8, 20_000_000
+
+Shelf = tuple[int, int]
+
+
+class _Layer(NamedTuple):
+    """One write. A snapshot sorts after the changes of its version."""
+
+    version: int
+    kind: str
+
+
+@dataclass(eq=False)
 class VersionedTable:
-    """A table with one row per `keys`. A commit costs as much as it changes, not as much as the table holds.
+    """A table with one row per `keys`. Commits, lookups and compaction cost as much as the shelves that they touch.
 
-    `period` is a year or the like, computed from the key columns by which rows are looked up. Each folder is then split
-    by it, and a lookup opens only the periods that it asks about instead of the whole history.
+    `period` is a year or the like, and `position` a number such as the series, whose ranges are the blocks. Both are
+    computed from the key columns by which rows are looked up. The width of a block is chosen from the first rows,
+    though not below `min_block_width`, and is stored with the table.
+
+    A shelf with `snapshot_every` commits on top is compacted. What the snapshot before that had replaced is then
+    removed, which leaves readers time to finish, but only if this object wrote it and it is older than `needed_from`.
     """
 
     spark: SparkSession
@@ -37,51 +61,59 @@ class VersionedTable:
     schema: StructType
     keys: Sequence[str]
     period: Column | None = None
-    snapshot_every: int = 50
+    snapshot_every: int = 20
+    position: Column | None = None
+    min_block_width: int = 16
+    needed_from: float = field(default=math.inf, init=False)
+    _shelves_of: dict[_Layer, set[Shelf]] = field(default_factory=dict, init=False)
+    _written_here: set[_Layer] = field(default_factory=set, init=False)
 
     def latest(self) -> int:
         """The number of the last finished commit, or `NO_VERSION`."""
-        return self._last_complete("changes")
+        return max((layer.version for layer in self._layers(_CHANGES)), default=NO_VERSION)
 
     def commit(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Remove the keys of `replacing`, then insert or replace `rows`, whose keys must be unique. All or nothing."""
-        version = self.latest() + 1
+        layer = _Layer(self.latest() + 1, _CHANGES)
         changes = rows.select(*self.schema.names, F.lit(True).alias("live"))
         if replacing is not None:
             changes = union_all([changes, replacing.select(*self.keys, F.lit(False).alias("live"))])
-        self._write(changes, "changes", version)
-        if version - max(self._last_complete("snapshots"), 0) >= self.snapshot_every:
-            self._write(self.read().withColumn("live", F.lit(True)), "snapshots", version)
+        self._choose_block_width(changes)
+        self._write(changes, layer)
+
+        stacks = self._stacks()
+        due = {shelf: stacks[shelf] for shelf in self._shelves_of[layer] if len(stacks[shelf]) > self.snapshot_every}
+        if due:
+            self._write(self._current(due).withColumn("live", F.lit(True)), _Layer(layer.version, _SNAPSHOTS))
+            self._free({shelf: stack[0] for shelf, stack in due.items()}, min(self.needed_from, layer.version))
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that a commit inserted or replaced."""
-        return self._live(self._read("changes", [version]))
+        """The rows that a commit inserted or replaced. Set `needed_from` to be sure of older ones."""
+        layer = _Layer(version, _CHANGES)
+        return self._live(self._read((layer, shelf) for shelf in self._layers(_CHANGES)[layer]))
 
     def read(self) -> DataFrame:
-        """The current rows. Only the keys changed since the last snapshot need sorting out."""
-        base, later = self._layers()
-        if later is None:
-            return self._live(base)
-        return self._live(base.join(later, list(self.keys), "left_anti").unionByName(self._newest(later)))
+        """The current rows."""
+        return self._current(self._stacks())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of `wanted`, which has some or all of the key columns."""
-        base, later = self._layers()
-        rows = base if later is None else base.unionByName(later)
-        if self.period is not None and self.latest() != NO_VERSION:
-            periods = [period for (period,) in wanted.select(self.period).distinct().collect()]
-            rows = rows.where(F.col("period").isin(periods))
+        stacks = self._stacks()
+        if not stacks:
+            return self._current(stacks)
+        asked = map(tuple, wanted.select(*self._shelf_columns()).distinct().collect())
+        stacks = {shelf: stacks[shelf] for shelf in asked if shelf in stacks}
+        rows = self._read((layer, shelf) for shelf, stack in stacks.items() for layer in stack)
         found = join_groups(rows, wanted.distinct(), wanted.columns, "left_semi")
-        return self._live(found if later is None else self._newest(found))
+        return self._live(self._newest(found) if any(stack[1:] for stack in stacks.values()) else found)
 
-    def _layers(self) -> tuple[DataFrame, DataFrame | None]:
-        """The last whole state, for which the first commit also serves, and the commits after it if there are any."""
-        snapshot, latest = self._last_complete("snapshots"), self.latest()
-        if latest == NO_VERSION:
-            return empty_table(self.spark, schemas.joined(self.schema, _BOOKKEEPING)), None
-        base = self._read("changes", [0]) if snapshot == NO_VERSION else self._read("snapshots", [snapshot])
-        later = range(max(snapshot, 0) + 1, latest + 1)
-        return base, self._read("changes", later) if later else None
+    def _current(self, stacks: dict[Shelf, list[_Layer]]) -> DataFrame:
+        """The rows of some shelves. Only the keys that changed since the bottom layer need sorting out."""
+        base = self._read((stack[0], shelf) for shelf, stack in stacks.items())
+        if not any(stack[1:] for stack in stacks.values()):
+            return self._live(base)
+        later = self._read((layer, shelf) for shelf, stack in stacks.items() for layer in stack[1:])
+        return self._live(base.join(later, list(self.keys), "left_anti").unionByName(self._newest(later)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.keys, ["version", "live"])
@@ -89,17 +121,68 @@ class VersionedTable:
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where("live").select(self.schema.names)
 
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
-
-    def _last_complete(self, kind: str) -> int:
-        newest_first = reversed(storage.list_numbers(self.spark, f"{self.path}/{kind}", prefix="version="))
-        return next((n for n in newest_first if storage.is_complete(self.spark, self._folder(kind, n))), NO_VERSION)
-
-    def _read(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(schemas.joined(self.schema, _BOOKKEEPING))
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*(self._folder(kind, n) for n in versions))
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        split = {} if self.period is None else {"period": self.period}
-        rows.withColumns(split).write.parquet(self._folder(kind, version), mode="overwrite", partitionBy=list(split))
+    def _stacks(self) -> dict[Shelf, list[_Layer]]:
+        """For each shelf, its last whole state and the commits after it."""
+        stacks: dict[Shelf, list[_Layer]] = {}
+        for layer, shelves in sorted((self._layers(_CHANGES) | self._layers(_SNAPSHOTS)).items()):
+            for shelf in shelves:
+                stacks[shelf] = [layer] if layer.kind == _SNAPSHOTS else [*stacks.get(shelf, []), layer]
+        return stacks
+
+    def _layers(self, kind: str) -> dict[_Layer, set[Shelf]]:
+        """The finished writes of one kind with their shelves. Each is listed only once."""
+        layers = [_Layer(n, kind) for n in storage.list_numbers(self.spark, f"{self.path}/{kind}", prefix="version=")]
+        for layer in layers:
+            if layer not in self._shelves_of and storage.is_complete(self.spark, self._folder(layer)):
+                folders = "\n".join(storage.find(self.spark, f"{self._folder(layer)}/block=*/period=*"))
+                shelves = re.findall(r"block=(-?\d+)/period=(-?\d+)$", folders, re.MULTILINE)
+                self._shelves_of[layer] = {(int(block), int(period)) for block, period in shelves}
+        return {layer: self._shelves_of[layer] for layer in layers if layer in self._shelves_of}
+
+    def _folder(self, layer: _Layer, shelf: Shelf | None = None) -> str:
+        whole = f"{self.path}/{layer.kind}/version={layer.version}"
+        return f"{whole}/block={shelf[0]}/period={shelf[1]}" if shelf else whole
+
+    def _read(self, parts: Iterable[tuple[_Layer, Shelf]]) -> DataFrame:
+        shelves_of, folders = defaultdict(set), defaultdict(list)
+        for layer, shelf in parts:
+            shelves_of[layer].add(shelf)
+        for layer, shelves in shelves_of.items():
+            whole = shelves == self._shelves_of[layer]
+            folders[layer.kind] += [self._folder(layer)] if whole else [self._folder(layer, each) for each in shelves]
+        schema = schemas.joined(self.schema, _BOOKKEEPING)
+        reads = [
+            self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}").parquet(*paths)
+            for kind, paths in folders.items()
+        ]
+        return union_all(reads or [empty_table(self.spark, schema)])
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        shelved = rows.select("*", *self._shelf_columns()).hint("rebalance", *_SHELF)
+        shelved.sortWithinPartitions(*_SHELF, *self.keys).write.parquet(self._folder(layer), "overwrite", _SHELF)
+        self._written_here.add(layer)
+
+    def _free(self, oldest_kept: dict[Shelf, _Layer], before_version: float) -> None:
+        for layer in [layer for layer in self._written_here if layer.version < before_version]:
+            shelves = self._shelves_of[layer]
+            for shelf in [shelf for shelf in shelves if shelf in oldest_kept and layer < oldest_kept[shelf]]:
+                storage.remove(self.spark, self._folder(layer, shelf))
+                shelves.remove(shelf)
+            if not shelves:
+                storage.remove(self.spark, self._folder(layer))
+                self._written_here.remove(layer)
+
+    def _shelf_columns(self) -> list[Column]:
+        block = F.lit(0) if self.position is None else F.floor(self.position / (self._block_width() or 1))
+        period = F.lit(0) if self.period is None else self.period
+        return [F.zeroifnull(block).alias("block"), F.zeroifnull(period).alias("period")]
+
+    def _block_width(self) -> int | None:
+        return min(storage.list_numbers(self.spark, self.path, prefix="_block-width-"), default=None)
+
+    def _choose_block_width(self, rows: DataFrame) -> None:
+        if self.position is not None and self._block_width() is None:
+            count, span = rows.agg(F.count("*"), F.zeroifnull(F.max(self.position) - F.min(self.position)) + 1).first()
+            if count:
+                width = max(self.min_block_width, math.ceil(span / max(_MIN_BLOCKS, count / _ROWS_PER_BLOCK)))
+                storage.touch(self.spark, f"{self.path}/_block-width-{width}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook import schemas
-from gridbook.functions.racing import race_year
+from gridbook.functions.racing import race_series, race_year
 from gridbook.operators.revisions import PUBLICATION
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import BIGINT, TIMESTAMP
@@ -46,8 +46,9 @@ class LiveBulletins(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.messages = VersionedTable(spark, f"{path}/messages", _MESSAGE, ["race_id", "message_id"], race_year())
-        self.bulletins = VersionedTable(spark, f"{path}/bulletins", _BULLETINS, ["race_id", "started_at"], race_year())
+        shelves = {"period": race_year(), "position": race_series()}
+        self.messages = VersionedTable(spark, f"{path}/messages", _MESSAGE, ["race_id", "message_id"], **shelves)
+        self.bulletins = VersionedTable(spark, f"{path}/bulletins", _BULLETINS, ["race_id", "started_at"], **shelves)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)

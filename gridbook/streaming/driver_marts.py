@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from gridbook import schemas
 from gridbook.functions.periods import quarter_number, quarter_start, utc_date
+from gridbook.functions.racing import scattered
 from gridbook.functions.statistics import sample_deviation, square
 from gridbook.operators.marts import DRIVER
 from gridbook.operators.relational import filled
@@ -39,7 +40,8 @@ class LiveDriverMarts(LiveTable):
         super().__init__(spark, path)
         self.drivers = drivers
         self.results = ResultLedger(spark, f"{path}/results", _MESSAGE, PUBLICATION, last_wins=True)
-        self.figures = VersionedTable(spark, f"{path}/figures", _FIGURES, ["driver_id"])
+        position = scattered("driver_id")
+        self.figures = VersionedTable(spark, f"{path}/figures", _FIGURES, ["driver_id"], position=position)
 
     def seed(self, results: DataFrame) -> None:
         """Start from stored results, which any message then replaces. Does nothing once the table has begun."""

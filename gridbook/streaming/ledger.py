@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gridbook import schemas
-from gridbook.functions.racing import result_year
+from gridbook.functions.racing import result_series, result_year
 from gridbook.operators.relational import keep_first, keep_last
 from gridbook.sources.versioned import NO_VERSION, VersionedTable
 
@@ -31,10 +31,11 @@ class ResultLedger:
         self._order_by = order_by
         self._last_wins = last_wins
         replaced = schemas.columns(replaced=schemas.subset(schema, *self._values))
-        self.table = VersionedTable(spark, path, schemas.joined(schema, replaced), [_KEY], result_year())
+        stored = schemas.joined(schema, replaced)
+        self.table = VersionedTable(spark, path, stored, [_KEY], result_year(), position=result_series())
 
     def seed(self, rows: DataFrame) -> None:
-        """Start from rows with unique ids, without a shuffle. Does nothing once the ledger has begun."""
+        """Start from rows with unique ids. Does nothing once the ledger has begun."""
         if self.table.latest() == NO_VERSION:
             self._commit_new(rows)
 
@@ -44,10 +45,11 @@ class ResultLedger:
         if self.table.latest() == NO_VERSION:
             self._commit_new(best)
             return
-        held = self.table.lookup(batch.select(_KEY)).select(_KEY, F.struct(*self._values).alias("replaced"))
-        offered, standing = F.struct(*self._order_by), F.struct(*(f"replaced.{name}" for name in self._order_by))
+        offered, standing = F.struct(*self._order_by), F.col("standing")
+        held = self.table.lookup(batch.select(_KEY))
+        held = held.select(_KEY, offered.alias("standing"), self._remembered().alias("replaced"))
         wins = offered > standing if self._last_wins else offered < standing
-        self.table.commit(best.join(held, _KEY, "left").where(F.col("replaced").isNull() | wins))
+        self.table.commit(best.join(held, _KEY, "left").where(standing.isNull() | wins))
 
     def unapplied(self, follower: VersionedTable) -> Iterator[DataFrame]:
         """The commits that `follower` lacks, as rows with `sign` 1 and the rows that they replaced with `sign` -1.
@@ -57,14 +59,29 @@ class ResultLedger:
         """
         new = F.struct(F.lit(1).alias("sign"), F.struct(*self._values).alias("row"))
         old = F.struct(F.lit(-1).alias("sign"), F.col("replaced").alias("row"))
-        for version in range(follower.latest() + 1, self.table.latest() + 1):
+        self.table.needed_from = first_missing = follower.latest() + 1
+        for version in range(first_missing, self.table.latest() + 1):
             signed = self.table.changes(version).select(F.inline(F.array(new, old)))
             yield signed.where(F.col("row").isNotNull()).select("sign", "row.*")
 
+    def _remembered(self) -> Column:
+        """Of a row that is beaten, what the winner keeps as `replaced`."""
+        return F.struct(*self._values)
+
     def _commit_new(self, rows: DataFrame) -> None:
         self.table.commit(rows.withColumn("replaced", F.lit(None).cast(self.table.schema["replaced"].dataType)))
 
 
+class SeededLedger(ResultLedger):
+    """A ledger whose `replaced` stays the seeded row through any number of versions, or null if there was none.
+
+    Seeded rows are known by their null in the first column of `order_by`.
+    """
+
+    def _remembered(self) -> Column:
+        return F.when(F.col(self._order_by[0]).isNull(), super()._remembered()).otherwise(F.col("replaced"))
+
+
 def net_count(condition: Column | None = None) -> Column:
     """By how much signed rows change the number of rows that meet the condition."""
     return F.sum("sign" if condition is None else F.when(condition, F.col("sign")).otherwise(0))

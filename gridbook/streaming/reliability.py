@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.periods import utc_date
-from gridbook.functions.racing import is_classified
+from gridbook.functions.racing import is_classified, scattered
 from gridbook.operators.relational import filled
 from gridbook.operators.revisions import DELIVERY
 from gridbook.schemas import BIGINT, TEXT, TIMESTAMP
@@ -34,8 +34,8 @@ class LiveReliability(LiveTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.results = ResultLedger(spark, f"{path}/results", _MESSAGE, DELIVERY, last_wins=False)
-        year = F.year(utc_date(F.col("window_start")))
-        self.windows = VersionedTable(spark, f"{path}/windows", _WINDOWS, ["window_start", "constructor_id"], year)
+        shelves = {"period": F.year(utc_date(F.col("window_start"))), "position": scattered("constructor_id")}
+        self.windows = VersionedTable(spark, f"{path}/windows", _WINDOWS, ["window_start", "constructor_id"], **shelves)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)

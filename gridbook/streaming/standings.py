@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridbook import schemas
 from gridbook.functions.racing import is_win
-from gridbook.operators.relational import filled, join_groups
+from gridbook.operators.relational import filled, join_groups, union_all
 from gridbook.operators.revisions import PUBLICATION
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import BIGINT, DOUBLE, INT, SEASON, TEXT
-from gridbook.sources.scratch import materialize
+from gridbook.sources.scratch import materialize, scratch_scope
+from gridbook.sources.tables import empty_table
 from gridbook.sources.versioned import VersionedTable
 from gridbook.streaming.ledger import ResultLedger, add_totals, net_count, net_sum
 from gridbook.streaming.live_table import LiveTable
@@ -27,27 +31,41 @@ _STANDINGS = schemas.columns(
 class LiveStandings(LiveTable):
     """Entries, points, wins and rank per season and driver, by each result's latest published version.
 
-    A batch takes back what the replaced versions gave and ranks only the seasons it touches. A version counts if
-    `races` lists its race when it arrives.
+    A batch takes back what the replaced versions gave and ranks only the seasons it touches. A message whose race is
+    not in `races` waits, and counts from the first batch or start at which it is. Pass a function to have the calendar
+    read anew each time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, races: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, races: DataFrame | Callable[[], DataFrame]):
         super().__init__(spark, path)
-        self.races = races.select("race_id", *SEASON)
-        # Each version keeps the season that it counted for, so it can be taken back even if the calendar changes.
+        self._read_races = races if callable(races) else lambda: races
+        # Each version keeps the season that it counted for, so it can be taken back even if the calendar changes. With
+        # the year last in the order, a message that has found its season beats its own copy without one.
         counted = schemas.joined(_MESSAGE, schemas.subset(schemas.RACES, *SEASON))
-        self.results = ResultLedger(spark, f"{path}/results", counted, PUBLICATION, last_wins=True)
-        self.standings = VersionedTable(spark, f"{path}/standings", _STANDINGS, [*SEASON, "driver_id"], F.col("year"))
+        self.results = ResultLedger(spark, f"{path}/results", counted, [*PUBLICATION, "year"], last_wins=True)
+        self.waiting = VersionedTable(spark, f"{path}/waiting", _MESSAGE, ["message_id"])
+        shelves = {"period": F.col("year"), "position": F.col("series_id")}
+        self.standings = VersionedTable(spark, f"{path}/standings", _STANDINGS, [*SEASON, "driver_id"], **shelves)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(_MESSAGE.names)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self.waiting.read().join(self._read_races(), "race_id", "left_semi").isEmpty():
+            with scratch_scope(self.spark):
+                self.apply(empty_table(self.spark, _MESSAGE))
+        return super().start(stream, every)
+
     def apply(self, batch: DataFrame) -> None:
+        offered = union_all([self.prepare(batch), self.waiting.read().withColumn("waited", F.lit(True))])
         # Narrowing the calendar first lets Spark broadcast a small batch instead of shuffling every race.
-        calendar = self.races.join(batch.select("race_id").distinct(), "race_id")
-        self.results.offer(materialize(join_groups(batch, calendar, ["race_id"], "left")))
+        calendar = self._read_races().select("race_id", *SEASON).join(offered.select("race_id").distinct(), "race_id")
+        waited, listed = filled("waited"), filled("year")
+        due = materialize(join_groups(offered, calendar, ["race_id"], "left").where(listed | ~waited))
+        self.results.offer(due)
         for signed in self.results.unapplied(self.standings):
             self._update(signed.where(filled(*self.standings.keys)))
+        self.waiting.commit(due.where(~listed).select(_MESSAGE.names).distinct(), replacing=due.where(waited))
 
     def read(self) -> DataFrame:
         return self.standings.read()

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridbook import schemas
+from gridbook.functions.racing import race_series
 from gridbook.jobs.maintenance import AmendedResults, ResultsByYear, append_results, audit_raw_tables
+from gridbook.plans.statements import statement
 from gridbook.sources.csv_tables import sink_csv
 from gridbook.sources.tables import read_raw_tables, sink_parquet
 from gridbook.sources.versioned import VersionedTable
-from tests.building import car, message, page, race_element, result
-from tests.comparing import assert_same_rows
+from tests.building import car, message, page, race_element, read_rows, result
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize(("snapshot_every", "split"), [(2, True), (50, False)])
@@ -30,6 +32,20 @@ def test_a_versioned_table_behaves_like_a_dict(spark, table, tmp_path, snapshot_
         assert_same_rows(stored.lookup(wanted), [row for row in expected.items() if row[0] in "ac"])
 
 
+def test_compaction_keeps_to_busy_shelves_and_frees_only_its_own_commits(spark, table, tmp_path):
+    def opened():
+        return VersionedTable(spark, str(tmp_path / "t"), schemas.RESULTS, ["race_id"], None, 2, race_series())
+
+    opened().commit(table("results", [result(1_2024_01, 1, "first"), result(900_2024_01, 1, "quiet")]))
+    stored = opened()
+    for number in range(1, 7):
+        stored.commit(table("results", [result(1_2024_01, 1, f"v{number}")]))
+    written = {str(folder.relative_to(tmp_path / "t")) for folder in tmp_path.glob("t/*/version=*/block=*")}
+    kept = [*(f"changes/version={n}" for n in (0, 5, 6)), *(f"snapshots/version={n}" for n in (4, 6))]
+    assert written == {"changes/version=0/block=7", *(f"{layer}/block=0" for layer in kept)}
+    assert_same_rows(opened().read().select("driver_id"), [("v6",), ("quiet",)])
+
+
 def test_a_write_destroys_neither_its_input_nor_foreign_files(table, tmp_path):
     folder = tmp_path / "my results"
     stored = sink_parquet(table("results", [result(202401, 1, "ada")]), str(folder))
@@ -69,12 +85,49 @@ def test_an_upsert_does_not_open_other_years(spark, table, tmp_path):
     assert_same_rows(stored.read().select("driver_id", "action"), [("ada", "unchanged"), ("ben", "updated")])
 
 
+def test_an_upsert_does_not_open_distant_series_of_the_same_year(spark, table, tmp_path):
+    stored = AmendedResults(spark, str(tmp_path / "results"))
+    stored.seed(table("results", [result(series * 1_000_000 + 202401, 1, "ada") for series in range(200)]))
+    distant = {file: file.read_bytes() for file in tmp_path.glob("results/**/block=[1-9]/*/*.parquet")}
+    for file in distant:
+        file.write_bytes(b"unreadable")
+    stored.upsert(table("result_feed", [message(1, result(202401, 1, "ben"))]))
+    for file, content in distant.items():
+        file.write_bytes(content)
+    assert len(distant) == 7
+    assert_same_rows(stored.read().groupBy("action").count(), [("unchanged", 199), ("updated", 1)])
+
+
+def test_any_split_of_the_feed_gives_the_same_actions(spark, table, rough_dir, tmp_path):
+    stored, feed = AmendedResults(spark, str(tmp_path / "results")), read_rows(rough_dir, "result_feed")
+    stored.seed(read_raw_tables(spark, rough_dir).results)
+    for part in range(3):
+        stored.upsert(table("result_feed", feed[part::3]))
+    assert_matches_sql(stored.read(), rough_dir, statement("upsert_amended_results"))
+
+
+def test_a_backfill_that_fails_while_publishing_loses_no_row(spark, table, tmp_path):
+    stored = ResultsByYear(spark, str(tmp_path / "results"))
+    stored.seed(table("results", [result(series * 1_000_000 + 202101, 1, "old") for series in range(16)]))
+    pages = table("api_pages", [page(1, "results", [race_element(2021, 2, car(1, "new"))], 2021)])
+    stored.replace_fetched_seasons(pages)
+    assert [len(list(tmp_path.glob(f"results/changes/version={n}/block=*"))) for n in (0, 1)] == [8, 1]
+    unfinished = tmp_path / "results/changes/version=1"
+    for file in [unfinished / "_SUCCESS", *unfinished.rglob("part-*")]:
+        file.unlink()
+
+    restarted = ResultsByYear(spark, str(tmp_path / "results"))
+    assert_same_rows(restarted.read().groupBy("driver_id").count(), [("old", 16)])
+    restarted.replace_fetched_seasons(pages)
+    assert_same_rows(restarted.read().groupBy("driver_id").count(), [("old", 15), ("new", 1)])
+
+
 def test_a_backfill_replaces_whole_seasons_and_leaves_other_folders_alone(spark, table, tmp_path):
     races = [1_2020_01, 1_2021_01, 1_2021_02, 2_2021_01, 9_2021_01]
     results = table("results", [result(race_id, 1, "old") for race_id in races])
     stored = ResultsByYear(spark, str(tmp_path / "results"), series_per_block=5)
     stored.seed(results)
-    untouched = [*tmp_path.glob("results/year=2020/*/part-*"), *tmp_path.glob("results/*/series_block=1/part-*")]
+    untouched = [*tmp_path.glob("results/**/period=2020/part-*"), *tmp_path.glob("results/**/block=1/*/part-*")]
     pages = [page(1, "results", [], 2020), page(2, "results", [race_element(2021, 1, car(1, "new"))], 2021)]
     for fetch in (pages, pages, pages[:1]):
         stored.seed(results)

@@ -95,6 +95,21 @@ def test_a_version_that_never_counted_is_not_taken_back(spark, table, tmp_path):
     assert_same_rows(live.read().select("driver_id", "points"), [("ada", 5.0), ("ben", 3.0)])
 
 
+def test_a_race_that_is_listed_late_is_counted(spark, table, tmp_path):
+    calendar, inbox = [race(202401)], tmp_path / "inbox"
+    live = LiveStandings(spark, str(tmp_path / "live"), lambda: table("races", calendar))
+    live.apply(table("result_feed", [message(n, result(202400 + n, 1, "ada", points=10.0**n)) for n in (1, 2, 3)]))
+    calendar.append(race(202402))
+    live.apply(table("result_feed", [message(9, result(202401, 2, "ben", points=1.0))]))
+    assert_same_rows(live.read().select("driver_id", "points"), [("ada", 110.0), ("ben", 1.0)])
+
+    calendar.append(race(202403))
+    inbox.mkdir()
+    restarted = live.catch_up(read_stream(spark, str(inbox), schemas.RESULT_FEED))
+    assert_same_rows(restarted.select("driver_id", "points"), [("ada", 1110.0), ("ben", 1.0)])
+    assert live.waiting.read().isEmpty()
+
+
 def test_a_late_message_joins_two_bulletins(spark, table, tmp_path):
     live, row = LiveBulletins(spark, str(tmp_path / "live")), result(202401, 1, "ada")
     live.apply(table("result_feed", [message(1, row, published=0), message(2, row, published=60)]))
