@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.models.fixed_point import fixed_point
 from gridbook.operators.relational import filled
-from gridbook.operators.sequences import in_order
+from gridbook.operators.sequences import Sequences, in_order
 from gridbook.sources.scratch import materialize
 
 
@@ -37,14 +40,26 @@ def driver_dominance_scores(results: DataFrame, damping: float = 0.85, precision
     staked_behind_tie = F.when(~F.col("tied"), F.col("staked") - F.col("stake"))
     next_value = 1 + damping * F.sum("collected")
 
-    def step(scores: DataFrame) -> DataFrame:
-        staked = fields.transform(lambda rows: rows.join(scores.select("id", stake), "id")).running_sum(staked="stake")
+    def step(by_id: Sequences, scores: DataFrame) -> DataFrame:
+        staked = by_id.transform(lambda rows: rows.join(scores.select("id", stake), "id")).running_sum(staked="stake")
         return staked.carry_forward(collected=staked_behind_tie).rows.groupBy("id").agg(next_value)
 
     # Unbeaten drivers share their score out evenly, which only rescales the solution, so it is left to the final
     # scaling. A step that moves no value by more than t proves every value right to a factor of 1 + t, and the scaling
     # can at most double that.
     start = losses.withColumn("value", F.lit(1 / (1 - damping)))
-    scores = fixed_point(start, step, tolerance=precision / (2 + precision))
+    with ExitStack() as cached:
+        by_id = fields.transform(partial(_kept_by_driver, cached))
+        scores = fixed_point(start, partial(step, by_id), tolerance=precision / (2 + precision))
     (mean,) = scores.agg(F.avg("value")).first()
     return scores.select("id", "losses", F.col("value") / F.lit(mean)).toDF("driver_id", "losses", "score")
+
+
+def _kept_by_driver(until: ExitStack, finishes: DataFrame) -> DataFrame:
+    """Cached in the layout of the join, so that only the scores move. Lost parts are rebuilt from the stored table."""
+    partitions = int(finishes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = finishes.repartition(partitions, "id").sortWithinPartitions("id").persist()
+    until.callback(kept.unpersist)
+    # The planner trusts a cache's layout only once it is filled.
+    kept.count()
+    return kept

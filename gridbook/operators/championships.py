@@ -72,4 +72,4 @@ def championship_lead_history(results: DataFrame, races: DataFrame) -> DataFrame
 
 
 def _entries(results: DataFrame, races: DataFrame) -> DataFrame:
-    return race_entries(results, races).where(F.col("driver_id").isNotNull())
+    return race_entries(results, races, by_season=True).where(F.col("driver_id").isNotNull())

@@ -77,7 +77,7 @@ def points_efficiency(results: DataFrame, drivers: DataFrame) -> DataFrame:
 def driver_standings_by_season(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
     """`driver_standings` for each season."""
     return (
-        _driven(results, races)
+        _driven(results, races, by_season=True)
         .groupBy(*SEASON, "driver_id")
         .agg(F.sum("points").alias("total_points"), F.count("*").alias("races_entered"))
         .join(drivers, "driver_id")
@@ -89,7 +89,7 @@ def driver_standings_by_season(results: DataFrame, races: DataFrame, drivers: Da
 def constructor_standings_by_season(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
     """`constructor_standings` for each season."""
     return (
-        with_calendar(results, races)
+        with_calendar(results, races, by_season=True)
         .groupBy(*SEASON, "constructor_id")
         .agg(F.sum("points").alias("total_points"))
         .join(constructors, "constructor_id")
@@ -112,8 +112,8 @@ def _position() -> Column:
     return F.col("position").try_cast("int")
 
 
-def _driven(results: DataFrame, races: DataFrame) -> DataFrame:
-    return with_calendar(results.where(F.col("driver_id").isNotNull()), races)
+def _driven(results: DataFrame, races: DataFrame, by_season: bool = False) -> DataFrame:
+    return with_calendar(results.where(F.col("driver_id").isNotNull()), races, by_season)
 
 
 def _per_driver(results: DataFrame, drivers: DataFrame, **measures: Column) -> DataFrame:

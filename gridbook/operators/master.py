@@ -23,16 +23,16 @@ UNKNOWN_TEAM = "Unknown Team"
 MASTER_COLUMNS = (*schemas.RESULTS.names, "series_id", "year", "round", "race_name", "date", "driver", "team")
 
 
-def with_calendar(results: DataFrame, races: DataFrame) -> DataFrame:
+def with_calendar(results: DataFrame, races: DataFrame, by_season: bool = False) -> DataFrame:
     """The results whose race is known, with that race's columns. Its name becomes `race_name`.
 
-    A calendar too large to broadcast is joined by season, and the round, one of at most 100, is only checked. Hashing
-    the whole race_id would scatter a driver's season over the cluster, and the aggregate that follows would find
-    nothing to combine before its shuffle.
+    Ask for `by_season` if an aggregate per season follows. A calendar too large to broadcast is then joined by season,
+    and the round, one of at most 100, is only checked. Hashing the whole race_id would scatter a driver's season over
+    the cluster, and the aggregate would find nothing to combine before its shuffle.
     """
     calendar = races.withColumnRenamed("name", "race_name")
     ids_are_text = calendar.schema["race_id"].dataType == schemas.TEXT
-    if ids_are_text or is_small(calendar):
+    if not by_season or ids_are_text or is_small(calendar):
         return results.join(calendar, "race_id")
     listed = calendar.withColumn("listed_season", season_key()).withColumnRenamed("race_id", "listed_race")
     # Written as a difference, the second test is not taken for a part of the join key.
@@ -40,7 +40,7 @@ def with_calendar(results: DataFrame, races: DataFrame) -> DataFrame:
     return results.join(listed, same_race).drop("listed_season", "listed_race")
 
 
-def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
+def race_entries(results: DataFrame, races: DataFrame, by_season: bool = False) -> DataFrame:
     """`with_calendar`, with missing points counted as 0. Figures that came as text are typed, or else null."""
     untyped = [name for name in ("grid", "position_order") if results.schema[name].dataType != schemas.INT]
     typed = {
@@ -48,7 +48,7 @@ def race_entries(results: DataFrame, races: DataFrame) -> DataFrame:
         "date": F.col("date").try_cast("date"),
         **{name: any_double(F.col(name)).try_cast("int") for name in untyped},
     }
-    return with_calendar(results, races).withColumns(typed)
+    return with_calendar(results, races, by_season).withColumns(typed)
 
 
 def master_results(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridbook.operators.components import connected_components
 from gridbook.operators.relational import filled, join_groups
+from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
 
 
@@ -53,27 +54,42 @@ def teammate_networks(results: DataFrame, crowded_from: int = 64) -> DataFrame:
 
 
 def _count_teammates(line_ups: DataFrame, crowds: DataFrame) -> DataFrame:
-    # Drivers who sat in the same crowded garages form a circle. They all met the same people there, so circles are
-    # matched with circles: a single garage of a million drivers is one circle and one match.
-    circle_of = crowds.groupBy("driver_id").agg(F.sort_array(F.collect_list("garage")).alias("circle"))
-    circles = circle_of.groupBy("circle").count().withColumn("garage", F.explode("circle"))
-    met_in_crowds = (
-        circles.drop("count")
-        .join(circles.withColumnRenamed("circle", "other"), "garage")
-        .drop("garage")
-        .distinct()
-        .groupBy("circle")
-        .agg((F.sum("count") - 1).alias("teammates"))
-        .join(circle_of, "circle")
-        .select("driver_id", "teammates")
-    )
-    met_elsewhere = (
+    pairs = (
         line_ups.select("line_up", F.explode("line_up").alias("driver_id"))
         .select("driver_id", F.explode(F.array_remove("line_up", F.col("driver_id"))).alias("mate"))
         .distinct()
-        .join(circle_of, "driver_id", "left")
-        .join(circle_of.toDF("mate", "mate_circle"), "mate", "left")
-        .where(~F.arrays_overlap("circle", "mate_circle").eqNullSafe(True))
+    )
+    if crowds.isEmpty():
+        return pairs.groupBy("driver_id").agg(F.count("*").alias("teammates"))
+
+    members, met = _met_in_crowds(crowds)
+    circles = met.groupBy("circle").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("teammates"))
+    met_in_crowds = join_groups(members, circles, ["circle"]).select("driver_id", "teammates")
+    counted_already = F.expr("getbit(cast(conv(hex(substr(bitmap, bit div 8 + 1, 1)), 16, 10) as int), bit % 8) <=> 1")
+    met_elsewhere = (
+        pairs.join(members.select("driver_id", "circle"), "driver_id", "left")
+        .join(members.select(F.col("driver_id").alias("mate"), "tile", "bit"), "mate", "left")
+        .join(met, ["circle", "tile"], "left")
+        .where(~counted_already)
         .select("driver_id", F.lit(1).alias("teammates"))
     )
     return met_in_crowds.union(met_elsewhere).groupBy("driver_id").agg(F.sum("teammates").alias("teammates"))
+
+
+def _met_in_crowds(crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each driver's `circle`, `tile` and `bit`, and for each circle and tile a `bitmap` of the drivers that it met.
+
+    Drivers who sat in the same crowded garages form a circle, for which one of them stands. A garage is one bitmap per
+    tile of 32,768 drivers, and a circle has met the union of its garages, so no two drivers are ever paired.
+    """
+    circle = F.sum(F.xxhash64("garage").cast("decimal(20, 0)")).alias("circle")
+    drivers = crowds.groupBy("driver_id").agg(circle, F.min("garage").alias("first_garage"), F.lit(0).alias("everyone"))
+    numbered = in_order(drivers, ["everyone"], ["first_garage", "driver_id"]).numbered("number").rows
+    places = [F.bitmap_bucket_number("number").alias("tile"), F.bitmap_bit_position("number").alias("bit")]
+    members = materialize(numbered.select("driver_id", "circle", *places))
+
+    seats = crowds.join(members, "driver_id")
+    garages = seats.groupBy("garage", "tile").agg(F.bitmap_construct_agg("bit").alias("own"))
+    delegates = members.groupBy("circle").agg(F.min("driver_id").alias("driver_id")).join(crowds, "driver_id")
+    met = delegates.join(materialize(garages), "garage").groupBy("circle", "tile")
+    return members, materialize(met.agg(F.bitmap_or_agg("own").alias("bitmap")))

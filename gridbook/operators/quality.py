@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,32 +33,26 @@ CHECKS = {
 
 def failing_rows(tables: RawTables) -> DataFrame:
     """One row per failed check: `check_name`, `table_name` and the failing row's key as text, `row_key`."""
-    results, always = tables.results, F.lit(True)
-    found = [
-        _failures(
-            results,
-            "results",
-            unknown_driver=F.col("driver_id").isNull(),
-            unknown_constructor=F.col("constructor_id").isNull(),
-            missing_points=F.col("points").isNull(),
-            missing_position=F.col("position").isNull(),
-        )
-    ]
-    # The ids in use are compared with each dimension first, so only the few at fault are looked up in the results.
-    for table, noun in (("drivers", "driver"), ("constructors", "constructor"), ("races", "race")):
-        dimension, key = getattr(tables, table), schemas.KEYS[table]
-        used = results.select(key).where(filled(key)).distinct()
-        orphans = _at_fault(results, used.join(dimension, key, "left_anti"))
-        found.append(_failures(orphans, "results", **{f"unknown_{noun}": always}))
-        found.append(_failures(dimension.join(used, key, "left_anti"), table, **{f"{noun}_without_results": always}))
-
+    results, found = tables.results, []
+    # The ids in use are compared with each dimension first. Once stored, those at fault have a known size. If they are
+    # few, Spark broadcasts them, and one pass without a shuffle flags all results.
     seat = ["race_id", "driver_id"]
-    shared_seats = results.where(filled(*seat)).groupBy(seat).count().where(F.col("count") > 1)
-    found.append(_failures(_at_fault(results, shared_seats.select(seat)), "results", driver_twice_in_race=always))
+    shared_seats = results.where(filled(*seat)).groupBy(seat).agg(F.count("*").alias("cars")).where(F.col("cars") > 1)
+    flagged, unknown = results.join(materialize(shared_seats), seat, "left"), {}
+    for table, noun in (("drivers", "driver"), ("constructors", "constructor"), ("races", "race")):
+        key = schemas.KEYS[table]
+        listed = getattr(tables, table).select(key, F.lit(True).alias("listed"))
+        used = results.where(filled(key)).groupBy(key).agg(F.count_if(F.col("position") == 1).alias("wins"))
+        checks = {f"{noun}_without_results": F.col("wins").isNull()}
+        if table == "races":
+            checks["race_without_winner"] = F.col("wins") == 0
+        faults = materialize(used.join(listed, key, "full").where(reduce(or_, checks.values(), ~filled("listed"))))
+        found.append(_failures(faults.where("listed"), table, **checks))
+        flagged = flagged.join(faults.where(~filled("listed")).select(key, F.lit(True).alias(noun)), key, "left")
+        unknown[f"unknown_{noun}"] = F.col(key).isNull() | F.col(noun)
 
-    winners = results.groupBy("race_id").agg(F.count_if(F.col("position") == 1).alias("winners"))
-    not_won = tables.races.join(winners.where(F.col("winners") == 0), "race_id", "left_semi")
-    return union_all([*found, _failures(not_won, "races", race_without_winner=always)])
+    missing = {f"missing_{name}": F.col(name).isNull() for name in ("points", "position")}
+    return union_all([*found, _failures(flagged, "results", **unknown, **missing, driver_twice_in_race=filled("cars"))])
 
 
 def audit_summary(tables: RawTables, failures: DataFrame) -> DataFrame:
@@ -115,11 +112,6 @@ def standings_reconciliation(results: DataFrame, races: DataFrame, drivers: Data
     )
 
 
-def _at_fault(results: DataFrame, faults: DataFrame) -> DataFrame:
-    # Once stored, the faults have a known size. If they are few, Spark broadcasts them and the results need no shuffle.
-    return results.join(materialize(faults), faults.columns, "left_semi")
-
-
 def _failures(rows: DataFrame, table: str, **fails: Column) -> DataFrame:
     failed = F.array(*(F.when(condition, check) for check, condition in fails.items()))
     key = F.col(schemas.KEYS[table]).cast("string")

@@ -39,6 +39,11 @@ def card_points(counts: Callable[[Column], Column] = lambda _: F.lit(True)) -> C
     )
 
 
+def points_in_round(card: Column, number: Column) -> Column:
+    """A card's points in one round, or 0 if it has no entry there."""
+    return F.zeroifnull(F.get(card["points"], F.array_position(card["round"], number) - 1))
+
+
 def every_round(cards: DataFrame, field: DataFrame | None = None) -> DataFrame:
     """One row per card and round that anyone in `field` entered, with `points` there and `total_points` so far.
 
@@ -49,6 +54,6 @@ def every_round(cards: DataFrame, field: DataFrame | None = None) -> DataFrame:
     return (
         join_groups(cards, rounds, SEASON)
         .select(*cards.columns, F.explode("rounds").alias("round"))
-        .withColumn("points", F.zeroifnull(F.get("card.points", F.array_position("card.round", F.col("round")) - 1)))
+        .withColumn("points", points_in_round(F.col("card"), F.col("round")))
         .withColumn("total_points", card_points(lambda number: number <= F.col("round")))
     )

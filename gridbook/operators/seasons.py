@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridbook.functions.racing import is_win
 from gridbook.operators.master import Entries
 from gridbook.operators.relational import join_groups
-from gridbook.operators.score_cards import card_points, every_round, score_cards
+from gridbook.operators.score_cards import card_points, every_round, points_in_round, score_cards
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import SEASON
 
@@ -55,9 +55,11 @@ def points_matrix(entries: Entries, year: int | None = None, series_id: int | No
 
     A row is as long as the season's field. For fields too large for one row, use `season_cumulative`.
     """
-    cells = every_round(score_cards(entries.only(year=year, series_id=series_id), "driver"))
-    rows = cells.groupBy(*SEASON, "round").agg(F.sort_array(F.collect_list(F.struct("driver", "points"))).alias("row"))
-    return rows.select(*SEASON, "round", F.col("row.driver").alias("drivers"), F.col("row.points").alias("points"))
+    cards = score_cards(entries.only(year=year, series_id=series_id), "driver")
+    fields = cards.groupBy(*SEASON).agg(F.sort_array(F.collect_list(F.struct("driver", "card"))).alias("field"))
+    rounds = fields.withColumn("round", F.explode(F.array_distinct(F.flatten("field.card")["round"])))
+    points = F.transform("field", lambda entry: points_in_round(entry["card"], F.col("round")))
+    return rounds.select(*SEASON, "round", F.col("field.driver").alias("drivers"), points.alias("points"))
 
 
 def wide_points_matrix(

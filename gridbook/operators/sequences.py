@@ -1,7 +1,7 @@
 """Window calculations that stay parallel when one group holds a large share of the rows.
 
 A plain window sorts each group in a single task. That is the cheapest plan until one driver, team or season is too
-large for a task. `in_order` checks for such a group. If there is one, it cuts the sorted rows into slices of equal
+large for a task. `in_order` checks for such groups. It cuts their sorted rows, and no others, into slices of equal
 size, runs the windows per slice and passes one summary row from each slice to the next. The answers are the same.
 
     in_order(entries, ["driver_id"], ["date", "result_id"]).running_sum(career_points="points").rows
@@ -26,15 +26,19 @@ WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Value]) -> Sequences:
     """Group `rows` by `keys` and sort each group by `order`, which should leave no ties.
 
-    Unless the input is small, this computes `rows` once into scratch space to measure the groups.
+    Unless the input is small, its key columns are read once more to measure the groups.
     """
     if is_small(rows):
         return Sequences(rows, keys, order)
-    rows, limit = materialize(rows), max_group_rows(rows.sparkSession)
-    if rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).isEmpty():
+    limit = max_group_rows(rows.sparkSession)
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).select(*keys)
+    if large.isEmpty():
         return Sequences(rows, keys, order)
-    sliced = _number_rows(rows, [*keys, *order]).withColumn("_slice", F.expr(f"_place div {limit}"))
-    return SlicedSequences(sliced, keys, ["_place"], limit)
+    rows, large = materialize(rows), materialize(large)
+    numbered = _number_rows(join_groups(rows, large, keys, "left_semi"), [*keys, *order])
+    sliced = numbered.withColumn("_slice", F.expr(f"_place div {limit}"))
+    others = Sequences(join_groups(rows, large, keys, "left_anti"), keys, order)
+    return SlicedSequences(sliced, keys, ["_place"], limit, others)
 
 
 @dataclass(frozen=True)
@@ -87,44 +91,52 @@ class Sequences:
 
 @dataclass(frozen=True)
 class SlicedSequences(Sequences):
-    """Ordered groups cut into slices of at most `slice_rows` rows, by each row's `_place` in the overall order."""
+    """Large groups cut into slices of at most `slice_rows` rows by their overall `_place`, beside the `others`."""
 
     slice_rows: int
+    others: Sequences
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop("_place", "_slice")
+        return self.others.rows.unionByName(self.frame.drop("_place", "_slice"))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
+        return replace(self, frame=step(self.frame), others=self.others.transform(step))
 
     def running_sum(self, **values: Value) -> Sequences:
-        return self._continue_across_slices(
+        frame = self._continue_across_slices(
             super().running_sum(**values),
             summaries={name: F.sum(value) for name, value in values.items()},
             fold=F.sum,
             merge=lambda own, carried: F.coalesce(carried + own, own, carried),
         )
+        return replace(self, frame=frame, others=self.others.running_sum(**values))
 
     def carry_forward(self, **values: Value) -> Sequences:
         def latest(value: Value) -> Column:
             return F.max_by(value, F.when(F.isnotnull(value), F.col("_place")))
 
-        return self._continue_across_slices(
+        frame = self._continue_across_slices(
             super().carry_forward(**values),
             summaries={name: latest(value) for name, value in values.items()},
             fold=lambda summary: F.last(summary, True),
             merge=F.coalesce,
         )
+        return replace(self, frame=frame, others=self.others.carry_forward(**values))
 
     def total(self, **values: Value) -> Sequences:
         totals = self.frame.groupBy(*self.keys).agg(*(F.sum(value).alias(name) for name, value in values.items()))
         # Joining on the slice as well keeps the large group spread out.
         per_slice = join_groups(self.frame.select(*self.keys, "_slice").distinct(), totals, self.keys)
-        return replace(self, frame=join_groups(self.frame, per_slice, [*self.keys, "_slice"]))
+        frame = join_groups(self.frame, per_slice, [*self.keys, "_slice"])
+        return replace(self, frame=frame, others=self.others.total(**values))
 
     def nearby(self, reach: int, columns: WindowColumns) -> Sequences:
         # Rows close to the edge of a slice visit the neighbouring slices, and count only in their own.
         first, own, last = (F.expr(f"(_place + {shift}) div {self.slice_rows}") for shift in (-reach, 0, reach))
         visiting = self.frame.withColumn("_slice", F.explode(F.sequence(first, last)))
-        return replace(self, frame=visiting.withColumns(dict(columns(self._window()))).where(F.col("_slice") == own))
+        frame = visiting.withColumns(dict(columns(self._window()))).where(F.col("_slice") == own)
+        return replace(self, frame=frame, others=self.others.nearby(reach, columns))
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
@@ -135,7 +147,7 @@ class SlicedSequences(Sequences):
         summaries: Mapping[str, Column],
         fold: Callable[[str], Column],
         merge: Callable[[Column, Column], Column],
-    ) -> Sequences:
+    ) -> DataFrame:
         """`fold` the `summaries` of a group's earlier slices, and `merge` that into each row's figure."""
         carried = {name: f"_carried_{name}" for name in summaries}
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -147,7 +159,7 @@ class SlicedSequences(Sequences):
         )
         joined = join_groups(within_slices.frame, materialize(carries), [*self.keys, "_slice"], "left")
         merged = joined.withColumns({name: merge(F.col(name), F.col(column)) for name, column in carried.items()})
-        return replace(self, frame=merged.drop(*carried.values()))
+        return merged.drop(*carried.values())
 
 
 def _number_rows(rows: DataFrame, order: Sequence[Value]) -> DataFrame:

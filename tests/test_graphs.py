@@ -88,6 +88,13 @@ def test_a_garage_far_too_large_to_pair_off(table):
     assert_same_rows(counts, [(59_999, "d0", 60_001, 59_999), (60_000, "d0", 60_001, 1), (1, "d0", 60_001, 1)])
 
 
+def test_thousands_of_drivers_with_differing_attendance_in_crowded_garages(table):
+    dice = random.Random(3)
+    results = [result(202400 + n, k, f"d{k}") for n in range(12) for k in dice.sample(range(2000), 500)]
+    results += [result(202450, k, f"d{k}", f"team{k // 3}") for k in range(2100)]
+    assert_same_rows(teammate_networks(table("results", results)), expected_networks(results))
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "rough_dir"])
 def test_identities_match_brute_force(spark, request, data):
     data_dir = request.getfixturevalue(data)

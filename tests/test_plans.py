@@ -5,10 +5,14 @@ import re
 import pytest
 
 from gridbook import schemas
+from gridbook.jobs.master import join_lines
+from gridbook.models import dominance
 from gridbook.operators import flatten
+from gridbook.operators.csv_binding import split_lines
+from gridbook.operators.quality import failing_rows
 from gridbook.plans.catalog import QUERIES
-from gridbook.sources.tables import read_table
-from tests.building import write_tables
+from gridbook.sources.tables import read_raw_tables, read_table
+from tests.building import csv_file, race, result, write_tables
 
 # These stop with an error if a raw table has no source at all.
 NEED_INPUT = {"full_refresh", "master_from_csv", "refresh"}
@@ -58,7 +62,55 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
 
 def test_each_page_is_parsed_once(spark, sample_dir):
     results = flatten.flatten_results(read_table(spark, sample_dir, "api_pages"))
-    assert physical_plan(results).count("from_json(") == 1
+    steps = [line for line in physical_plan(results).splitlines() if "from_json(" in line]
+    second_look, first_look = steps
+    assert first_look.count("from_json(") == 1
+    assert re.search(r"CASE WHEN isnull\(typed#\d+\.unread\) THEN typed#\d+\.parts ELSE", second_look)
+
+
+@pytest.mark.parametrize("source", ["tables", "csv"])
+def test_a_hot_constructor_is_split_over_tasks(spark, setting, tmp_path, source):
+    rows = [result(202400 + n % 50, n, f"d{n}", "hot" if n % 2 else f"t{n}") for n in range(8000)]
+    files = csv_file(0, "results", ",".join(rows[0]), *(",".join(map(str, row.values())) for row in rows))
+    files += csv_file(1, "races", "race_id", *(str(202400 + n) for n in range(50)))
+    files += csv_file(2, "drivers", "driver_id", "d0") + csv_file(3, "constructors", "constructor_id", "hot")
+    dimensions = {"drivers": [{"driver_id": "d0"}], "constructors": [{"constructor_id": "hot"}]}
+    races = [race(202400 + n) for n in range(50)]
+    data_dir = write_tables(tmp_path, results=rows, races=races, csv_lines=files, **dimensions)
+
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        setting(f"spark.sql.adaptive.{size}", "4k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    if source == "csv":
+        master = join_lines(split_lines(read_table(spark, data_dir, "csv_lines")))
+    else:
+        master = QUERIES["master_results"](spark, data_dir)
+    assert len(master.collect()) == len(rows)
+    assert re.search(r"SortMergeJoin\(skew=true\) \[constructor_id", physical_plan(master))
+
+
+def test_rows_meet_a_large_calendar_by_race(plan, tiny_tasks):
+    assert re.search(r"SortMergeJoin \[race_id#\d+L\], \[race_id#\d+L\]", plan("master_results"))
+
+
+def test_the_audit_flags_the_results_in_one_pass(spark, sample_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    assert physical_plan(failing_rows(read_raw_tables(spark, sample_dir))).count("results.parquet") == 1
+
+
+def test_a_dominance_pass_joins_the_finishes_where_they_lie(plan, monkeypatch):
+    plans = []
+
+    def one_pass(start, step, tolerance):
+        plans.append(physical_plan(step(start)))
+        return start
+
+    monkeypatch.setattr(dominance, "fixed_point", one_pass)
+    plan("driver_dominance_scores")
+    from_join_to_finishes = re.search(r"SortMergeJoin \[id#.*?InMemoryTableScan", plans[0], re.DOTALL)[0]
+    assert "Exchange" not in from_join_to_finishes
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - NEED_INPUT))

@@ -40,5 +40,11 @@ def test_slices_give_the_same_figures_and_none_is_too_large(rows, setting, limit
     assert_same_rows(all_steps(sliced), expected)
 
 
-def test_a_large_input_of_small_groups_is_not_sliced(rows, tiny_tasks):
-    assert not isinstance(in_order(rows, ["position"], ["points"]), SlicedSequences)
+def test_a_large_input_of_small_groups_is_neither_sliced_nor_copied(rows, tiny_tasks):
+    ordered = in_order(rows, ["position"], ["points"])
+    assert not isinstance(ordered, SlicedSequences) and ordered.rows.inputFiles() == rows.inputFiles()
+
+
+def test_only_large_groups_are_sliced(rows, setting):
+    setting(MAX_GROUP_ROWS, 60)
+    assert_same_rows(in_order(rows, ["driver_id"], ["position"]).frame.select("driver_id").distinct(), [("hot",)])
