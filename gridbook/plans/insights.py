@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridbook.operators import attrition, careers, championships, identities, networks, sketches
+from gridbook.operators import attrition, careers, championships, identities, networks, sketches, titles
 from gridbook.sources.scratch import scratch_path
 from gridbook.sources.tables import read_table, read_tables, sink_parquet
 
@@ -19,6 +19,21 @@ def championship_lead_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return championships.championship_lead_history(*read_tables(spark, data_dir, "results", "races"))
 
 
+def title_decided(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round after which each season's leader could no longer be caught."""
+    return titles.title_decided(*read_tables(spark, data_dir, "results", "races"))
+
+
+def title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's chance of each open title, if the remaining races go like those run so far."""
+    return titles.title_chances(*read_tables(spark, data_dir, "results", "races"))
+
+
+def amendment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The championships whose top three changed through a penalty or an appeal."""
+    return titles.amendment_impact(*read_tables(spark, data_dir, "results", "result_feed", "races"))
+
+
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """How teammates compare in races and on the grid, by season."""
     return careers.teammate_head_to_head(*read_tables(spark, data_dir, "results", "races"))
