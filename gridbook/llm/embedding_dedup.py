@@ -134,7 +134,8 @@ def _close_pairs(batch: pa.RecordBatch, radius: int) -> Iterator[tuple[np.ndarra
     offsets, rows = arrays.run_offsets(tiles), np.arange(len(batch))
     following = offsets[1:][arrays.row_numbers(offsets)] - rows - 1
     for start, end in arrays.portions(following, _PAIRS_AT_ONCE):
-        a, b = np.repeat(rows[start:end], following[start:end]), arrays.ranges(rows[start:end] + 1, following[start:end])
+        some, partners = rows[start:end], following[start:end]
+        a, b = np.repeat(some, partners), arrays.ranges(some + 1, partners)
         close = sum(np.bitwise_count(word[a] ^ word[b]) for word in words) <= radius
         a, b = a[close], b[close]
         facing = (sides[a] == _BOTH_SIDES) | (sides[a] != sides[b])

@@ -7,8 +7,6 @@ is the hash of the sections' hashes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

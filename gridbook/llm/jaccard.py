@@ -236,8 +236,8 @@ def _link_tiles(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordB
     ratio = similarity.ratio
     for batch in arrays.whole_groups(batches, "tile", "shingles", similarity.tile_shingles):
         tiles, nodes, components = arrays.numbers(batch, "tile", "node", "component")
-        shingles, offsets = batch["shingles"].flatten().to_numpy(), arrays.offsets_of(arrays.sizes_of(batch["shingles"]))
-        links = []
+        sets, links = batch["shingles"], []
+        shingles, offsets = sets.flatten().to_numpy(), arrays.offsets_of(arrays.sizes_of(sets))
         for start, end in pairwise(arrays.run_offsets(tiles).tolist()):
             tile = shingles[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
             links += [(start + a, start + b) for a, b in _spanning_links(*tile, components[start:end].copy(), *ratio)]

@@ -119,7 +119,8 @@ def fit_language_model(
         features[number] = np.frombuffer(packed, np.float16)
     languages = np.array([row["lang"] for row in rows], object)
     family_of = np.array([families.get(language, language) for language in languages], object)
-    within = {name: Tournament.fit(features[family_of == name], languages[family_of == name]) for name in set(family_of)}
+    members = {family: family_of == family for family in set(family_of)}
+    within = {family: Tournament.fit(features[own], languages[own]) for family, own in members.items()}
     return LanguageModel(feature_bits, Tournament.fit(features, family_of), within)
 
 

@@ -127,8 +127,7 @@ def _surviving_lines(lines: list[int], chars: list[int], partners: Iterable[Mapp
         # Lines that the other side lacks cannot align, so they are set aside first.
         other = sorted(number for line in {lines[number] for number in own} for number in their_positions[line])
         matches = patience_diff([lines[number] for number in own], [theirs[number] for number in other])
-        for _, run in groupby(enumerate(matches), lambda step: (own[step[1][0]] - step[0], other[step[1][1]] - step[0])):
-            block = [own[i] for _, (i, _) in run]
+        for block in _common_blocks([(own[i], other[j]) for i, j in matches]):
             if sum(chars[number] for number in block) >= max(1, min_chars):
                 stays[block[0] : block[-1] + 1] = [False] * len(block)
 
@@ -144,6 +143,16 @@ def _surviving_lines(lines: list[int], chars: list[int], partners: Iterable[Mapp
     return stays
 
 
+def _common_blocks(matches: list[Match]) -> list[list[int]]:
+    """The left line numbers of each run of matches that skips no line on either side."""
+    blocks: list[list[int]] = []
+    for previous, (i, j) in pairwise([None, *matches]):
+        if previous != (i - 1, j - 1):
+            blocks.append([])
+        blocks[-1].append(i)
+    return blocks
+
+
 def _stretches(numbers: list[int], lines: list[int], theirs: list[int]) -> list[list[int]]:
     """Cut line numbers wherever two lines are not neighbours in both documents."""
     neighbours = set(pairwise(theirs)) if numbers else set()

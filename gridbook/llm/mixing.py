@@ -60,8 +60,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     one after the other, and no rows give no rows. The result depends on the seed, but not on the order of the rows.
     """
     size = F.greatest("size", F.lit(0)).cast("bigint")
-    lot = F.xxhash64(F.lit(recipe.seed), "doc_id", size)
-    rows = materialize(boxed(docs, F.col("source").cast("string").alias("source"), size.alias("size"), lot.alias("lot")))
+    lot = F.xxhash64(F.lit(recipe.seed), "doc_id", size).alias("lot")
+    rows = materialize(boxed(docs, F.col("source").cast("string").alias("source"), size.alias("size"), lot))
     numbered = queued_by_lot(rows.withColumn("source_key", F.xxhash64("source")), "source_key", F.col("size"))
     planned = join_groups(numbered, F.broadcast(_plan(rows, recipe)), ["source"])
 

@@ -190,8 +190,8 @@ def _match_shards(batches: Batches, search: Search, matcher: Matcher) -> Iterato
         for flags, with_text in ((duplicate, False), (unmatched & np.repeat(crowded, windows), True)):
             rows, offsets, sizes = _flagged_runs(flags, arrays.offsets_of(windows))
             if len(rows):
-                where = _locations(batch, rows, offsets)
-                text = _excerpts(batch["text"], rows, offsets, sizes, search) if with_text else pa.nulls(len(rows), "binary")
+                where, nothing = _locations(batch, rows, offsets), pa.nulls(len(rows), pa.binary())
+                text = _excerpts(batch["text"], rows, offsets, sizes, search) if with_text else nothing
                 yield pa.record_batch({**where, "end": where["start"] + sizes + search.length - 1, "text": text})
 
 

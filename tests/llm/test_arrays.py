@@ -31,5 +31,6 @@ def test_windows_hash_by_their_content(values, width):
 @given(st.lists(st.integers(0, 8), max_size=40), st.integers(1, 30), st.integers(1, 9))
 def test_no_group_is_cut(keys, limit, batch_rows):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64()), "text": pa.array(["abc"] * len(keys), pa.string())})
-    batches = [batch["key"].to_pylist() for batch in arrays.whole_groups(table.to_batches(batch_rows), "key", "text", limit)]
+    regrouped = arrays.whole_groups(table.to_batches(batch_rows), "key", "text", limit)
+    batches = [batch["key"].to_pylist() for batch in regrouped]
     assert sum(batches, []) == sorted(keys) and sum(len(set(batch)) for batch in batches) == len(set(keys))

@@ -28,7 +28,7 @@ def turned(random, matrix, cosine):
 def brute_force(ids, matrix):
     linked = (unit(matrix) @ unit(matrix).T >= 0.95) & ~np.eye(len(ids), dtype=bool)
     lowest = lowest_connected(ids, np.argwhere(linked).tolist())
-    return [(own, int(links), low, own is not None and own == low) for own, links, low in zip(ids, linked.sum(1), lowest)]
+    return [(own, int(links), low, own == low) for own, links, low in zip(ids, linked.sum(1), lowest)]
 
 
 @pytest.mark.parametrize(("dimensions", "drift"), [(64, 0.0), (96, 0.7), (12, 0.0)])
@@ -47,7 +47,8 @@ def test_a_crowded_bucket_is_tiled_without_losing_or_doubling_a_link(spark):
     crowd = turned(random, unit(np.ones((150, 64))), 0.995)
     matrix = np.vstack([crowd, crowd[:3], crowd[:3] * 2, random.standard_normal((100, 64))])
     ids = random.permutation(len(matrix)).tolist()
-    assert_same_rows(embedding_components(vectors(spark, list(zip(ids, matrix))), tile_rows=16), brute_force(ids, matrix))
+    found = embedding_components(vectors(spark, list(zip(ids, matrix))), tile_rows=16)
+    assert_same_rows(found, brute_force(ids, matrix))
 
 
 def test_odd_vectors(spark):

@@ -26,7 +26,8 @@ def test_roots_match_a_plain_tree_and_differ_for_different_texts(documents):
     variants = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n", "\n".join(PARAGRAPHS * 300)]
     docs = awkward_corpus() + list(enumerate(variants))
     result = fingerprint_documents(documents(docs))
-    assert_same_rows(result.select("doc_id", "fingerprint", "row"), [(own, plain_root(text), "row") for own, text in docs])
+    expected = [(doc_id, plain_root(text), "row") for doc_id, text in docs]
+    assert_same_rows(result.select("doc_id", "fingerprint", "row"), expected)
     assert len({plain_root(text) for _, text in docs}) == len({text or "" for _, text in docs})
 
 

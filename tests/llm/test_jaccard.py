@@ -54,7 +54,7 @@ def test_crowded_cells_lose_no_link(documents, percent, width):
 
 def test_one_row_of_each_group_stays_unchanged(documents):
     text = prose("kept", 100)
-    docs = documents([(3, text), (2, reworded(text, 1, 0)), (2, reworded(text, 1, 0)), (7, "other"), (8, None), (9, "")])
+    docs = documents([(3, text), *[(2, reworded(text, 1, 0))] * 2, (7, "other"), (8, None), (9, "")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept, {row for row in as_rows(docs) if row[0] != 3})

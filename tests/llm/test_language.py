@@ -40,7 +40,7 @@ def test_relatives_are_told_apart_within_their_family(documents):
         "slavic": ["ru"],
         "xx": ["xx"],
     }
-    unseen = [(number, sentence(language, -1000 - number), language) for number, language in enumerate([*SYLLABLES] * 10)]
+    unseen = [(number, sentence(language, 999 + number), language) for number, language in enumerate([*SYLLABLES] * 10)]
     mostly_at_the_end = (99, f"{sentence('xx', 0, 2000)} {sentence('sv', 0, 100_000)}", "sv")
     answers = identify_languages(documents([*unseen, mostly_at_the_end]), model)
     assert answers.where("lang_pred = lang and row = 'row' and score > 0.4").count() == 51

@@ -40,7 +40,8 @@ def test_blocks_go_whole_and_short_coincidences_stay(documents):
 
 def test_a_line_in_every_document_and_a_document_of_many_lines(documents):
     many = [f"line number {number} of a long listing" for number in range(20_000)]
-    docs = [(number, f"{A}\nown {number}") for number in range(300)] + [(300, "\n".join(many)), (301, "\n".join(many[::-1]))]
+    docs = [(number, f"{A}\nown {number}") for number in range(300)]
+    docs += [(300, "\n".join(many)), (301, "\n".join(many[::-1]))]
     result = remove_aligned_lines(documents(docs))
     expected = [(0, 0), *((number, 1) for number in range(1, 300)), (300, 0), (301, 20_000)]
     assert_same_rows(result.select("doc_id", "n_lines_removed"), expected)

@@ -11,7 +11,7 @@ from gridbook.llm.mixing import Recipe, capped_targets, count_words, mix_sources
 from tests.comparing import as_rows, assert_same_rows
 from tests.llm.corpora import awkward_corpus, prose, words
 
-TWO_SOURCES = [(number, prose(number, 20 + number % 7), None, "big" if number % 4 else "small") for number in range(400)]
+TWO_SOURCES = [(n, prose(n, 20 + n % 7), None, "big" if n % 4 else "small") for n in range(400)]
 
 
 def test_awkward_rows_come_near_their_targets(spark, corpus_dir):
@@ -22,7 +22,8 @@ def test_awkward_rows_come_near_their_targets(spark, corpus_dir):
         sizes[source] += len(words(text))
     weights, full = dict(zip(["", "Z", "a", "￿", "\U0001f3ce", None], [3, 1, 2] * 2)), set()
     for _ in weights:
-        share = (1.5 * sizes.total() - sum(2 * sizes[name] for name in full)) / sum(weights[s] for s in weights.keys() - full)
+        left = 1.5 * sizes.total() - sum(2 * sizes[name] for name in full)
+        share = left / sum(weights[name] for name in weights.keys() - full)
         full |= {name for name in weights if share * weights[name] > 2 * sizes[name]}
     targets = {name: 2.0 * sizes[name] if name in full else share * weights[name] for name in weights}
 
@@ -67,7 +68,8 @@ def test_too_many_sources_are_refused(documents):
 
 
 def test_the_excess_is_shared_again_until_no_target_is_above_its_cap():
-    assert capped_targets([Fraction(weight) for weight in (3, 1, 2, 0)], [10, 500, 50, 9], Fraction(100)) == [10, 40, 50, 0]
+    weights = [Fraction(weight) for weight in (3, 1, 2, 0)]
+    assert capped_targets(weights, [10, 500, 50, 9], Fraction(100)) == [10, 40, 50, 0]
 
 
 @settings(deadline=None)

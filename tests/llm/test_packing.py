@@ -22,12 +22,13 @@ def plain_pieces(docs, max_tokens):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
     for doc_id, text in docs:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        yield from ((doc_id, start, len(ids), ids[start : start + max_tokens]) for start in range(0, len(ids), max_tokens))
+        for start in range(0, len(ids), max_tokens):
+            yield doc_id, start, len(ids), ids[start : start + max_tokens]
 
 
 def sequence_lengths(packed):
-    lengths = []
-    for number, pieces in groupby(sorted(as_rows(packed.select("sequence_id", "offset", "length"))), lambda row: row[0]):
+    lengths, rows = [], sorted(as_rows(packed.select("sequence_id", "offset", "length")))
+    for number, pieces in groupby(rows, lambda row: row[0]):
         _, offsets, sizes = zip(*pieces)
         assert number == len(lengths) and list(offsets) == [0, *accumulate(sizes)][:-1]
         lengths.append(sum(sizes))

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 
 import corpus_pipeline
 from tests.building import read_rows
@@ -24,8 +25,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, corpus_dir
     tables = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.columns == ["doc_id", "text", "lang", "source", "n_chars"] for table in tables)
     identified, trimmed, distinct, mixed = (Counter(as_rows(table)) for table in tables)
-    ids = [{row[0] for row in stage} for stage in (identified, trimmed, distinct)]
-    assert [sorted(stage & planted.keys()) for stage in ids] == [[1002, 1003, 1004, 1005], [1003, 1004, 1005], [1003, 1004]]
+    survivors = [sorted(row[0] for row in stage if row[0] in planted) for stage in (identified, trimmed, distinct)]
+    assert survivors == [[1002, 1003, 1004, 1005], [1003, 1004, 1005], [1003, 1004]]
     assert {doc for doc in docs if len(doc[1]) > 100} <= set(identified)
     assert (1003, backwards[:300], "en", "src0", 300) in trimmed
     assert set(mixed) <= set(distinct) <= set(trimmed) and set(mixed.values()) == {1, 2}
@@ -33,7 +34,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, corpus_dir
 
 
 def test_every_stage_takes_awkward_rows_and_keeps_extra_columns(spark, documents, tmp_path):
-    docs = documents([(*doc, ["en", None][number % 2], ["a", None][number % 3 > 0]) for number, doc in enumerate(awkward_corpus())])
+    labels = cycle([("en", "a"), (None, None), ("en", None), (None, "b")])
+    docs = documents([(*doc, *label) for doc, label in zip(awkward_corpus(), labels)])
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, "").write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))

@@ -32,8 +32,8 @@ def test_awkward_rows_match_brute_force(spark, corpus_dir):
 
 def test_crowded_anchors_change_nothing(documents):
     cut = remove_copied_words(documents(awkward_corpus()), min_words=8, max_holders=6)
-    rows = [(*row, " ".join(words(kept))) for *row, kept in as_rows(cut.select("doc_id", "n_words", "n_removed", "kept"))]
-    assert_same_rows(rows, brute_force(awkward_corpus(), 8))
+    rows = as_rows(cut.select("doc_id", "n_words", "n_removed", "kept"))
+    assert_same_rows([(*row, " ".join(words(kept))) for *row, kept in rows], brute_force(awkward_corpus(), 8))
     assert cut.select("row", "shard", "`a.b`").distinct().collect() == [("row", "shard", "a.b")]
 
 
