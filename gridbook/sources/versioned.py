@@ -158,8 +158,10 @@ class VersionedTable:
         return union_all(reads or [empty_table(self.spark, schema)])
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
-        shelved = rows.select("*", *self._shelf_columns()).hint("rebalance", *_SHELF)
-        shelved.sortWithinPartitions(*_SHELF, *self.keys).write.parquet(self._folder(layer), "overwrite", _SHELF)
+        shelved = rows.select("*", *self._shelf_columns())
+        if self.position is not None:
+            shelved = shelved.hint("rebalance", *_SHELF).sortWithinPartitions(*_SHELF, *self.keys)
+        shelved.write.parquet(self._folder(layer), mode="overwrite", partitionBy=_SHELF)
         self._written_here.add(layer)
 
     def _free(self, oldest_kept: dict[Shelf, _Layer], before_version: float) -> None:
