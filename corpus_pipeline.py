@@ -15,12 +15,15 @@ from gridbook.llm.corpus import WORD, boxed, read_documents, unboxed
 from gridbook.session import build_session
 from gridbook.sources.scratch import scratch_path, scratch_scope
 
-# Below this, the model finds another language about as likely as the one that it names.
-MIN_LANGUAGE_SCORE = 0.4
+# A text halfway between two languages scores about 0.5, and plain prose above 0.9.
+MIN_LANGUAGE_SCORE = 0.55
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without letters or without a clear language."""
+    """Drop the documents without letters or without a clear language, as learned from those that have a `lang`.
+
+    If none has one, no language is clear and nothing is kept.
+    """
     return language.keep_identified(docs, language.fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
