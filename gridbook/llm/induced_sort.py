@@ -23,6 +23,7 @@ _LARGER, _SMALLER, _END = 0, 1, 2
 # The most suffixes that one array operation handles.
 _STEP_BITS = 14
 _STEP = 1 << _STEP_BITS
+_WAVES_AT_ONCE = 512
 
 _TUPLE = np.dtype([("rank", np.int64), ("position", np.int64), ("common", np.int16)])
 
@@ -84,12 +85,12 @@ class SuffixQueue:
         slots = ranks - self._start
         self._positions[slots], self._common[slots] = positions, common
 
-    def pop(self) -> Suffixes:
+    def pop(self, at_most: int) -> Suffixes:
         """The tuples at the head, as far as no rank among them is still to come."""
         if self.head == self._start + self._page:
             self._turn_page()
         first = self.head - self._start
-        ahead = self._positions[first : first + min(_STEP, self._size - self.head)]
+        ahead = self._positions[first : first + min(at_most, self._size - self.head)]
         ready = int((ahead < 0).argmax()) or len(ahead)
         self.head += ready
         return Suffixes(ahead[:ready], self._common[first : first + ready])
@@ -181,17 +182,42 @@ class _Level:
                 keep = np.flatnonzero(self._kinds[positions] != _SMALLER)
                 yield Suffixes(positions[keep], common[keep])
 
-        upwards = self._sweep(_LARGER, stars, self._star_counts, with_common)
+        upwards = self._sweep(_LARGER, stars, with_common)
         larger = self._reversed(without_stars(upwards), int(self._counts[_LARGER].sum()) + 1)
         seeds = (Suffixes(larger.positions[part], larger.common[part]) for part in steps(len(larger.positions)))
-        return self._reversed(self._sweep(_SMALLER, seeds, self._counts[_LARGER], with_common), len(self._text))
+        return self._reversed(self._sweep(_SMALLER, seeds, with_common), len(self._text))
 
-    def _sweep(self, kind: int, seeds: Iterable[Suffixes], seed_counts: np.ndarray, with_common: bool) -> Iterator[Suffixes]:
-        """Pop suffixes in order, and for each push the one that starts a symbol earlier, if it is of this kind.
+    def _sweep(self, kind: int, seeds: Iterable[Suffixes], with_common: bool) -> Iterator[Suffixes]:
+        """Pop suffixes in order, and for each push the one that starts a symbol earlier, if it is of this kind."""
+        queue, next_rank = self._seeded_queue(kind, seeds)
+        history = _CommonHistory(self._alphabet, self._limit, self._space) if with_common else None
+        previous, induced_until = -1, 0
+        while queue:
+            done = max(0, induced_until - queue.head)
+            popped = queue.pop(done or _STEP)
+            sources = (self._kinds[popped.positions[done:] - 1] == kind).nonzero()[0]
+            claim = _claim_ranks(next_rank, self._text[popped.positions[sources] - 1])
+            sources = sources[claim.order]
+            if history:
+                self._mend_seams(popped, previous)
+                previous = popped.positions[-1]
+            common = history.induced(popped.common, sources, claim) if history else popped.common[: len(sources)]
+            wave = Suffixes(popped.positions[sources] - 1, common)
+            queue.push(claim.ranks, *wave)
+
+            if len(claim.symbols) == 1 and len(sources) == len(popped.positions) and claim.ranks[0] == queue.head:
+                ahead = self._further_waves(wave, claim.symbols[0])
+                queue.push(claim.ranks[-1] + 1 + np.arange(len(ahead.positions)), *ahead)
+                next_rank[claim.symbols] += len(ahead.positions)
+                induced_until = queue.head + len(ahead.positions)
+                if history:
+                    history.last_source[claim.symbols] = induced_until
+            yield popped
 
-        Among suffixes with the same first symbol, the induced ones come first, in the order in which they were pushed.
-        """
+    def _seeded_queue(self, kind: int, seeds: Iterable[Suffixes]) -> tuple[SuffixQueue, np.ndarray]:
+        """A queue that holds the seeds, and each symbol's first rank. Its induced suffixes rank before its seeds."""
         direction = slice(None, None, 1 if kind == _LARGER else -1)
+        seed_counts = self._star_counts if kind == _LARGER else self._counts[_LARGER]
         next_seed, next_induced = self._space.zeros(self._alphabet), self._space.zeros(self._alphabet)
         sizes = np.add(self._counts[kind], seed_counts, out=next_seed)
         sizes[0] = 1
@@ -202,19 +228,14 @@ class _Level:
         for positions, common in seeds:
             claim = _claim_ranks(next_seed, self._text[positions])
             queue.push(claim.ranks, positions[claim.order], common[claim.order])
+        return queue, next_induced
 
-        history, previous = _CommonHistory(self._alphabet, self._limit, self._space) if with_common else None, -1
-        while queue:
-            popped = queue.pop()
-            sources = np.flatnonzero(self._kinds[popped.positions - 1] == kind)
-            claim = _claim_ranks(next_induced, self._text[popped.positions[sources] - 1])
-            sources = sources[claim.order]
-            if history:
-                self._mend_seams(popped, previous)
-                previous = popped.positions[-1]
-            common = history.induced(popped.common, sources, claim) if history else popped.common[: len(sources)]
-            queue.push(claim.ranks, popped.positions[sources] - 1, common)
-            yield popped
+    def _further_waves(self, wave: Suffixes, symbol: int) -> Suffixes:
+        """Inside runs of one symbol, each wave of suffixes induces just the next. These waves come all at once."""
+        back = np.arange(1, min(_WAVES_AT_ONCE, _STEP // len(wave.positions)) + 1)[:, None]
+        unbroken = (self._text.take(wave.positions - back, mode="wrap") == symbol).all(axis=1)
+        back = back[np.logical_and.accumulate(unbroken)]
+        return Suffixes((wave.positions - back).ravel(), np.minimum(wave.common + back, self._limit).ravel())
 
     def _mend_seams(self, popped: Suffixes, previous: int) -> None:
         """A larger and a smaller suffix with the same first symbol agree for the shorter run of that symbol."""
@@ -277,22 +298,22 @@ def _claim_ranks(next_rank: np.ndarray, symbols: np.ndarray) -> _Claim:
 class _CommonHistory:
     """Two suffixes induced in a row share their first symbol and the least common length between their sources.
 
-    Since lengths are limited, it is enough to remember when each length was last popped.
+    Since lengths are limited, it is enough to remember when each length was last popped. Time counts pops from 1.
     """
 
     def __init__(self, alphabet: int, limit: int, space: Workspace) -> None:
         self._limit, self._clock = limit, 1
-        self._last_popped, self._last_source = np.zeros(limit + 1, np.int64), space.zeros(alphabet)
+        self._last_popped, self.last_source = np.zeros(limit + 1, np.int64), space.zeros(alphabet)
 
     def induced(self, popped: np.ndarray, sources: np.ndarray, claim: _Claim) -> np.ndarray:
         """The common lengths of the suffixes induced from `sources`, which index the lengths just `popped`."""
         least = np.empty(len(sources), np.int16)
         least[1:] = np.minimum.reduceat(np.concatenate([popped, popped[:1]]), sources + 1)[:-1]
-        firsts, last_source = claim.offsets[:-1], self._last_source[claim.symbols]
+        firsts, last_source = claim.offsets[:-1], self.last_source[claim.symbols]
         until_now = np.maximum.accumulate(self._last_popped).searchsorted(last_source, "right")
         least[firsts] = np.where(last_source, np.minimum(until_now, np.minimum.accumulate(popped)[sources[firsts]]), -1)
 
-        self._last_source[claim.symbols] = self._clock + sources[claim.offsets[1:] - 1]
+        self.last_source[claim.symbols] = self._clock + sources[claim.offsets[1:] - 1]
         self._last_popped[popped] = np.arange(self._clock, self._clock + len(popped))
         self._clock += len(popped)
         return np.minimum(least + 1, self._limit)

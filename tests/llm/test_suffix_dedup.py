@@ -66,6 +66,12 @@ def test_induced_sorting_matches_plain_sorting(tmp_path_factory, period, repeats
     assert_sorted(text, sort_suffixes(np.array(text), 4, limit, space), limit)
 
 
+@pytest.mark.parametrize("memory_items", [50, 10_000])
+def test_long_runs_and_periods(tmp_path, memory_items):
+    text = [*b"a" * 600, *b"cb" * 40, *b"b" * 30, *b"abc" * 90, *b"b" * 700, *b"ac" * 3, *b"abc" * 70, *b"c" * 9, 0]
+    assert_sorted(text, sort_suffixes(np.array(text), 256, 200, Workspace(memory_items, str(tmp_path))), 200)
+
+
 def test_a_text_far_larger_than_the_memory_is_sorted_on_disk(tmp_path):
     text = np.frombuffer((prose("long", 40_000) * 2).encode() + b"\0", np.uint8)
     in_memory = sort_suffixes(text, 256, 200)
