@@ -89,15 +89,20 @@ class Entries:
 
     @classmethod
     def from_tables(
-        cls, results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame | None = None
+        cls,
+        results: DataFrame,
+        races: DataFrame,
+        drivers: DataFrame,
+        constructors: DataFrame | None = None,
+        by_season: bool = False,
     ) -> Entries:
-        """Entries from the raw tables. `constructors` is needed only for analyses by team."""
+        """Entries from the raw tables. Only team analyses need `constructors`. `by_season` is `with_calendar`'s."""
         people = drivers.select("driver_id", full_name().alias("driver"))
         pending = [_Names("driver", "driver_id", UNKNOWN_DRIVER, people)]
         if constructors is not None:
             teams = constructors.select("constructor_id", F.col("name").alias("team"))
             pending.append(_Names("team", "constructor_id", UNKNOWN_TEAM, teams))
-        return cls(race_entries(results, races), tuple(pending))
+        return cls(race_entries(results, races, by_season), tuple(pending))
 
     def only(self, **selection: object) -> Entries:
         """The entries whose columns have the given values. A value of `None` selects all."""

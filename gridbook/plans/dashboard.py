@@ -32,7 +32,7 @@ def driver_career(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's points, mean finish and entries by year."""
-    return drivers.driver_yearly(_entries(spark, data_dir))
+    return drivers.driver_yearly(_entries(spark, data_dir, by_season=True))
 
 
 def grid_vs_finish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,12 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's share of a team's points by year, stacked."""
-    return teams.team_contribution(_entries(spark, data_dir))
+    return teams.team_contribution(_entries(spark, data_dir, by_season=True))
 
 
 def season_recap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all tables of the season view and return the season list with its leaders."""
-    return views.write_season_view(_entries(spark, data_dir), scratch_path(spark, "view"))
+    return views.write_season_view(_entries(spark, data_dir, by_season=True), scratch_path(spark, "view"))
 
 
 def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,22 +82,22 @@ def season_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The championship table of every season."""
-    return seasons.season_standings(_entries(spark, data_dir))
+    return seasons.season_standings(_entries(spark, data_dir, by_season=True))
 
 
 def points_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's points by round and driver."""
-    return seasons.points_matrix(_entries(spark, data_dir))
+    return seasons.points_matrix(_entries(spark, data_dir, by_season=True))
 
 
 def season_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's running points after every round, missed rounds included."""
-    return seasons.season_cumulative(_entries(spark, data_dir))
+    return seasons.season_cumulative(_entries(spark, data_dir, by_season=True))
 
 
 def title_fight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running points of each season's top five."""
-    return seasons.title_fight(_entries(spark, data_dir))
+    return seasons.title_fight(_entries(spark, data_dir, by_season=True))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +105,5 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.dashboard_cube(_entries(spark, data_dir))
 
 
-def _entries(spark: SparkSession, data_dir: str) -> master.Entries:
-    return master.Entries.from_tables(**read_raw_tables(spark, data_dir)._asdict())
+def _entries(spark: SparkSession, data_dir: str, by_season: bool = False) -> master.Entries:
+    return master.Entries.from_tables(**read_raw_tables(spark, data_dir)._asdict(), by_season=by_season)
