@@ -40,12 +40,14 @@ def land_pages(pages: DataFrame, root: str) -> None:
     spark = pages.sparkSession
     fresh = pages.where(has_content()).withColumns({"offered_id": F.col("page_id"), "body_hash": F.xxhash64("body")})
     if storage.exists(spark, root):
-        copies = spark.read.schema(_RECEIPT).parquet(root).groupBy("offered_id")
+        # A page that was put there without a receipt counts as unchanged.
+        receipts = spark.read.schema(_RECEIPT).parquet(root)
+        copies = receipts.groupBy(F.coalesce("offered_id", "page_id").alias("offered_id"))
         latest = copies.agg(F.max("page_id").alias("latest_id"), F.max_by("body_hash", "page_id").alias("latest_hash"))
         # Only ids and hashes are compared. If few are new, Spark broadcasts them and no body is shuffled for the join.
         unseen = (
             fresh.join(latest, "offered_id", "left")
-            .where(~F.col("body_hash").eqNullSafe(F.col("latest_hash")))
+            .where(F.col("latest_id").isNull() | (F.col("body_hash") != F.col("latest_hash")))
             .select("offered_id", F.coalesce(F.col("latest_id") + _REFETCH_STEP, "offered_id").alias("page_id"))
         )
         fresh = fresh.drop("page_id").join(materialize(unseen), "offered_id")
