@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -24,7 +26,19 @@ ID_TYPE = np.dtype("<u4")
 _BATCH_BYTES = 1 << 22
 _WORDS_PER_CALL = 512
 _MAX_KNOWN_WORDS = 1_000_000
-_PROBE = "It's 42  small\twords,\nnée ́ «ΟΔΟΣ» !? \r\n\x0b\x0c'll 語."
+
+# A plain word is a stem of ASCII or Latin-1 letters, which closing punctuation may follow.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = ".,:;!?"
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[{_MARKS}]*)$"
+
+_PROBE = " ".join(
+    [
+        "It's 42  small\twords,\nnée \u0301 «ΟΔΟΣ»\xa0!? \r\n\x0b\x0c'll 語.",
+        _LETTERS + _MARKS,
+        *(letter + mark for letter in _LETTERS for mark in _MARKS),
+    ]
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,15 +63,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once, if white space only separates words in its vocabulary."""
+    """A tokenizer that encodes each distinct word once, where that gives the same ids.
+
+    It does for vocabularies that drop white space, ignore case and part punctuation from letters, which a probe text
+    finds out. Any other vocabulary gets whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
         self._forget()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        interferes = any(re.search(rf"\s|^[{_LETTERS}{_MARKS}]+$", token) for token in added)
         probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_texts(probe)[0])
+        self.by_word = not interferes and np.array_equal(self._encode_words(probe)[0], self._encode_texts(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets."""
@@ -72,34 +93,60 @@ class Encoder:
             self._forget()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        entries = self._entries(words.dictionary.cast(pa.large_string()))[words.indices.to_numpy()]
-        starts = self._offsets[entries]
-        sizes = self._offsets[entries + 1] - starts
-        return self._ids[ranges(starts, sizes)], offsets_of(sizes)[offsets_of(sizes_of(split))]
+        distinct = words.dictionary.cast(pa.large_string())
+        # Every word has two parts: stem and punctuation if it is plain, or else itself and nothing.
+        stems, marks = pc.extract_regex(distinct, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(stems), distinct), marks.fill_null("")]).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _take_rows(self._ids, self._offsets, entries.reshape(2, -1).T.ravel())
+        ids, offsets = _take_rows(ids, offsets[::2].copy(), words.indices.to_numpy())
+        return ids, offsets[offsets_of(sizes_of(split))]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, to which the new ones are added."""
+        """The place of each part among the known ones, to which the new ones are added."""
         found = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
         entries = np.full(len(distinct), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._known) + np.arange(len(new))
-
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new.slice(start, _WORDS_PER_CALL).to_pylist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)))
-        self._known = pa.concat_arrays([self._known, new])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
+        missing = np.flatnonzero(entries < 0)
+        is_stem = pc.match_substring_regex(distinct.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+
+        encoded = [(self._ids, np.diff(self._offsets))]
+        for new, encode in ((missing[is_stem], self._encode_stems), (missing[~is_stem], self._encode_others)):
+            entries[new] = len(self._known) + np.arange(len(new))
+            parts = distinct.take(new)
+            encoded += [encode(parts[at : at + _WORDS_PER_CALL]) for at in range(0, len(parts), _WORDS_PER_CALL)]
+            self._known = pa.concat_arrays([self._known, parts])
+        self._ids, sizes = map(np.concatenate, zip(*encoded))
+        self._offsets = offsets_of(sizes)
         return entries
 
+    def _encode_stems(self, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and how many each has. Stems need no normalising or splitting and go straight to the model."""
+        tokenize, ids, sizes = self._tokenizer.model.tokenize, [], []
+        for stem in stems.to_pylist():
+            tokens = tokenize(stem.translate(self._spelling))
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        return np.array(ids, ID_TYPE), np.array(sizes)
+
+    def _encode_others(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(parts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(parts))
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        splitter = self._tokenizer.pre_tokenizer
+        return letter if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
         self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
 
+def _take_rows(flat: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(offsets).take(rows)
+    return flat.take(ranges(offsets.take(rows), sizes)), offsets_of(sizes)
+
+
 def _cut_pieces(batches: Batches, definition: Broadcast, end_id: int, max_tokens: int) -> Iterator[pa.RecordBatch]:
     encoder = None
     for batch in small_batches(batches, "text", _BATCH_BYTES):

@@ -73,7 +73,7 @@ def test_the_encoder_agrees_with_its_tokenizer(name, by_word):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())
     assert encoder.by_word == by_word
-    for texts in (["", "ΟΔΟΣ it's a ́é İ 12", "a<|endoftext|>b \x1c\x85"], ["it's new", "  "], [""]):
+    for texts in (["", "ΟΔΟΣ it's a ́é İ 12", "a<|endoftext|>b \x1c\x85"], ["It's Größe?! a.b", "  "], [""]):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
