@@ -15,8 +15,6 @@ from typing import IO, NamedTuple
 
 import numpy as np
 
-from gridbook.llm.arrays import run_offsets
-
 # A suffix is larger or smaller than the one after it, or it is the end of the text.
 _LARGER, _SMALLER, _END = 0, 1, 2
 
@@ -179,7 +177,7 @@ class _Level:
 
         def without_stars(batches: Iterable[Suffixes]) -> Iterator[Suffixes]:
             for positions, common in batches:
-                keep = np.flatnonzero(self._kinds[positions] != _SMALLER)
+                (keep,) = (self._kinds.take(positions) != _SMALLER).nonzero()
                 yield Suffixes(positions[keep], common[keep])
 
         upwards = self._sweep(_LARGER, stars, with_common)
@@ -195,14 +193,15 @@ class _Level:
         while queue:
             done = max(0, induced_until - queue.head)
             popped = queue.pop(done or _STEP)
-            sources = (self._kinds[popped.positions[done:] - 1] == kind).nonzero()[0]
-            claim = _claim_ranks(next_rank, self._text[popped.positions[sources] - 1])
+            earlier = popped.positions[done:] - 1
+            (sources,) = (self._kinds.take(earlier) == kind).nonzero()
+            claim = _claim_ranks(next_rank, self._text.take(earlier[sources]))
             sources = sources[claim.order]
             if history:
                 self._mend_seams(popped, previous)
                 previous = popped.positions[-1]
             common = history.induced(popped.common, sources, claim) if history else popped.common[: len(sources)]
-            wave = Suffixes(popped.positions[sources] - 1, common)
+            wave = Suffixes(earlier[sources], common)
             queue.push(claim.ranks, *wave)
 
             if len(claim.symbols) == 1 and len(sources) == len(popped.positions) and claim.ranks[0] == queue.head:
@@ -239,7 +238,7 @@ class _Level:
 
     def _mend_seams(self, popped: Suffixes, previous: int) -> None:
         """A larger and a smaller suffix with the same first symbol agree for the shorter run of that symbol."""
-        firsts = np.flatnonzero(popped.common == 0)
+        (firsts,) = (popped.common == 0).nonzero()
         own, before = popped.positions[firsts], np.where(firsts, popped.positions[firsts - 1], previous)
         same_symbol = (self._text[own] == self._text[before]) & (before >= 0)
         popped.common[firsts] = np.minimum(self._runs[own], self._runs[before]) * same_symbol
@@ -288,11 +287,13 @@ def _claim_ranks(next_rank: np.ndarray, symbols: np.ndarray) -> _Claim:
     """Give each suffix the next free rank of its first symbol."""
     places = np.arange(len(symbols))
     keys = np.sort(symbols.astype(np.int64) << _STEP_BITS | places)
-    offsets = run_offsets(keys >> _STEP_BITS)
-    distinct, sizes = keys[offsets[:-1]] >> _STEP_BITS, offsets[1:] - offsets[:-1]
-    ranks = (next_rank[distinct] - offsets[:-1]).repeat(sizes) + places
-    next_rank[distinct] += sizes
-    return _Claim(keys & (_STEP - 1), ranks, distinct, offsets)
+    in_order, is_edge = keys >> _STEP_BITS, np.ones(len(keys) + 1, bool)
+    np.not_equal(in_order[1:], in_order[:-1], out=is_edge[1:-1])
+    (offsets,) = is_edge.nonzero()
+    distinct, sizes = in_order[offsets[:-1]], offsets[1:] - offsets[:-1]
+    first_ranks = next_rank[distinct]
+    next_rank[distinct] = first_ranks + sizes
+    return _Claim(keys & (_STEP - 1), (first_ranks - offsets[:-1]).repeat(sizes) + places, distinct, offsets)
 
 
 class _CommonHistory:

@@ -71,9 +71,39 @@ def _mounted_scratch_folder(spark: SparkSession) -> str | None:
 
 
 def _repeated_windows(passages: pa.RecordBatch, length: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows share all their bytes with a neighbour in the suffix array, and which are the first of a kind."""
+    """Which windows have a twin, and which are the first of their kind."""
     encoded = passages["text"].dictionary_encode()
-    data, offsets = arrays.flat_bytes(encoded.dictionary)
+    sizes = arrays.sizes_of(encoded.dictionary) - length + 1
+    hopeful = _may_hold_twins(encoded.dictionary, length)
+    has_twin, follows_twin = np.zeros((2, sizes.sum()), bool)
+    in_text = np.repeat(hopeful, sizes)
+    has_twin[in_text], follows_twin[in_text] = _twins(encoded.dictionary.filter(hopeful), length, space)
+
+    # Equal passages were sorted once, and are twins of each other in every window.
+    distinct = encoded.indices.to_numpy()
+    _, first_copy, copies = np.unique(distinct, return_index=True, return_counts=True)
+    windows = arrays.ranges(arrays.offsets_of(sizes)[distinct], sizes[distinct])
+    return (
+        has_twin[windows] | np.repeat(copies[distinct] > 1, sizes[distinct]),
+        ~follows_twin[windows] & np.repeat(first_copy[distinct] == np.arange(len(distinct)), sizes[distinct]),
+    )
+
+
+def _may_hold_twins(passages: pa.Array, length: int) -> np.ndarray:
+    """Whether any window of a passage has a repeated hash. Many share only their anchor, and need no sorting."""
+    data, offsets = arrays.flat_bytes(passages)
+    sizes = np.diff(offsets) - length + 1
+    parts = [arrays.window_hashes(data[part.start : part.stop + length - 1], length) for part in steps(len(data))]
+    hashes = np.concatenate(parts)[arrays.ranges(offsets[:-1], sizes)].view(np.int64)
+    bits = len(passages).bit_length()
+    tagged = np.sort(hashes >> bits << bits | np.repeat(np.arange(len(passages)), sizes))
+    repeats = np.flatnonzero(~arrays.changes(tagged >> bits))
+    return np.isin(np.arange(len(passages)), tagged[np.concatenate([repeats, repeats - 1])] & (1 << bits) - 1)
+
+
+def _twins(passages: pa.Array, length: int, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows share all their bytes with a neighbour in the suffix array, and which with the one before them."""
+    data, offsets = arrays.flat_bytes(passages)
     starts = offsets + np.arange(len(offsets))
     text = space.zeros(starts[-1] + 1, np.uint16)
     for start, source, size in zip(starts.tolist(), offsets.tolist(), np.diff(offsets).tolist()):
@@ -86,12 +116,5 @@ def _repeated_windows(passages: pa.RecordBatch, length: int, space: Workspace) -
         ranks = np.flatnonzero(suffixes.common[part] >= length) + part.start
         later, earlier = suffixes.positions[ranks], suffixes.positions[ranks - 1]
         follows_twin[later] = has_twin[later] = has_twin[earlier] = True
-
-    # Equal passages were sorted once, and are twins of each other in every window.
-    distinct, (windows,) = encoded.indices.to_numpy(), arrays.numbers(passages, "windows")
-    _, first_copy, copies = np.unique(distinct, return_index=True, return_counts=True)
-    positions = arrays.ranges(starts[distinct], windows)
-    return (
-        has_twin[positions] | np.repeat(copies[distinct] > 1, windows),
-        ~follows_twin[positions] & np.repeat(first_copy[distinct] == np.arange(len(distinct)), windows),
-    )
+    windows = arrays.ranges(starts[:-1], np.diff(offsets) - length + 1)
+    return has_twin[windows], follows_twin[windows]
