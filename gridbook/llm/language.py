@@ -5,8 +5,9 @@ Both steps are tournaments of one-versus-one linear support vector machines over
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -39,6 +40,9 @@ FAMILIES = {language: family for family, languages in _RELATIVES.items() for lan
 _MAX_LANGUAGES = 256
 _BATCH_CELLS = 1 << 18
 
+# The training sample holds each feature in 16 bits, with this value for 1.
+_FIXED_POINT = 65535
+
 # Odd 32-bit multipliers that hash the n-grams of two, three and four bytes.
 _GRAM_FACTORS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 
@@ -54,10 +58,10 @@ class Tournament:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> Tournament:
-        """Train each machine on the rows of its two labels."""
-        names = sorted(set(labels))
-        weights = np.zeros((features.shape[1], len(names) * (len(names) - 1) // 2), np.float32)
+    def fit(cls, features: Sequence[np.ndarray], bits: int, labels: np.ndarray, entrants: Iterable[str]) -> Tournament:
+        """Train a machine for each two of the `entrants` on the rows that have their labels."""
+        names = sorted(set(entrants))
+        weights = np.zeros((1 << bits, len(names) * (len(names) - 1) // 2), np.float32)
         for machine, (first, second) in enumerate(combinations(names, 2)):
             weights[:, machine] = fit_svm(features, (labels == first).astype(int) - (labels == second))
         return cls(names, weights)
@@ -103,25 +107,24 @@ def fit_language_model(
     """Learn from the `text` and `lang` of at most `max_training_rows` rows, shared evenly among the languages.
 
     The sample is drawn by a hash of the text, so it does not depend on the order of the rows, and it holds a text once.
-    It takes `4 * max_training_rows * 2 ** feature_bits` bytes. Rows without a label or a letter teach nothing.
+    It takes `2 * max_training_rows * 2 ** feature_bits` bytes. Rows without a label or a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(whole_text())).select("lang", "text")
     sample = _training_sample(usable, max_training_rows)
 
     @F.arrow_udf("binary")
     def packed_features(texts: pa.Array) -> pa.Array:
-        rows = np.concatenate([features.astype(np.float16) for _, features in _feature_batches(texts, feature_bits)])
+        batches = _feature_batches(texts, feature_bits)
+        rows = np.concatenate([(features * _FIXED_POINT).astype(np.uint16) for _, features in batches])
         return binary_column(rows.ravel(), np.arange(len(rows) + 1) << feature_bits)
 
     rows = sorted(sample.select("lang", "lot", packed_features("text")).collect())
-    features = np.empty((len(rows), 1 << feature_bits), np.float32)
-    for number, (_, _, packed) in enumerate(rows):
-        features[number] = np.frombuffer(packed, np.float16)
+    features = [np.frombuffer(packed, np.uint16) for _, _, packed in rows]
     languages = np.array([row["lang"] for row in rows], object)
     family_of = np.array([families.get(language, language) for language in languages], object)
-    members = {family: family_of == family for family in set(family_of)}
-    within = {family: Tournament.fit(features[own], languages[own]) for family, own in members.items()}
-    return LanguageModel(feature_bits, Tournament.fit(features, family_of), within)
+    fit = partial(Tournament.fit, features, feature_bits)
+    within = {family: fit(languages, languages[family_of == family]) for family in set(family_of)}
+    return LanguageModel(feature_bits, fit(family_of, family_of), within)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -149,17 +152,19 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) ->
     return unboxed(answers.where((F.col("score") > 0) & (F.col("score") >= min_score)))
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = 1.0, epochs: int = 12) -> np.ndarray:
-    """The weights of a hinge-loss machine, by dual coordinate descent (Hsieh et al., 2008). Sign 0 skips a row."""
-    weights, alphas = np.zeros(features.shape[1], np.float32), [0.0] * len(signs)
-    norms, order = np.einsum("rf,rf->r", features, features), np.random.default_rng(0)
+def fit_svm(features: Sequence[np.ndarray], signs: np.ndarray, cost: float = 1.0, epochs: int = 12) -> np.ndarray:
+    """The weights of a hinge-loss machine, by dual coordinate descent (Hsieh et al., 2008).
+
+    The rows are unit vectors in fixed point. Those with sign 0 are skipped.
+    """
+    weights, alphas, order = np.zeros(len(features[0]), np.float32), [0.0] * len(signs), np.random.default_rng(0)
     for _ in range(epochs):
-        for row in order.permutation(np.flatnonzero(signs * norms)).tolist():
-            gradient = float(signs[row] * (features[row] @ weights) - 1)
-            step = min(max(alphas[row] - gradient / float(norms[row]), 0.0), cost) - alphas[row]
+        for row in order.permutation(np.flatnonzero(signs)).tolist():
+            signed = features[row] * np.float32(signs[row] / _FIXED_POINT)
+            step = min(max(alphas[row] + 1 - float(signed @ weights), 0.0), cost) - alphas[row]
             if step:
                 alphas[row] += step
-                weights += step * int(signs[row]) * features[row]
+                weights += step * signed
     return weights
 
 
