@@ -1,8 +1,8 @@
 """Merkle fingerprints of documents, in Spark SQL expressions alone.
 
-The leaves are the hashes of a text's paragraphs, which line feeds separate. A section ends after a blank paragraph or
-one whose hash says so, on average every eighth, so that an inserted paragraph changes no section but its own. The root
-is the hash of the sections' hashes.
+The root hashes a text's sections, a section its paragraphs, and a paragraph its sentences, which are the leaves. Line
+feeds separate paragraphs. A section ends after a blank paragraph or one whose hash says so, on average every eighth,
+so that an inserted paragraph changes no section but its own.
 """
 
 from __future__ import annotations
@@ -12,20 +12,22 @@ from pyspark.sql import functions as F
 
 from gridbook.llm.corpus import boxed, let, unboxed, whole_text
 
+# The place after a full stop, question mark or exclamation mark and a space. Cutting there loses no character.
+_SENTENCE_END = r"(?<=[.?!] )"
+
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of the `root` and the `sections`. Each has its `hash`, the number of its `first` leaf and its `leaves`.
+    """A struct of the `root` and the `sections`, each with its `hash`, `paragraphs` and the `first` one's number.
 
-    A leaf has a `hash` and `chars`, which counts the line feed too. Hashes are SHA-256 in hex, and each level has its
-    own prefix, so that roots are equal only for equal texts. Null counts as the empty text, which has one leaf.
+    A paragraph has a `hash` and `leaves`, and a leaf a `hash` and a `weight`, its characters plus one. Hashes are
+    SHA-256 in hex with a prefix for each level, so roots are equal only for equal texts. Null is the empty text.
     """
-    paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    leaves = F.transform(paragraphs, lambda p: F.struct(_hash("p", p).alias("hash"), (F.length(p) + 1).alias("chars")))
 
     def with_root(sections: Column) -> Column:
-        return F.struct(_hash("r", F.array_join(sections["hash"], "")).alias("root"), sections.alias("sections"))
+        return F.struct(_parent_hash("r", sections).alias("root"), sections.alias("sections"))
 
-    return let(let(leaves, _sections), with_root)
+    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
+    return let(let(paragraphs, _sections), with_root)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -35,18 +37,18 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' characters that lie in paragraphs of both. Repeats count once."""
+    """From 0 to 1: the share of two trees' weight that lies in leaves of both. Repeated leaves count once."""
 
     def distinct_leaves(of: Column) -> Column:
         # As strings, the leaves are intersected by hashing, where structs would be compared pair by pair.
-        leaves = F.flatten(of["sections"]["leaves"])
-        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws(":", leaf["chars"], leaf["hash"])))
+        leaves = F.flatten(F.flatten(of["sections"]["paragraphs"])["leaves"])
+        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws(":", leaf["weight"], leaf["hash"])))
 
-    def chars(leaves: Column) -> Column:
+    def weight(leaves: Column) -> Column:
         return F.aggregate(leaves, F.lit(0.0), lambda total, leaf: total + F.substring_index(leaf, ":", 1).cast("int"))
 
     def dice(both: Column) -> Column:
-        return 2 * chars(F.array_intersect(both[0], both[1])) / chars(F.flatten(both))
+        return 2 * weight(F.array_intersect(both[0], both[1])) / weight(F.flatten(both))
 
     differing = let(F.array(distinct_leaves(tree), distinct_leaves(other)), dice)
     return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
@@ -75,8 +77,8 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         return numbered.select("doc_id", "section", "branch.*")
 
     def paragraphs(branches: DataFrame) -> DataFrame:
-        numbered = branches.select("doc_id", "section", "first", F.posexplode("leaves.hash").alias("leaf", "hash"))
-        return numbered.withColumn("paragraph", F.col("first") + F.col("leaf"))
+        numbered = branches.select("doc_id", "section", "first", F.posexplode("paragraphs.hash").alias("nth", "hash"))
+        return numbered.withColumn("paragraph", F.col("first") + F.col("nth"))
 
     sides = [before, after]
     for level in (roots, sections, paragraphs):
@@ -84,21 +86,34 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return sides[1].select("doc_id", "section", "paragraph")
 
 
-def _sections(leaves: Column) -> Column:
+def _paragraph(text: Column) -> Column:
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_hash("l", sentence).alias("hash"), (F.length(sentence) + 1).alias("weight"))
+
+    def with_hash(leaves: Column) -> Column:
+        return F.struct(_parent_hash("p", leaves).alias("hash"), leaves.alias("leaves"))
+
+    return let(F.transform(F.split(text, _SENTENCE_END), leaf), with_hash)
+
+
+def _sections(paragraphs: Column) -> Column:
     def closes_section(number: Column) -> Column:
-        digest = F.element_at(leaves, number)["hash"]
-        return (digest < "2") | (digest == _hash("p", F.lit(""))) | (number == F.size(leaves))
+        digest, blank = F.element_at(paragraphs, number)["hash"], _hash("p", _hash("l", F.lit("")))
+        return (digest < "2") | (digest == blank) | (number == F.size(paragraphs))
 
     def cut(ends: Column) -> Column:
         def section(end: Column, index: Column) -> Column:
             first = F.coalesce(F.get(ends, index - 1), F.lit(0))
-            own = F.slice(leaves, first + 1, end - first)
-            digest = _hash("s", F.array_join(own["hash"], ""))
-            return F.struct(digest.alias("hash"), first.alias("first"), own.alias("leaves"))
+            own = F.slice(paragraphs, first + 1, end - first)
+            return F.struct(_parent_hash("s", own).alias("hash"), first.alias("first"), own.alias("paragraphs"))
 
         return F.transform(ends, section)
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes_section), cut)
+    return let(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), closes_section), cut)
+
+
+def _parent_hash(level: str, children: Column) -> Column:
+    return _hash(level, F.array_join(children["hash"], ""))
 
 
 def _hash(level: str, content: Column) -> Column:

@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -16,14 +17,15 @@ def plain_root(text):
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += digest(f"p{paragraph}")
-        if not paragraph or digest(f"p{paragraph}")[0] in "01":
+        own = digest("p" + "".join(digest(f"l{sentence}") for sentence in re.split(r"(?<=[.?!] )", paragraph)))
+        sections[-1] += own
+        if not paragraph or own[0] in "01":
             sections.append("")
     return digest("r" + "".join(digest(f"s{section}") for section in sections if section))
 
 
 def test_roots_match_a_plain_tree_and_differ_for_different_texts(documents):
-    variants = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n", "\n".join(PARAGRAPHS * 300)]
+    variants = ["a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", "\n", "a. b", "a.\nb", "a. b! ", "\n".join(PARAGRAPHS * 300)]
     docs = awkward_corpus() + list(enumerate(variants))
     result = fingerprint_documents(documents(docs))
     expected = [(doc_id, plain_root(text), "row") for doc_id, text in docs]
@@ -31,11 +33,12 @@ def test_roots_match_a_plain_tree_and_differ_for_different_texts(documents):
     assert len({plain_root(text) for _, text in docs}) == len({text or "" for _, text in docs})
 
 
-def test_likeness_is_the_share_of_characters_in_common_paragraphs(spark):
+def test_likeness_is_the_share_of_characters_in_common_sentences(spark):
     pairs = [
         ("abc\ndef", "abc\ndef", 1.0),
         ("abc\ndef", "abc\nxyz", 0.5),
         ("abcdefg\nx", "new\nabcdefg", 16 / 22),
+        ("Same. Before", "Same. Behind", 0.5),
         ("abc", "abd", 0.0),
         (None, "", 1.0),
         (None, "abc", 0.0),
