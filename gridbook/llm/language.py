@@ -147,7 +147,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows of `docs`, unchanged, whose language is determined with at least `min_score`."""
+    """The rows of `docs`, unchanged, whose language is determined with at least `min_score`.
+
+    A model that had nothing to learn from has no ground to reject a text, so then all rows with a letter stay.
+    """
+    if not model.within:
+        return docs.where(_has_letter(whole_text()))
     answers = identify_languages(boxed(docs, "text"), model)
     return unboxed(answers.where((F.col("score") > 0) & (F.col("score") >= min_score)))
 

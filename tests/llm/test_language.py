@@ -63,6 +63,11 @@ def test_odd_rows_and_labels_that_must_not_be_learned(spark, corpus_dir):
     assert all(answers[doc_id][0] == language for doc_id, _, language in LABELLED)
 
 
+def test_a_corpus_without_labels_loses_only_the_texts_without_letters(documents):
+    docs = documents([(1, sentence("da", 1)), (2, sentence("ru", 2)), (3, "12 + 3"), (4, None)])
+    assert_same_rows(keep_identified(docs, fit_language_model(docs), 0.55), docs.where("doc_id < 3"))
+
+
 def test_nothing_to_learn_from(spark, corpus_dir):
     assert queries.document_languages(spark, corpus_dir([])).count() == 0
     assert as_rows(queries.document_languages(spark, corpus_dir([(1, "no label")]))) == [(1, False, "und", 0.0)]
