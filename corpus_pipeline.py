@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages that each read what the one before it wrote.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
+
+The last stage's table says where every piece lies. As a script, this also writes the token ids, as table `sequences`.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.55
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without letters or without a clear language, as learned from those that have a `lang`.
 
-    If none has one, no language is clear and nothing is kept.
+    If none has one, there is nothing to judge by and all documents with a letter stay.
     """
     return language.keep_identified(docs, language.fit_language_model(docs), MIN_LANGUAGE_SCORE)
 
@@ -71,9 +73,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def write_sequences(spark: SparkSession, output_dir: str) -> None:
+    """Add the table `sequences` to the output of `run`: the padded token ids, laid out as the last stage says."""
+    with scratch_scope(spark):
+        mixed = spark.read.parquet(f"{output_dir}/source_mixing")
+        queries.training_sequences(mixed).write.parquet(f"{output_dir}/sequences")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the table of each stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    session = build_session()
+    run(session, arguments.data, arguments.output)
+    write_sequences(session, arguments.output)

@@ -20,6 +20,7 @@ SHARDS = 16
 SEQUENCE_TOKENS = 4096
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PADDING = 0
 
 
 def rotating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source, float]:
@@ -40,13 +41,22 @@ def training_documents(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull() & ~held_out())
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Each document's token ids, in pieces that fit a training sequence."""
+    return tokens.token_pieces(docs, tokens.tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    digests = training_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that `packing_layout` describes, one row each, with their padded token ids."""
+    return packing.assemble_sequences(packing.pack(training_pieces(docs), SEQUENCE_TOKENS), SEQUENCE_TOKENS, PADDING)
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95, its component, and whether it is the one that is kept."""
     return embedding_components(read_embeddings(spark, data_dir))

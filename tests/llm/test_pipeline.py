@@ -1,9 +1,10 @@
+import zlib
 from collections import Counter
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import corpus_pipeline
 from tests.building import read_rows
-from tests.comparing import as_rows
+from tests.comparing import as_rows, assert_same_rows
 from tests.llm.corpora import awkward_corpus, reworded
 
 
@@ -32,6 +33,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, corpus_dir
     assert set(mixed) <= set(distinct) <= set(trimmed) and set(mixed.values()) == {1, 2}
     assert Counter(as_rows(packed.where("start = 0").select("doc_id"))) == Counter(row[:1] for row in mixed.elements())
 
+    corpus_pipeline.write_sequences(spark, str(tmp_path / "out"))
+    sequences = as_rows(spark.read.parquet(str(tmp_path / "out" / "sequences")))
+    assert {len(ids) for *_, ids in sequences} == {4 * 4096}
+    written = [
+        (sequence_id, offset, doc_id, zlib.crc32(ids[4 * offset : 4 * (offset + length)]))
+        for sequence_id, doc_ids, lengths, ids in sequences
+        for doc_id, length, offset in zip(doc_ids, lengths, accumulate(lengths, initial=0))
+    ]
+    assert_same_rows(packed.select("sequence_id", "offset", "doc_id", "ids_crc32"), written)
+
 
 def test_every_stage_takes_awkward_rows_and_keeps_extra_columns(spark, documents, tmp_path):
     labels = cycle([("en", "a"), (None, None), ("en", None), (None, "b")])
