@@ -6,24 +6,35 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import compress, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridbook.llm.arrays import Batches, small_batches
-from gridbook.llm.corpus import IDENTITY, boxed, identity, unboxed, whole_text
+from gridbook.llm.corpus import IDENTITY, boxed, identity, shuffle_partitions, unboxed, whole_text
 from gridbook.sources.scratch import materialize
 
 Match = tuple[int, int]
 
-_VERDICTS = pa.schema({"place": pa.int64(), "variant": pa.int64(), "stays": pa.list_(pa.bool_())})
-_VERDICTS_PER_BATCH = 1024
-
-
-def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFrame:
+_DOCUMENT = dict.fromkeys(IDENTITY, pa.int64())
+_VERDICTS = pa.schema({**_DOCUMENT, "stays": pa.list_(pa.bool_())})
+_PARTNERS = pa.schema(
+    {
+        **_DOCUMENT,
+        "first": pa.struct({**_DOCUMENT, "n_lines": pa.int32()}),
+        "holders": pa.int64(),
+        "evidence": pa.list_(pa.int64()),
+        "lines": pa.list_(pa.int64()),
+    }
+)
+_LINES_PER_BATCH = 1 << 15
+
+
+def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20, long_partner_lines: int = 256) -> DataFrame:
     """Delete from each `text` the blocks of lines that align with an earlier document, and add `n_lines_removed`.
 
     Each shared line pairs a document with the first that holds it, so a line in a million documents makes a million
@@ -34,6 +45,9 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFram
     Lines end at line feeds and are compared by a 64-bit hash, on the input. Earlier means a lower `doc_id`, so rows
     with the same id leave each other alone. Blank lines go only as part of a block. Null and empty texts stay as they
     are, a later copy becomes empty, and no rows give no rows.
+
+    A partner of more than `long_partner_lines` lines is not copied to the shorter documents that it overlaps. They
+    visit it and take along what they can align with. That changes the cost, never the result.
     """
     lines = F.split(whole_text(), "\n")
     hashes = F.transform(lines, lambda line: F.xxhash64(line)).alias("lines")
@@ -42,11 +56,11 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20) -> DataFram
 
     verdicts = (
         outlines.withColumn("holders", F.lit(0))
-        .unionByName(_partners(outlines), allowMissingColumns=True)
+        .unionByName(_partners(outlines, long_partner_lines), allowMissingColumns=True)
         .repartition(*IDENTITY)
         .sortWithinPartitions(*IDENTITY, "holders", "first")
         .drop("holders", "first")
-        .mapInArrow(partial(_judge, min_chars=min_block_chars), "place bigint, variant bigint, stays array<boolean>")
+        .mapInArrow(partial(_judge, min_chars=min_block_chars), from_arrow_schema(_VERDICTS))
     )
     rows = boxed(docs, *identity()).join(materialize(verdicts), IDENTITY, "left").withColumn("text", F.col("row.text"))
     remaining = F.array_join(F.filter(lines, lambda _, number: F.col("stays")[number]), "\n")
@@ -87,38 +101,109 @@ def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[Match]:
     return sorted(matches)
 
 
-def _partners(outlines: DataFrame) -> DataFrame:
-    """For each document, its partners' `lines`, the lines that are `evidence` and the `holders` of the rarest."""
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
+    """Each document with the `first` holders of its lines, those lines as `evidence`, and the fewest `holders`."""
     filled = F.array_distinct(F.filter("lines", lambda _, number: F.col("chars")[number] > 0))
-    postings = outlines.select(*IDENTITY, F.explode(filled).alias("line"))
-    counted = postings.groupBy("line").agg(F.count("*").alias("holders"), F.min(F.struct(*IDENTITY)).alias("first"))
-    pairs = (
+    postings = outlines.select(*IDENTITY, F.size("lines").alias("n_lines"), F.explode(filled).alias("line"))
+    first = F.min(F.struct(*IDENTITY, "n_lines")).alias("first")
+    counted = postings.groupBy("line").agg(F.count("*").alias("holders"), first)
+    return (
         postings.join(materialize(counted.where(F.col("holders") > 1)), "line")
         .where(F.col("first.place") < F.col("place"))
-        .groupBy(*IDENTITY, "first")
+        .groupBy(*IDENTITY, "n_lines", "first")
         .agg(F.min("holders").alias("holders"), F.collect_list("line").alias("evidence"))
     )
-    return pairs.join(outlines.select(F.struct(*IDENTITY).alias("first"), "lines"), "first")
+
+
+def _partners(outlines: DataFrame, long_lines: int) -> DataFrame:
+    """The overlapping pairs with the partner's `lines`: all of them, or of a long partner just the shared runs."""
+    pairs = materialize(_overlapping_pairs(outlines))
+    partners = outlines.select(F.struct(*IDENTITY, F.size("lines").alias("n_lines")).alias("first"), "lines")
+    is_long = F.col("first.n_lines") > long_lines
+    visiting = is_long & (F.col("first.n_lines") > F.col("n_lines"))
+
+    # A partner receives its visitors in many tasks, with one copy of its lines in each.
+    visits = pairs.where(visiting).withColumn("salt", F.pmod(F.xxhash64(*IDENTITY), shuffle_partitions(pairs)))
+    hosts = visits.select("first", "salt").distinct().join(partners.where(is_long), "first")
+    excerpts = (
+        hosts.withColumn("holders", F.lit(0))
+        .unionByName(visits.join(outlines, IDENTITY), allowMissingColumns=True)
+        .repartition("first", "salt")
+        .sortWithinPartitions("first", "salt", "holders")
+        .mapInArrow(_take_excerpts, from_arrow_schema(_PARTNERS))
+    )
+    return pairs.where(~visiting).join(partners, "first").select(_PARTNERS.names).union(excerpts)
+
+
+def _take_excerpts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """From each partner followed by its visitors, the runs of its lines that each visitor shares."""
+
+    def excerpts() -> Iterator[dict]:
+        for _, group in groupby(_as_rows(batches), itemgetter("first", "salt")):
+            theirs = next(group)["lines"]
+            their_positions = _positions(theirs)
+            for visit in group:
+                yield visit | {"lines": _Sieve(visit["lines"], visit["chars"]).shared_runs(theirs, their_positions)}
+
+    return _as_batches(excerpts(), _PARTNERS, "lines")
 
 
 def _judge(batches: Batches, min_chars: int) -> Iterator[pa.RecordBatch]:
     """From each document followed by its partners, which lines stay. Documents that lose none give no row."""
 
     def verdicts() -> Iterator[dict]:
-        rows = (row for batch in small_batches(batches, "lines") for row in batch.to_pylist())
-        for (place, variant), group in groupby(rows, itemgetter(*IDENTITY)):
+        for (place, variant), group in groupby(_as_rows(batches), itemgetter(*IDENTITY)):
             document = next(group)
             stays = _surviving_lines(document["lines"], document["chars"], group, min_chars)
             if not all(stays):
                 yield {"place": place, "variant": variant, "stays": stays}
 
-    pending = verdicts()
-    while some := list(islice(pending, _VERDICTS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, _VERDICTS)
+    return _as_batches(verdicts(), _VERDICTS, "stays")
+
+
+def _as_rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in small_batches(batches, "lines") for row in batch.to_pylist())
+
+
+def _as_batches(rows: Iterable[dict], schema: pa.Schema, per_line: str) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of a bounded number of lines, of which the column `per_line` has one entry each."""
+    held, n_lines = [], 0
+    for row in rows:
+        held.append(row)
+        n_lines += len(row[per_line])
+        if n_lines >= _LINES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, n_lines = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
+class _Sieve:
+    """Picks out of other documents all that can form a common block with this one."""
+
+    def __init__(self, lines: list[int], chars: list[int]) -> None:
+        self._filled, self._neighbours = set(compress(lines, chars)), set(pairwise(lines))
+
+    def shared_runs(self, theirs: list[int], their_positions: Mapping[int, list[int]]) -> list[int | None]:
+        """The distinct longest runs of their lines that are neighbours here too and not all blank, each closed by None.
+
+        The work depends on the shared lines and not on the length of `theirs`. Sieving a second time changes nothing.
+        """
+        runs, end = [], 0
+        for number in sorted(each for line in their_positions.keys() & self._filled for each in their_positions[line]):
+            if number < end:
+                continue
+            start, end = number, number + 1
+            while start and (theirs[start - 1], theirs[start]) in self._neighbours:
+                start -= 1
+            while end < len(theirs) and (theirs[end - 1], theirs[end]) in self._neighbours:
+                end += 1
+            runs.append((*theirs[start:end], None))
+        return [line for run in dict.fromkeys(runs) for line in run]
 
 
 def _surviving_lines(lines: list[int], chars: list[int], partners: Iterable[Mapping], min_chars: int) -> list[bool]:
-    stays, own_positions = [True] * len(lines), _positions(lines, range(len(lines)))
+    stays, own_positions, sieve = [True] * len(lines), _positions(lines), _Sieve(lines, chars)
 
     def remaining(wanted: Iterable[int]) -> list[int]:
         return sorted(number for line in wanted for number in own_positions.get(line, ()) if stays[number])
@@ -134,8 +219,8 @@ def _surviving_lines(lines: list[int], chars: list[int], partners: Iterable[Mapp
     for partner in partners:
         if not remaining(partner["evidence"]):
             continue
-        theirs = partner["lines"]
-        their_positions = _positions(theirs, range(len(theirs)))
+        theirs = sieve.shared_runs(partner["lines"], _positions(partner["lines"]))
+        their_positions = _positions(theirs)
         delete_aligned(remaining(their_positions), theirs, their_positions)
         # One alignment keeps the order, so it passes over blocks that were moved or repeated. Each gets its own.
         for stretch in _stretches(remaining(their_positions), lines, theirs):
@@ -165,9 +250,9 @@ def _stretches(numbers: list[int], lines: list[int], theirs: list[int]) -> list[
     return stretches
 
 
-def _positions(lines: Sequence[int], numbers: range) -> dict[int, list[int]]:
+def _positions(lines: Sequence[int], numbers: range | None = None) -> dict[int, list[int]]:
     positions = defaultdict(list)
-    for number in numbers:
+    for number in range(len(lines)) if numbers is None else numbers:
         positions[lines[number]].append(number)
     return positions
 

@@ -1,9 +1,12 @@
+import random
 from itertools import pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridbook.llm.line_dedup import patience_diff, remove_aligned_lines
+from gridbook.llm.line_dedup import _partners, patience_diff, remove_aligned_lines
+from gridbook.sources.tables import small_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import awkward_corpus, place, prose
 
@@ -14,7 +17,8 @@ def cleaned(docs, **options):
     return remove_aligned_lines(docs, **options).select("doc_id", "text", "n_lines_removed")
 
 
-def test_awkward_rows_lose_exactly_the_lines_of_earlier_documents(documents):
+@pytest.mark.parametrize("options", [{}, {"long_partner_lines": 0}])
+def test_awkward_rows_lose_exactly_the_lines_of_earlier_documents(documents, options):
     shuffled = [(600 + n, "\n".join(prose(line, 3) for line in prose(n, 9, vocabulary=12).split())) for n in range(30)]
     docs, first = awkward_corpus() + shuffled, {}
     for doc_id, text in sorted(docs, key=lambda doc: place(doc[0])):
@@ -26,7 +30,7 @@ def test_awkward_rows_lose_exactly_the_lines_of_earlier_documents(documents):
         kept = [line for line in lines if first[line] == place(doc_id) or not line.strip()]
         return doc_id, text and "\n".join(kept), len(lines) - len(kept)
 
-    assert_same_rows(cleaned(documents(docs), min_block_chars=1), [expected(*doc) for doc in docs])
+    assert_same_rows(cleaned(documents(docs), min_block_chars=1, **options), [expected(*doc) for doc in docs])
 
 
 def test_blocks_go_whole_and_short_coincidences_stay(documents):
@@ -48,6 +52,27 @@ def test_a_line_in_every_document_and_a_document_of_many_lines(documents):
     assert result.select("lines", "stays", "`a.b`").distinct().collect() == [("lines", "stays", "a.b")]
 
 
+def test_a_long_partner_is_not_copied_to_the_documents_that_share_a_block_with_it(spark):
+    blank, title, notice = 0, 1, 2
+    listing = [line for number in range(10, 5000) for line in (number, blank)] + [title, blank, notice, 9] * 50
+    docs = [listing, *([-number, title, blank, notice, blank] for number in range(1, 200))]
+    rows = [(number, 0, lines, [0 if line == blank else 30 for line in lines]) for number, lines in enumerate(docs)]
+    outlines = small_table(spark, "place bigint, variant bigint, lines array<bigint>, chars array<int>", rows)
+    shipped = _partners(outlines, long_lines=256).select("place", "lines")
+    assert_same_rows(shipped, [(number, [title, blank, notice, None]) for number in range(1, 200)])
+
+
+def test_visiting_a_partner_gives_the_same_texts_as_copying_it(documents):
+    def text(number):
+        pool = ["", "", "", "ok", "yes", *(f"line {n}" for n in range(number // 4, number // 4 + 6))]
+        return "\n".join(random.Random(number).choices(pool, k=120 - number))
+
+    docs = documents([(number, text(number)) for number in range(110)])
+    copied = cleaned(docs, min_block_chars=12).collect()
+    assert sum(0 < row["n_lines_removed"] < 120 - row["doc_id"] for row in copied) > 80
+    assert_same_rows(cleaned(docs, min_block_chars=12, long_partner_lines=0), list(map(tuple, copied)))
+
+
 def test_no_documents(documents):
     assert cleaned(documents([])).count() == 0
 
