@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.llm.corpus import WORD, boxed, unboxed, whole_text
@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     one after the other, and no rows give no rows. The result depends on the seed, but not on the order of the rows.
     """
     size = F.greatest("size", F.lit(0)).cast("bigint")
-    lot = F.xxhash64(F.lit(recipe.seed), "doc_id", size).alias("lot")
+    lot = _lot(size, recipe)
     rows = materialize(boxed(docs, F.col("source").cast("string").alias("source"), size.alias("size"), lot))
     numbered = queued_by_lot(rows.withColumn("source_key", F.xxhash64("source")), "source_key", F.col("size"))
     planned = join_groups(numbered, F.broadcast(_plan(rows, recipe)), ["source"])
@@ -85,10 +85,19 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The mix as whole rows of `docs`, each as often as it is drawn. One that a quota cuts is kept from half up."""
+    """The mix as whole rows of `docs`, each as often as it is drawn. One that a quota cuts is kept from half up.
+
+    Texts are read twice, but neither shuffled nor stored. Rows without a word are never drawn, and rows of one source
+    with the same id and size all come as often as the first of them.
+    """
     sized = count_words(boxed(docs, "doc_id", "source", "text")).drop("text")
-    copies = F.expr("cast((2 * taken + size) div (2 * greatest(size, 1)) as int)")
-    return unboxed(mix_sources(sized, recipe).select("row", F.explode(F.array_repeat(F.lit(0), copies))))
+    has_words, lot = F.col("size") > 0, _lot(F.col("size"), recipe)
+    drawn = F.struct(F.expr("cast((2 * taken + size) div (2 * size) as int)").alias("copies"), lot)
+    # A source's last epoch ends at one lot, after which documents come once less. That is one row for each source.
+    cuts = mix_sources(sized.drop("row"), recipe).where(has_words).groupBy("source").agg(F.max(drawn).alias("cut"))
+    copies = F.when(has_words, F.col("cut.copies") - (lot > F.col("cut.lot")).cast("int"))
+    rows = join_groups(sized, F.broadcast(materialize(cuts)), ["source"])
+    return unboxed(rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))))
 
 
 def capped_targets(weights: Sequence[Fraction], caps: Sequence[int], total: Fraction) -> list[Fraction]:
@@ -117,6 +126,10 @@ def sainte_lague(votes: Sequence[Fraction], seats: int) -> list[int]:
     return won
 
 
+def _lot(size: Column, recipe: Recipe) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), "doc_id", size).alias("lot")
+
+
 def _plan(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """One row per source: its size, its target, and for each shard the stretch of its words that fills the quota."""
     totals = dict(rows.groupBy("source").sum("size").limit(recipe.max_sources + 1).collect())

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from gridbook.llm import queries
 from gridbook.llm.mixing import Recipe, capped_targets, count_words, mix_sources, mixed_documents, sainte_lague
+from gridbook.sources.scratch import materialize
 from tests.comparing import as_rows, assert_same_rows
 from tests.llm.corpora import awkward_corpus, prose, words
 
@@ -57,6 +58,21 @@ def test_whole_documents_are_drawn_by_the_seed(documents):
     assert {(row[3], copies) for row, copies in first.items()} == {("big", 1), ("small", 2)}
 
 
+def test_whole_documents_follow_the_words_taken_without_a_shuffle_of_texts(documents):
+    odd = [(900, None, None, "big"), (901, " ", None, "small"), (None, "no id", None, None), (902, "a b", None, None)]
+    docs, recipe = materialize(documents(TWO_SOURCES + odd)), Recipe({"big": 20, "small": 11, None: 1}, 1.7, 3)
+    taken = as_rows(mix_sources(count_words(docs), recipe).select("doc_id", "size", "taken"))
+    expected = [(doc_id,) for doc_id, size, got in taken if size for _ in range(int(got / size + 0.5))]
+    mixed = mixed_documents(docs, recipe)
+    assert set(Counter(expected).values()) == {1, 2, 3}
+    assert_same_rows(mixed.select("doc_id"), expected)
+    assert "partitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_come_equally_often(documents):
+    assert mixed_documents(documents([(1, "a b", None, "only")] * 4), Recipe({"only": 1}, 1.5, 2)).count() == 8
+
+
 def test_no_documents_and_no_words(spark, corpus_dir):
     assert queries.source_mix(spark, corpus_dir([])).count() == 0
     assert as_rows(queries.source_mix(spark, corpus_dir([(1, None)]))) == [(1, 0, 0, 0.0, 0)]
