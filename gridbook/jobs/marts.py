@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +24,25 @@ log = logging.getLogger(__name__)
 
 
 class Mart(NamedTuple):
-    """How a mart is built, from which raw tables, and the column whose total sums it up."""
+    """How a mart is built, from which raw tables or shared figures, and the column whose total sums it up."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     measure: str
 
 
+_FIGURES = "driver_figures"
+
 MARTS = {
-    "driver_standings": Mart(marts.driver_standings, ("results", "drivers"), "total_points"),
+    "driver_standings": Mart(marts.standings_from_figures, (_FIGURES,), "total_points"),
     "constructor_standings": Mart(marts.constructor_standings, ("results", "constructors"), "total_points"),
-    "driver_wins": Mart(marts.driver_wins, ("results", "drivers"), "wins"),
+    "driver_wins": Mart(marts.wins_from_figures, (_FIGURES,), "wins"),
     "driver_points_progression": Mart(
         marts.driver_points_progression, ("results", "races", "drivers"), "cumulative_points"
     ),
-    "driver_consistency": Mart(marts.driver_consistency, ("results", "drivers"), "position_variance"),
+    "driver_consistency": Mart(marts.consistency_from_figures, (_FIGURES,), "position_variance"),
     "constructor_reliability": Mart(marts.constructor_reliability, ("results", "constructors"), "reliability_score"),
-    "points_efficiency": Mart(marts.points_efficiency, ("results", "drivers"), "points_efficiency"),
+    "points_efficiency": Mart(marts.efficiency_from_figures, (_FIGURES,), "points_efficiency"),
 }
 
 _USED_COLUMNS = {
@@ -61,7 +63,7 @@ def build_marts(
     spark: SparkSession,
     raw: str,
     processed: str,
-    names: Iterable[str] = tuple(MARTS),
+    names: Collection[str] = tuple(MARTS),
     on_written: Callable[[str], None] | None = None,
 ) -> None:
     """Replace the named marts. Raises `MissingTableError` before touching any if a raw table is not whole.
@@ -89,6 +91,9 @@ def build_marts(
     with scratch_scope(spark):
         # The CSV text is parsed once; each mart then reads only its own columns.
         tables = for_each(spark, _USED_COLUMNS, parse)
+        if any(_FIGURES in MARTS[name].inputs for name in names):
+            # Four marts share one aggregate of the results and one join to the drivers.
+            tables[_FIGURES] = materialize(marts.driver_figures(tables["results"], tables["drivers"]))
         for_each(spark, names, write)
 
 

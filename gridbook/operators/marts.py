@@ -20,10 +20,33 @@ DRIVER = ("driver_id", "forename", "surname")
 CONSTRUCTOR = ("constructor_id", "name")
 
 
+def driver_figures(results: DataFrame, drivers: DataFrame, *names: str) -> DataFrame:
+    """The named all-time figures of each driver, by default all.
+
+    A job that builds several marts stores this once and hands it to the functions named `*_from_figures`.
+    """
+    position = _position()
+    figures = {
+        "total_points": F.sum("points"),
+        "races_entered": F.count("race_id"),
+        "points_efficiency": F.try_divide(F.sum("points"), F.count("race_id")),
+        "wins": F.count_if(position == 1),
+        "avg_position": F.avg(position),
+        "position_variance": sample_deviation(F.count(position), F.sum(position), F.sum(square(position))),
+    }
+    names = names or tuple(figures)
+    totals = results.groupBy("driver_id").agg(*(figures[name].alias(name) for name in names))
+    return totals.join(drivers, "driver_id").select(*DRIVER, *names)
+
+
 def driver_standings(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """All-time points and entries per driver, most points first."""
-    table = _per_driver(results, drivers, total_points=F.sum("points"), races_entered=F.count("race_id"))
-    return table.orderBy(F.desc("total_points"), "driver_id")
+    return standings_from_figures(driver_figures(results, drivers, "total_points", "races_entered"))
+
+
+def standings_from_figures(figures: DataFrame) -> DataFrame:
+    """`driver_standings` from `driver_figures`."""
+    return figures.select(*DRIVER, "total_points", "races_entered").orderBy(F.desc("total_points"), "driver_id")
 
 
 def constructor_standings(results: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -34,8 +57,12 @@ def constructor_standings(results: DataFrame, constructors: DataFrame) -> DataFr
 
 def driver_wins(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """All-time wins of every driver who has one, most wins first."""
-    table = _per_driver(results.where(_position() == 1), drivers, wins=F.count("*"))
-    return table.orderBy(F.desc("wins"), "driver_id")
+    return wins_from_figures(driver_figures(results.where(_position() == 1), drivers, "wins"))
+
+
+def wins_from_figures(figures: DataFrame) -> DataFrame:
+    """`driver_wins` from `driver_figures`."""
+    return figures.where(F.col("wins") > 0).select(*DRIVER, "wins").orderBy(F.desc("wins"), "driver_id")
 
 
 def driver_points_progression(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -55,10 +82,13 @@ def driver_consistency(results: DataFrame, drivers: DataFrame) -> DataFrame:
 
     `position_variance` is the sample standard deviation. It is null for a single entry, and such drivers come first.
     """
-    position = _position()
-    spread = sample_deviation(F.count("*"), F.sum(position), F.sum(square(position)))
-    placed = results.where(position.isNotNull())
-    table = _per_driver(placed, drivers, avg_position=F.avg(position), position_variance=spread)
+    placed = results.where(_position().isNotNull())
+    return consistency_from_figures(driver_figures(placed, drivers, "avg_position", "position_variance"))
+
+
+def consistency_from_figures(figures: DataFrame) -> DataFrame:
+    """`driver_consistency` from `driver_figures`."""
+    table = figures.where(F.col("avg_position").isNotNull()).select(*DRIVER, "avg_position", "position_variance")
     return table.orderBy(F.asc_nulls_first("position_variance"), "driver_id")
 
 
@@ -70,8 +100,12 @@ def constructor_reliability(results: DataFrame, constructors: DataFrame) -> Data
 
 def points_efficiency(results: DataFrame, drivers: DataFrame) -> DataFrame:
     """Points per race entered, highest first. Entries without points stay in the divisor."""
-    table = _per_driver(results, drivers, points_efficiency=F.try_divide(F.sum("points"), F.count("race_id")))
-    return table.orderBy(F.desc("points_efficiency"), "driver_id")
+    return efficiency_from_figures(driver_figures(results, drivers, "points_efficiency"))
+
+
+def efficiency_from_figures(figures: DataFrame) -> DataFrame:
+    """`points_efficiency` from `driver_figures`."""
+    return figures.select(*DRIVER, "points_efficiency").orderBy(F.desc("points_efficiency"), "driver_id")
 
 
 def driver_standings_by_season(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -116,11 +150,6 @@ def _driven(results: DataFrame, races: DataFrame, by_season: bool = False) -> Da
     return with_calendar(results.where(F.col("driver_id").isNotNull()), races, by_season)
 
 
-def _per_driver(results: DataFrame, drivers: DataFrame, **measures: Column) -> DataFrame:
-    totals = results.groupBy("driver_id").agg(*(measure.alias(name) for name, measure in measures.items()))
-    return totals.join(drivers, "driver_id").select(*DRIVER, *measures)
-
-
 def _per_constructor(results: DataFrame, constructors: DataFrame, **measures: Column) -> DataFrame:
     totals = results.groupBy("constructor_id").agg(*(measure.alias(name) for name, measure in measures.items()))
     return totals.join(constructors, "constructor_id").select(*CONSTRUCTOR, *measures)
