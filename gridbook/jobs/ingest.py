@@ -11,11 +11,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.jobs.concurrency import for_each
 from gridbook.operators import flatten
-from gridbook.operators.payloads import BLANK, FAILED, MALFORMED, current_pages
+from gridbook.operators.payloads import BLANK, FAILED, MALFORMED, current_pages, parse_pages
 from gridbook.operators.relational import table_row_counts
 from gridbook.sources.csv_tables import has_raw_table, raw_path, scan_raw_table, sink_csv
 from gridbook.sources.landing import read_pages
@@ -64,7 +65,8 @@ def ingest_pages(pages: DataFrame, target: str) -> dict[str, IngestReport]:
     """Replace each raw table. An entity without a usable page keeps its old table, so an outage erases nothing."""
 
     def ingest(entity: str) -> IngestReport:
-        records = _quarantined_records(pages, entity, target)
+        records = flatten.parsed_records(parsed.where(F.col("entity") == entity), entity)
+        _quarantine(records, entity, target)
         report = _report(records)
         if report.replaced:
             sink_csv(flatten.first_records(records, entity), raw_path(raw_dir(target), entity))
@@ -73,12 +75,17 @@ def ingest_pages(pages: DataFrame, target: str) -> dict[str, IngestReport]:
         return report
 
     with scratch_scope(pages.sparkSession):
+        # The bodies are read and parsed once for all entities.
+        parsed = materialize(parse_pages(pages))
         return for_each(pages.sparkSession, schemas.ENTITIES, ingest)
 
 
 def flatten_with_quarantine(pages: DataFrame, entity: str, target: str) -> DataFrame:
     """One entity's table, after writing what it leaves out to the target's quarantine."""
-    return flatten.first_records(_quarantined_records(pages, entity, target), entity)
+    # Parsing is the costly step, so the table and the quarantine share one pass over the bodies.
+    records = materialize(flatten.entity_records(pages, entity))
+    _quarantine(records, entity, target)
+    return flatten.first_records(records, entity)
 
 
 def quarantine_discarded_results(pages: DataFrame, target: str) -> DataFrame:
@@ -87,11 +94,8 @@ def quarantine_discarded_results(pages: DataFrame, target: str) -> DataFrame:
     return sink_parquet(flatten.discarded_results(materialize(records)), quarantine_path(target, "discarded_results"))
 
 
-def _quarantined_records(pages: DataFrame, entity: str, target: str) -> DataFrame:
-    # Parsing is the costly step, so the table and the quarantine share one pass over the bodies.
-    records = materialize(flatten.entity_records(pages, entity))
+def _quarantine(records: DataFrame, entity: str, target: str) -> None:
     sink_parquet(flatten.rejected_records(records), quarantine_path(target, entity))
-    return records
 
 
 def _report(records: DataFrame) -> IngestReport:

@@ -35,7 +35,11 @@ def entity_records(pages: DataFrame, entity: str) -> DataFrame:
     `record_no` counts a page's records from 1. A page that yields none has a single row with `record_no` 0. For
     records without a key, `record` holds the declared fields as JSON.
     """
-    parsed = parse_pages(pages.where(F.col("entity") == entity))
+    return parsed_records(parse_pages(pages.where(F.col("entity") == entity)), entity)
+
+
+def parsed_records(parsed: DataFrame, entity: str) -> DataFrame:
+    """`entity_records` from that entity's rows of `parse_pages`."""
     records = _unnest_results(parsed) if entity == "results" else _unnest(parsed, record_array(entity))
     columns = _COLUMNS[entity](F.col("element"))
     outcome = (
