@@ -6,41 +6,53 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import compress, groupby, pairwise
+from itertools import chain, compress, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridbook.llm.arrays import Batches, small_batches
+from gridbook.llm.arrays import Batches, offsets_of, row_numbers, sizes_of, small_batches
 from gridbook.llm.corpus import IDENTITY, boxed, identity, shuffle_partitions, unboxed, whole_text
 from gridbook.sources.scratch import materialize
 
 Match = tuple[int, int]
 
+MIN_BLOCK_CHARS = 20
+
 _DOCUMENT = dict.fromkeys(IDENTITY, pa.int64())
 _VERDICTS = pa.schema({**_DOCUMENT, "stays": pa.list_(pa.bool_())})
+_RUNS = pa.schema({**_DOCUMENT, "n_lines": pa.int32(), "start": pa.int32(), "end": pa.int32(), "run": pa.int64()})
 _PARTNERS = pa.schema(
     {
         **_DOCUMENT,
         "first": pa.struct({**_DOCUMENT, "n_lines": pa.int32()}),
         "holders": pa.int64(),
-        "evidence": pa.list_(pa.int64()),
+        "evidence": pa.list_(pa.list_(pa.int32())),
         "lines": pa.list_(pa.int64()),
     }
 )
 _LINES_PER_BATCH = 1 << 15
 
+# Odd, so that it has an inverse modulo 2 ** 64.
+_HASH_BASE = 0x9E3779B97F4A7C15
+
 
-def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20, long_partner_lines: int = 256) -> DataFrame:
+def remove_aligned_lines(
+    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, long_partner_lines: int = 256
+) -> DataFrame:
     """Delete from each `text` the blocks of lines that align with an earlier document, and add `n_lines_removed`.
 
-    Each shared line pairs a document with the first that holds it, so a line in a million documents makes a million
-    pairs and not their square. A document meets its partners rarest shared line first, since a rare line marks a real
-    overlap. Common lines are not left out: their partners come last, and only if the line is still there. An aligned
-    block goes if it has `min_block_chars` characters, not counting white space around its lines.
+    A line goes if it lies in a block of consecutive lines that any earlier document holds too and that has
+    `min_block_chars` characters, not counting white space around its lines.
+
+    Each shortest run of lines with that many characters pairs a document with the first that holds it, so a run in a
+    million documents makes a million pairs and not their square. Such runs cover every block, so none is missed. A
+    document meets its partners rarest shared run first, since a rare run marks a real overlap. Common runs are not left
+    out: their partners come last, and only if some of the run is still there.
 
     Lines end at line feeds and are compared by a 64-bit hash, on the input. Earlier means a lower `doc_id`, so rows
     with the same id leave each other alone. Blank lines go only as part of a block. Null and empty texts stay as they
@@ -49,6 +61,7 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20, long_partne
     A partner of more than `long_partner_lines` lines is not copied to the shorter documents that it overlaps. They
     visit it and take along what they can align with. That changes the cost, never the result.
     """
+    min_chars = max(1, min_block_chars)
     lines = F.split(whole_text(), "\n")
     hashes = F.transform(lines, lambda line: F.xxhash64(line)).alias("lines")
     chars = F.transform(lines, lambda line: F.length(F.btrim(line, F.lit(" \t\v\f\r")))).alias("chars")
@@ -56,11 +69,11 @@ def remove_aligned_lines(docs: DataFrame, min_block_chars: int = 20, long_partne
 
     verdicts = (
         outlines.withColumn("holders", F.lit(0))
-        .unionByName(_partners(outlines, long_partner_lines), allowMissingColumns=True)
+        .unionByName(_partners(outlines, long_partner_lines, min_chars), allowMissingColumns=True)
         .repartition(*IDENTITY)
         .sortWithinPartitions(*IDENTITY, "holders", "first")
         .drop("holders", "first")
-        .mapInArrow(partial(_judge, min_chars=min_block_chars), from_arrow_schema(_VERDICTS))
+        .mapInArrow(partial(_judge, min_chars=min_chars), from_arrow_schema(_VERDICTS))
     )
     rows = boxed(docs, *identity()).join(materialize(verdicts), IDENTITY, "left").withColumn("text", F.col("row.text"))
     remaining = F.array_join(F.filter(lines, lambda _, number: F.col("stays")[number]), "\n")
@@ -101,23 +114,59 @@ def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[Match]:
     return sorted(matches)
 
 
-def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    """Each document with the `first` holders of its lines, those lines as `evidence`, and the fewest `holders`."""
-    filled = F.array_distinct(F.filter("lines", lambda _, number: F.col("chars")[number] > 0))
-    postings = outlines.select(*IDENTITY, F.size("lines").alias("n_lines"), F.explode(filled).alias("line"))
+def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
+    """Each document with the `first` holders of its runs, their line ranges as `evidence`, and the fewest `holders`."""
+    postings = outlines.mapInArrow(partial(_post_runs, min_chars=min_chars), from_arrow_schema(_RUNS))
     first = F.min(F.struct(*IDENTITY, "n_lines")).alias("first")
-    counted = postings.groupBy("line").agg(F.count("*").alias("holders"), first)
+    counted = postings.groupBy("run").agg(F.count("*").alias("holders"), first)
     return (
-        postings.join(materialize(counted.where(F.col("holders") > 1)), "line")
+        postings.join(materialize(counted.where(F.col("holders") > 1)), "run")
         .where(F.col("first.place") < F.col("place"))
         .groupBy(*IDENTITY, "n_lines", "first")
-        .agg(F.min("holders").alias("holders"), F.collect_list("line").alias("evidence"))
+        .agg(F.min("holders").alias("holders"), F.collect_list(F.array("start", "end")).alias("evidence"))
     )
 
 
-def _partners(outlines: DataFrame, long_lines: int) -> DataFrame:
+def _post_runs(batches: Batches, min_chars: int) -> Iterator[pa.RecordBatch]:
+    """One row for each of a document's shortest runs, with its line range and its hash."""
+    for batch in small_batches(batches, "lines", _LINES_PER_BATCH):
+        lines, chars = (batch[name].flatten().to_numpy() for name in ("lines", "chars"))
+        offsets = offsets_of(sizes_of(batch["lines"]))
+        starts, ends = _shortest_runs(chars, offsets, min_chars)
+        rows = row_numbers(offsets)[starts]
+        columns = {
+            **{name: batch[name].take(rows) for name in IDENTITY},
+            "n_lines": np.diff(offsets)[rows],
+            "start": starts - offsets[rows],
+            "end": ends - offsets[rows],
+            "run": _run_hashes(lines, starts, ends),
+        }
+        yield pa.record_batch(columns, schema=_RUNS)
+
+
+def _shortest_runs(chars: np.ndarray, offsets: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the shortest runs with `min_chars` characters that begin or finish at each line.
+
+    It takes both kinds to cover a block, since the runs that begin at its last few lines reach beyond it.
+    """
+    numbers, rows, before = np.arange(len(chars)), row_numbers(offsets), offsets_of(chars)
+    ends = np.searchsorted(before, before[:-1] + min_chars)
+    starts = np.searchsorted(before, before[1:] - min_chars, side="right") - 1
+    forward = ends <= offsets[rows + 1]
+    backward = (starts >= offsets[rows]) & (ends[starts] != numbers + 1)
+    return np.append(numbers[forward], starts[backward]), np.append(ends[forward], numbers[backward] + 1)
+
+
+def _run_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each range of lines, plus its length. By prefix sums, a long range costs no more."""
+    powers, inverses = (np.full(len(lines), pow(_HASH_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
+    sums = np.append(np.uint64(0), np.cumsum(lines.view(np.uint64) * powers))
+    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64) + (ends - starts)
+
+
+def _partners(outlines: DataFrame, long_lines: int, min_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """The overlapping pairs with the partner's `lines`: all of them, or of a long partner just the shared runs."""
-    pairs = materialize(_overlapping_pairs(outlines))
+    pairs = materialize(_overlapping_pairs(outlines, min_chars))
     partners = outlines.select(F.struct(*IDENTITY, F.size("lines").alias("n_lines")).alias("first"), "lines")
     is_long = F.col("first.n_lines") > long_lines
     visiting = is_long & (F.col("first.n_lines") > F.col("n_lines"))
@@ -205,26 +254,18 @@ class _Sieve:
 def _surviving_lines(lines: list[int], chars: list[int], partners: Iterable[Mapping], min_chars: int) -> list[bool]:
     stays, own_positions, sieve = [True] * len(lines), _positions(lines), _Sieve(lines, chars)
 
-    def remaining(wanted: Iterable[int]) -> list[int]:
-        return sorted(number for line in wanted for number in own_positions.get(line, ()) if stays[number])
-
-    def delete_aligned(own: list[int], theirs: list[int], their_positions: Mapping[int, list[int]]) -> None:
-        # Lines that the other side lacks cannot align, so they are set aside first.
-        other = sorted(number for line in {lines[number] for number in own} for number in their_positions[line])
-        matches = patience_diff([lines[number] for number in own], [theirs[number] for number in other])
-        for block in _common_blocks([(own[i], other[j]) for i, j in matches]):
-            if sum(chars[number] for number in block) >= max(1, min_chars):
-                stays[block[0] : block[-1] + 1] = [False] * len(block)
-
     for partner in partners:
-        if not remaining(partner["evidence"]):
+        evidence = _covered(partner["evidence"])
+        if not any(stays[number] for number in evidence):
             continue
         theirs = sieve.shared_runs(partner["lines"], _positions(partner["lines"]))
-        their_positions = _positions(theirs)
-        delete_aligned(remaining(their_positions), theirs, their_positions)
-        # One alignment keeps the order, so it passes over blocks that were moved or repeated. Each gets its own.
-        for stretch in _stretches(remaining(their_positions), lines, theirs):
-            delete_aligned(stretch, theirs, their_positions)
+        # Lines that the other side lacks cannot align, so they are set aside first. Deleted lines still count.
+        own = sorted(number for line in set(theirs) for number in own_positions.get(line, ()))
+        matches = [(own[i], j) for i, j in patience_diff([lines[number] for number in own], theirs)]
+        blocks = [block for block in _common_blocks(matches) if sum(chars[number] for number in block) >= min_chars]
+        # One alignment keeps the order, so it passes over blocks that were moved or repeated. The evidence has those.
+        for number in chain(*blocks, evidence):
+            stays[number] = False
     return stays
 
 
@@ -238,16 +279,12 @@ def _common_blocks(matches: list[Match]) -> list[list[int]]:
     return blocks
 
 
-def _stretches(numbers: list[int], lines: list[int], theirs: list[int]) -> list[list[int]]:
-    """Cut line numbers wherever two lines are not neighbours in both documents."""
-    neighbours = set(pairwise(theirs)) if numbers else set()
-    stretches: list[list[int]] = []
-    for number in numbers:
-        if stretches and stretches[-1][-1] == number - 1 and (lines[number - 1], lines[number]) in neighbours:
-            stretches[-1].append(number)
-        else:
-            stretches.append([number])
-    return stretches
+def _covered(line_ranges: Iterable[Sequence[int]]) -> list[int]:
+    """The line numbers in ranges that may overlap, each once."""
+    numbers: list[int] = []
+    for start, end in sorted(line_ranges):
+        numbers += range(max(start, numbers[-1] + 1) if numbers else start, end)
+    return numbers
 
 
 def _positions(lines: Sequence[int], numbers: range | None = None) -> dict[int, list[int]]:

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -17,6 +17,18 @@ def cleaned(docs, **options):
     return remove_aligned_lines(docs, **options).select("doc_id", "text", "n_lines_removed")
 
 
+def by_brute_force(docs):
+    first = {}
+    for doc_id, text in sorted(docs):
+        lines, gone = tuple(text.split("\n")), set()
+        for start, end in combinations(range(len(lines) + 1), 2):
+            block = lines[start:end]
+            chars = sum(len(line.strip()) for line in block)
+            if first.setdefault(block, doc_id) < doc_id and chars >= 20:
+                gone.update(range(start, end))
+        yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in gone), len(gone)
+
+
 @pytest.mark.parametrize("options", [{}, {"long_partner_lines": 0}])
 def test_awkward_rows_lose_exactly_the_lines_of_earlier_documents(documents, options):
     shuffled = [(600 + n, "\n".join(prose(line, 3) for line in prose(n, 9, vocabulary=12).split())) for n in range(30)]
@@ -42,6 +54,21 @@ def test_blocks_go_whole_and_short_coincidences_stay(documents):
     )
 
 
+def test_a_block_goes_although_its_lines_first_occurred_apart(documents):
+    menu = "Home\nAbout us\nContact\nPrivacy policy"
+    untouched = [(1, "Home\nContact"), (2, "About us\nPrivacy policy"), (3, menu), (5, A)]
+    docs = [*untouched, (4, menu), (6, f"{A}\nok"), (7, f"{B}\n{A}\nok\n{C}")]
+    expected = [*((*doc, 0) for doc in untouched), (4, "", 4), (6, "ok", 1), (7, f"{B}\n{C}", 2)]
+    assert_same_rows(cleaned(documents(docs)), expected)
+
+
+@pytest.mark.parametrize("options", [{}, {"long_partner_lines": 0}])
+def test_blocks_of_short_lines_go_as_by_brute_force(documents, options):
+    chance, pool = random.Random(0), ["", "", " ", "ok", "Home", "Contact", "About us", "Privacy policy", A]
+    docs = [(number // 2, "\n".join(chance.choices(pool, k=chance.randint(12, 30)))) for number in range(200)]
+    assert_same_rows(cleaned(documents(docs), **options), list(by_brute_force(docs)))
+
+
 def test_a_line_in_every_document_and_a_document_of_many_lines(documents):
     many = [f"line number {number} of a long listing" for number in range(20_000)]
     docs = [(number, f"{A}\nown {number}") for number in range(300)]
@@ -59,7 +86,9 @@ def test_a_long_partner_is_not_copied_to_the_documents_that_share_a_block_with_i
     rows = [(number, 0, lines, [0 if line == blank else 30 for line in lines]) for number, lines in enumerate(docs)]
     outlines = small_table(spark, "place bigint, variant bigint, lines array<bigint>, chars array<int>", rows)
     shipped = _partners(outlines, long_lines=256).select("place", "lines")
-    assert_same_rows(shipped, [(number, [title, blank, notice, None]) for number in range(1, 200)])
+    excerpts = [(number, [title, blank, notice, None]) for number in range(1, 200)]
+    # The listing has no blank line after the notice, so document 1 is the first to hold that run.
+    assert_same_rows(shipped, excerpts + [(number, docs[1]) for number in range(2, 200)])
 
 
 def test_visiting_a_partner_gives_the_same_texts_as_copying_it(documents):
