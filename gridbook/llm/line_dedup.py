@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridbook.llm.arrays import Batches, offsets_of, row_numbers, sizes_of, small_batches
+from gridbook.llm.arrays import Batches, offsets_of, ranges, row_numbers, sizes_of, small_batches
 from gridbook.llm.corpus import IDENTITY, boxed, identity, shuffle_partitions, unboxed, whole_text
 from gridbook.sources.scratch import materialize
 
@@ -25,7 +25,16 @@ MIN_BLOCK_CHARS = 20
 
 _DOCUMENT = dict.fromkeys(IDENTITY, pa.int64())
 _VERDICTS = pa.schema({**_DOCUMENT, "stays": pa.list_(pa.bool_())})
-_RUNS = pa.schema({**_DOCUMENT, "n_lines": pa.int32(), "start": pa.int32(), "end": pa.int32(), "run": pa.int64()})
+_RUNS = pa.schema(
+    {
+        **_DOCUMENT,
+        "n_lines": pa.int32(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "run": pa.int64(),
+        "may_go": pa.bool_(),
+    }
+)
 _PARTNERS = pa.schema(
     {
         **_DOCUMENT,
@@ -47,12 +56,14 @@ def remove_aligned_lines(
     """Delete from each `text` the blocks of lines that align with an earlier document, and add `n_lines_removed`.
 
     A line goes if it lies in a block of consecutive lines that any earlier document holds too and that has
-    `min_block_chars` characters, not counting white space around its lines.
+    `min_block_chars` characters, not counting white space around its lines. A shorter block goes only if it is the
+    whole document and not all blank.
 
     Each shortest run of lines with that many characters pairs a document with the first that holds it, so a run in a
     million documents makes a million pairs and not their square. Such runs cover every block, so none is missed. A
     document meets its partners rarest shared run first, since a rare run marks a real overlap. Common runs are not left
-    out: their partners come last, and only if some of the run is still there.
+    out: their partners come last, and only if some of the run is still there. A document too short for such a run is
+    paired with the first that holds all its lines in a row.
 
     Lines end at line feeds and are compared by a 64-bit hash, on the input. Earlier means a lower `doc_id`, so rows
     with the same id leave each other alone. Blank lines go only as part of a block. Null and empty texts stay as they
@@ -116,30 +127,37 @@ def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[Match]:
 
 def _overlapping_pairs(outlines: DataFrame, min_chars: int) -> DataFrame:
     """Each document with the `first` holders of its runs, their line ranges as `evidence`, and the fewest `holders`."""
-    postings = outlines.mapInArrow(partial(_post_runs, min_chars=min_chars), from_arrow_schema(_RUNS))
+    short = outlines.where(F.aggregate("chars", F.lit(0), lambda total, more: total + more).between(1, min_chars - 1))
+    short_sizes = np.array(sorted(size for (size,) in short.select(F.size("chars")).distinct().collect()), np.int64)
+    post = partial(_post_runs, min_chars=min_chars, short_sizes=short_sizes)
+    postings = outlines.mapInArrow(post, from_arrow_schema(_RUNS))
     first = F.min(F.struct(*IDENTITY, "n_lines")).alias("first")
     counted = postings.groupBy("run").agg(F.count("*").alias("holders"), first)
     return (
-        postings.join(materialize(counted.where(F.col("holders") > 1)), "run")
+        postings.where("may_go")
+        .join(materialize(counted.where(F.col("holders") > 1)), "run")
         .where(F.col("first.place") < F.col("place"))
         .groupBy(*IDENTITY, "n_lines", "first")
         .agg(F.min("holders").alias("holders"), F.collect_list(F.array("start", "end")).alias("evidence"))
     )
 
 
-def _post_runs(batches: Batches, min_chars: int) -> Iterator[pa.RecordBatch]:
-    """One row for each of a document's shortest runs, with its line range and its hash."""
+def _post_runs(batches: Batches, min_chars: int, short_sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The line range and hash of each of a document's shortest runs, and of each that could be a short document."""
     for batch in small_batches(batches, "lines", _LINES_PER_BATCH):
         lines, chars = (batch[name].flatten().to_numpy() for name in ("lines", "chars"))
         offsets = offsets_of(sizes_of(batch["lines"]))
-        starts, ends = _shortest_runs(chars, offsets, min_chars)
-        rows = row_numbers(offsets)[starts]
+        runs = _shortest_runs(chars, offsets, min_chars), _lesser_runs(chars, offsets, min_chars, short_sizes)
+        starts, ends = map(np.concatenate, zip(*runs))
+        rows, before = row_numbers(offsets)[starts], offsets_of(chars)
+        n_lines = np.diff(offsets)[rows]
         columns = {
             **{name: batch[name].take(rows) for name in IDENTITY},
-            "n_lines": np.diff(offsets)[rows],
+            "n_lines": n_lines,
             "start": starts - offsets[rows],
             "end": ends - offsets[rows],
             "run": _run_hashes(lines, starts, ends),
+            "may_go": (before[ends] - before[starts] >= min_chars) | (ends - starts == n_lines),
         }
         yield pa.record_batch(columns, schema=_RUNS)
 
@@ -157,6 +175,19 @@ def _shortest_runs(chars: np.ndarray, offsets: np.ndarray, min_chars: int) -> tu
     return np.append(numbers[forward], starts[backward]), np.append(ends[forward], numbers[backward] + 1)
 
 
+def _lesser_runs(
+    chars: np.ndarray, offsets: np.ndarray, min_chars: int, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of any of the ascending `sizes` that are under `min_chars` but not all blank."""
+    numbers, rows, before = np.arange(len(chars)), row_numbers(offsets), offsets_of(chars)
+    first_ends = np.searchsorted(before, before[:-1] + 1)
+    last_ends = np.minimum(np.searchsorted(before, before[:-1] + min_chars) - 1, offsets[rows + 1])
+    smallest = np.searchsorted(sizes, first_ends - numbers)
+    fitting = np.maximum(np.searchsorted(sizes, last_ends - numbers, side="right") - smallest, 0)
+    starts = np.repeat(numbers, fitting)
+    return starts, starts + sizes[ranges(smallest, fitting)]
+
+
 def _run_hashes(lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each range of lines, plus its length. By prefix sums, a long range costs no more."""
     powers, inverses = (np.full(len(lines), pow(_HASH_BASE, sign, 2**64), np.uint64).cumprod() for sign in (1, -1))
@@ -263,7 +294,7 @@ def _surviving_lines(lines: list[int], chars: list[int], partners: Iterable[Mapp
         own = sorted(number for line in set(theirs) for number in own_positions.get(line, ()))
         matches = [(own[i], j) for i, j in patience_diff([lines[number] for number in own], theirs)]
         blocks = [block for block in _common_blocks(matches) if sum(chars[number] for number in block) >= min_chars]
-        # One alignment keeps the order, so it passes over blocks that were moved or repeated. The evidence has those.
+        # The evidence adds what one alignment passes over: blocks that were moved or repeated, and a short document.
         for number in chain(*blocks, evidence):
             stays[number] = False
     return stays

@@ -24,7 +24,7 @@ def by_brute_force(docs):
         for start, end in combinations(range(len(lines) + 1), 2):
             block = lines[start:end]
             chars = sum(len(line.strip()) for line in block)
-            if first.setdefault(block, doc_id) < doc_id and chars >= 20:
+            if first.setdefault(block, doc_id) < doc_id and (chars >= 20 or (chars and block == lines)):
                 gone.update(range(start, end))
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in gone), len(gone)
 
@@ -69,6 +69,19 @@ def test_blocks_of_short_lines_go_as_by_brute_force(documents, options):
     assert_same_rows(cleaned(documents(docs), **options), list(by_brute_force(docs)))
 
 
+def test_a_short_document_goes_if_an_earlier_one_holds_all_of_it(documents):
+    untouched = [(1, "Hi."), (2, "no\nor\nyes"), (3, f"{A}\nyes\nno\n\n{B}"), (4, "Hi.\nown"), (5, " \n"), (6, " \n")]
+    copies = [(7, "Hi."), (8, "yes\nno\n"), (9, "or")]
+    expected = [*((*doc, 0) for doc in untouched), (7, "", 1), (8, "", 3), (9, "", 1)]
+    assert_same_rows(cleaned(documents(untouched + copies)), expected)
+
+
+def test_short_documents_go_as_by_brute_force(documents):
+    chance, pool = random.Random(1), ["", "", "a", "ok", "Home", "Contact", "Privacy policy"]
+    docs = [(number // 2, "\n".join(chance.choices(pool, k=chance.randint(1, 9)))) for number in range(400)]
+    assert_same_rows(cleaned(documents(docs), long_partner_lines=5), list(by_brute_force(docs)))
+
+
 def test_a_line_in_every_document_and_a_document_of_many_lines(documents):
     many = [f"line number {number} of a long listing" for number in range(20_000)]
     docs = [(number, f"{A}\nown {number}") for number in range(300)]
