@@ -2,7 +2,7 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data folder> <new output folder>
 
-The last stage's table says where every piece lies. As a script, this also writes the token ids, as table `sequences`.
+The last stage's table holds every piece's token ids and place. As a script, this also joins them into `sequences`.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return queries.packing_layout(docs)
+    """Tokenize the documents and give every piece, with its token ids, its place in a training sequence."""
+    return queries.packed_tokens(docs)
 
 
 STAGES = [
@@ -76,8 +76,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 def write_sequences(spark: SparkSession, output_dir: str) -> None:
     """Add the table `sequences` to the output of `run`: the padded token ids, laid out as the last stage says."""
     with scratch_scope(spark):
-        mixed = spark.read.parquet(f"{output_dir}/source_mixing")
-        queries.training_sequences(mixed).write.parquet(f"{output_dir}/sequences")
+        packed = spark.read.parquet(f"{output_dir}/packing")
+        queries.training_sequences(packed).write.parquet(f"{output_dir}/sequences")
 
 
 if __name__ == "__main__":

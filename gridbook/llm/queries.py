@@ -52,9 +52,14 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 
-def training_sequences(docs: DataFrame) -> DataFrame:
-    """The sequences that `packing_layout` describes, one row each, with their padded token ids."""
-    return packing.assemble_sequences(packing.pack(training_pieces(docs), SEQUENCE_TOKENS), SEQUENCE_TOKENS, PADDING)
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The rows of `packing_layout`, each with its token `ids` beside their checksum."""
+    return packing.pack(training_pieces(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def training_sequences(packed: DataFrame) -> DataFrame:
+    """From `packed_tokens`, the sequences, one row each, with their padded token ids."""
+    return packing.assemble_sequences(packed, SEQUENCE_TOKENS, PADDING)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import accumulate, cycle
 
 import corpus_pipeline
+from gridbook.llm import queries
 from tests.building import read_rows
 from tests.comparing import as_rows, assert_same_rows
 from tests.llm.corpora import awkward_corpus, reworded
@@ -54,5 +55,19 @@ def test_every_stage_takes_awkward_rows_and_keeps_extra_columns(spark, documents
     assert corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0").count() == docs.count() > 0
 
 
+def test_the_packed_table_holds_the_ids_and_is_all_that_the_sequences_need(spark, documents, tmp_path):
+    docs = documents(awkward_corpus())
+    corpus_pipeline.pack_sequences(spark, docs, "").write.parquet(str(tmp_path / "packing"))
+    packed, pieces = spark.read.parquet(str(tmp_path / "packing")), queries.training_pieces(docs)
+    assert_same_rows(packed.select(pieces.columns), pieces)
+
+    corpus_pipeline.write_sequences(spark, str(tmp_path))
+    joined = {}
+    for piece in packed.orderBy("offset").collect():
+        joined[piece["sequence_id"]] = joined.get(piece["sequence_id"], b"") + piece["ids"]
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).select("sequence_id", "ids")
+    assert_same_rows(sequences, [(number, ids.ljust(4 * 4096, b"\0")) for number, ids in joined.items()])
+
+
 def test_no_documents(spark, corpus_dir):
     assert corpus_pipeline.run(spark, corpus_dir([])).count() == 0
