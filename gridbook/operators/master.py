@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.functions.parsing import any_double
 from gridbook.functions.racing import full_name, season_key
-from gridbook.sources.sizing import is_small
+from gridbook.operators.lookups import look_up
+from gridbook.sources.sizing import is_large, is_small
 
 UNKNOWN_DRIVER = "Unknown Driver"
 UNKNOWN_TEAM = "Unknown Team"
@@ -26,13 +27,16 @@ MASTER_COLUMNS = (*schemas.RESULTS.names, "series_id", "year", "round", "race_na
 def with_calendar(results: DataFrame, races: DataFrame, by_season: bool = False) -> DataFrame:
     """The results whose race is known, with that race's columns. Its name becomes `race_name`.
 
-    Ask for `by_season` if an aggregate per season follows. A calendar too large to broadcast is then joined by season,
-    and the round, one of at most 100, is only checked. Hashing the whole race_id would scatter a driver's season over
-    the cluster, and the aggregate would find nothing to combine before its shuffle.
+    Large results stream past a hash table of their partition's races, so that they are neither sorted nor spilled.
+
+    Ask for `by_season` if an aggregate per season follows. Large tables are then joined by season, and the round, one
+    of at most 100, is only checked. Hashing the whole race_id would scatter a driver's season over the cluster, and the
+    aggregate would find nothing to combine before its shuffle.
     """
-    calendar = races.withColumnRenamed("name", "race_name")
-    ids_are_text = calendar.schema["race_id"].dataType == schemas.TEXT
-    if not by_season or ids_are_text or is_small(calendar):
+    calendar, large = races.withColumnRenamed("name", "race_name"), is_large(results)
+    if large:
+        calendar = calendar.hint("shuffle_hash")
+    if not by_season or _ids_are_text(races) or (not large and is_small(races)):
         return results.join(calendar, "race_id")
     listed = calendar.withColumn("listed_season", season_key()).withColumnRenamed("race_id", "listed_race")
     # Written as a difference, the second test is not taken for a part of the join key.
@@ -42,13 +46,26 @@ def with_calendar(results: DataFrame, races: DataFrame, by_season: bool = False)
 
 def race_entries(results: DataFrame, races: DataFrame, by_season: bool = False) -> DataFrame:
     """`with_calendar`, with missing points counted as 0. Figures that came as text are typed, or else null."""
-    untyped = [name for name in ("grid", "position_order") if results.schema[name].dataType != schemas.INT]
+    return _typed(with_calendar(results, races, by_season))
+
+
+def race_block(rows: DataFrame) -> Column:
+    """A value that at most 100 races share, as a rule a season's. It decides where rows go, never what comes out."""
+    return F.col("race_id") if _ids_are_text(rows) else season_key()
+
+
+def _ids_are_text(rows: DataFrame) -> bool:
+    return rows.schema["race_id"].dataType == schemas.TEXT
+
+
+def _typed(entries: DataFrame) -> DataFrame:
+    untyped = [name for name in ("grid", "position_order") if entries.schema[name].dataType != schemas.INT]
     typed = {
         "points": F.zeroifnull(any_double(F.col("points"))),
         "date": F.col("date").try_cast("date"),
         **{name: any_double(F.col(name)).try_cast("int") for name in untyped},
     }
-    return with_calendar(results, races, by_season).withColumns(typed)
+    return entries.withColumns({name: value for name, value in typed.items() if name in entries.columns})
 
 
 def master_results(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -66,7 +83,9 @@ class _Names:
     table: DataFrame
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        named = rows.join(self.table, self.key, "left")
+        return self.fill(rows.join(self.table, self.key, "left"))
+
+    def fill(self, named: DataFrame) -> DataFrame:
         return named.withColumn(self.column, F.coalesce(self.column, F.lit(self.unknown)))
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
@@ -81,11 +100,13 @@ class Entries:
 
     `Entries(master)` wraps a table that already has the `driver` and `team` columns. `Entries.from_tables` holds the
     names back instead: an analysis then joins only the names that it needs, and only after summing by id, so that the
-    fact rows are shuffled once rather than three times.
+    fact rows are shuffled once rather than three times. Until entries are narrowed or extended, they also remember
+    their `sources`, the results and races, so that `select` can fetch calendar and names in one shuffle.
     """
 
     rows: DataFrame
     pending: tuple[_Names, ...] = ()
+    sources: tuple[DataFrame, DataFrame] | None = None
 
     @classmethod
     def from_tables(
@@ -102,7 +123,7 @@ class Entries:
         if constructors is not None:
             teams = constructors.select("constructor_id", F.col("name").alias("team"))
             pending.append(_Names("team", "constructor_id", UNKNOWN_TEAM, teams))
-        return cls(race_entries(results, races, by_season), tuple(pending))
+        return cls(race_entries(results, races, by_season), tuple(pending), (results, races))
 
     def only(self, **selection: object) -> Entries:
         """The entries whose columns have the given values. A value of `None` selects all."""
@@ -110,15 +131,26 @@ class Entries:
         rows, lookups = self.rows, {names.column: names for names in self.pending}
         for column, value in chosen.items():
             rows = lookups.pop(column).keep(rows, value) if column in lookups else rows.where(F.col(column) == value)
-        return replace(self, rows=rows, pending=tuple(lookups.values()))
+        return replace(self, rows=rows, pending=tuple(lookups.values()), sources=None if chosen else self.sources)
 
     def with_columns(self, **columns: Column) -> Entries:
         """The entries with more columns to select or group by."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return replace(self, rows=self.rows.withColumns(columns), sources=None)
 
     def select(self, *columns: str) -> DataFrame:
         """The given columns of every entry."""
-        return self._named(self.rows, columns).select(*columns)
+        wanted = [names for names in self.pending if names.column in columns]
+        if not (wanted and self.sources and is_large(self.sources[0])) or _ids_are_text(self.sources[0]):
+            return self._named(self.rows, columns).select(*columns)
+        results, races = self.sources
+        calendar = races.withColumnRenamed("name", "race_name")
+        details = [name for name in calendar.columns if name in columns or name == "race_id"]
+        tables = {"race_id": calendar.select(*details, F.lit(True).alias("_listed"))}
+        tables |= {names.key: names.table for names in wanted}
+        rows = _typed(look_up(results.withColumn("_block", race_block(results)), ["_block"], tables).where("_listed"))
+        for names in wanted:
+            rows = names.fill(rows)
+        return rows.select(*columns)
 
     def totals(
         self,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridbook.sources.scratch import materialize
-from gridbook.sources.storage import reads_at_most
+from gridbook.sources.storage import input_bytes, reads_at_most
 
 MAX_GROUP_ROWS = "spark.gridbook.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -13,6 +16,12 @@ _DEFAULT_MAX_GROUP_ROWS = 500_000
 # Roughly what a row of the raw tables takes in Parquet.
 _BYTES_PER_ROW = 16
 
+# However small the groups are to be, a task is not worth starting for less input than this.
+_MIN_TASK_BYTES = 1024 * 1024
+
+# A file is tiny if it holds less than this share of a task's worth of rows.
+_MIN_FILE_SHARE = 0.05
+
 # By default Spark cuts files into splits of at least 4 MB.
 _HALF_A_SPLIT = 2 * 1024 * 1024
 
@@ -27,6 +36,26 @@ def is_small(rows: DataFrame) -> bool:
     return reads_at_most(rows, max_group_rows(rows.sparkSession) * _BYTES_PER_ROW)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` are known to come from more than one task's worth of files."""
+    return not rows.isStreaming and input_bytes(rows) > max_group_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or more if each would get over twice the rows of the largest group allowed."""
+    spark = rows.sparkSession
+    per_task = max(2 * max_group_rows(spark) * _BYTES_PER_ROW, _MIN_TASK_BYTES)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(input_bytes(rows) / per_task))
+
+
+def dealt(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle a large input by `keys`, none of them hot, into tasks whose size does not grow with the input.
+
+    Aggregates and windows by these keys and any further ones then need no shuffle of their own.
+    """
+    return rows.repartition(tasks_for(rows), *keys) if is_large(rows) else rows
+
+
 def reused(rows: DataFrame) -> DataFrame:
     """Rows that a plan reads more than once: stored if they come from a large input, else simply computed again."""
     return rows if is_small(rows) else materialize(rows)

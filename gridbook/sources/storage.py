@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -81,8 +83,17 @@ def require_replaceable(path: str, rows: DataFrame) -> None:
 
 def reads_at_most(rows: DataFrame, max_bytes: int, max_files: int = 64) -> bool:
     """Whether `rows` comes from a few files of at most `max_bytes` together. Runs no Spark job."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= max_files:
-        return False
+    files = rows.inputFiles()
+    return 0 < len(files) <= max_files and _size(rows.sparkSession, files) <= max_bytes
+
+
+def input_bytes(rows: DataFrame, max_files: int = 64) -> float:
+    """The size of the files behind `rows`, estimated from `max_files` of them if there are more. Runs no Spark job."""
+    files = sorted(rows.inputFiles())
+    measured = files[:: len(files) // max_files + 1]
+    return _size(rows.sparkSession, measured) * len(files) / max(len(measured), 1)
+
+
+def _size(spark: SparkSession, files: list[str]) -> int:
     opened = (resolve(spark, spark._jvm.java.net.URI(file)) for file in files)
-    return sum(file_system.getFileStatus(location).getLen() for file_system, location in opened) <= max_bytes
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in opened)

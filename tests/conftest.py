@@ -9,7 +9,7 @@ import pytest
 from gridbook.session import build_session
 from gridbook.sources.sizing import MAX_GROUP_ROWS
 from gridbook.sources.tables import read_table
-from tests.building import write_tables
+from tests.building import message, race, result, write_tables
 from tests.championship import small_championship
 from tests.rough_data import rough_tables
 
@@ -61,6 +61,22 @@ def rough_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("rough data"), **rough_tables())
 
 
+@pytest.fixture(scope="session")
+def league_dir(tmp_path_factory) -> str:
+    """Twelve made-up seasons of four races and eight cars, without any hot key."""
+    races = [series * 10**6 + year * 100 + n for series in (1, 2, 3) for year in range(2021, 2025) for n in range(1, 5)]
+    seats = [(key, place, key // 10**6 * 4 + (place * 3 + key) % 8) for key in races for place in range(1, 9)]
+    results = [result(key, place, f"d{n}", f"t{n // 2}", points=8.0 - place, grid=n % 8) for key, place, n in seats]
+    return write_tables(
+        tmp_path_factory.mktemp("league"),
+        results=results,
+        races=[race(key) for key in races],
+        drivers=[{"driver_id": f"d{n}", "forename": "Driver", "surname": str(n)} for n in range(20)],
+        constructors=[{"constructor_id": f"t{n}", "name": f"Team {n}"} for n in range(10)],
+        result_feed=[message(1, {**results[-1], "points": 99.0})],
+    )
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     """Make a DataFrame with one of the declared schemas from dicts."""
