@@ -5,13 +5,15 @@ from __future__ import annotations
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridbook.models import race_tiles
 from gridbook.models.fixed_point import fixed_point
-from gridbook.operators.relational import filled
+from gridbook.operators.relational import filled, groups_over
 from gridbook.operators.sequences import Sequences, in_order
-from gridbook.sources.scratch import materialize
+from gridbook.sources.scratch import kept_by, materialize
+from gridbook.sources.sizing import is_large, max_group_rows, tasks_for
 
 
 def driver_dominance_scores(results: DataFrame, damping: float = 0.85, precision: float = 0.001) -> DataFrame:
@@ -20,13 +22,46 @@ def driver_dominance_scores(results: DataFrame, damping: float = 0.85, precision
     A driver hands their score to those who beat them, in equal parts per defeat. Scores average 1. No pair of drivers
     is ever formed: what a driver collects in a race is a running sum over the field from the back.
     """
-    finishes = (
-        results.where(filled("driver_id", "position_order"))
-        .groupBy("race_id", F.col("driver_id").alias("id"))
-        .agg(F.min("position_order").alias("position"))
-    )
+    placed = results.where(filled("driver_id", "position_order"))
+    tiled = is_large(placed) and groups_over(placed, ["race_id"], max_group_rows(placed.sparkSession)).isEmpty()
+    # Unbeaten drivers share their score out evenly, which only rescales the solution, so it is left to the final
+    # scaling. A step that moves no value by more than t proves every value right to a factor of 1 + t, and the scaling
+    # can at most double that.
+    scores = (_solve_in_tiles if tiled else _solve_by_race)(placed, damping, precision / (2 + precision))
+    (mean,) = scores.agg(F.avg("value")).first()
+    return scores.select("id", "losses", F.col("value") / F.lit(mean)).toDF("driver_id", "losses", "score")
+
+
+def _finishes(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("race_id", F.col("driver_id").alias("id")).agg(F.min("position_order").alias("position"))
+
+
+def _stake() -> Column:
+    return F.zeroifnull(F.try_divide("value", "losses")).alias("stake")
+
+
+def _solve_in_tiles(placed: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """For many races that each fit a task. The finishes stay in their tiles, and only stakes and sums move."""
+    tasks = tasks_for(placed)
+    packed = materialize(race_tiles.pack(_finishes(placed.repartitionByRange(tasks, "race_id"))))
+    seats = materialize(race_tiles.seats(packed))
+    partitions = tasks_for(seats)
+    with ExitStack() as cached:
+        tiles, seats = kept_by(cached, packed.drop("losses"), "tile", tasks), kept_by(cached, seats, "id", partitions)
+
+        def step(scores: DataFrame) -> DataFrame:
+            stakes = seats.join(scores.select("id", _stake()).hint("merge"), "id").select("tile", "slot", "stake")
+            by_id = race_tiles.collect_stakes(tiles, stakes).repartition(partitions, "id")
+            return by_id.groupBy("id").agg(1 + damping * F.sum("collected"))
+
+        start = seats.groupBy("id").agg(F.sum("losses").alias("losses"), F.lit(1 / (1 - damping)).alias("value"))
+        return fixed_point(start, step, tolerance, partitions=partitions)
+
+
+def _solve_by_race(placed: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """For races of any size. Each pass sorts the finishes by race."""
     fields = (
-        in_order(finishes, ["race_id"], [F.desc("position"), "id"])
+        in_order(_finishes(placed), ["race_id"], [F.desc("position"), "id"])
         .nearby(1, lambda race: {"tied": F.col("position").eqNullSafe(F.lag("position").over(race))})
         .numbered("line")
         .total(cars=F.lit(1))
@@ -36,30 +71,14 @@ def driver_dominance_scores(results: DataFrame, damping: float = 0.85, precision
     ahead = fields.rows.groupBy("race_id", "position").agg(F.min(F.col("cars") - F.col("line")).alias("ahead"))
     losses = fields.rows.join(ahead, ["race_id", "position"]).groupBy("id").agg(F.sum("ahead").alias("losses"))
 
-    stake = F.zeroifnull(F.try_divide("value", "losses")).alias("stake")
     staked_behind_tie = F.when(~F.col("tied"), F.col("staked") - F.col("stake"))
     next_value = 1 + damping * F.sum("collected")
 
     def step(by_id: Sequences, scores: DataFrame) -> DataFrame:
-        staked = by_id.transform(lambda rows: rows.join(scores.select("id", stake), "id")).running_sum(staked="stake")
+        staked = by_id.transform(lambda rows: rows.join(scores.select("id", _stake()), "id")).running_sum(staked="stake")
         return staked.carry_forward(collected=staked_behind_tie).rows.groupBy("id").agg(next_value)
 
-    # Unbeaten drivers share their score out evenly, which only rescales the solution, so it is left to the final
-    # scaling. A step that moves no value by more than t proves every value right to a factor of 1 + t, and the scaling
-    # can at most double that.
     start = losses.withColumn("value", F.lit(1 / (1 - damping)))
     with ExitStack() as cached:
-        by_id = fields.transform(partial(_kept_by_driver, cached))
-        scores = fixed_point(start, partial(step, by_id), tolerance=precision / (2 + precision))
-    (mean,) = scores.agg(F.avg("value")).first()
-    return scores.select("id", "losses", F.col("value") / F.lit(mean)).toDF("driver_id", "losses", "score")
-
-
-def _kept_by_driver(until: ExitStack, finishes: DataFrame) -> DataFrame:
-    """Cached in the layout of the join, so that only the scores move. Lost parts are rebuilt from the stored table."""
-    partitions = int(finishes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = finishes.repartition(partitions, "id").sortWithinPartitions("id").persist()
-    until.callback(kept.unpersist)
-    # The planner trusts a cache's layout only once it is filled.
-    kept.count()
-    return kept
+        by_id = fields.transform(lambda rows: kept_by(cached, rows, "id", tasks_for(rows)))
+        return fixed_point(start, partial(step, by_id), tolerance)

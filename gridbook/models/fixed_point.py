@@ -8,12 +8,15 @@ of those residuals leave the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridbook.sources.scratch import Succession
+from gridbook.sources.scratch import Succession, kept_by, materialize
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class NotSettledError(RuntimeError):
@@ -21,15 +24,53 @@ class NotSettledError(RuntimeError):
 
 
 def fixed_point(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float, memory: int = 8, max_steps: int = 300
+    start: DataFrame,
+    step: Step,
+    tolerance: float,
+    memory: int = 8,
+    max_steps: int = 300,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Iterate from `start` until `step` moves no value by more than `tolerance`, and return that last step.
 
     `start` has the columns `id` and `value`, and any others that should travel along. `step` maps such a table to the
     `id` and next `value` of each of its rows.
+
+    For a long vector, give `partitions`. Each step is then stored once and cached by `id` in that many partitions,
+    instead of being shuffled and written again with each of the next `memory` steps.
     """
-    nothing, states = F.array().cast("array<double>"), Succession()
-    state = states.materialize(start).withColumns({"steps": nothing, "residuals": nothing})
+    if partitions is None:
+        store = Succession().materialize
+        return _iterate(store(start), step, store, tolerance, memory, max_steps)
+    with ExitStack() as cached:
+        steps = _CachedSteps(cached, materialize(start), memory, partitions)
+        return materialize(_iterate(steps.start, step, steps.store, tolerance, memory, max_steps))
+
+
+class _CachedSteps:
+    """The last steps as a table each, all in one layout, so that joining them moves nothing."""
+
+    def __init__(self, until: ExitStack, start: DataFrame, memory: int, partitions: int):
+        self._until, self._memory, self._partitions = until, memory, partitions
+        self._files, self._tables = Succession(memory), []
+        self.start = kept_by(until, start, "id", partitions)
+
+    def store(self, history: DataFrame) -> DataFrame:
+        """Store the newest of the `steps` and `residuals`, and return the history as read from the stored tables."""
+        newest = history.select("id", F.col("steps")[0].alias("step"), F.col("residuals")[0].alias("residual"))
+        self._tables.insert(0, kept_by(self._until, self._files.materialize(newest), "id", self._partitions))
+        if len(self._tables) > self._memory:
+            self._tables.pop().unpersist()
+        rows, ages = self.start, range(len(self._tables))
+        for age, table in enumerate(self._tables):
+            rows = rows.join(table.toDF("id", f"steps_{age}", f"residuals_{age}").hint("merge"), "id")
+        arrays = (F.array(*(f"{name}_{age}" for age in ages)).alias(name) for name in ("steps", "residuals"))
+        return rows.select(*self.start.columns, *arrays).drop("value")
+
+
+def _iterate(start: DataFrame, step: Step, store: Step, tolerance: float, memory: int, max_steps: int) -> DataFrame:
+    nothing = F.array().cast("array<double>")
+    state = start.withColumns({"steps": nothing, "residuals": nothing})
     if state.isEmpty():
         return state.select(start.columns)
 
@@ -47,7 +88,7 @@ def fixed_point(
         observation = Observation()
         stepped = step(state.select(start.columns)).toDF("id", "stepped").join(state, "id")
         observed = stepped.withColumns(remembered).drop("stepped", "value").observe(observation, *figures)
-        history = states.materialize(observed)
+        history = store(observed)
         measured = observation.get
         if measured["largest"] <= tolerance:
             return history.withColumn("value", F.col("steps")[0]).select(start.columns)

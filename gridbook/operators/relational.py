@@ -65,6 +65,11 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def groups_over(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys that more than `limit` rows share."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).select(*keys)
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: `table_name` and `row_count`."""
     return union_all(

@@ -10,7 +10,7 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -60,40 +60,38 @@ def materialize_apart(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 
 class Succession:
-    """The states of an iteration. Storing the next one frees the last, which must no longer be needed."""
+    """The states of an iteration. Storing the next one frees all but the `kept` newest."""
 
-    def __init__(self) -> None:
-        self._last_path: str | None = None
+    def __init__(self, kept: int = 1) -> None:
+        self._kept = kept
+        self._paths: list[str] = []
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store the next state, which may be computed from the last."""
         path = scratch_path(rows.sparkSession, "state")
         stored = _store(rows, path)
-        if self._last_path:
-            storage.remove(rows.sparkSession, self._last_path)
-        self._last_path = path
+        self._paths.append(path)
+        if len(self._paths) > self._kept:
+            storage.remove(rows.sparkSession, self._paths.pop(0))
         return stored
 
 
+def kept_by(until: ExitStack, stored: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Cached in the layout of a join, so that only the other side moves. Lost parts are rebuilt from `stored`."""
+    kept = stored.repartition(partitions, key).sortWithinPartitions(key).persist()
+    until.callback(kept.unpersist)
+    # The planner trusts a cache's layout only once it is filled.
+    kept.count()
+    return kept
+
+
 def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    with _dropping_shuffles(rows.sparkSession):
+    # Have Spark free the query's shuffle files when it ends, rather than at some later garbage collection.
+    with storage.setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, rather than at some later garbage collection."""
-    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, "false")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:

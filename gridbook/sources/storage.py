@@ -67,6 +67,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a write."""
+    before = spark.conf.get(key)
+    if before == value:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def require_replaceable(path: str, rows: DataFrame) -> None:
     """Raise `ValueError` if writing `rows` over `path` would destroy their own input or anything but an older table."""
     spark = rows.sparkSession

@@ -64,7 +64,9 @@ def test_elo_of_a_field_far_too_large_to_pair_off(table):
     assert_same_rows(ratings.agg(F.avg("rating"), F.max("rating")), [(1500.0, float(best))])
 
 
-@pytest.mark.parametrize(("data", "group_rows"), [("sample_dir", 500_000), ("rough_dir", 500_000), ("rough_dir", 5)])
+@pytest.mark.parametrize(
+    ("data", "group_rows"), [("sample_dir", 500_000), ("rough_dir", 500_000), ("rough_dir", 5), ("league_dir", 100)]
+)
 def test_dominance_solves_its_linear_system(spark, request, setting, data, group_rows):
     setting(MAX_GROUP_ROWS, group_rows)
     data_dir = request.getfixturevalue(data)

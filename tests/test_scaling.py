@@ -103,3 +103,15 @@ def test_a_look_up_is_a_left_join_also_with_null_and_repeated_keys(table, max_ke
     names = table("drivers", [{"driver_id": key, "surname": name} for key, name in listed]).drop("number")
     expected = rows.join(names, "driver_id", "left")
     assert_same_rows(look_up(rows, ["grid"], {"driver_id": names}, max_keys).select(expected.columns), expected)
+
+
+def test_a_dominance_pass_shuffles_no_finish(spark, league_dir, monkeypatch):
+    moved = []
+
+    def one_pass(start, step, tolerance, **options):
+        moved.extend(len(shuffles_of(step(start), column)) for column in ("race_id", "slots"))
+        return materialize(start)
+
+    monkeypatch.setattr(dominance, "fixed_point", one_pass)
+    QUERIES["driver_dominance_scores"](spark, league_dir)
+    assert moved == [0, 0]
