@@ -115,3 +115,7 @@ def test_a_dominance_pass_shuffles_no_finish(spark, league_dir, monkeypatch):
     monkeypatch.setattr(dominance, "fixed_point", one_pass)
     QUERIES["driver_dominance_scores"](spark, league_dir)
     assert moved == [0, 0]
+
+
+def test_grid_against_finish_shuffles_the_results_once(checked):
+    assert len(shuffles_of(checked("grid_vs_finish"), "grid")) == 1
