@@ -56,6 +56,14 @@ def dealt(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks_for(rows), *keys) if is_large(rows) else rows
 
 
+def fills_files(rows: DataFrame, *folders: str) -> bool:
+    """Whether a large input can be written into `folders` as it lies, without a shuffle, and leave no tiny files."""
+    if not is_large(rows):
+        return False
+    (per_file,) = rows.groupBy(F.spark_partition_id(), *folders).count().agg(F.avg("count")).first()
+    return (per_file or 0) >= max_group_rows(rows.sparkSession) * _MIN_FILE_SHARE
+
+
 def reused(rows: DataFrame) -> DataFrame:
     """Rows that a plan reads more than once: stored if they come from a large input, else simply computed again."""
     return rows if is_small(rows) else materialize(rows)

@@ -13,6 +13,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from pyspark.sql.types import BooleanType, StructType
 from gridbook import schemas
 from gridbook.operators.relational import join_groups, keep_last, union_all
 from gridbook.sources import storage
+from gridbook.sources.sifting import sift
+from gridbook.sources.sizing import fills_files
 from gridbook.sources.tables import empty_table
 
 NO_VERSION = -1
@@ -34,6 +37,9 @@ _BOOKKEEPING = schemas.columns(live=BooleanType(), version=schemas.INT, block=sc
 # The first rows of a table are cut into at least this many blocks, and into more if a block would exceed these rows.
 _MIN_BLOCKS, _ROWS_PER_BLOCK = 8, 20_000_000
 
+# A task fills this many files side by side before it resorts to sorting its rows by shelf.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "128")
+
 Shelf = tuple[int, int]
 
 
@@ -96,15 +102,19 @@ class VersionedTable:
         """The current rows."""
         return self._current(self._stacks())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, which has some or all of the key columns."""
+    def lookup(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
+        """The current rows that match a row of `wanted`, which has some or all of the key columns.
+
+        Unless `exact`, other current rows may come along, which saves a shuffle if the caller joins them anyway.
+        """
         stacks = self._stacks()
         if not stacks:
             return self._current(stacks)
         asked = map(tuple, wanted.select(*self._shelf_columns()).distinct().collect())
         stacks = {shelf: stacks[shelf] for shelf in asked if shelf in stacks}
         rows = self._read((layer, shelf) for shelf, stack in stacks.items() for layer in stack)
-        found = join_groups(rows, wanted.distinct(), wanted.columns, "left_semi")
+        near, _ = sift(rows, wanted, *self._place())
+        found = join_groups(near, wanted.distinct(), wanted.columns, "left_semi") if exact else near
         return self._live(self._newest(found) if any(stack[1:] for stack in stacks.values()) else found)
 
     def _current(self, stacks: dict[Shelf, list[_Layer]]) -> DataFrame:
@@ -113,7 +123,10 @@ class VersionedTable:
         if not any(stack[1:] for stack in stacks.values()):
             return self._live(base)
         later = self._read((layer, shelf) for shelf, stack in stacks.items() for layer in stack[1:])
-        return self._live(base.join(later, list(self.keys), "left_anti").unionByName(self._newest(later)))
+        near, far = sift(base, later, *self._place())
+        # Within a single commit keys are unique, and a row outranks the removal of its key.
+        newest = self._newest(later) if any(stack[2:] for stack in stacks.values()) else later
+        return self._live(union_all([far, near.join(later, list(self.keys), "left_anti"), newest]))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self.keys, ["version", "live"])
@@ -159,9 +172,11 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
         shelved = rows.select("*", *self._shelf_columns())
-        if self.position is not None:
+        in_place = layer == _Layer(0, _CHANGES) and fills_files(shelved, *_SHELF)
+        if self.position is not None and not in_place:
             shelved = shelved.hint("rebalance", *_SHELF).sortWithinPartitions(*_SHELF, *self.keys)
-        shelved.write.parquet(self._folder(layer), mode="overwrite", partitionBy=_SHELF)
+        with storage.setting(rows.sparkSession, *_OPEN_FILES) if in_place else nullcontext():
+            shelved.write.parquet(self._folder(layer), mode="overwrite", partitionBy=_SHELF)
         self._written_here.add(layer)
 
     def _free(self, oldest_kept: dict[Shelf, _Layer], before_version: float) -> None:
@@ -174,6 +189,9 @@ class VersionedTable:
                 storage.remove(self.spark, self._folder(layer))
                 self._written_here.remove(layer)
 
+    def _place(self) -> list[Column]:
+        return [F.lit(value).cast("bigint") for value in (self.position, self.period)]
+
     def _shelf_columns(self) -> list[Column]:
         block = F.lit(0) if self.position is None else F.floor(self.position / (self._block_width() or 1))
         period = F.lit(0) if self.period is None else self.period

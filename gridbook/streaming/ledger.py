@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from gridbook import schemas
 from gridbook.functions.racing import result_series, result_year
 from gridbook.operators.relational import keep_first, keep_last
+from gridbook.sources.sizing import is_large
 from gridbook.sources.versioned import NO_VERSION, VersionedTable
 
 _KEY = "result_id"
@@ -46,7 +47,7 @@ class ResultLedger:
             self._commit_new(best)
             return
         offered, standing = F.struct(*self._order_by), F.col("standing")
-        held = self.table.lookup(batch.select(_KEY))
+        held = self.table.lookup(batch.select(_KEY), exact=not is_large(batch))
         held = held.select(_KEY, offered.alias("standing"), self._remembered().alias("replaced"))
         wins = offered > standing if self._last_wins else offered < standing
         self.table.commit(best.join(held, _KEY, "left").where(standing.isNull() | wins))

@@ -119,3 +119,9 @@ def test_a_dominance_pass_shuffles_no_finish(spark, league_dir, monkeypatch):
 
 def test_grid_against_finish_shuffles_the_results_once(checked):
     assert len(shuffles_of(checked("grid_vs_finish"), "grid")) == 1
+
+
+def test_an_upsert_shuffles_only_the_stored_rows_near_its_changes(checked, written):
+    assert rows_shuffled(checked("upsert_amended_results"), "status") == 32
+    seeded, _ = written[-2:]
+    assert not shuffles_of(seeded, "status")
