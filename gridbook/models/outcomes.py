@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from gridbook.functions.racing import is_classified, is_podium
 from gridbook.models.features import track_record
 from gridbook.models.training import Forecast, feature_vector, fit_and_reload, mean_squared_error, publish
+from gridbook.operators.lookups import look_up
 from gridbook.operators.master import with_calendar
+from gridbook.schemas import SEASON
 from gridbook.sources.scratch import materialize
 
 
@@ -73,12 +75,12 @@ def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> For
     """`result_id`, `unclassified` and its `risk`. The report has the area under the ROC curve and the calibration."""
     keys = ["constructor_id", "driver_id", "circuit_id"]
     label = (~is_classified()).cast("double").alias("label")
-    entries = materialize(with_calendar(results, races).select("result_id", "year", *keys, label))
+    entries = materialize(with_calendar(results, races, by_season=True).select("result_id", *SEASON, *keys, label))
     history = _history(entries)
-    known, features = entries, {}
+    records, features = {}, {}
     for key in keys:
         record = {f"{key}_retirements": F.col("label") - history.base_rate}
-        known = known.join(track_record(entries, key, shrinkage=50, **record), [key, "year"], "left")
+        records[key] = track_record(entries, key, shrinkage=50, **record)
         features |= {name: F.col(name) for name in record}
 
     def evaluate(scored: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def predict_retirement(results: DataFrame, races: DataFrame, folder: str) -> For
             F.avg("label").alias("unclassified_share"),
         )
 
-    risks = _classify(known, features, history, folder)
+    risks = _classify(_with_records(entries, records, history), features, history, folder)
     return publish(risks.toDF("result_id", "unclassified", "risk"), evaluate, folder)
 
 
@@ -101,6 +103,12 @@ def _history(entries: DataFrame) -> _History:
     return _History(years[-1].year if years else None, base_rate)
 
 
+def _with_records(entries: DataFrame, records: Mapping[str, DataFrame], history: _History) -> DataFrame:
+    """Each entry with the track records of its keys. Only the entries to be scored carry their id along."""
+    scored_id = F.when(F.col("year") == F.lit(history.scored_year), F.col("result_id"))
+    return look_up(entries.withColumn("result_id", scored_id), SEASON, records)
+
+
 def _classify(entries: DataFrame, features: Mapping[str, Column], history: _History, folder: str) -> DataFrame:
     """Result id, outcome and probability for the scored year."""
     stored = materialize(entries.withColumns(dict(features)).select("result_id", "year", "label", *features))

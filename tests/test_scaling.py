@@ -125,3 +125,8 @@ def test_an_upsert_shuffles_only_the_stored_rows_near_its_changes(checked, writt
     assert rows_shuffled(checked("upsert_amended_results"), "status") == 32
     seeded, _ = written[-2:]
     assert not shuffles_of(seeded, "status")
+
+
+def test_retirement_records_reach_the_entries_in_one_shuffle(compared):
+    (features,) = (rows for rows in compared("predict_retirement") if "driver_id_retirements" in rows.columns)
+    assert len(shuffles_of(features, "result_id")) == 1
