@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.models.features import with_gain
 from gridbook.models.fixed_point import fixed_point
-from gridbook.operators.relational import filled, join_groups
-from gridbook.sources.scratch import materialize
+from gridbook.operators.relational import filled, groups_over, join_groups
+from gridbook.sources.scratch import kept_by, materialize
+from gridbook.sources.sizing import is_large, max_group_rows, tasks_for
 
 
 def driver_and_car_effects(results: DataFrame, penalty: float = 10.0, tolerance: float = 0.002) -> DataFrame:
@@ -22,26 +26,54 @@ def driver_and_car_effects(results: DataFrame, penalty: float = 10.0, tolerance:
         .groupBy("driver_id", "constructor_id")
         .agg(F.count("*").alias("entries"), F.sum("gain").alias("gain"))
     )
+    partitions = tasks_for(pairings) if is_large(results) else None
+    with ExitStack() as cached:
+        fit_drivers = _fitting(cached, pairings, "driver_id", "constructor_id", penalty, partitions)
+        fit_cars = _fitting(cached, pairings, "constructor_id", "driver_id", penalty, partitions)
+
+        def refit_cars(cars: DataFrame) -> DataFrame:
+            return fit_cars(fit_drivers(cars)).drop("entries")
+
+        start = pairings.select(F.col("constructor_id").alias("id"), "entries").groupBy("id")
+        start = start.agg(F.sum("entries").alias("entries"), F.lit(0.0).alias("value"))
+        cars = fixed_point(start, refit_cars, tolerance, partitions=partitions)
+        drivers = materialize(fit_drivers(cars))
+
+    def report(kind: str, effects: DataFrame) -> DataFrame:
+        return effects.select(F.lit(kind), "id", "entries", "value").toDF("kind", "entity_id", "entries", "effect")
+
+    return report("driver", drivers).union(report("constructor", cars))
+
+
+def _fitting(
+    until: ExitStack, pairings: DataFrame, side: str, other_side: str, penalty: float, partitions: int | None
+) -> Callable[[DataFrame], DataFrame]:
+    """The step from the other side's effects to this side's `id`, `entries` and `value`.
 
-    def fit(side: str, other_side: str, other_effects: DataFrame) -> DataFrame:
+    With `partitions`, the pairings wait in a cache for the effects to come to them. Those of an id too frequent for
+    one task stay spread over their files instead.
+    """
+    kept, hot = None, None
+    if partitions is not None:
+        hot = materialize(groups_over(pairings, [other_side], max_group_rows(pairings.sparkSession)))
+        kept = kept_by(until, pairings.join(hot, other_side, "left_anti"), other_side, partitions)
+        pairings = None if hot.isEmpty() else materialize(pairings.join(hot, other_side, "left_semi"))
+
+    def beside(effects: DataFrame) -> DataFrame:
+        if kept is None:
+            return join_groups(pairings, effects, [other_side])
+        met = kept.join(effects.hint("merge"), other_side)
+        if pairings is None:
+            return met
+        # There is at most one hot id for each task's worth of pairings.
+        return met.unionByName(pairings.join(F.broadcast(effects.join(hot, other_side)), other_side))
+
+    def fit(other_effects: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col("gain") - F.col("entries") * F.col("value"))
         return (
-            join_groups(pairings, other_effects.withColumnRenamed("id", other_side), [other_side])
+            beside(other_effects.select(F.col("id").alias(other_side), "value"))
             .groupBy(F.col(side).alias("id"))
-            .agg((unexplained / (F.sum("entries") + penalty)).alias("value"))
+            .agg(F.sum("entries").alias("entries"), (unexplained / (F.sum("entries") + penalty)).alias("value"))
         )
 
-    def fit_drivers(cars: DataFrame) -> DataFrame:
-        return fit("driver_id", "constructor_id", cars)
-
-    def refit_cars(cars: DataFrame) -> DataFrame:
-        return fit("constructor_id", "driver_id", fit_drivers(cars))
-
-    def report(kind: str, effects: DataFrame) -> DataFrame:
-        entries = pairings.groupBy(F.col(f"{kind}_id").alias("id")).agg(F.sum("entries").alias("entries"))
-        rows = entries.join(effects, "id").select(F.lit(kind), "id", "entries", "value")
-        return rows.toDF("kind", "entity_id", "entries", "effect")
-
-    start = pairings.select(F.col("constructor_id").alias("id"), F.lit(0.0).alias("value")).distinct()
-    cars = fixed_point(start, refit_cars, tolerance)
-    return report("driver", fit_drivers(cars)).union(report("constructor", cars))
+    return fit

@@ -5,13 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridbook.operators.master import race_block
 from gridbook.operators.relational import filled, join_groups
+from gridbook.sources.sizing import is_large
+
+
+def field_means(results: DataFrame) -> DataFrame:
+    """Per race, the `field_mean` of the given results' positions."""
+    return results.groupBy("race_id").agg(F.avg("position_order").alias("field_mean"))
+
+
+def gain() -> Column:
+    """By how many places a result beat the `field_mean`."""
+    return F.col("field_mean") - F.col("position_order")
 
 
 def with_gain(results: DataFrame) -> DataFrame:
-    """Add `gain`: by how many places a result beat the mean of the given results of its race."""
-    means = results.groupBy("race_id").agg(F.avg("position_order").alias("field_mean"))
-    return join_groups(results, means, ["race_id"]).withColumn("gain", F.col("field_mean") - F.col("position_order"))
+    """Add `gain`, against the given results of each race. A large input keeps its seasons together for later sums."""
+    means = field_means(results)
+    if not is_large(results):
+        return join_groups(results, means, ["race_id"]).withColumn("gain", gain())
+    block, race = race_block(results).alias("block"), F.struct("race_id")
+    blocks = means.groupBy(block).agg(F.map_from_entries(F.collect_list(F.struct(race, "field_mean"))).alias("means"))
+    joined = join_groups(results.select("*", block), blocks.hint("shuffle_hash"), ["block"])
+    return joined.withColumn("field_mean", F.col("means")[race]).drop("block", "means").withColumn("gain", gain())
 
 
 def track_record(entries: DataFrame, key: str, shrinkage: float, **values: Column) -> DataFrame:

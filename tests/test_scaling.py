@@ -130,3 +130,24 @@ def test_an_upsert_shuffles_only_the_stored_rows_near_its_changes(checked, writt
 def test_retirement_records_reach_the_entries_in_one_shuffle(compared):
     (features,) = (rows for rows in compared("predict_retirement") if "driver_id_retirements" in rows.columns)
     assert len(shuffles_of(features, "result_id")) == 1
+
+
+def test_a_pass_over_the_effects_shuffles_no_pairing(spark, league_dir, monkeypatch):
+    moved = []
+
+    def one_pass(start, step, tolerance, **options):
+        moved.append(len(shuffles_of(step(start), "driver_id", "constructor_id")))
+        return start
+
+    monkeypatch.setattr(effects, "fixed_point", one_pass)
+    QUERIES["driver_and_car_effects"](spark, league_dir)
+    assert moved == [0]
+
+
+def test_cached_and_hot_pairings_give_the_same_effects(table, setting):
+    seats = [(key, place, (key + place) % 7) for key in range(202401, 202404) for place in range(6)]
+    results = table("results", [result(key, place, f"d{n}", "hot" if n > 1 else f"t{n}") for key, place, n in seats])
+    setting(MAX_GROUP_ROWS, 500_000)
+    expected = as_rows(effects.driver_and_car_effects(results))
+    setting(MAX_GROUP_ROWS, 3)
+    assert_same_rows(effects.driver_and_car_effects(results), expected)
