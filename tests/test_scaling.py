@@ -151,3 +151,12 @@ def test_cached_and_hot_pairings_give_the_same_effects(table, setting):
     expected = as_rows(effects.driver_and_car_effects(results))
     setting(MAX_GROUP_ROWS, 3)
     assert_same_rows(effects.driver_and_car_effects(results), expected)
+
+
+def test_reading_a_backfill_shuffles_only_the_replaced_season(spark, table, league_dir, tmp_path):
+    stored = ResultsByYear(spark, str(tmp_path / "results"))
+    stored.seed(read_table(spark, league_dir, "results"))
+    fetched = page(1, "results", [race_element(2021, 1, car(1, "new"))], 2021)
+    stored.replace_fetched_seasons(table("api_pages", [fetched]))
+    assert_same_rows(stored.read().groupBy("origin").count(), [("stored", 352), ("fetched", 1)])
+    assert rows_shuffled(stored.read(), "status") == 32
