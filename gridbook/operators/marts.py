@@ -136,7 +136,7 @@ def points_progression_by_season(results: DataFrame, races: DataFrame, drivers:
     """Each driver's running points within a season, one row per result."""
     keys, order = ["driver_id", *SEASON], ["round", "result_id"]
     rows = _driven(results, races).select(*keys, *order, "race_name", "points")
-    running = in_order(rows, keys, order).running_sum(cumulative_points="points").rows
+    running = in_order(rows, keys, order, _driver_ids(results)).running_sum(cumulative_points="points").rows
     named = running.join(drivers, "driver_id")
     return named.select("result_id", *SEASON, *DRIVER, "round", "race_name", "cumulative_points")
 
@@ -146,6 +146,10 @@ def _position() -> Column:
     return F.col("position").try_cast("int")
 
 
+def _driver_ids(results: DataFrame) -> DataFrame:
+    return results.where(F.col("driver_id").isNotNull()).select("driver_id")
+
+
 def _driven(results: DataFrame, races: DataFrame, by_season: bool = False) -> DataFrame:
     return with_calendar(results.where(F.col("driver_id").isNotNull()), races, by_season)
 

@@ -15,25 +15,29 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridbook.operators.relational import join_groups
+from gridbook.operators.relational import groups_over, join_groups
 from gridbook.sources.scratch import materialize
-from gridbook.sources.sizing import is_small, max_group_rows
+from gridbook.sources.sizing import dealt, is_small, max_group_rows
 
 Value = Column | str
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Value]) -> Sequences:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], within: DataFrame | None = None) -> Sequences:
     """Group `rows` by `keys` and sort each group by `order`, which should leave no ties.
 
-    Unless the input is small, its key columns are read once more to measure the groups.
+    Unless the input is small, its key columns are read once more to measure the groups. If `rows` come from a
+    join, `within` can spare repeating it: some of the key columns as they were before the join. If even their groups
+    are small, the rows are dealt out by those columns, and a later join on them needs no shuffle.
     """
     if is_small(rows):
         return Sequences(rows, keys, order)
     limit = max_group_rows(rows.sparkSession)
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).select(*keys)
+    if within is not None and groups_over(within, within.columns, limit).isEmpty():
+        return Sequences(dealt(rows, *within.columns), keys, order)
+    large = groups_over(rows, keys, limit)
     if large.isEmpty():
-        return Sequences(rows, keys, order)
+        return Sequences(dealt(rows, *keys), keys, order)
     rows, large = materialize(rows), materialize(large)
     numbered = _number_rows(join_groups(rows, large, keys, "left_semi"), [*keys, *order])
     sliced = numbered.withColumn("_slice", F.expr(f"_place div {limit}"))

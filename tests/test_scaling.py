@@ -160,3 +160,7 @@ def test_reading_a_backfill_shuffles_only_the_replaced_season(spark, table, leag
     stored.replace_fetched_seasons(table("api_pages", [fetched]))
     assert_same_rows(stored.read().groupBy("origin").count(), [("stored", 352), ("fetched", 1)])
     assert rows_shuffled(stored.read(), "status") == 32
+
+
+def test_season_progression_joins_once_and_shares_a_shuffle_with_the_names(checked):
+    assert len(shuffles_of(checked("points_progression_by_season"), "result_id")) == 2
