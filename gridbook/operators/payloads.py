@@ -12,6 +12,7 @@ from gridbook import schemas
 from gridbook.operators.relational import computed_once
 from gridbook.sources.landing import HTTP_OK
 from gridbook.sources.scratch import materialize
+from gridbook.sources.sifting import sift
 from gridbook.sources.sizing import spread
 
 # What became of a request: an error or timeout; success without a body; a body that is not wholly valid JSON or lacks
@@ -111,10 +112,11 @@ def current_pages(pages: DataFrame) -> DataFrame:
     that were made more than once are parsed here.
     """
     repeated = materialize(pages.groupBy(*_REQUEST).count().where(F.col("count") > 1).select(*_REQUEST))
-    usable = parse_pages(pages.join(repeated, _REQUEST, "left_semi"), envelope()).where(F.col("state") == USABLE)
+    asked, single = sift(pages, repeated, *_REQUEST)
+    usable = parse_pages(asked.join(repeated, _REQUEST, "left_semi"), envelope()).where(F.col("state") == USABLE)
     latest = materialize(usable.groupBy(*_REQUEST).agg(F.max("page_id").alias("latest_id")))
     stands = F.coalesce(F.col("page_id") >= F.col("latest_id"), F.lit(True))
-    return pages.join(latest, _REQUEST, "left").where(stands).select(pages.columns)
+    return single.union(asked.join(latest, _REQUEST, "left").where(stands).select(pages.columns))
 
 
 def _parts_by_element(text: str, parts: ArrayType) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.sources import storage
 from gridbook.sources.scratch import materialize
+from gridbook.sources.sifting import sift
 
 HTTP_OK = 200
 _FOLDERS = ("entity", "season")
@@ -44,13 +45,14 @@ def land_pages(pages: DataFrame, root: str) -> None:
         receipts = spark.read.schema(_RECEIPT).parquet(root)
         copies = receipts.groupBy(F.coalesce("offered_id", "page_id").alias("offered_id"))
         latest = copies.agg(F.max("page_id").alias("latest_id"), F.max_by("body_hash", "page_id").alias("latest_hash"))
-        # Only ids and hashes are compared. If few are new, Spark broadcasts them and no body is shuffled for the join.
-        unseen = (
+        # Only ids and hashes are compared. The bodies of known pages are sifted out ahead of the join.
+        unseen = materialize(
             fresh.join(latest, "offered_id", "left")
             .where(F.col("latest_id").isNull() | (F.col("body_hash") != F.col("latest_hash")))
             .select("offered_id", F.coalesce(F.col("latest_id") + _REFETCH_STEP, "offered_id").alias("page_id"))
         )
-        fresh = fresh.drop("page_id").join(materialize(unseen), "offered_id")
+        candidates, _ = sift(fresh, unseen, "offered_id")
+        fresh = candidates.drop("page_id").join(unseen, "offered_id")
     # Rebalancing splits a dominant entity or season over many tasks and spares the others tiny files.
     fresh.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).parquet(root)
 

@@ -164,3 +164,10 @@ def test_reading_a_backfill_shuffles_only_the_replaced_season(spark, table, leag
 
 def test_season_progression_joins_once_and_shares_a_shuffle_with_the_names(checked):
     assert len(shuffles_of(checked("points_progression_by_season"), "result_id")) == 2
+
+
+def test_pages_fetched_once_are_not_shuffled_to_find_the_current_ones(table):
+    pages = table("api_pages", [page(n, "results", [], page_no=n % 20) for n in range(21)])
+    current = current_pages(pages)
+    assert_same_rows(current.select("page_id"), [(n,) for n in range(1, 21)])
+    assert rows_shuffled(current, "body") == 2
