@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gridbook.functions.racing import is_win
-from gridbook.operators.master import race_entries
-from gridbook.operators.relational import filled, keep_first
+from gridbook.operators.master import race_block, race_entries, with_calendar
+from gridbook.operators.relational import filled, groups_over, keep_first
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import SEASON
 from gridbook.sources.scratch import materialize
-from gridbook.sources.sizing import reused
+from gridbook.sources.sizing import dealt, reused
+
+_GARAGE = ["race_id", "constructor_id"]
 
 
 def driver_form(results: DataFrame, races: DataFrame, last: int = 5) -> DataFrame:
@@ -76,33 +78,27 @@ def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
 def teammate_head_to_head(results: DataFrame, races: DataFrame, cars_per_tile: int = 256) -> DataFrame:
     """Per season, how two drivers fared in the races that they drove for one constructor.
 
-    A driver with two cars in a race counts with the better one. The answer has a row for each pair that met, and the
-    join forms no other pairs. A line-up of more than `cars_per_tile` cars is cut into tiles that each meet the whole
-    line-up in a task of their own.
+    A driver with two cars in a race counts with the better one. The answer has a row for each pair that met. A
+    line-up is paired off within one row, unless its race has more than `cars_per_tile` cars. There, a line-up is cut
+    into tiles of that size, which each meet the whole line-up in a task of their own.
     """
-    garage = ["race_id", "constructor_id"]
     cars = results.where(filled("driver_id", "constructor_id", "position_order")).select(
-        *garage,
+        *_GARAGE,
         "driver_id",
         "result_id",
         "position_order",
         F.when(F.col("grid") > 0, F.col("grid")).alias("grid"),
         F.coalesce("points", F.lit(0.0)).alias("points"),
     )
-    tiles = cars.groupBy(garage).agg(F.ceil(F.count("*") / cars_per_tile).alias("tiles"))
-    best = reused(
-        keep_first(cars, [*garage, "driver_id"], ["position_order", "result_id"])
-        .join(materialize(tiles.where(F.col("tiles") > 1)), garage, "left")
-        .fillna(1, "tiles")
-    )
-    own_tile = F.pmod(F.xxhash64("driver_id"), "tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    car, a, b = F.struct("driver_id", "position_order", "grid", "points"), F.col("a"), F.col("b")
+    crowded = materialize(groups_over(cars, ["race_id"], cars_per_tile))
+    if crowded.isEmpty():
+        meetings = _meetings_by_line_up(cars, races)
+    else:
+        tiled = _meetings_by_tile(cars.join(crowded, "race_id", "left_semi"), races, cars_per_tile)
+        meetings = _meetings_by_line_up(cars.join(crowded, "race_id", "left_anti"), races).unionByName(tiled)
+    a, b = F.col("a"), F.col("b")
     return (
-        best.select(*garage, own_tile.alias("tile"), car.alias("a"))
-        .join(races, "race_id")
-        .join(best.select(*garage, every_tile.alias("tile"), car.alias("b")).hint("merge"), [*garage, "tile"])
-        .where(a["driver_id"] < b["driver_id"])
+        meetings.where(a["driver_id"] < b["driver_id"])
         .groupBy(*SEASON, "constructor_id", a["driver_id"].alias("driver_a"), b["driver_id"].alias("driver_b"))
         .agg(
             F.count("*").alias("meetings"),
@@ -114,3 +110,41 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame, cars_per_tile: i
             F.sum(b["points"]).alias("b_points"),
         )
     )
+
+
+def _meetings_by_line_up(cars: DataFrame, races: DataFrame) -> DataFrame:
+    """Each driver's best car `a` beside each `b` of its line-up. Pairing and calendar share one shuffle."""
+
+    def is_best(car: Column, index: Column) -> Column:
+        return ~car["driver_id"].eqNullSafe(F.get("line_up", index - 1)["driver_id"])
+
+    best_first = F.sort_array(F.collect_list(F.struct("driver_id", "position_order", "result_id", "grid", "points")))
+    line_ups = (
+        dealt(cars, race_block(cars))
+        .groupBy(race_block(cars).alias("block"), *_GARAGE)
+        .agg(best_first.alias("line_up"))
+        .withColumn("line_up", F.filter("line_up", is_best))
+    )
+    pairs = with_calendar(line_ups, races, by_season=True)
+    for side in "ab":
+        pairs = pairs.withColumn(side, F.explode("line_up"))
+    return pairs.select(*SEASON, "constructor_id", *(F.col(side).dropFields("result_id").alias(side) for side in "ab"))
+
+
+def _meetings_by_tile(cars: DataFrame, races: DataFrame, cars_per_tile: int) -> DataFrame:
+    """The same for line-ups of any size."""
+    tiles = cars.groupBy(_GARAGE).agg(F.ceil(F.count("*") / cars_per_tile).alias("tiles"))
+    best = reused(
+        keep_first(cars, [*_GARAGE, "driver_id"], ["position_order", "result_id"])
+        .join(materialize(tiles.where(F.col("tiles") > 1)), _GARAGE, "left")
+        .fillna(1, "tiles")
+    )
+    own_tile = F.pmod(F.xxhash64("driver_id"), "tiles")
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    car = F.struct("driver_id", "position_order", "grid", "points")
+    return (
+        best.select(*_GARAGE, own_tile.alias("tile"), car.alias("a"))
+        .join(races, "race_id")
+        .join(best.select(*_GARAGE, every_tile.alias("tile"), car.alias("b")).hint("merge"), [*_GARAGE, "tile"])
+        .select(*SEASON, "constructor_id", "a", "b")
+    )

@@ -171,3 +171,7 @@ def test_pages_fetched_once_are_not_shuffled_to_find_the_current_ones(table):
     current = current_pages(pages)
     assert_same_rows(current.select("page_id"), [(n,) for n in range(1, 21)])
     assert rows_shuffled(current, "body") == 2
+
+
+def test_teammates_meet_after_one_shuffle(checked):
+    assert len(shuffles_of(checked("teammate_head_to_head"), "race_id", "constructor_id")) == 1
