@@ -33,9 +33,9 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
     """`result_id`, `podium` and its `probability`. The baseline always gives the podium share of the training years."""
     fields = results.groupBy("race_id").agg(F.count("*").alias("field"))
     entries = materialize(
-        with_calendar(results, races.join(fields, "race_id")).select(
+        with_calendar(results, races.join(fields, "race_id"), by_season=True).select(
             "result_id",
-            "year",
+            *SEASON,
             "driver_id",
             "constructor_id",
             "grid",
@@ -54,10 +54,10 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
         "pit_lane": F.col("grid") == 0,
         "field_size": F.log("field"),
     }
-    known = entries
+    records = {}
     for key in ("driver_id", "constructor_id"):
         record = {f"{key}_podiums": F.col("label") - history.base_rate, f"{key}_pace": F.col("pace")}
-        known = known.join(track_record(entries, key, shrinkage=10, **record), [key, "year"], "left")
+        records[key] = track_record(entries, key, shrinkage=10, **record)
         features |= {name: F.col(name) for name in record}
 
     def evaluate(scored: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def predict_podium(results: DataFrame, races: DataFrame, folder: str) -> Forecas
             mean_squared_error(F.lit(history.base_rate), F.col("podium")).alias("baseline_squared_error"),
         )
 
-    chances = _classify(known, features, history, folder)
+    chances = _classify(_with_records(entries, records, history), features, history, folder)
     return publish(chances.toDF("result_id", "podium", "probability"), evaluate, folder)
 
 

@@ -175,3 +175,8 @@ def test_pages_fetched_once_are_not_shuffled_to_find_the_current_ones(table):
 
 def test_teammates_meet_after_one_shuffle(checked):
     assert len(shuffles_of(checked("teammate_head_to_head"), "race_id", "constructor_id")) == 1
+
+
+def test_podium_records_reach_the_entries_in_one_shuffle(compared):
+    (features,) = (rows for rows in compared("predict_podium") if "driver_id_podiums" in rows.columns)
+    assert len(shuffles_of(features, "result_id")) == 1
