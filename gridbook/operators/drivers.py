@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridbook.functions.racing import is_podium, is_win
 from gridbook.operators.master import Entries
-from gridbook.operators.relational import join_groups
-from gridbook.sources.sizing import reused
+from gridbook.operators.relational import groups_over, join_groups
+from gridbook.sources.scratch import materialize
+from gridbook.sources.sizing import dealt, is_large, max_group_rows, reused
 
 # Bin widths that read well on an axis, up to one that spans every integer position.
 BIN_STEPS = tuple(digit * 10**power for power in range(10) for digit in (1, 2, 5))
 
+_Analysis = Callable[[Entries], DataFrame]
+
 
 def driver_overview(entries: Entries, driver: str | None = None) -> DataFrame:
     """Each driver's latest year and career figures, most recently active first."""
@@ -44,28 +49,60 @@ def finish_histogram(entries: Entries, driver: str | None = None, max_bins: int
     """Finishes counted in half-open bins, each driver's as narrow as `max_bins` allows. Empty bins are left out."""
     if max_bins < 2:
         raise ValueError("max_bins must be at least 2")
-    finishes = entries.only(driver=driver).totals(["driver", "position_order"], {"entries": F.count("*")})
-    finishes = reused(finishes.where(F.col("position_order").isNotNull()))
+    ends = {"best": F.min("position_order"), "worst": F.max("position_order")}
+
+    def counted(part: Entries) -> DataFrame:
+        finishes = part.totals(["driver", "position_order"], {"entries": F.count("*")})
+        return finishes.where(F.col("position_order").isNotNull())
 
     def fits(step: Column) -> Column:
         return F.floor(F.col("worst") / step) - F.floor(F.col("best") / step) < max_bins
 
-    steps = (
-        finishes.groupBy("driver")
-        .agg(F.min("position_order").alias("best"), F.max("position_order").alias("worst"))
-        .select("driver", F.filter(F.lit(list(BIN_STEPS)), fits)[0].alias("step"))
-    )
-    start = F.floor(F.col("position_order") / F.col("step")) * F.col("step")
-    edges = start.try_cast("int").alias("bin_start"), (start + F.col("step")).try_cast("int").alias("bin_end")
-    return join_groups(finishes, steps, ["driver"]).groupBy("driver", *edges).agg(F.sum("entries").alias("entries"))
+    narrowest = F.coalesce(*(F.when(fits(F.lit(step)), step) for step in BIN_STEPS)).alias("step")
+
+    def binned(finishes: DataFrame) -> DataFrame:
+        start = F.floor(F.col("position_order") / F.col("step")) * F.col("step")
+        edges = start.try_cast("int").alias("bin_start"), (start + F.col("step")).try_cast("int").alias("bin_end")
+        return finishes.groupBy("driver", *edges).agg(F.sum("entries").alias("entries"))
+
+    def by_join(part: Entries) -> DataFrame:
+        finishes = reused(counted(part))
+        spans = finishes.groupBy("driver").agg(*(end.alias(name) for name, end in ends.items()))
+        return binned(join_groups(finishes, spans.select("driver", narrowest), ["driver"]))
+
+    def by_window(part: Entries) -> DataFrame:
+        spans = {name: end.over(Window.partitionBy("driver")) for name, end in ends.items()}
+        return binned(counted(part).withColumns(spans).select("*", narrowest))
+
+    return _driver_by_driver(entries.only(driver=driver), scattered=by_join, gathered=by_window)
 
 
 def best_circuits(entries: Entries, driver: str | None = None, k: int = 10) -> DataFrame:
     """Each driver's `k` best race names by points. A track that runs under two names counts as two."""
-    by_name = _points_and_finish(entries.only(driver=driver), "race_name").where(F.col("race_name").isNotNull())
-    # Spark applies a limit on row_number in the map tasks too, so at most k rows per driver leave each of them.
-    rank = F.row_number().over(Window.partitionBy("driver").orderBy(F.desc("points"), "race_name"))
-    return by_name.drop("entries").withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def best(part: Entries) -> DataFrame:
+        by_name = _points_and_finish(part, "race_name").where(F.col("race_name").isNotNull())
+        # Spark applies a limit on row_number in the map tasks too, so at most k rows per driver leave each of them.
+        rank = F.row_number().over(Window.partitionBy("driver").orderBy(F.desc("points"), "race_name"))
+        return by_name.drop("entries").withColumn("rank", rank).where(F.col("rank") <= k)
+
+    return _driver_by_driver(entries.only(driver=driver), scattered=best, gathered=best)
+
+
+def _driver_by_driver(entries: Entries, scattered: _Analysis, gathered: _Analysis) -> DataFrame:
+    """Run an analysis whose first aggregate hardly shrinks the rows, so that each of its steps would shuffle them all.
+
+    A large master table is shuffled once, by driver, for `gathered`. Drivers with too many entries for one task, and
+    any other input, go to `scattered`.
+    """
+    rows = entries.rows
+    if entries.pending or not is_large(rows):
+        return scattered(entries)
+    hot = materialize(groups_over(rows, ["driver"], max_group_rows(rows.sparkSession)))
+    if hot.isEmpty():
+        return gathered(Entries(dealt(rows, "driver")))
+    few, many = (join_groups(rows, hot, ["driver"], how) for how in ("left_anti", "left_semi"))
+    return gathered(Entries(dealt(few, "driver"))).union(scattered(Entries(many)))
 
 
 def _careers(entries: Entries) -> DataFrame:

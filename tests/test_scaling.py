@@ -180,3 +180,11 @@ def test_teammates_meet_after_one_shuffle(checked):
 def test_podium_records_reach_the_entries_in_one_shuffle(compared):
     (features,) = (rows for rows in compared("predict_podium") if "driver_id_podiums" in rows.columns)
     assert len(shuffles_of(features, "result_id")) == 1
+
+
+@pytest.mark.parametrize("name", ["best_circuits", "finish_histogram"])
+def test_a_detail_table_of_the_driver_view_takes_one_shuffle(spark, rough_dir, league_dir, name):
+    for data_dir in (rough_dir, league_dir):
+        details = getattr(drivers, name)(Entries(materialize(QUERIES["master_results"](spark, data_dir))))
+        assert_matches_sql(details, data_dir, statement(name))
+    assert len(shuffles_of(details)) == 1
