@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbook.models.features import with_gain
+from gridbook.models.features import field_means, gain
 from gridbook.models.training import Forecast, mean_squared_error, model_path, publish
 from gridbook.operators.master import with_calendar
 from gridbook.operators.relational import filled
+from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import materialize
+from gridbook.sources.sizing import dealt
 from gridbook.sources.tables import read_written, sink_parquet, table_path
 
 _PAIR = ["driver_id", "circuit_id"]
@@ -35,16 +37,16 @@ class CircuitFormModel:
     ) -> CircuitFormModel:
         """Learn from the `entries` and summed `gain` per driver, track and year, trusting recent years more.
 
-        Both terms are pulled towards 0 as if by that many more entries.
+        These may be split over several rows. Both terms are pulled towards 0 as if by that many more entries.
         """
         weight = F.pow(yearly_decay, F.lit(next_year) - 1 - F.col("year"))
         recent_mean = F.sum(weight * F.col("gain")) / (F.sum(weight * F.col("entries")) + form_shrinkage)
-        usual = visits.groupBy("driver_id", "year").agg((F.sum("gain") / F.sum("entries")).alias("usual"))
-        beyond_usual = F.sum(F.col("gain") - F.col("entries") * F.col("usual"))
+        years = in_order(visits, ["driver_id", "year"], ["circuit_id", "gain"], within=visits.select("driver_id"))
+        beyond_usual = F.sum(F.col("gain") - F.col("entries") * (F.col("year_gain") / F.col("year_entries")))
         return cls(
             form=visits.groupBy("driver_id").agg(recent_mean.alias("form")),
-            affinity=visits.join(usual, ["driver_id", "year"])
-            .groupBy(_PAIR)
+            affinity=years.total(year_gain="gain", year_entries="entries")
+            .rows.groupBy(_PAIR)
             .agg((beyond_usual / (F.sum("entries") + affinity_shrinkage)).alias("affinity")),
         )
 
@@ -60,7 +62,7 @@ class CircuitFormModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `raced_before` and `predicted_gain` to pairs of driver and track. Drivers never seen are left out."""
-        known = pairs.join(self.affinity, _PAIR, "left").join(self.form, "driver_id")
+        known = pairs.join(dealt(self.affinity, *_PAIR), _PAIR, "left").join(self.form, "driver_id")
         return known.select(
             *pairs.columns,
             F.col("affinity").isNotNull().alias("raced_before"),
@@ -70,17 +72,16 @@ class CircuitFormModel:
 
 def predict_circuit_form(results: DataFrame, races: DataFrame, folder: str) -> Forecast:
     """Train on the earlier years and predict the latest one's pairs of driver and track. The baseline predicts 0."""
-    placed = with_gain(results.where(filled("driver_id", "position_order")))
-    visits = materialize(
-        with_calendar(placed, races.where(filled("circuit_id")))
-        .groupBy(*_PAIR, "year")
-        .agg(F.count("*").alias("entries"), F.sum("gain").alias("gain"))
-    )
+    placed = results.where(filled("driver_id", "position_order"))
+    calendar = races.where(filled("circuit_id")).join(field_means(placed), "race_id")
+    # A driver seldom visits a track twice in a year, so summing the visits here would not repay its shuffle.
+    entries = with_calendar(placed, calendar, by_season=True)
+    visits = materialize(entries.select(*_PAIR, "year", F.lit(1).alias("entries"), gain().alias("gain")))
     (latest,) = visits.agg(F.max("year")).first()
     CircuitFormModel.fit(visits.where(F.col("year") < F.lit(latest)), latest).save(model_path(folder))
 
-    actual_gain = (F.col("gain") / F.col("entries")).alias("actual_gain")
-    pairs = visits.where(F.col("year") == F.lit(latest)).select(*_PAIR, actual_gain)
+    actual_gain = F.avg("gain").alias("actual_gain")
+    pairs = visits.where(F.col("year") == F.lit(latest)).groupBy(_PAIR).agg(actual_gain)
     scored = CircuitFormModel.load(results.sparkSession, model_path(folder)).predict(pairs)
 
     def evaluate(predictions: DataFrame) -> DataFrame:

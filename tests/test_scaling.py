@@ -188,3 +188,8 @@ def test_a_detail_table_of_the_driver_view_takes_one_shuffle(spark, rough_dir, l
         details = getattr(drivers, name)(Entries(materialize(QUERIES["master_results"](spark, data_dir))))
         assert_matches_sql(details, data_dir, statement(name))
     assert len(shuffles_of(details)) == 1
+
+
+def test_circuit_form_shuffles_the_entries_once_to_store_and_once_to_fit(compared):
+    visits, _, affinity, *_ = compared("predict_circuit_form")
+    assert [len(shuffles_of(rows, "driver_id")) for rows in (visits, affinity)] == [1, 1]
