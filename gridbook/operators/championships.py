@@ -10,6 +10,7 @@ from gridbook.operators.master import Entries, race_entries
 from gridbook.operators.score_cards import every_round, score_cards
 from gridbook.operators.sequences import in_order
 from gridbook.schemas import SEASON
+from gridbook.sources.sizing import dealt, reused
 
 
 def standings_with_countback(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -20,8 +21,9 @@ def standings_with_countback(results: DataFrame, races: DataFrame) -> DataFrame:
     position = F.col("position_order").cast("bigint")
     # As an array of (-position, times), best place first, the better record is simply the greater array.
     record = F.sort_array(F.collect_list(F.when(position.isNotNull(), F.struct(-position, "times"))), asc=False)
-    drivers = (
-        _entries(results, races)
+    # Few finishes of a driver repeat, so counting them ahead of the shuffle would hold nearly every row in memory.
+    drivers = reused(
+        dealt(_entries(results, races), *SEASON, "driver_id")
         .groupBy(*SEASON, "driver_id", "position_order")
         .agg(F.sum("points").alias("points"), F.count("*").alias("times"))
         .groupBy(*SEASON, "driver_id")

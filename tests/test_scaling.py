@@ -193,3 +193,11 @@ def test_a_detail_table_of_the_driver_view_takes_one_shuffle(spark, rough_dir, l
 def test_circuit_form_shuffles_the_entries_once_to_store_and_once_to_fit(compared):
     visits, _, affinity, *_ = compared("predict_circuit_form")
     assert [len(shuffles_of(rows, "driver_id")) for rows in (visits, affinity)] == [1, 1]
+
+
+def test_countback_takes_more_tasks_for_more_input(spark, league_dir, checked, written, monkeypatch):
+    checked("standings_with_countback")
+    monkeypatch.setattr("gridbook.sources.sizing.input_bytes", lambda rows: 20 * 1024 * 1024)
+    ranked = QUERIES["standings_with_countback"](spark, league_dir)
+    for rows in (written[-1], ranked):
+        assert shuffles_of(rows, "driver_id")[0].outputPartitioning().numPartitions() == 20
