@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook import schemas
 from gridbook.functions.periods import quarter_number
-from gridbook.operators.master import with_calendar
+from gridbook.operators.master import race_block, with_calendar
 from gridbook.operators.relational import filled, join_groups
 from gridbook.operators.sequences import in_order
 from gridbook.sources.scratch import Succession, materialize
-from gridbook.sources.sizing import spread
+from gridbook.sources.sizing import is_large, spread
 from gridbook.sources.tables import empty_table
 
+# The helpers that run in tasks travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 START_RATING = 1500.0
 K_FACTOR = 32.0
 
@@ -35,21 +43,18 @@ def driver_elo_ratings(results: DataFrame, races: DataFrame, large_field: int =
     score, with the ratings from the start of the quarter. A quarter in which a race has `large_field` drivers or more
     is rated by a series whose cost is linear in the field. It agrees to floating-point precision.
     """
-    finishes = materialize(
-        with_calendar(results.where(filled("driver_id", "position_order")), races.where(filled("date")))
-        .groupBy("race_id", "driver_id", quarter_number(F.col("date")).alias("quarter"))
-        .agg(F.min("position_order").alias("position")),
-        partition_by="quarter",
-    )
+    placed, quarter_of_race = results.where(filled("driver_id", "position_order")), quarter_number(F.col("date"))
+    dated = with_calendar(placed, races.where(filled("date")).withColumn("quarter", quarter_of_race), by_season=True)
+    finishes = materialize(dated.select("race_id", "driver_id", "position_order", "quarter"), partition_by="quarter")
     largest_fields = finishes.groupBy("quarter", "race_id").count().groupBy("quarter").agg(F.max("count"))
 
-    totals = [F.sum(name).alias(name) for name in ("race_count", "gain")]
+    totals, large = [F.sum(name).alias(name) for name in ("race_count", "gain")], is_large(results)
     standing, standings = empty_table(results.sparkSession, _STANDING), Succession()
     for quarter, largest in sorted(largest_fields.collect()):
         rated = (
             finishes.where(F.col("quarter") == quarter)
-            .join(standing, "driver_id", "left")
-            .select("race_id", "driver_id", "position", F.zeroifnull("gain").alias("rating"))
+            .join(standing.hint("shuffle_hash") if large else standing, "driver_id", "left")
+            .select("race_id", "driver_id", "position_order", F.zeroifnull("gain").alias("rating"))
         )
         surprises = _surprises_by_rival(rated) if largest < large_field else _surprises_by_band(rated)
         changes = surprises.select("driver_id", F.lit(1), K_FACTOR * F.col("surprise"))
@@ -65,20 +70,41 @@ def _expected_score(own: Column, rival: Column) -> Column:
     return 1 / (1 + _odds(rival - own))
 
 
-def _surprises_by_rival(rated: DataFrame) -> DataFrame:
-    """Per finish, the mean of score minus expected score, with each race's small field held in one row."""
+def _best_finishes(rated: DataFrame) -> DataFrame:
+    return rated.groupBy(rated.drop("position_order").columns).agg(F.min("position_order").alias("position"))
 
-    def surprise(own: Column) -> Column:
-        def add(total: Column, rival: Column) -> Column:
-            score = F.when(own["position"] < rival["position"], 1.0).when(own["position"] > rival["position"], 0.0)
-            return total + score.otherwise(0.5) - _expected_score(own["rating"], rival["rating"])
 
+def _surprises_by_rival(rated: DataFrame) -> DataFrame:
+    """Per finish, the mean of score minus expected score, with each race's small field met as a matrix."""
+    together = _best_finishes(rated.withColumn("block", race_block(rated)).repartition("block")).drop("block")
+    return together.sortWithinPartitions("race_id").mapInArrow(_meet_in_batches, "driver_id string, surprise double")
+
+
+def _meet_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last race of a batch may go on in the next, so it waits for that."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        races = rows["race_id"].to_numpy()
+        whole = int(np.argmax(races == races[-1]))
+        yield from _meet_rivals(rows.slice(0, whole))
+        waiting = rows.slice(whole).to_batches()
+    if waiting:
+        yield from _meet_rivals(pa.Table.from_batches(waiting))
+
+
+def _meet_rivals(rows: pa.Table) -> list[pa.RecordBatch]:
+    positions, ratings = rows["position"].to_numpy().astype(float), rows["rating"].to_numpy()
+    _, starts, sizes = np.unique(rows["race_id"].to_numpy(), return_index=True, return_counts=True)
+    surprises, contested = np.zeros(len(rows)), np.zeros(len(rows), bool)
+    for size in np.unique(sizes[sizes > 1]):
+        fields = starts[sizes == size, None] + np.arange(size)
+        own, rival = fields[:, :, None], fields[:, None, :]
+        scores = (np.sign(positions[rival] - positions[own]) + 1) / 2
+        expected = 1 / (1 + np.exp((ratings[rival] - ratings[own]) * (math.log(10) / TENFOLD_LEAD)))
         # Meeting oneself is an expected draw and adds nothing.
-        mean = F.aggregate("field", F.lit(0.0), add) / (F.size("field") - 1)
-        return F.struct(own["driver_id"].alias("driver_id"), mean.alias("surprise"))
-
-    fields = rated.groupBy("race_id").agg(F.collect_list(F.struct("driver_id", "position", "rating")).alias("field"))
-    return fields.where(F.size("field") > 1).select(F.inline(F.transform("field", surprise)))
+        surprises[fields], contested[fields] = (scores - expected).sum(axis=2) / (size - 1), True
+    return pa.table({"driver_id": rows["driver_id"], "surprise": surprises}).filter(contested).to_batches()
 
 
 def _surprises_by_band(rated: DataFrame) -> DataFrame:
@@ -89,7 +115,7 @@ def _surprises_by_band(rated: DataFrame) -> DataFrame:
     the expected score against the rival is the geometric series s * sum((s - 1)^k * e^k). So a band needs to keep only
     the sums of the powers of e.
     """
-    rated = spread(materialize(rated), "driver_id")
+    rated = spread(materialize(_best_finishes(rated)), "driver_id")
     places = rated.groupBy("race_id", "position").agg(F.count("*").alias("tied"))
     scores = (
         in_order(places, ["race_id"], [F.desc("position")])

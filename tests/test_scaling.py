@@ -201,3 +201,12 @@ def test_countback_takes_more_tasks_for_more_input(spark, league_dir, checked, w
     ranked = QUERIES["standings_with_countback"](spark, league_dir)
     for rows in (written[-1], ranked):
         assert shuffles_of(rows, "driver_id")[0].outputPartitioning().numPartitions() == 20
+
+
+def test_elo_meets_fields_as_matrices_also_across_batches(spark, table, setting, written):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    fields = {202401: "abca", 202402: "d", 202403: "ab"}
+    rows = [result(key, place, driver) for key, field in fields.items() for place, driver in enumerate(field)]
+    ratings = elo.driver_elo_ratings(table("results", rows), table("races", [race(key) for key in fields]))
+    assert_same_rows(ratings, [("a", 2, 1532.0), ("b", 2, 1484.0), ("c", 1, 1484.0)])
+    assert "lambdafunction" not in written[-1]._jdf.queryExecution().executedPlan().toString()
