@@ -45,7 +45,7 @@ def season_points_quantiles(
 ) -> DataFrame:
     """Per year, the season totals at the given percentiles, off by at most 1 / `accuracy` of the ranks."""
     totals = (
-        race_entries(results, races)
+        race_entries(results, races, by_season=True)
         .where(filled("driver_id"))
         .groupBy(*SEASON, "driver_id")
         .agg(F.sum("points").alias("points"))

@@ -210,3 +210,7 @@ def test_elo_meets_fields_as_matrices_also_across_batches(spark, table, setting,
     ratings = elo.driver_elo_ratings(table("results", rows), table("races", [race(key) for key in fields]))
     assert_same_rows(ratings, [("a", 2, 1532.0), ("b", 2, 1484.0), ("c", 1, 1484.0)])
     assert "lambdafunction" not in written[-1]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_season_totals_are_summed_where_the_season_lies(spark, league_dir):
+    assert keeps_seasons_together(QUERIES["approx_season_points_quantiles"](spark, league_dir), "points")
