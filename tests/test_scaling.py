@@ -214,3 +214,11 @@ def test_elo_meets_fields_as_matrices_also_across_batches(spark, table, setting,
 
 def test_season_totals_are_summed_where_the_season_lies(spark, league_dir):
     assert keeps_seasons_together(QUERIES["approx_season_points_quantiles"](spark, league_dir), "points")
+
+
+def test_the_progression_mart_measures_careers_without_the_calendar(spark, league_dir, checked, monkeypatch):
+    checked("driver_points_progression")
+    measured, frame = [], type(spark.range(0))
+    monkeypatch.setattr(frame, "isEmpty", lambda rows: measured.extend(rows.inputFiles()) or True)
+    QUERIES["driver_points_progression"](spark, league_dir)
+    assert [file.rpartition("/")[2] for file in measured] == ["results.parquet"]
