@@ -50,7 +50,8 @@ def driver_form(results: DataFrame, races: DataFrame, last: int = 5) -> DataFram
 def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
     """Each driver's unbroken spells with one constructor in a series. Absence ends none; a return starts a new one."""
     keys, order = ["driver_id", "series_id"], ["year", "round", "result_id"]
-    entries = race_entries(results, races).where(filled("driver_id", "constructor_id"))
+    driven = results.where(filled("driver_id", "constructor_id"))
+    entries = race_entries(driven, races, by_season=True).select(*keys, *order, "race_id", "constructor_id", "points")
     team = F.col("constructor_id")
     joins, leaves = ~team.eqNullSafe(F.col("team_before")), ~team.eqNullSafe(F.col("team_after"))
 
@@ -58,7 +59,7 @@ def driver_team_stints(results: DataFrame, races: DataFrame) -> DataFrame:
         return {"team_before": F.lag(team).over(career), "team_after": F.lead(team).over(career)}
 
     careers = (
-        in_order(entries.select(*keys, *order, "race_id", "constructor_id", "points"), keys, order)
+        in_order(entries, keys, order, within=driven.select("driver_id"))
         .nearby(1, neighbours)
         .running_sum(stint_no=joins.cast("int"))
         .carry_forward(previous_constructor_id=F.when(joins, F.col("team_before")))

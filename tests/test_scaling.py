@@ -222,3 +222,11 @@ def test_the_progression_mart_measures_careers_without_the_calendar(spark, leagu
     monkeypatch.setattr(frame, "isEmpty", lambda rows: measured.extend(rows.inputFiles()) or True)
     QUERIES["driver_points_progression"](spark, league_dir)
     assert [file.rpartition("/")[2] for file in measured] == ["results.parquet"]
+
+
+def test_stints_measure_careers_without_the_calendar(spark, league_dir, checked, monkeypatch):
+    checked("driver_team_stints")
+    measured, frame = [], type(spark.range(0))
+    monkeypatch.setattr(frame, "isEmpty", lambda rows: measured.extend(rows.inputFiles()) or True)
+    QUERIES["driver_team_stints"](spark, league_dir)
+    assert [file.rpartition("/")[2] for file in measured] == ["results.parquet"]
