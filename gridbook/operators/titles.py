@@ -13,12 +13,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridbook.operators.master import Entries, race_entries
+from gridbook.operators.master import Entries, race_entries, with_calendar
 from gridbook.operators.relational import filled
 from gridbook.operators.revisions import PUBLICATION, as_oldest_messages
 from gridbook.operators.score_cards import card_points, every_round, points_in_round, score_cards
 from gridbook.schemas import SEASON
 from gridbook.sources.scratch import materialize
+from gridbook.sources.sizing import dealt
 
 # The helpers that run in tasks travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,16 +66,25 @@ def amendment_impact(results: DataFrame, feed: DataFrame, races: DataFrame, plac
     columns = ["result_id", *PUBLICATION, *values]
     versions = as_oldest_messages(results).select(columns).union(feed.select(columns))
     sides, published = {"before": F.min_by, "after": F.max_by}, F.struct(*PUBLICATION)
-    picked = [pick(F.struct(F.lit(side).alias("side"), *values), published) for side, pick in sides.items()]
+    picked = [pick(F.struct(*values), published).alias(side) for side, pick in sides.items()]
+    # Most results never change. They travel as one row, without a side, and count for both.
+    for_both = F.array(F.col("before").withField("side", F.lit(None).cast("string")))
+    for_each = F.array(*(F.col(side).withField("side", F.lit(side)) for side in sides))
+    counting = (
+        dealt(versions, "result_id")
+        .groupBy("result_id")
+        .agg(*picked)
+        .select(F.inline(F.when(F.col("before") == F.col("after"), for_both).otherwise(for_each)))
+        .where(filled("driver_id"))
+    )
+    points = {side: F.when(F.coalesce("side", F.lit(side)) == side, F.zeroifnull("points")) for side in sides}
     table = Window.partitionBy(*SEASON, "side").orderBy(F.desc("points"), "driver_id")
     leading = (
-        versions.groupBy("result_id")
-        .agg(F.array(*picked).alias("sides"))
-        .select(F.inline("sides"))
-        .where(filled("driver_id"))
-        .join(races, "race_id")
-        .groupBy(*SEASON, "side", "driver_id")
-        .agg(F.sum(F.zeroifnull("points")).alias("points"))
+        with_calendar(counting, races, by_season=True)
+        .groupBy(*SEASON, "driver_id")
+        .agg(*(F.sum(points[side]).alias(side) for side in sides))
+        .unpivot([*SEASON, "driver_id"], list(sides), "side", "points")
+        .where(filled("points"))
         .withColumn("place", F.row_number().over(table))
         .where(F.col("place") <= places)
     )

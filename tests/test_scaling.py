@@ -230,3 +230,10 @@ def test_stints_measure_careers_without_the_calendar(spark, league_dir, checked,
     monkeypatch.setattr(frame, "isEmpty", lambda rows: measured.extend(rows.inputFiles()) or True)
     QUERIES["driver_team_stints"](spark, league_dir)
     assert [file.rpartition("/")[2] for file in measured] == ["results.parquet"]
+
+
+def test_a_result_that_never_changed_meets_the_calendar_once(checked):
+    impact = checked("amendment_impact")
+    impact.collect()
+    (shuffle,) = shuffles_of(impact, "race_id", "side")
+    assert shuffle.metrics().apply("shuffleRecordsWritten").value() == 384 + 1
