@@ -63,7 +63,7 @@ def _first_halves(results: DataFrame, races: DataFrame) -> DataFrame:
         .drop("rounds")
     )
     drivers = materialize(
-        race_entries(results, races.join(calendars, list(SEASON)))
+        race_entries(results, races.join(calendars, list(SEASON)), by_season=True)
         .groupBy(*calendars.columns, "driver_id")
         .agg(
             F.sum("points").alias("actual_points"),

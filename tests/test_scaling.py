@@ -237,3 +237,8 @@ def test_a_result_that_never_changed_meets_the_calendar_once(checked):
     impact.collect()
     (shuffle,) = shuffles_of(impact, "race_id", "side")
     assert shuffle.metrics().apply("shuffleRecordsWritten").value() == 384 + 1
+
+
+def test_first_halves_are_summed_where_the_season_lies(spark, league_dir, written):
+    assert QUERIES["forecast_season_points"](spark, league_dir).count() == 48
+    assert keeps_seasons_together(written[0], "points")
