@@ -21,6 +21,7 @@ from gridbook.operators.relational import table_row_counts
 from gridbook.sources.csv_tables import has_raw_table, raw_path, scan_raw_table, sink_csv
 from gridbook.sources.landing import read_pages
 from gridbook.sources.scratch import materialize, scratch_scope
+from gridbook.sources.sizing import is_large
 from gridbook.sources.tables import empty_table, sink_parquet, table_path
 
 log = logging.getLogger(__name__)
@@ -66,10 +67,14 @@ def ingest_pages(pages: DataFrame, target: str) -> dict[str, IngestReport]:
 
     def ingest(entity: str) -> IngestReport:
         records = flatten.parsed_records(parsed.where(F.col("entity") == entity), entity)
+        first_records = flatten.first_records
+        # Drivers and teams are listed again every season, whereas a result comes once as a rule.
+        if entity == "results" and is_large(records):
+            records, first_records = materialize(records), flatten.first_stored_records
         _quarantine(records, entity, target)
         report = _report(records)
         if report.replaced:
-            sink_csv(flatten.first_records(records, entity), raw_path(raw_dir(target), entity))
+            sink_csv(first_records(records, entity), raw_path(raw_dir(target), entity))
         clean = report.replaced and not report.skipped_pages and not report.quarantined_records
         log.log(logging.INFO if clean else logging.WARNING, "%s: %s", entity, report)
         return report

@@ -15,7 +15,10 @@ from gridbook import schemas
 from gridbook.functions.parsing import digits, iso_date, non_empty, plain_decimal
 from gridbook.functions.racing import race_key, result_key
 from gridbook.operators.payloads import USABLE, parse_pages, record_array
-from gridbook.operators.relational import join_groups, keep_first
+from gridbook.operators.relational import groups_over, join_groups, keep_first
+from gridbook.sources.scratch import materialize
+from gridbook.sources.sifting import sift
+from gridbook.sources.sizing import dealt
 
 # The order in which records count as having arrived. The first record with a key wins.
 ARRIVAL = ("season", "page_id", "record_no")
@@ -66,6 +69,17 @@ def first_records(records: DataFrame, entity: str) -> DataFrame:
     return keep_first(accepted_records(records, entity), [schemas.KEYS[entity]], ARRIVAL).drop(*ARRIVAL)
 
 
+def first_stored_records(records: DataFrame, entity: str) -> DataFrame:
+    """`first_records` for stored records that seldom repeat a key. Of those that do not, only the key is shuffled.
+
+    They also stay in the order of their pages, so that later sums by driver or team combine before their shuffle.
+    """
+    accepted, key = accepted_records(records, entity), schemas.KEYS[entity]
+    repeated = materialize(groups_over(dealt(accepted.select(key), key), [key], 1))
+    contested, alone = sift(accepted, repeated, key)
+    return alone.union(keep_first(contested, [key], ARRIVAL)).drop(*ARRIVAL)
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The skipped pages and the records without a key, each with its `reason`."""
     rejected = records.where(~F.col("outcome").isin(ACCEPTED, NO_RECORDS))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridbook.jobs import ingest
 from gridbook.jobs.maintenance import ResultsByYear
 from gridbook.models import dominance, effects, elo
 from gridbook.operators import drivers
@@ -173,6 +174,21 @@ def test_pages_fetched_once_are_not_shuffled_to_find_the_current_ones(table):
     assert rows_shuffled(current, "body") == 2
 
 
+def test_ingestion_shuffles_only_the_results_whose_key_is_repeated(table, tmp_path, monkeypatch):
+    saved = []
+
+    def save(rows, path):
+        saved.extend([rows_shuffled(rows, "valueWithExtremumOrdering"), rows.collect()])
+
+    monkeypatch.setattr(ingest, "sink_csv", save)
+    first = page(1, "results", [race_element(2020, 1, *(car(n, f"d{n}") for n in range(1, 9)))])
+    second = page(2, "results", [race_element(2020, 1, car(3, "late"), car(9, "d9"))], page_no=1)
+    ingest.ingest_pages(table("api_pages", [second, first]), str(tmp_path / "target"))
+    shuffled, results = saved
+    assert sorted((row.position, row.driver_id) for row in results) == [(n, f"d{n}") for n in range(1, 10)]
+    assert 1 <= shuffled <= 2
+
+
 def test_teammates_meet_after_one_shuffle(checked):
     assert len(shuffles_of(checked("teammate_head_to_head"), "race_id", "constructor_id")) == 1
 
