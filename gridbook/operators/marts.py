@@ -72,7 +72,7 @@ def driver_points_progression(results: DataFrame, races: DataFrame, drivers: Dat
     season, see `points_progression_by_season`.
     """
     order = ["round", "race_id", "result_id"]
-    rows = _driven(results, races).select("driver_id", *order, "race_name", "points")
+    rows = _driven(results, races, by_season=True).select("driver_id", *order, "race_name", "points")
     running = in_order(rows, ["driver_id"], order, _driver_ids(results)).running_sum(cumulative_points="points").rows
     return running.join(drivers, "driver_id").select(*DRIVER, "round", "race_name", "cumulative_points")
 

@@ -240,6 +240,11 @@ def test_the_progression_mart_measures_careers_without_the_calendar(spark, leagu
     assert [file.rpartition("/")[2] for file in measured] == ["results.parquet"]
 
 
+def test_the_progression_mart_joins_the_calendar_where_the_season_lies(spark, league_dir):
+    _, to_calendar = shuffles_of(QUERIES["driver_points_progression"](spark, league_dir), "result_id")
+    assert "div 100" in to_calendar.outputPartitioning().toString()
+
+
 def test_stints_measure_careers_without_the_calendar(spark, league_dir, checked, monkeypatch):
     checked("driver_team_stints")
     measured, frame = [], type(spark.range(0))
