@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.operators.relational import filled, join_groups, union_all
@@ -13,12 +13,21 @@ from gridbook.sources.scratch import materialize
 from gridbook.sources.sizing import is_large, max_group_rows, tasks_for
 
 
-def look_up(rows: DataFrame, near: Sequence[str], tables: Mapping[str, DataFrame], max_keys: int = 256) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    near: Sequence[str],
+    tables: Mapping[str, DataFrame],
+    max_keys: int = 256,
+    group_of: Mapping[str, Sequence[Column]] | None = None,
+) -> DataFrame:
     """Left-join each table on the key under which it is listed, and on those columns of `near` that it has.
 
     Rows that are equal in `near`, such as a season's, tend to need the same few keys. So a large input is shuffled just
     once, by `near`, and each group meets a map of what it needs from each table. Groups that are too large for a task,
     or need more than `max_keys` keys of a table, are joined to one table after the other.
+
+    Where a key decides the group, as a race does its season, `group_of` may list how `near` is computed from it. If
+    that key has one type on both sides, its table goes straight to the groups, which need not first list their keys.
     """
     on = {key: [key, *(name for name in near if name in table.columns)] for key, table in tables.items()}
 
@@ -28,9 +37,17 @@ def look_up(rows: DataFrame, near: Sequence[str], tables: Mapping[str, DataFrame
     if not is_large(rows):
         return table_by_table(rows)
 
-    needed = {key: materialize(rows.groupBy(*near, key).agg(F.count("*").alias("_rows"))) for key in tables}
+    filed = {
+        key: tables[key].where(filled(key)).withColumns(dict(zip(near, group, strict=True)))
+        for key, group in (group_of or {}).items()
+        if tables[key].schema[key].dataType == rows.schema[key].dataType
+    }
+    counted = F.count("*").alias("_rows")
+    needed = {key: materialize(rows.groupBy(*near, key).agg(counted)) for key in tables if key not in filed}
+    listings = [*needed.values()] or [rows.groupBy(*near).agg(counted)]
+    listings += [table.select(*near, F.lit(0).alias("_rows")) for table in filed.values()]
     unfit = (F.count("*") > max_keys) | (F.sum("_rows") > max_group_rows(rows.sparkSession)) | ~filled(*near)
-    verdicts = union_all(keys.groupBy(*near).agg(unfit.alias("_unfit")) for keys in needed.values())
+    verdicts = union_all(keys.groupBy(*near).agg(unfit.alias("_unfit")) for keys in listings)
     crowded = materialize(verdicts.where("_unfit").select(*near))
     all_fit, tasks = crowded.isEmpty(), tasks_for(rows)
 
@@ -40,10 +57,9 @@ def look_up(rows: DataFrame, near: Sequence[str], tables: Mapping[str, DataFrame
     found = fitting(rows).repartition(tasks, *near)
     for key, table in tables.items():
         values = F.struct(*(name for name in table.columns if name not in on[key]))
+        offered = fitting(filed[key]) if key in filed else fitting(needed[key]).join(table, on[key])
         maps = (
-            fitting(needed[key])
-            .join(table, on[key])
-            .repartition(tasks, *near)
+            offered.repartition(tasks, *near)
             .groupBy(*near, key)
             .agg(F.collect_list(values).alias("_matches"))
             .groupBy(*near)

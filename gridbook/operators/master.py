@@ -147,7 +147,9 @@ class Entries:
         details = [name for name in calendar.columns if name in columns or name == "race_id"]
         tables = {"race_id": calendar.select(*details, F.lit(True).alias("_listed"))}
         tables |= {names.key: names.table for names in wanted}
-        rows = _typed(look_up(results.withColumn("_block", race_block(results)), ["_block"], tables).where("_listed"))
+        block = race_block(results)
+        found = look_up(results.withColumn("_block", block), ["_block"], tables, group_of={"race_id": [block]})
+        rows = _typed(found.where("_listed"))
         for names in wanted:
             rows = names.fill(rows)
         return rows.select(*columns)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from gridbook.functions.racing import season_key
 from gridbook.jobs import ingest
 from gridbook.jobs.maintenance import ResultsByYear
 from gridbook.models import dominance, effects, elo
@@ -122,6 +123,36 @@ def test_grid_against_finish_shuffles_the_results_once(checked):
     assert len(shuffles_of(checked("grid_vs_finish"), "grid")) == 1
 
 
+@pytest.mark.parametrize("name", ["grid_vs_finish", "master_results"])
+def test_the_calendar_goes_straight_to_its_seasons(checked, written, name):
+    assert len(shuffles_of(checked(name), "race_name")) == 1
+    assert not [rows for rows in written if "race_id" in rows.columns]
+
+
+@pytest.mark.parametrize(("max_keys", "max_rows"), [(2, 100), (256, 3), (256, 100)])
+def test_a_look_up_in_a_table_filed_by_group_is_a_left_join(table, setting, max_keys, max_rows):
+    setting(MAX_GROUP_ROWS, max_rows)
+    seats = [(1, "a"), (1, "b"), (1, None), (1, "unknown"), (2, "a"), (2, "a"), (2, "b"), (None, "b"), (3, "a")]
+    rows = table("results", [result(202401, n, driver, number=number) for n, (number, driver) in enumerate(seats)])
+    listed = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (2, None), (None, "b"), (4, "a")]
+    people = [{"number": number, "driver_id": key, "surname": str(n)} for n, (number, key) in enumerate(listed)]
+    names = table("drivers", people)
+    expected = rows.join(names, ["driver_id", "number"], "left")
+    assert_same_rows(look_up(rows, ["number"], {"driver_id": names}, max_keys).select(expected.columns), expected)
+
+
+@pytest.mark.parametrize(("max_keys", "max_rows"), [(2, 100), (256, 3), (256, 100)])
+def test_a_look_up_by_a_key_that_decides_its_group_is_a_left_join(table, setting, max_keys, max_rows):
+    setting(MAX_GROUP_ROWS, max_rows)
+    results = table("results", [{"race_id": key} for key in (101, 102, 103, 201, 201, 201, 202, 301, None)])
+    listed = (101, 101, 102, 201, 401, None)
+    races = table("races", [{"race_id": key, "name": str(n)} for n, key in enumerate(listed)])
+    rows = results.withColumn("season", season_key())
+    expected = rows.join(races, "race_id", "left")
+    found = look_up(rows, ["season"], {"race_id": races}, max_keys, {"race_id": [season_key()]})
+    assert_same_rows(found.select(expected.columns), expected)
+
+
 def test_an_upsert_shuffles_only_the_stored_rows_near_its_changes(checked, written):
     assert rows_shuffled(checked("upsert_amended_results"), "status") == 32
     seeded, _ = written[-2:]
