@@ -76,10 +76,11 @@ class ResultsByYear:
             spark,
             path,
             self._SCHEMA,
-            ["season", "result_id"],
+            ["season"],
             period=F.col("season") % 10_000,
             position=F.expr("season div 10000"),
             min_block_width=series_per_block,
+            members=["result_id"],
         )
 
     def seed(self, results: DataFrame) -> None:
@@ -88,10 +89,11 @@ class ResultsByYear:
             self._table.commit(self._tagged(results, "stored"))
 
     def replace_fetched_seasons(self, pages: DataFrame) -> None:
-        """Replace every season for which the pages hold a result. Folders without such a season are not even read."""
+        """Replace every season for which the pages hold a result, without reading its stored rows."""
         with scratch_scope(pages.sparkSession):
-            fetched = materialize(self._tagged(flatten_results(pages), "fetched"))
-            self._table.commit(fetched, replacing=self._table.lookup(fetched.select("season")))
+            fetched = self._tagged(flatten_results(pages), "fetched")
+            # A first commit sizes the blocks from its rows, and would parse the pages again for that.
+            self._table.commit(materialize(fetched) if self._table.latest() == NO_VERSION else fetched)
 
     def read(self) -> DataFrame:
         """The results, each with its `origin`: 'stored' or 'fetched'."""

@@ -25,7 +25,7 @@ from gridbook import schemas
 from gridbook.operators.relational import join_groups, keep_last, union_all
 from gridbook.sources import storage
 from gridbook.sources.sifting import sift
-from gridbook.sources.sizing import fills_files
+from gridbook.sources.sizing import fills_files, reused
 from gridbook.sources.tables import empty_table
 
 NO_VERSION = -1
@@ -58,6 +58,9 @@ class VersionedTable:
     computed from the key columns by which rows are looked up. The width of a block is chosen from the first rows,
     though not below `min_block_width`, and is stored with the table.
 
+    With `members`, a key has any number of rows, kept in the order of those columns. A commit replaces them together,
+    without reading the old ones.
+
     A shelf with `snapshot_every` commits on top is compacted. What the snapshot before that had replaced is then
     removed, which leaves readers time to finish, but only if this object wrote it and it is older than `needed_from`.
     """
@@ -70,6 +73,7 @@ class VersionedTable:
     snapshot_every: int = 20
     position: Column | None = None
     min_block_width: int = 16
+    members: Sequence[str] = ()
     needed_from: float = field(default=math.inf, init=False)
     _shelves_of: dict[_Layer, set[Shelf]] = field(default_factory=dict, init=False)
     _written_here: set[_Layer] = field(default_factory=set, init=False)
@@ -79,7 +83,7 @@ class VersionedTable:
         return max((layer.version for layer in self._layers(_CHANGES)), default=NO_VERSION)
 
     def commit(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Remove the keys of `replacing`, then insert or replace `rows`, whose keys must be unique. All or nothing."""
+        """Remove the keys of `replacing`, then insert or replace `rows`, one per key and member. All or nothing."""
         layer = _Layer(self.latest() + 1, _CHANGES)
         changes = rows.select(*self.schema.names, F.lit(True).alias("live"))
         if replacing is not None:
@@ -123,12 +127,16 @@ class VersionedTable:
         if not any(stack[1:] for stack in stacks.values()):
             return self._live(base)
         later = self._read((layer, shelf) for shelf, stack in stacks.items() for layer in stack[1:])
-        near, far = sift(base, later, *self._place())
-        # Within a single commit keys are unique, and a row outranks the removal of its key.
+        changed = reused(later.select(*self.keys).distinct()) if self.members else later
+        near, far = sift(base, changed, *self._place())
+        # Within a single commit no row replaces another, and a row outranks the removal of its key.
         newest = self._newest(later) if any(stack[2:] for stack in stacks.values()) else later
-        return self._live(union_all([far, near.join(later, list(self.keys), "left_anti"), newest]))
+        return self._live(union_all([far, near.join(changed, list(self.keys), "left_anti"), newest]))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if self.members:
+            latest = rows.groupBy(*self.keys).agg(F.max("version").alias("version"))
+            return join_groups(rows, latest, [*self.keys, "version"], "left_semi")
         return keep_last(rows, self.keys, ["version", "live"])
 
     def _live(self, rows: DataFrame) -> DataFrame:
@@ -174,7 +182,7 @@ class VersionedTable:
         shelved = rows.select("*", *self._shelf_columns())
         in_place = layer == _Layer(0, _CHANGES) and fills_files(shelved, *_SHELF)
         if self.position is not None and not in_place:
-            shelved = shelved.hint("rebalance", *_SHELF).sortWithinPartitions(*_SHELF, *self.keys)
+            shelved = shelved.hint("rebalance", *_SHELF).sortWithinPartitions(*_SHELF, *self.keys, *self.members)
         with storage.setting(rows.sparkSession, *_OPEN_FILES) if in_place else nullcontext():
             shelved.write.parquet(self._folder(layer), mode="overwrite", partitionBy=_SHELF)
         self._written_here.add(layer)

@@ -32,6 +32,22 @@ def test_a_versioned_table_behaves_like_a_dict(spark, table, tmp_path, snapshot_
         assert_same_rows(stored.lookup(wanted), [row for row in expected.items() if row[0] in "ac"])
 
 
+@pytest.mark.parametrize("snapshot_every", [2, 50])
+def test_the_members_of_a_key_are_replaced_together(spark, table, tmp_path, tiny_tasks, snapshot_every):
+    def fields(cars):
+        return table("results", [{"race_id": key, "driver_id": driver} for key in cars for driver in cars[key]])
+
+    schema, expected = schemas.subset(schemas.RESULTS, "race_id", "driver_id"), {}
+    stored = VersionedTable(spark, str(tmp_path), schema, ["race_id"], None, snapshot_every, members=["driver_id"])
+    wanted = fields({1: "a"}).select("race_id")
+    commits = [({1: "abc", 2: "ab", None: "aa"}, []), ({1: "cd", 3: "e"}, []), ({1: "e"}, [2]), ({1: "ab"}, [1])]
+    for cars, removed in commits:
+        stored.commit(fields(cars), replacing=fields(dict.fromkeys(removed, "a")))
+        expected = {key: field for key, field in expected.items() if key not in removed} | cars
+        assert_same_rows(stored.read(), [(key, driver) for key, field in expected.items() for driver in field])
+        assert_same_rows(stored.lookup(wanted), [(1, driver) for driver in expected[1]])
+
+
 def test_compaction_keeps_to_busy_shelves_and_frees_only_its_own_commits(spark, table, tmp_path):
     def opened():
         return VersionedTable(spark, str(tmp_path / "t"), schemas.RESULTS, ["race_id"], None, 2, race_series())

@@ -194,6 +194,15 @@ def test_reading_a_backfill_shuffles_only_the_replaced_season(spark, table, leag
     assert rows_shuffled(stored.read(), "status") == 32
 
 
+def test_a_backfill_stores_and_compares_seasons_rather_than_their_old_rows(spark, table, league_dir, tmp_path):
+    stored = ResultsByYear(spark, str(tmp_path / "results"))
+    stored.seed(read_table(spark, league_dir, "results"))
+    fetched = page(1, "results", [race_element(2021, 1, car(1, "new"), car(2, "newer"))], 2021)
+    stored.replace_fetched_seasons(table("api_pages", [fetched]))
+    assert spark.read.parquet(str(tmp_path / "results/changes/version=1")).count() == 2
+    assert rows_shuffled(stored.read(), "season") == 32 + 1
+
+
 def test_season_progression_joins_once_and_shares_a_shuffle_with_the_names(checked):
     assert len(shuffles_of(checked("points_progression_by_season"), "result_id")) == 2
 
