@@ -7,7 +7,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from gridbook import schemas
 from gridbook.jobs.concurrency import for_each
 from gridbook.operators import flatten
-from gridbook.operators.payloads import BLANK, FAILED, MALFORMED, current_pages, parse_pages
-from gridbook.operators.relational import table_row_counts
+from gridbook.operators.payloads import BLANK, FAILED, MALFORMED, USABLE, current_pages, parse_pages
+from gridbook.operators.relational import table_row_counts, union_all
 from gridbook.sources.csv_tables import has_raw_table, raw_path, scan_raw_table, sink_csv
 from gridbook.sources.landing import read_pages
 from gridbook.sources.scratch import materialize, scratch_scope
@@ -65,24 +66,29 @@ def ingest_raw_tables(
 def ingest_pages(pages: DataFrame, target: str) -> dict[str, IngestReport]:
     """Replace each raw table. An entity without a usable page keeps its old table, so an outage erases nothing."""
 
-    def ingest(entity: str) -> IngestReport:
+    def ingest(entity: str) -> DataFrame:
         records = flatten.parsed_records(parsed.where(F.col("entity") == entity), entity)
         first_records = flatten.first_records
         # Drivers and teams are listed again every season, whereas a result comes once as a rule.
         if entity == "results" and is_large(records):
-            records, first_records = materialize(records), flatten.first_stored_records
-        _quarantine(records, entity, target)
-        report = _report(records)
-        if report.replaced:
+            records, first_records = materialize(records, "outcome", rebalance=False), flatten.first_stored_records
+        quarantined = _quarantine(records, entity, target)
+        if entity in listed:
             sink_csv(first_records(records, entity), raw_path(raw_dir(target), entity))
-        clean = report.replaced and not report.skipped_pages and not report.quarantined_records
-        log.log(logging.INFO if clean else logging.WARNING, "%s: %s", entity, report)
-        return report
+        return quarantined
 
     with scratch_scope(pages.sparkSession):
-        # The bodies are read and parsed once for all entities.
-        parsed = materialize(parse_pages(pages))
-        return for_each(pages.sparkSession, schemas.ENTITIES, ingest)
+        # The bodies are read and parsed once for all entities, each of which then reads only its own pages.
+        parsed = parse_pages(pages.where(F.col("entity").isin(*schemas.ENTITIES)))
+        parsed = materialize(parsed.withColumn("records", flatten.record_count()), "entity", rebalance=False)
+        listed = dict(parsed.where(F.col("state") == USABLE).groupBy("entity").sum("records").collect())
+        rejected = _count_reasons(for_each(pages.sparkSession, schemas.ENTITIES, ingest))
+
+    reports = {entity: _report(listed.get(entity), rejected[entity]) for entity in schemas.ENTITIES}
+    for entity, report in reports.items():
+        clean = report.replaced and not report.skipped_pages and not report.quarantined_records
+        log.log(logging.INFO if clean else logging.WARNING, "%s: %s", entity, report)
+    return reports
 
 
 def flatten_with_quarantine(pages: DataFrame, entity: str, target: str) -> DataFrame:
@@ -99,15 +105,23 @@ def quarantine_discarded_results(pages: DataFrame, target: str) -> DataFrame:
     return sink_parquet(flatten.discarded_results(materialize(records)), quarantine_path(target, "discarded_results"))
 
 
-def _quarantine(records: DataFrame, entity: str, target: str) -> None:
-    sink_parquet(flatten.rejected_records(records), quarantine_path(target, entity))
+def _quarantine(records: DataFrame, entity: str, target: str) -> DataFrame:
+    return sink_parquet(flatten.rejected_records(records), quarantine_path(target, entity))
+
+
+def _count_reasons(quarantines: Mapping[str, DataFrame]) -> dict[str, Counter[str]]:
+    rows = union_all(table.select(F.lit(entity).alias("entity"), "reason") for entity, table in quarantines.items())
+    counts = {entity: Counter() for entity in quarantines}
+    for entity, reason, count in rows.groupBy("entity", "reason").count().collect():
+        counts[entity][reason] = count
+    return counts
 
 
-def _report(records: DataFrame) -> IngestReport:
-    rows = dict(records.groupBy("outcome").count().collect())
+def _report(listed: int | None, rejected: Counter[str]) -> IngestReport:
+    """From the number of records on an entity's usable pages, `None` if it has no such page, and its quarantine."""
     return IngestReport(
-        replaced=any(outcome in rows for outcome in (flatten.ACCEPTED, flatten.NO_KEY, flatten.NO_RECORDS)),
-        accepted_records=rows.get(flatten.ACCEPTED, 0),
-        quarantined_records=rows.get(flatten.NO_KEY, 0),
-        skipped_pages=sum(rows.get(state, 0) for state in (FAILED, BLANK, MALFORMED)),
+        replaced=listed is not None,
+        accepted_records=(listed or 0) - rejected[flatten.NO_KEY],
+        quarantined_records=rejected[flatten.NO_KEY],
+        skipped_pages=sum(rejected[state] for state in (FAILED, BLANK, MALFORMED)),
     )

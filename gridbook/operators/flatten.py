@@ -59,6 +59,13 @@ def parsed_records(parsed: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def record_count() -> Column:
+    """How many records, with or without a key, a usable row of `parse_pages` holds."""
+    races = record_array("results")
+    cars = F.aggregate(races, F.lit(0), lambda so_far, race: so_far + F.zeroifnull(F.array_size(race["Results"])))
+    return F.when(F.col("entity") == "results", cars).otherwise(F.col("elements"))
+
+
 def accepted_records(records: DataFrame, entity: str) -> DataFrame:
     """The records with a key: the table's columns and the arrival order."""
     return records.where(F.col("outcome") == ACCEPTED).select(*schemas.RAW_TABLES[entity].names, *ARRIVAL)

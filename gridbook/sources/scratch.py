@@ -22,6 +22,9 @@ from gridbook.sources import storage
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task fills this many files side by side before it resorts to sorting its rows by folder.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "32")
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -43,13 +46,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         storage.remove(spark, own_folder)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:
     """Compute `rows` once into scratch space and read them from there.
 
     This cuts the lineage in a way that survives lost executors. Later steps also get column pruning and a true size
     from which Spark chooses its joins.
+
+    Each value of `partition_by` gets a folder, so that a filter on it skips the others. If the values are few, turn
+    `rebalance` off: the rows are then written as they lie, without a shuffle or a sort.
     """
-    return _store(rows, scratch_path(rows.sparkSession, "rows"), partition_by)
+    path = scratch_path(rows.sparkSession, "rows")
+    if rebalance:
+        return _store(rows.hint("rebalance", partition_by) if partition_by else rows, path, partition_by)
+    with storage.setting(rows.sparkSession, *_OPEN_FILES):
+        return _store(rows, path, partition_by)
 
 
 def materialize_apart(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -88,7 +98,7 @@ def kept_by(until: ExitStack, stored: DataFrame, key: str, partitions: int) -> D
 def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     # Have Spark free the query's shuffle files when it ends, rather than at some later garbage collection.
     with storage.setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        (rows.hint("rebalance", partition_by) if partition_by else rows).write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
