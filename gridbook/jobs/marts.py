@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -31,18 +32,24 @@ class Mart(NamedTuple):
     measure: str
 
 
-_FIGURES = "driver_figures"
+_DRIVER_FIGURES, _CONSTRUCTOR_FIGURES = "driver_figures", "constructor_figures"
+_CONSTRUCTOR_INPUTS = ("results", "constructors", _CONSTRUCTOR_FIGURES)
+_PROGRESSION = "driver_points_progression"
+
+# The aggregates that several marts share, each with the raw tables that it reads.
+_FIGURES = {
+    _DRIVER_FIGURES: (marts.driver_figures, ("results", "drivers")),
+    _CONSTRUCTOR_FIGURES: (marts.constructor_figures, ("results", "constructors")),
+}
 
 MARTS = {
-    "driver_standings": Mart(marts.standings_from_figures, (_FIGURES,), "total_points"),
-    "constructor_standings": Mart(marts.constructor_standings, ("results", "constructors"), "total_points"),
-    "driver_wins": Mart(marts.wins_from_figures, (_FIGURES,), "wins"),
-    "driver_points_progression": Mart(
-        marts.driver_points_progression, ("results", "races", "drivers"), "cumulative_points"
-    ),
-    "driver_consistency": Mart(marts.consistency_from_figures, (_FIGURES,), "position_variance"),
-    "constructor_reliability": Mart(marts.constructor_reliability, ("results", "constructors"), "reliability_score"),
-    "points_efficiency": Mart(marts.efficiency_from_figures, (_FIGURES,), "points_efficiency"),
+    "driver_standings": Mart(marts.standings_from_figures, (_DRIVER_FIGURES,), "total_points"),
+    "constructor_standings": Mart(marts.constructor_standings, _CONSTRUCTOR_INPUTS, "total_points"),
+    "driver_wins": Mart(marts.wins_from_figures, (_DRIVER_FIGURES,), "wins"),
+    _PROGRESSION: Mart(marts.driver_points_progression, ("results", "races", "drivers"), "cumulative_points"),
+    "driver_consistency": Mart(marts.consistency_from_figures, (_DRIVER_FIGURES,), "position_variance"),
+    "constructor_reliability": Mart(marts.constructor_reliability, _CONSTRUCTOR_INPUTS, "reliability_score"),
+    "points_efficiency": Mart(marts.efficiency_from_figures, (_DRIVER_FIGURES,), "points_efficiency"),
 }
 
 _USED_COLUMNS = {
@@ -71,6 +78,11 @@ def build_marts(
     Lines of other programs' files that do not fit their header go to `<processed>/quarantine/<entity>_lines.parquet`.
     """
     require_raw_tables(spark, raw)
+    shared = [figures for figures in _FIGURES if any(figures in MARTS[name].inputs for name in names)]
+    passes = Counter(entity for figures, (_, inputs) in _FIGURES.items() if figures in shared for entity in inputs)
+    if _PROGRESSION in names:
+        # No other mart reads the raw tables itself. It takes one more pass over the results to measure the careers.
+        passes.update([*MARTS[_PROGRESSION].inputs, "results"])
 
     def parse(entity: str) -> DataFrame:
         path = raw_path(raw, entity)
@@ -79,7 +91,12 @@ def build_marts(
             table = scan_raw_table(spark, raw, entity)
         else:
             table = load_csv_table(read_csv_lines(spark, path, entity), entity, processed)
-        return materialize(table.select(*_USED_COLUMNS[entity]))
+        used = table.select(*_USED_COLUMNS[entity])
+        return materialize(used) if passes[entity] > 1 else used
+
+    def sum_up(figures: str) -> DataFrame:
+        build, inputs = _FIGURES[figures]
+        return materialize(build(*(tables[entity] for entity in inputs)))
 
     def write(name: str) -> None:
         mart = MARTS[name]
@@ -89,11 +106,9 @@ def build_marts(
             on_written(name)
 
     with scratch_scope(spark):
-        # The CSV text is parsed once; each mart then reads only its own columns.
+        # The CSV text is parsed at most once: a table is stored if several steps read it.
         tables = for_each(spark, _USED_COLUMNS, parse)
-        if any(_FIGURES in MARTS[name].inputs for name in names):
-            # Four marts share one aggregate of the results and one join to the drivers.
-            tables[_FIGURES] = materialize(marts.driver_figures(tables["results"], tables["drivers"]))
+        tables |= for_each(spark, shared, sum_up)
         for_each(spark, names, write)
 
 

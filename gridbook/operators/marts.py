@@ -49,10 +49,19 @@ def standings_from_figures(figures: DataFrame) -> DataFrame:
     return figures.select(*DRIVER, "total_points", "races_entered").orderBy(F.desc("total_points"), "driver_id")
 
 
-def constructor_standings(results: DataFrame, constructors: DataFrame) -> DataFrame:
+def constructor_figures(results: DataFrame, constructors: DataFrame) -> DataFrame:
+    """The all-time figures of each constructor.
+
+    A job that builds both constructor marts stores this once and hands it to them as `figures`.
+    """
+    reliability = F.count_if(is_classified()) / F.count("*") * 100
+    return _per_constructor(results, constructors, total_points=F.sum("points"), reliability_score=reliability)
+
+
+def constructor_standings(results: DataFrame, constructors: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """All-time points per constructor, most points first."""
-    table = _per_constructor(results, constructors, total_points=F.sum("points"))
-    return table.orderBy(F.desc("total_points"), "constructor_id")
+    figures = constructor_figures(results, constructors) if figures is None else figures
+    return figures.select(*CONSTRUCTOR, "total_points").orderBy(F.desc("total_points"), "constructor_id")
 
 
 def driver_wins(results: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -92,10 +101,10 @@ def consistency_from_figures(figures: DataFrame) -> DataFrame:
     return table.orderBy(F.asc_nulls_first("position_variance"), "driver_id")
 
 
-def constructor_reliability(results: DataFrame, constructors: DataFrame) -> DataFrame:
+def constructor_reliability(results: DataFrame, constructors: DataFrame, figures: DataFrame | None = None) -> DataFrame:
     """The percentage of each constructor's entries that were classified, highest first."""
-    table = _per_constructor(results, constructors, reliability_score=F.count_if(is_classified()) / F.count("*") * 100)
-    return table.orderBy(F.desc("reliability_score"), "constructor_id")
+    figures = constructor_figures(results, constructors) if figures is None else figures
+    return figures.select(*CONSTRUCTOR, "reliability_score").orderBy(F.desc("reliability_score"), "constructor_id")
 
 
 def points_efficiency(results: DataFrame, drivers: DataFrame) -> DataFrame:

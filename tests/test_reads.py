@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gridbook.jobs import ingest
+from gridbook.jobs.marts import MARTS, build_marts, export_raw_tables
 from gridbook.sources.csv_tables import scan_raw_table
 from gridbook.sources.scratch import materialize
 from gridbook.sources.sizing import MAX_GROUP_ROWS
-from tests.building import car, page, race_element, result
+from gridbook.sources.tables import RawTables, read_raw_tables, read_written
+from tests.building import car, page, race, race_element, result
 from tests.comparing import assert_same_rows
 
 
@@ -89,3 +91,42 @@ def test_the_report_accounts_for_null_empty_and_repeated_records(spark, table, t
     }
     assert not any(report.replaced for report in ingest.ingest_pages(table("api_pages", []), target).values())
     assert_same_rows(scan_raw_table(spark, ingest.raw_dir(target), "results").select("driver_id"), [("ada",)])
+
+
+@pytest.mark.parametrize("names", [["driver_standings"], ["constructor_standings", "constructor_reliability"]])
+def test_marts_that_share_their_figures_read_the_results_once(spark, small_dir, tmp_path, request, names):
+    export_raw_tables(read_raw_tables(spark, small_dir), str(tmp_path / "raw"))
+    rows_read = request.getfixturevalue("rows_read")
+    build_marts(spark, str(tmp_path / "raw"), str(tmp_path / "processed"), names)
+    assert 0 < rows_read("result_id") <= 12
+    assert rows_read("race_id", "round") == 0
+
+
+@pytest.mark.parametrize("stop", [1, len(MARTS)])
+def test_marts_built_in_two_goes_keep_null_and_repeated_rows(spark, table, tmp_path, stop):
+    raw, processed = str(tmp_path / "raw"), str(tmp_path / "processed")
+    results = [
+        *[result(202401, 1, "ada", points=5.0)] * 2,
+        result(202401, 2, None, points=1.0, position_text="R"),
+        result(202401, 3, "unknown", position_text=None),
+        result(202401, 4, "ben", None),
+        result(202402, 1, "ben", "blu"),
+    ]
+    tables = RawTables(
+        table("drivers", [{"driver_id": key} for key in ("ada", "ben", "ben", None, "")]),
+        table("constructors", [{"constructor_id": key} for key in ("red", "red", "blu", "idle", None)]),
+        table("races", [race(202401), {"race_id": None}]),
+        table("results", results),
+    )
+    export_raw_tables(tables, raw)
+    for names in (list(MARTS)[:stop], list(MARTS)[stop:]):
+        build_marts(spark, raw, processed, names)
+    expected = {
+        "driver_standings": [("ada", 10.0), ("ben", None), ("ben", None)],
+        "driver_points_progression": [("ada", 5.0), ("ada", 10.0), ("ben", None), ("ben", None)],
+        "constructor_standings": [("red", 11.0), ("red", 11.0), ("blu", None)],
+        "constructor_reliability": [("red", 50.0), ("red", 50.0), ("blu", 100.0)],
+    }
+    for name, rows in expected.items():
+        mart = read_written(spark, f"{processed}/{name}.parquet")
+        assert_same_rows(mart.select(mart.columns[0], MARTS[name].measure), rows)
