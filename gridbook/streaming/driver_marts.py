incremental_driver_marts: read the feed and sum up the seed once

Symptom: Every quarter scanned the whole feed three times, so the cost grew with messages times quarters, and the first driver figures were summed up from all results three times.
Evidence: On the large input the query read 55,930,596 rows: 14.0 million in 13 scans of a feed of 1.1 million, and 15.4 million to build the first figures from 5.1 million results.
Fix: The needed columns of the feed are filed once by quarter, without a shuffle, and each batch opens only its own folder. The first figures are stored before the table measures and writes them. The notes list the counters.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2028 -> 1879 s, shuffle 5.54 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.39 GB, longest task 31 -> 38 s, peak JVM execution memory of a task 339 -> 339 MB; at 6 GB of input CPU 8170 -> 7576 s, shuffle 34.25 -> 33.01 GB, spill 0.00 -> 0.00 GB, read 31.77 -> 21.52 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 931 -> 931 MB; with hot keys, at 1 GB of input CPU 1994 -> 1751 s, shuffle 5.53 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.39 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 339 -> 339 MB.

@@ -14,7 +14,8 @@ from gridbook.operators.marts import DRIVER
 from gridbook.operators.relational import filled
 from gridbook.operators.revisions import PUBLICATION, as_oldest_messages
 from gridbook.schemas import BIGINT, DOUBLE, TEXT
-from gridbook.sources.versioned import VersionedTable
+from gridbook.sources.scratch import materialize, scratch_scope
+from gridbook.sources.versioned import NO_VERSION, VersionedTable
 from gridbook.streaming.ledger import ResultLedger, add_totals, net_count, net_sum
 from gridbook.streaming.live_table import LiveTable
 
@@ -57,9 +58,12 @@ class LiveDriverMarts(LiveTable):
 
     def apply_by_quarter(self, feed: DataFrame) -> None:
         """Apply a stored feed in one batch per UTC quarter of arrival."""
-        received = F.col("received_at")
-        for (quarter,) in sorted(feed.select(quarter_number(utc_date(received))).distinct().collect()):
-            self.apply(feed.where((received >= quarter_start(quarter)) & (received < quarter_start(quarter + 1))))
+        first_day = F.trunc(utc_date(F.col("received_at")), "quarter")
+        with scratch_scope(self.spark):
+            # The feed is read once, however many quarters it spans. Each batch then opens only its own folder.
+            filed = materialize(feed.select(*_MESSAGE.names, first_day.alias("quarter")), "quarter", rebalance=False)
+            for (number,) in sorted(filed.select(quarter_number(F.col("quarter"))).distinct().collect()):
+                self.apply(filed.where(F.col("quarter") == utc_date(quarter_start(number))))
 
     def read(self) -> DataFrame:
         total_points = F.when(F.col("scored") > 0, F.col("points"))
@@ -89,4 +93,7 @@ class LiveDriverMarts(LiveTable):
                 net_sum(square(position)).alias("position_squares"),
             )
             held = self.figures.lookup(changes.select("driver_id"))
-            self.figures.commit(add_totals(held, changes, ["driver_id"]))
+            totals = add_totals(held, changes, ["driver_id"])
+            with scratch_scope(self.spark):
+                # A first commit measures its rows before it writes them, and would sum up all results each time.
+                self.figures.commit(materialize(totals) if self.figures.latest() == NO_VERSION else totals)

@@ -1,5 +1,7 @@
 """How often the jobs read their rows, and that reading less changes no result."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,7 +11,8 @@ from gridbook.sources.csv_tables import scan_raw_table
 from gridbook.sources.scratch import materialize
 from gridbook.sources.sizing import MAX_GROUP_ROWS
 from gridbook.sources.tables import RawTables, read_raw_tables, read_written
-from tests.building import car, page, race, race_element, result
+from gridbook.streaming.driver_marts import LiveDriverMarts
+from tests.building import car, message, page, race, race_element, result
 from tests.comparing import assert_same_rows
 
 
@@ -130,3 +133,42 @@ def test_marts_built_in_two_goes_keep_null_and_repeated_rows(spark, table, tmp_p
     for name, rows in expected.items():
         mart = read_written(spark, f"{processed}/{name}.parquet")
         assert_same_rows(mart.select(mart.columns[0], MARTS[name].measure), rows)
+
+
+def test_the_first_driver_figures_sum_up_the_results_once(spark, table, tmp_path, tiny_tasks, rows_read):
+    live = LiveDriverMarts(spark, str(tmp_path / "live"), table("drivers", [{"driver_id": "ada"}]))
+    live.seed(table("results", [result(202401, n, "ada", points=1.0) for n in range(20)]))
+    assert rows_read("result_id", "replaced") == 20
+    assert_same_rows(live.read().select("driver_id", "total_points"), [("ada", 20.0)])
+
+
+def test_a_batch_reads_only_the_messages_of_its_utc_quarter(spark, table, tmp_path, monkeypatch, rows_read):
+    moments = ["2024-04-01 00", "2024-03-31 23:59:59.999999", "2023-12-31 23", "2024-01-01 00", "1955-05-01 12"]
+    arrivals = [datetime.fromisoformat(f"{moment}+00:00") for moment in moments]
+    feed = [{**message(n, result(202401, n, "ada")), "received_at": arrival} for n, arrival in enumerate(arrivals)]
+    live, batches = LiveDriverMarts(spark, str(tmp_path / "live"), table("drivers", [])), []
+    monkeypatch.setattr(live, "apply", lambda batch: batches.append(sorted(row.message_id for row in batch.collect())))
+    live.apply_by_quarter(table("result_feed", feed))
+    assert batches == [[4], [2], [1, 3], [0]]
+    # To file the messages, to list the quarters and in their own batch.
+    assert rows_read("message_id") == 3 * len(feed)
+
+
+@pytest.mark.parametrize("seeded", [True, False])
+def test_quarters_take_empty_feeds_and_null_repeated_or_outdated_messages(spark, table, tmp_path, seeded):
+    drivers = table("drivers", [{"driver_id": "ada"}, {"driver_id": "ben"}])
+    live = LiveDriverMarts(spark, str(tmp_path / "live"), drivers)
+    stored = [result(202401, 1, "ben", points=9.0), result(202401, 2, "ben", points=6.0), result(202401, 3, None)]
+    live.seed(table("results", stored if seeded else []))
+    live.apply_by_quarter(table("result_feed", []))
+    next_quarter = 60 * 24 * 60
+    feed = [
+        *[message(2, result(202401, 1, "ada", points=8.0), published=5)] * 2,
+        message(1, result(202401, 1, "ben", points=1.0), received=next_quarter),
+        message(3, result(202401, 2, None)),
+        message(4, result(202401, 3, "ben", position=None), received=next_quarter),
+    ]
+    live.apply_by_quarter(table("result_feed", feed))
+    assert live.figures.latest() == 2
+    figures = live.read().select("driver_id", "total_points", "races_entered", "avg_position")
+    assert_same_rows(figures, [("ada", 8.0, 1, 1.0), ("ben", None, 1, None)])
